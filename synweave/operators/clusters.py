@@ -66,13 +66,15 @@ def spell_out_slice(labels: DataFrame, first: int, count: int) -> DataFrame:
     return members.groupBy("cluster_no", "size").agg(_names_in_node_order().alias("names"))
 
 
-def gather_words(labels: DataFrame) -> DataFrame:
-    """``(cls, size, words)`` of labels that have a ``word``: one word per sense, sorted."""
-    return labels.groupBy("cls").agg(
+def gather_words(senses: DataFrame, by: str) -> DataFrame:
+    """The ``size`` and the sorted ``words`` of each group of senses, one ``word`` per sense."""
+    return senses.groupBy(by).agg(
         F.count("*").alias("size"), F.sort_array(F.collect_list("word")).alias("words")
     )
 
 
-def number_synsets(synsets: DataFrame, start: int = 0) -> DataFrame:
-    """Add ``synset_id`` to gathered words, counting by descending size, then by the words."""
-    return number_rows(synsets, [F.desc("size"), "words", "cls"], "synset_id", start)
+def number_synsets(labels: DataFrame) -> DataFrame:
+    """``(synset_id, size, words)`` of labels that have a ``word``: by descending size, then words."""
+    synsets = gather_words(labels, "cls").drop("cls")
+    numbered = number_rows(synsets, [F.desc("size"), "words"], "synset_id")
+    return numbered.select("synset_id", "size", "words")

@@ -13,14 +13,12 @@ def hub_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "i
     Spark splits a skewed join only if both sides come straight from a shuffle and no later
     operator relies on the join's partitioning. An aggregation or a second join on the same key
     silently rules that out. Joining on a hash of the key as well gives this join a partitioning
-    that no neighbouring operator shares. For outer, semi and anti joins only the left side can
-    be split, so that is where the hot rows belong.
+    that no neighbouring operator shares, and a cheaper sort. For outer, semi and anti joins only
+    the left side can be split, so that is where the hot rows belong.
     """
-    route = F.hash(*on)
-    joined = left.withColumn("_route", route).join(
-        right.withColumn("_route", route), [*on, "_route"], how
-    )
-    return joined.drop("_route")
+    route = f"hash({', '.join(on)}) AS _route"
+    left, right = (side.selectExpr("*", route) for side in (left, right))
+    return left.join(right, ["_route", *on], how).drop("_route")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -29,10 +27,10 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     This is what a window over the whole group computes, but a window sends the group to one task.
     ``rows`` is read twice.
     """
-    keyed = rows.withColumn("_group", F.struct(*keys))
+    group = f"struct({', '.join(keys)}) AS _group"
     groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    groups = groups.select(F.struct(*keys).alias("_group"), *totals)
-    return hub_join(keyed, groups, ["_group"]).drop("_group")
+    joined = hub_join(rows.selectExpr("*", group), groups.selectExpr(group, *totals), ["_group"])
+    return joined.drop("_group")
 
 
 def shared_items(

@@ -60,9 +60,9 @@ def build_ego_graphs(
         "xxhash64(ego) AS graph",
         "to_member.node AS u",
         "to_target.node AS v",
-        "`between`.node AS via",
-        "`between`.vote AS weight",
-        "`between`.copies AS copies",
+        "inner_edge.node AS via",
+        "inner_edge.vote AS weight",
+        "inner_edge.copies AS copies",
     )
     entries = pairs.selectExpr("node", "src AS word", "dst AS neighbour", "weight")
     return EgoGraphs(entries, materialize(ego_edges))
@@ -116,7 +116,7 @@ def as_inventory(senses: DataFrame) -> DataFrame:
 
 
 def link_senses(egos: EgoGraphs, senses: DataFrame) -> DataFrame:
-    """``(u, v, weight)``: each stored sense linked to the best-matching sense of each member.
+    """``(u, v, weight, entry)``: each stored sense linked to the best sense of each member.
 
     The choice is that of ``disambiguation.choose_senses``. Here the words that two contexts
     share need not be searched for, because each of them is the far end of an ego graph edge.
@@ -153,5 +153,5 @@ def link_senses(egos: EgoGraphs, senses: DataFrame) -> DataFrame:
         cosines.where(F.col("cosine") > 0)
         .groupBy("u", "sense", "weight")
         .agg(best_of(F.col("cosine"), "candidate")["candidate"].alias("v"))
-        .select(F.col("sense").alias("u"), "v", "weight")
+        .selectExpr("sense AS u", "v", "weight", "u AS entry")
     )

@@ -20,7 +20,7 @@ from synweave.operators.joins import hub_join
 from synweave.scratch import materialize
 
 # Small graphs are packed to about this many rows per call, to spread the cost of the call.
-PACK_ROWS = 10_000
+PACK_ROWS = 20_000
 
 
 def solve_small_graphs(

@@ -9,17 +9,22 @@ Hubs have the shortest lists of all, and their neighbours are never paired with
 from collections.abc import Sequence
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from synweave.operators.edges import link_degrees
 from synweave.operators.joins import hub_join
 from synweave.scratch import materialize
 
+# A node with no more edge ends than this has a short list in any order.
+BUSY_DEGREE = 48
+
+_VIEW = ("ego", "member", "target", "to_member", "to_target", "inner_edge")
+
 
 def triangles(links: DataFrame) -> DataFrame:
     """``(a, b, c)`` once for each triangle of stored, distinct, loop-free links."""
-    lists = materialize(_by_degree(links).groupBy("low").agg(F.collect_list("high").alias("above")))
+    lists = materialize(_file_by_degree(links).agg(F.collect_list("high").alias("above")))
     return _close_triangles(lists).select("a", "b", "c")
 
 
@@ -37,56 +42,55 @@ def edges_among_targets(pairs: DataFrame, carried: Sequence[str]) -> DataFrame:
 
     ``pairs`` is stored and has one row per directed ``(src, dst)``, loops allowed. The
     ``carried`` columns of the three edges involved come back in the structs ``to_member``,
-    ``to_target`` and ``between``.
+    ``to_target`` and ``inner_edge``.
     """
-    directed = pairs.select(
-        F.col("src").alias("a"), F.col("dst").alias("b"), F.struct(*carried).alias("edge")
+    directed = pairs.selectExpr("src AS a", "dst AS b", f"struct({', '.join(carried)}) AS edge")
+    directions = (
+        F.expr(f"map_from_entries(collect_list(struct(high, edge)) FILTER (WHERE {end} = low))")
+        for end in "ab"
     )
-
-    def edges_where(end: str) -> Column:
-        entry = F.when(F.col(end) == F.col("low"), F.struct("high", "edge"))
-        return F.map_from_entries(F.collect_list(entry))
-
-    lists = materialize(
-        _by_degree(directed)
-        .groupBy("low")
-        .agg(edges_where("a").alias("leaving"), edges_where("b").alias("arriving"))
-        .withColumn("above", F.array_union(F.map_keys("leaving"), F.map_keys("arriving")))
+    lists = materialize(_file_by_degree(directed).agg(*directions).toDF("low", "out", "in"))
+    lists = lists.withColumn("above", F.array_union(F.map_keys("out"), F.map_keys("in")))
+    sides = [
+        f"try_element_at({low}_{direction}, {high}) AS {side}"
+        for low, high in ("ab", "ac", "bc")
+        for direction, side in (("out", low + high), ("in", high + low))
+    ]
+    views = ", ".join(_seen_from(*roles) for roles in permutations("abc"))
+    return (
+        _close_triangles(lists)
+        .selectExpr("a", "b", "c", *sides)
+        .selectExpr(f"stack(6, {views}) AS (is_new, {', '.join(_VIEW)})")
+        .where("is_new")
+        .dropna(subset=_VIEW[3:])
+        .select(*_VIEW)
     )
-    sides = []
-    for low, high in ("ab", "ac", "bc"):
-        sides.append(F.try_element_at(f"{low}_leaving", F.col(high)).alias(low + high))
-        sides.append(F.try_element_at(f"{low}_arriving", F.col(high)).alias(high + low))
-    closed = _close_triangles(lists).select("a", "b", "c", *sides)
 
-    views = F.array(*(_seen_from(*roles) for roles in permutations("abc")))
-    return closed.select(F.explode(views).alias("view")).dropna().select("view.*")
 
+def _seen_from(ego: str, member: str, target: str) -> str:
+    """SQL for the ``_VIEW`` of a triangle with its corners in these roles, after a flag.
 
-def _seen_from(ego: str, member: str, target: str) -> Column:
-    """A triangle's corners in the given roles, or null if a needed direction is missing."""
-    sides = {"to_member": ego + member, "to_target": ego + target, "between": member + target}
-    conditions = [f"{side} IS NOT NULL" for side in sides.values()]
-    # A loop makes two corners the same node; of their two assignments only one is kept.
+    A loop makes two corners the same node; the flag is set on only one of their two assignments.
+    """
     roles = ego + member + target
-    conditions += [f"{x} != {y}" for x, y in ("ab", "bc") if roles.index(x) > roles.index(y)]
-    fields = {"ego": ego, "member": member, "target": target, **sides}
-    view = ", ".join(f"{column} AS `{name}`" for name, column in fields.items())
-    return F.when(F.expr(" AND ".join(conditions)), F.expr(f"struct({view})"))
+    differ = [f"{x} != {y}" for x, y in ("ab", "bc") if roles.index(x) > roles.index(y)]
+    is_new = " AND ".join(differ) or "TRUE"
+    return ", ".join([is_new, ego, member, target, ego + member, ego + target, member + target])
+
 
+def _file_by_degree(links: DataFrame) -> GroupedData:
+    """The links with their ends ``a`` and ``b`` ordered as ``low`` and ``high``, grouped by ``low``.
 
-def _by_degree(links: DataFrame) -> DataFrame:
-    """Add ``low`` and ``high``: the ends ``a`` and ``b`` in order of degree, then value."""
-    degrees = link_degrees(links)
+    Only busy nodes need their degree looked up, and they are few enough to spare most graphs two
+    shuffles. The others rank below them, in the order of their values.
+    """
+    busy = materialize(link_degrees(links).where(F.col("degree") > BUSY_DEGREE))
     for end in "ab":
-        links = hub_join(links, degrees.toDF(end, f"{end}_degree"), [end])
-    a_first = F.expr("a_degree < b_degree OR (a_degree = b_degree AND a <= b)")
-    return links.withColumns(
-        {
-            "low": F.when(a_first, F.col("a")).otherwise(F.col("b")),
-            "high": F.when(a_first, F.col("b")).otherwise(F.col("a")),
-        }
-    )
+        links = hub_join(links, busy.toDF(end, f"{end}_degree"), [end], "left")
+    a_first = "(coalesce(a_degree, 0), a) <= (coalesce(b_degree, 0), b)"
+    ordered = links.selectExpr("*", f"IF({a_first}, a, b) AS low", f"IF({a_first}, b, a) AS high")
+    # The groups are bounded, so gathering parts of them before the shuffle would gain nothing.
+    return ordered.repartition("low").groupBy("low")
 
 
 def _close_triangles(lists: DataFrame) -> DataFrame:

@@ -136,51 +136,53 @@ def _vote_again(edges: DataFrame, state: DataFrame, voters: DataFrame | None) ->
 
 
 def _vote_on_pack(edges: pa.Table, passes: int) -> pa.Table:
-    """Vote sequentially on a pack of small graphs. Classes are positions in the sorted nodes."""
+    """Vote on a pack of small graphs. Nodes and classes are positions in the sorted node ids."""
     ends, turns = (
         np.concatenate([edges[name].to_numpy() for name in names])
         for names in (("u", "v"), ("u_turn", "v_turn"))
     )
     nodes, rows, positions = np.unique(ends, return_index=True, return_inverse=True)
     sources, targets = np.split(positions, 2)
-    by_source = np.argsort(sources, kind="stable")
-    starts = np.searchsorted(sources[by_source], np.arange(len(nodes) + 1)).tolist()
-    by_target = np.argsort(targets, kind="stable")
-    watcher_starts = np.searchsorted(targets[by_target], np.arange(len(nodes) + 1)).tolist()
-    watchers, targets = sources[by_target].tolist(), targets[by_source].tolist()
-    weights = edges["weight"].to_numpy()[by_source].tolist()
-
-    classes = list(range(len(nodes)))
-    last_change = [0] * len(nodes)
-    due = [True] * len(nodes)
-    queue = np.argsort(turns[rows], kind="stable").tolist()
+    place = np.argsort(np.argsort(turns[rows], kind="stable"))
+    columns = (sources, targets, edges["weight"].to_numpy(), place[targets] < place[sources])
+    waves = [[column[wave] for column in columns] for wave in _waves(sources, targets, place)]
+
+    classes, last_change = np.arange(len(nodes)), np.zeros(len(nodes), np.int32)
     for pass_no in range(1, passes + 1):
-        for node in filter(due.__getitem__, queue):
-            due[node] = False
-            totals: dict[int, float] = {}
-            for edge in range(starts[node], starts[node + 1]):
-                cls = classes[targets[edge]]
-                totals[cls] = totals.get(cls, 0.0) + weights[edge]
-            winner = _winner(totals)
-            if winner != classes[node]:
-                classes[node], last_change[node] = winner, pass_no
-                for watcher in watchers[watcher_starts[node] : watcher_starts[node + 1]]:
-                    due[watcher] = True
-        if not any(due):
+        old, classes = classes, np.full(len(nodes), _NULL_CLASS)
+        for voter, target, weight, sees_new in waves:
+            voters, winners = _elect(voter, np.where(sees_new, classes[target], old[target]), weight)
+            classes[voters] = winners
+        if np.array_equal(classes, old):
             break
-
-    final = np.array(classes)
-    return pa.table(
-        {
-            "node": pa.array(nodes, pa.int64()),
-            "cls": pa.array(nodes[final], pa.int64(), mask=final == _NULL_CLASS),
-            "last_change": pa.array(last_change, pa.int32()),
-        }
-    )
-
-
-def _winner(totals: dict[int, float]) -> int:
-    """The in-task form of ``voting.elect``: the null class stands at the total to beat."""
-    ranking = [(-round(total * SCORE_SCALE, 0), cls) for cls, total in totals.items()]
-    ranking.append((-WINNING_TOTAL * SCORE_SCALE, _NULL_CLASS))
-    return min(ranking)[1]
+        last_change[classes != old] = pass_no
+
+    labels = pa.array(nodes[classes], pa.int64(), mask=classes == _NULL_CLASS)
+    return pa.table({"node": nodes.astype(np.int64), "cls": labels, "last_change": last_change})
+
+
+def _waves(sources: np.ndarray, targets: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
+    """The edges in batches whose sources can vote together, their earlier targets being done."""
+    waits = np.flatnonzero(place[targets] < place[sources])
+    waits = waits[np.argsort(place[sources[waits]])]
+    depths = [0] * len(place)
+    for source, target in zip(sources[waits].tolist(), targets[waits].tolist()):
+        depths[source] = max(depths[source], depths[target] + 1)
+    depth = np.array(depths)[sources]
+    order = np.argsort(depth << 32 | sources)
+    return np.split(order, np.flatnonzero(np.diff(depth[order])) + 1)
+
+
+def _elect(
+    voters: np.ndarray, classes: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The array form of ``voting.elect``: the distinct voters and the class that each elects."""
+    ballots, ballot_of = np.unique(voters << 32 | (classes + 1), return_inverse=True)
+    voters, classes = ballots >> 32, (ballots & 0xFFFFFFFF) - 1
+    totals = np.rint(np.bincount(ballot_of, weights) * SCORE_SCALE) / SCORE_SCALE
+
+    starts_voter = np.diff(voters, prepend=-1) > 0
+    best = np.maximum.reduceat(totals, np.flatnonzero(starts_voter))
+    tied = np.flatnonzero(totals == best[np.cumsum(starts_voter) - 1])
+    first = tied[np.diff(voters[tied], prepend=-1) > 0]
+    return voters[first], np.where(totals[first] > WINNING_TOTAL, classes[first], _NULL_CLASS)

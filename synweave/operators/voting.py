@@ -9,13 +9,14 @@ Functions with a ``by`` argument run one independent graph per value of those co
 
 import math
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synweave.functions.scores import WINNING_TOTAL, best_of, comparable
 from synweave.operators.joins import hub_join
-from synweave.scratch import checkpoint, materialize, release
+from synweave.scratch import checkpoint
 from synweave.settings import check_steps
 
 # A partition with fewer edges than this costs more to schedule than to compute.
@@ -35,17 +36,20 @@ def cast_votes(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def tally(votes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per node and class: the number of ``votes`` and their ``total`` weight."""
-    return votes.groupBy(*by, "node", "cls").agg(
-        F.count("*").alias("votes"), F.sum("weight").alias("total")
-    )
+    sums = F.expr("count(*) AS votes"), F.expr("sum(weight) AS total")
+    return votes.groupBy(*by, "node", "cls").agg(*sums)
 
 
 def elect(votes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(node, cls)``: the winner of each node's votes."""
+    return tally(votes, by).groupBy(*by, "node").agg(_winner())
+
+
+@cache
+def _winner() -> Column:
     total = comparable(F.col("total"))
     contender = F.when(total > WINNING_TOTAL, F.col("cls")).alias("cls")
-    winner = best_of(total, contender)["cls"].alias("cls")
-    return tally(votes, by).groupBy(*by, "node").agg(winner)
+    return best_of(total, contender)["cls"].alias("cls")
 
 
 def voting_history(
@@ -55,7 +59,10 @@ def voting_history(
     by: Sequence[str] = (),
     keep: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> list[DataFrame]:
-    """The labels after 0, 1, ... ``steps`` steps. ``keep`` stores each step's labels."""
+    """The labels after 0, 1, ... ``steps`` steps.
+
+    ``keep`` stores each step's labels. ``edges`` is read twice, however many steps there are.
+    """
     check_steps(steps)
     history = [labels]
     if steps:
@@ -82,15 +89,12 @@ class _PlacedGraph:
 
     def __init__(self, edges: DataFrame, by: Sequence[str]):
         self._by = list(by)
-        self._pairs = materialize(edges.groupBy(*by, "u", "v").agg(F.sum("weight").alias("weight")))
-        size = self._pairs.count()
-        configured = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._partitions = max(1, min(configured, math.ceil(size / MIN_PARTITION_EDGES)))
-        self._hubs = self._nodes_above(size / self._partitions) if self._partitions > 1 else []
-
-        lane = F.pmod(F.hash("u"), self._lanes("v"))
+        self._partitions, self._hubs = _plan_partitions(edges)
+        self._lane = F.explode(F.sequence(F.lit(0), self._lanes("node") - 1)).alias("lane")
         self._placed = (
-            self._pairs.select(*by, F.col("u").alias("node"), "v", lane.alias("lane"), "weight")
+            edges.groupBy(*by, F.col("u").alias("node"), "v")
+            .agg(F.sum("weight").alias("weight"))
+            .withColumn("lane", F.pmod(F.hash("node"), self._lanes("v")))
             .repartition(self._partitions, *by, "v", "lane")
             .persist()
         )
@@ -100,11 +104,9 @@ class _PlacedGraph:
 
     def __exit__(self, *_) -> None:
         self._placed.unpersist()
-        release(self._pairs)
 
     def step(self, labels: DataFrame) -> DataFrame:
-        lane = F.explode(F.sequence(F.lit(0), self._lanes("node") - 1))
-        targets = labels.select(*self._by, F.col("node").alias("v"), lane.alias("lane"), "cls")
+        targets = labels.select("*", self._lane).withColumnRenamed("node", "v")
         votes = self._placed.join(targets.hint("shuffle_hash"), [*self._by, "v", "lane"])
         if not self._hubs:
             return self._elect_in_one_shuffle(votes)
@@ -116,11 +118,18 @@ class _PlacedGraph:
         return elect(votes.repartition(self._partitions, *self._by, "node"), self._by)
 
     def _lanes(self, node: str) -> Column:
-        if not self._hubs:
-            return F.lit(1)
         return F.when(F.col(node).isin(self._hubs), 4 * self._partitions).otherwise(1)
 
-    def _nodes_above(self, degree: float) -> list:
-        ends = self._pairs.select(F.posexplode(F.array("u", "v")).alias("end", "node"))
-        crowded = ends.groupBy("end", "node").count().where(F.col("count") > degree)
-        return sorted({row.node for row in crowded.collect()})
+
+def _plan_partitions(edges: DataFrame) -> tuple[int, list]:
+    """The number of partitions that suits the graph, and its hubs, from one pass over it."""
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = edges.selectExpr("stack(3, 'out', u, 'in', v, 'all', NULL) AS (end, node)")
+    degrees = ends.groupBy("end", "node").agg(F.count("*").alias("degree"))
+    busiest = degrees.orderBy(F.desc("degree")).take(2 * most + 1)
+
+    size = max((row.degree for row in busiest), default=0)
+    partitions = max(2, min(most, math.ceil(size / MIN_PARTITION_EDGES)))
+    hub_degree = max(size / partitions, MIN_PARTITION_EDGES)
+    hubs = {row.node for row in busiest if row.end != "all" and row.degree > hub_degree}
+    return partitions, sorted(hubs)

@@ -7,7 +7,7 @@ is never disturbed by a writer. One job at a time may write to a folder.
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,7 +94,7 @@ class KeyedTable:
             newer = scan(layers[1:])
             kept = rows.join(newer, self.keys, "left_anti")
             if layers[2:]:
-                newest = F.max_by(F.struct(*newer.columns), "_version").alias("row")
+                newest = F.expr("max_by(struct(*), _version) AS row")
                 newer = newer.groupBy(*self.keys).agg(newest).select("row.*")
             rows = kept.unionByName(newer)
         return self._live(rows)
@@ -104,19 +104,17 @@ class KeyedTable:
         versions = self._versions(self._changes).items()
         return self._live(self._scan([path for n, path in versions if version in (None, n)]))
 
-    def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Write ``upserts`` and remove the keys in ``deletes`` at once. No key may occur twice."""
-        typed = (F.col(field.name).cast(field.dataType) for field in self._fields)
-        rows = upserts.select(*typed, F.lit(False).alias("_deleted"))
-        if deletes is not None:
-            tombstones = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        stamp = {"_version": F.lit(version).cast("bigint")}
-        self._changes.save(str(version), rows.withColumns(stamp))
-
+    def commit(self, version: int, rows: DataFrame, delete_if: Column | None = None) -> None:
+        """Upsert ``rows``, one per key, all at once; a row that meets ``delete_if`` removes its key."""
+        self._changes.save(str(version), self._stamped(rows, version, delete_if))
         if len(self._layers(before=version + 1)) > self._snapshot_every:
-            whole = self.read(before=version + 1).withColumns({**stamp, "_deleted": F.lit(False)})
-            self._snapshots.save(str(version), whole)
+            whole = self.read(before=version + 1)
+            self._snapshots.save(str(version), self._stamped(whole, version))
+
+    def _stamped(self, rows: DataFrame, version: int, delete_if: Column | None = None) -> DataFrame:
+        typed = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._fields)
+        flagged = rows.withColumn("_deleted", F.lit(False) if delete_if is None else delete_if)
+        return flagged.selectExpr(*typed, f"{version}L AS _version", "_deleted")
 
     def _layers(self, before: int | None) -> list[str]:
         """The paths to merge, oldest first: the last snapshot and the versions after it."""
@@ -136,4 +134,4 @@ class KeyedTable:
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_deleted")).select(*self._fields.names)
+        return rows.where("NOT _deleted").select(*self._fields.names)

@@ -135,19 +135,17 @@ class MissingReverseAlerts(StreamJob):
         open_alerts = self._alerts.read(before=version, matching=kinds)
         suspects = stacked([arrived, open_alerts.withColumn("is_open", F.lit(True))])
         gaps = (F.abs(F.unix_micros(end) - F.unix_micros("changed_at")) for end in ("first", "last"))
-        checked = materialize(
+        is_near = F.least(*gaps) <= self._seconds * MICROS_PER_SECOND
+        checked = (
             hub_join(suspects.withColumn("period", period), mirrors, key, "left")
             .groupBy(*arrived.columns)
             .agg(
-                F.count_if(F.least(*gaps) <= self._seconds * MICROS_PER_SECOND).alias("mirrors"),
+                (F.count_if(is_near) > 0).alias("is_mirrored"),
                 (F.count("is_open") > 0).alias("is_open"),
             )
         )
-        self._alerts.commit(
-            version,
-            checked.where("mirrors = 0 AND NOT is_open"),
-            deletes=checked.where("mirrors > 0 AND is_open"),
-        )
+        opened_or_withdrawn = checked.where("is_mirrored = is_open")
+        self._alerts.commit(version, opened_or_withdrawn, delete_if=F.col("is_mirrored"))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
