@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in that file system's terms."""
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,18 +21,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    # Joining the paths on the Java side fetches any number of them in one call.
-    children = file_system.listStatus(location)
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(children)
-    listing = _java_class(spark, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
-    return sorted(child.rpartition("/")[2] for child in listing.splitlines())
+    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
-
-
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
