@@ -3,6 +3,7 @@
 from synweave.plans.clustering import cluster_graph, settle_graph
 from synweave.plans.induction import (
     cluster_inventory,
+    induce_synset_members,
     induce_synsets,
     run_induction,
     run_inductions,
@@ -18,6 +19,7 @@ __all__ = [
     "SynsetStore",
     "cluster_graph",
     "cluster_inventory",
+    "induce_synset_members",
     "induce_synsets",
     "run_induction",
     "run_inductions",

@@ -14,7 +14,7 @@ from synweave.functions.scores import is_finite
 from synweave.operators.edges import link_degrees, undirected_links, with_unordered_ends
 from synweave.operators.joins import hub_join
 from synweave.operators.neighbourhoods import common_neighbours, neighbour_sets
-from synweave.scratch import materialize
+from synweave.scratch import materialize, stores_result
 
 _WORDS = ("word_a", "word_b")
 
@@ -33,6 +33,7 @@ FEATURES = {
 }
 
 
+@stores_result
 def describe_pairs(pairs: DataFrame, word_edges: DataFrame) -> DataFrame:
     """Add the ``FEATURES`` to rows with ``word_a`` and ``word_b``, which may be null or unknown."""
     links = materialize(
@@ -44,7 +45,8 @@ def describe_pairs(pairs: DataFrame, word_edges: DataFrame) -> DataFrame:
         )
     )
     asked = materialize(undirected_links(pairs, _WORDS))
-    overlaps = common_neighbours(asked, neighbour_sets(links.select("a", "b"))).groupBy("a", "b").agg(
+    in_common = common_neighbours(asked, neighbour_sets(links.select("a", "b")))
+    overlaps = in_common.groupBy("a", "b").agg(
         F.count("*").alias("shared"), F.sum(1 / F.col("frequency")).alias("allocation")
     )
     facts = asked.join(links, ["a", "b"], "left").join(overlaps, ["a", "b"], "left")

@@ -59,13 +59,13 @@ class SenseClassifier:
         )
         in_all = counts.agg(sum_or_zero("n")).first()[0]
         in_general = counts.groupBy("token").agg(F.sum("n").alias("of_token"))
-        shares = hub_join(with_group_totals(counts, SENSE, in_sense=F.sum("n")), in_general, ["token"])
+        shares = with_group_totals(counts, SENSE, in_sense=F.sum("n"))
+        shares = hub_join(shares, in_general, ["token"])
         topical = TOPICAL_SHARE * F.col("n") / F.col("in_sense")
         general = (1 - TOPICAL_SHARE) * F.col("of_token") / in_all
-        return cls(
-            materialize(senses.select(*SENSE, F.log("n").alias("log_prior"))),
-            materialize(shares.select(*SENSE, "token", F.log1p(topical / general).alias("log_odds"))),
-        )
+        cues = shares.select(*SENSE, "token", F.log1p(topical / general).alias("log_odds"))
+        priors = senses.select(*SENSE, F.log("n").alias("log_prior"))
+        return cls(materialize(priors), materialize(cues))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SenseClassifier":

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from synweave.operators.edges import both_directions, undirected_links, with_unordered_ends
 from synweave.operators.joins import hub_join, with_group_totals
 from synweave.operators.small_graphs import solve_small_graphs
-from synweave.scratch import materialize
+from synweave.scratch import materialize, stores_result
 
 # The most links of one graph that a task finishes alone.
 MAX_TASK_LINKS = 50_000
@@ -43,11 +43,12 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return named.drop("root")
 
 
+@stores_result
 def split_into_components(edges: DataFrame) -> DataFrame:
-    """Store ``(u, v, ...)`` edges with the column ``graph`` set to a root of their component."""
+    """The ``(u, v, ...)`` edges with the column ``graph`` set to a root of their component."""
     roots = component_roots(undirected_links(edges, ("u", "v")))
     rooted = hub_join(edges, roots.withColumnRenamed("node", "u"), ["u"], "left")
-    return materialize(rooted.withColumn("graph", F.coalesce("root", "u")).drop("root"))
+    return rooted.withColumn("graph", F.coalesce("root", "u")).drop("root")
 
 
 def _roots(links: DataFrame, level: int) -> DataFrame:

@@ -10,7 +10,8 @@ from synweave.operators.joins import hub_join, stacked
 def usable_edges(rows: DataFrame, ends: tuple[str, str] = ("src", "dst")) -> DataFrame:
     """The rows with both ends and a finite weight. Repeats and loops stay."""
     source, target = (F.col(end) for end in ends)
-    return rows.where(source.isNotNull() & target.isNotNull() & is_finite("weight"))
+    typed = rows.withColumn("weight", F.col("weight").cast("double"))
+    return typed.where(source.isNotNull() & target.isNotNull() & is_finite("weight"))
 
 
 def strongest_edges(edges: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def collapse_repeats(edges: DataFrame) -> DataFrame:
 
 
 def with_unordered_ends(rows: DataFrame, ends: tuple[str, str] = ("src", "dst")) -> DataFrame:
-    """Add the smaller end as ``a`` and the larger as ``b``, which an edge shares with its reverse."""
+    """Add the smaller end as ``a`` and the larger as ``b``: the same for the reverse edge."""
     return rows.withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
 
 

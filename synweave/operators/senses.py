@@ -19,7 +19,7 @@ from synweave.operators.numbering import number_rows, number_within
 from synweave.operators.triangles import edges_among_targets
 from synweave.operators.turn_voting import vote_in_turn
 from synweave.operators.weighting import reweight
-from synweave.scratch import materialize
+from synweave.scratch import materialize, stores_result
 from synweave.settings import DEFAULT_SETTINGS, REPEAT_RULES, InductionSettings, check_choice
 
 
@@ -51,12 +51,19 @@ def build_ego_graphs(
         (F.col("copies") if repeats == "keep" else F.lit(1)).alias("copies"),
     )
     pairs = number_rows(pairs, ["src", "dst"], "node")
+    entries = pairs if words is None else hub_join(pairs, words.toDF("src"), ["src"], "left_semi")
+    return EgoGraphs(
+        entries.selectExpr("node", "src AS word", "dst AS neighbour", "weight"),
+        _edges_between_entries(pairs, words),
+    )
+
+
+@stores_result
+def _edges_between_entries(pairs: DataFrame, words: DataFrame | None) -> DataFrame:
     inner = edges_among_targets(pairs, ["node", "vote", "copies"])
     if words is not None:
-        pairs = hub_join(pairs, words.toDF("src"), ["src"], "left_semi")
         inner = hub_join(inner, words.toDF("ego"), ["ego"], "left_semi")
-
-    ego_edges = inner.selectExpr(
+    return inner.selectExpr(
         "xxhash64(ego) AS graph",
         "to_member.node AS u",
         "to_target.node AS v",
@@ -64,10 +71,9 @@ def build_ego_graphs(
         "inner_edge.vote AS weight",
         "inner_edge.copies AS copies",
     )
-    entries = pairs.selectExpr("node", "src AS word", "dst AS neighbour", "weight")
-    return EgoGraphs(entries, materialize(ego_edges))
 
 
+@stores_result
 def induce_senses(egos: EgoGraphs, settings: InductionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Cluster each ego graph, its members voting in the order of their spelling.
 
@@ -102,21 +108,22 @@ def sense_nodes(senses: DataFrame) -> DataFrame:
 
 
 def name_senses(senses: DataFrame) -> DataFrame:
-    """The stored entries with ``sense`` replaced by the sense's smallest neighbour."""
+    """The entries with ``sense`` replaced by the sense's smallest neighbour."""
     names = sense_nodes(senses).select(F.col("node").alias("sense"), "first_member")
     named = hub_join(senses, names, ["sense"]).drop("sense")
     return named.withColumnRenamed("first_member", "sense")
 
 
 def as_inventory(senses: DataFrame) -> DataFrame:
-    """The stored entries as ``(word, neighbour, sense_no, weight)``, numbered from 0 per word."""
+    """The entries as ``(word, neighbour, sense_no, weight)``, numbered from 0 per word."""
     numbers = number_within(sense_nodes(senses).drop("first_member"), ["word"], ["node"], "number")
     numbers = numbers.selectExpr("node AS sense", "CAST(number AS INT) AS sense_no")
     return hub_join(senses, numbers, ["sense"]).select("word", "neighbour", "sense_no", "weight")
 
 
+@stores_result
 def link_senses(egos: EgoGraphs, senses: DataFrame) -> DataFrame:
-    """``(u, v, weight, entry)``: each stored sense linked to the best sense of each member.
+    """``(u, v, weight, entry)``: each induced sense linked to the best sense of each member.
 
     The choice is that of ``disambiguation.choose_senses``. Here the words that two contexts
     share need not be searched for, because each of them is the far end of an ego graph edge.

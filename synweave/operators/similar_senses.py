@@ -8,7 +8,7 @@ from synweave.operators.components import component_roots, label_components
 from synweave.operators.contexts import CONTEXT_LENGTH, SENSE, clean_contexts, probes
 from synweave.operators.joins import hub_join, shared_items, with_group_totals
 from synweave.operators.similarity import TOLERANCE, meeting_pairs, telling_items
-from synweave.scratch import materialize
+from synweave.scratch import materialize, stores_result
 
 # In a bucket of more senses than this, all are first compared with a few leaders.
 CROWDED_BUCKET = 64
@@ -33,6 +33,7 @@ def similar_across_words(contexts: DataFrame, min_cosine: float, min_shared: int
     )
 
 
+@stores_result
 def duplicate_groups(contexts: DataFrame, min_cosine: float) -> DataFrame:
     """Group the senses of each word that a chain of contexts with ``min_cosine`` connects.
 
@@ -73,23 +74,23 @@ def merge_groups(contexts: DataFrame, groups: DataFrame) -> DataFrame:
     return clean_contexts(merged)
 
 
+@stores_result
 def _unit_vectors(entries: DataFrame, item: str) -> DataFrame:
     """``(sense, item, value)`` of the vectors scaled to length 1; all-zero ones are left out."""
     measured = with_group_totals(entries, SENSE, length=F.expr(CONTEXT_LENGTH))
-    return materialize(
-        measured.where(F.col("length") > 0).selectExpr(
-            "struct(word, sense_no) AS sense", f"{item} AS item", "weight / length AS value"
-        )
+    return measured.where(F.col("length") > 0).selectExpr(
+        "struct(word, sense_no) AS sense", f"{item} AS item", "weight / length AS value"
     )
 
 
+@stores_result
 def _buckets(vectors: DataFrame, min_cosine: float, min_shared: int) -> DataFrame:
     """``(item, sense, reach)`` for the items under which a sense has to be looked up."""
     items = with_group_totals(vectors, ["item"], frequency=F.count("*")).selectExpr(
         "item", "sense", "frequency", "value * value AS share"
     )
     telling = telling_items(items, ["sense"], min_cosine**2, min_shared)
-    return materialize(telling.select("item", "sense", "reach"))
+    return telling.select("item", "sense", "reach")
 
 
 def _pairs_with_leaders(buckets: DataFrame) -> DataFrame:

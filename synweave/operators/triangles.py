@@ -79,7 +79,7 @@ def _seen_from(ego: str, member: str, target: str) -> str:
 
 
 def _file_by_degree(links: DataFrame) -> GroupedData:
-    """The links with their ends ``a`` and ``b`` ordered as ``low`` and ``high``, grouped by ``low``.
+    """The links ``(a, b)`` with their ends ordered as ``low`` and ``high``, grouped by ``low``.
 
     Only busy nodes need their degree looked up, and they are few enough to spare most graphs two
     shuffles. The others rank below them, in the order of their values.

@@ -21,7 +21,7 @@ from synweave.operators.components import split_into_components
 from synweave.operators.joins import hub_join, stacked
 from synweave.operators.small_graphs import solve_small_graphs
 from synweave.operators.voting import elect
-from synweave.scratch import materialize, release
+from synweave.scratch import materialize, release, stores_result
 from synweave.settings import check_steps
 
 # The most edges of one graph that a task votes on alone: a few seconds and about 300 MB.
@@ -93,46 +93,43 @@ def _vote_by_joins(edges: DataFrame, passes: int) -> DataFrame:
         state = state.withColumns(
             {"old_cls": F.col("cls"), "cls": F.when(F.col("has_targets"), F.col("cls"))}
         )
-        while True:
-            state = materialize(_vote_again(edges, state, voters))
+        while not (moves := _moves(edges, state, voters)).isEmpty():
+            moved = F.when(F.col("move").isNull(), F.col("cls")).otherwise(F.col("move.cls"))
+            state = state.join(moves, "node", "left").withColumn("cls", moved)
+            state = materialize(state.drop("move"))
             release(stored)
-            stored, moved = state, state.where("moved")
-            if moved.isEmpty():
-                break
-            voters = _watchers(edges.where("sees_new"), moved)
+            stored, voters = state, _watchers(edges.where("sees_new"), moves)
 
-        changed = ~F.col("cls").eqNullSafe(F.col("old_cls"))
-        if state.where(changed).isEmpty():
+        is_changed = ~F.col("cls").eqNullSafe(F.col("old_cls"))
+        changed = materialize(state.where(is_changed).select("node"))
+        if changed.isEmpty():
             break
-        voters = _watchers(edges.where(~F.col("sees_new")), state.where(changed))
+        voters = _watchers(edges.where("NOT sees_new"), changed)
         state = state.withColumn(
-            "last_change", F.when(changed, pass_no).otherwise(F.col("last_change"))
+            "last_change", F.when(is_changed, pass_no).otherwise(F.col("last_change"))
         )
     return state.select("node", "cls", "last_change")
 
 
 def _watchers(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The sources ``u`` of the edges that lead to one of the nodes."""
-    leading = hub_join(edges, nodes.select(F.col("node").alias("v")), ["v"], "left_semi")
+    leading = hub_join(edges, nodes.selectExpr("node AS v"), ["v"], "left_semi")
     return leading.select("u").distinct()
 
 
-def _vote_again(edges: DataFrame, state: DataFrame, voters: DataFrame | None) -> DataFrame:
-    """The state after the ``voters`` (None for all) have voted, with ``moved`` on those changed."""
+@stores_result
+def _moves(edges: DataFrame, state: DataFrame, voters: DataFrame | None) -> DataFrame:
+    """``(node, move)`` for those of the ``voters`` (None for all) that now elect another class."""
     if voters is not None:
-        edges = hub_join(edges, voters, ["u"], "left_semi")
-    seen = F.when(F.col("sees_new"), F.col("cls")).otherwise(F.col("old_cls"))
-    targets = state.select(F.col("node").alias("v"), "cls", "old_cls")
-    votes = hub_join(edges, targets, ["v"]).select(
-        F.col("u").alias("node"), seen.alias("cls"), "weight"
-    )
-    winners = elect(votes).select("node", F.struct("cls").alias("winner"))
-    cls = F.when(F.col("winner").isNull(), F.col("cls")).otherwise(F.col("winner.cls"))
-    return (
-        state.join(winners, "node", "left")
-        .withColumns({"moved": ~cls.eqNullSafe(F.col("cls")), "cls": cls})
-        .drop("winner")
+        # Storing the voters and their edges shows the planner how few they soon become, so that
+        # the graph and the state are scanned but not shuffled.
+        edges = materialize(hub_join(edges, materialize(voters), ["u"], "left_semi"))
+    votes = hub_join(edges, state.selectExpr("node AS v", "cls", "old_cls"), ["v"]).selectExpr(
+        "u AS node", "IF(sees_new, cls, old_cls) AS cls", "weight"
     )
+    current = state if voters is None else state.join(edges.selectExpr("u AS node"), "node", "semi")
+    elected = elect(votes).selectExpr("node", "struct(cls) AS move").join(current, "node")
+    return elected.where("NOT move.cls <=> cls").select("node", "move")
 
 
 def _vote_on_pack(edges: pa.Table, passes: int) -> pa.Table:
@@ -151,7 +148,8 @@ def _vote_on_pack(edges: pa.Table, passes: int) -> pa.Table:
     for pass_no in range(1, passes + 1):
         old, classes = classes, np.full(len(nodes), _NULL_CLASS)
         for voter, target, weight, sees_new in waves:
-            voters, winners = _elect(voter, np.where(sees_new, classes[target], old[target]), weight)
+            seen = np.where(sees_new, classes[target], old[target])
+            voters, winners = _elect(voter, seen, weight)
             classes[voters] = winners
         if np.array_equal(classes, old):
             break

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from synweave.functions.scores import WINNING_TOTAL, best_of, comparable
 from synweave.operators.joins import hub_join
-from synweave.scratch import checkpoint
+from synweave.scratch import checkpoint, materialize, release
 from synweave.settings import check_steps
 
 # A partition with fewer edges than this costs more to schedule than to compute.
@@ -79,6 +79,36 @@ def vote_simultaneously(
     return voting_history(edges, labels, steps, by)[-1]
 
 
+def vote_in_halves(edges: DataFrame, passes: int) -> DataFrame:
+    """``(node, cls, last_change)`` for each end of an edge, after at most ``passes`` passes.
+
+    In a pass, one half of the nodes votes and then the other, seeing the first half's changes.
+    The halves are drawn anew for each pass, so two nodes can't go on swapping labels. This comes
+    close to ``turn_voting.vote_in_turn``, whose other rules it shares, at two steps per pass
+    however large the graph.
+    """
+    check_steps(passes)
+    nodes = edges.select(F.explode(F.array("u", "v")).alias("node"))
+    labels = materialize(own_labels(nodes).withColumn("last_change", F.lit(0)))
+    with _PlacedGraph(edges, by=()) as graph:
+        for pass_no in range(1, passes + 1):
+            for votes_now in (in_first_half(pass_no), ~in_first_half(pass_no)):
+                elected = graph.step(labels.select("node", "cls")).where(votes_now)
+                voted = labels.where(votes_now).join(elected.toDF("node", "new"), "node", "left")
+                last_change = f"IF(new <=> cls, last_change, {pass_no})"
+                updated = voted.selectExpr("node", "new", last_change)
+                before, labels = labels, materialize(labels.where(~votes_now).union(updated))
+                release(before)
+            if labels.where(F.col("last_change") == pass_no).isEmpty():
+                break
+    return labels
+
+
+def in_first_half(pass_no: int) -> Column:
+    """Whether ``node`` is among the first to vote in that pass of ``vote_in_halves``."""
+    return F.xxhash64("node", F.lit(pass_no)) < 0
+
+
 class _PlacedGraph:
     """Edges partitioned by target once, so that a step moves only labels and votes.
 

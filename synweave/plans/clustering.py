@@ -16,10 +16,10 @@ from synweave.operators.edges import usable_edges
 from synweave.operators.joins import hub_join, with_group_totals
 from synweave.operators.spreading import spread_classes
 from synweave.operators.turn_voting import scattered, vote_in_turn
-from synweave.operators.voting import own_labels, vote_simultaneously
+from synweave.operators.voting import own_labels, vote_in_halves, vote_simultaneously
 from synweave.operators.weighting import reweight, reweight_each
 from synweave.scratch import materialize
-from synweave.settings import DEFAULT_STEPS
+from synweave.settings import DEFAULT_STEPS, SETTLING_MODES, check_choice
 from synweave.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
@@ -66,12 +66,20 @@ def vote_under_weightings(
     return vote_simultaneously(voting, start, steps, by=["weighting"])
 
 
+def settle_labels(edges: DataFrame, passes: int, mode: str) -> DataFrame:
+    """``(node, cls, last_change)`` for the ends of stored edges, in either settling mode."""
+    check_choice("settling mode", mode, SETTLING_MODES)
+    if mode == "in_halves":
+        return vote_in_halves(edges, passes)
+    return vote_in_turn(edges, passes, scattered)
+
+
 def settle_graph(
-    edges: DataFrame, max_passes: int = DEFAULT_STEPS, weighting: str = "TOP"
+    edges: DataFrame, max_passes: int = DEFAULT_STEPS, weighting: str = "TOP", mode: str = "in_turn"
 ) -> SettledClusters:
     """Cluster from scratch with the nodes voting in turn, until a pass changes nothing."""
     edges = graph_edges(edges)
-    labels = vote_in_turn(reweight(edges, weighting), max_passes, scattered)
+    labels = settle_labels(reweight(edges, weighting), max_passes, mode)
     if weighting != "TOP":
         nodes = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
         labels = nodes.join(labels, "node", "left")

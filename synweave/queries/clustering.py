@@ -32,6 +32,12 @@ def graph_clustering_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.settle_graph(read_table(spark, data_dir, "sense_links")).clusters
 
 
+def graph_clustering_halves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's cluster when half the nodes vote at a time, which suits a huge graph."""
+    edges = read_table(spark, data_dir, "sense_links")
+    return clustering.settle_graph(edges, mode="in_halves").clusters
+
+
 def majority_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """One voting step from the starting classes: each node's winner, and how close it was."""
     return diagnostics.vote_margins(sense_edges(spark, data_dir), start_labels(spark, data_dir))

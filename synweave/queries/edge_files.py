@@ -21,7 +21,7 @@ MIN_COOCCURRENCES = 3
 def edge_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load the dictionaries' files into the table ``edges``, malformed lines into ``quarantine``."""
+    """Load the dictionaries' files into the tables ``edges`` and ``quarantine``."""
     files = new_folder(spark, "dictionaries")
     write_dictionaries(read_table(spark, data_dir, "edge_lines"), files)
     folder = inputs.output_folder(spark, output_dir, "ingest")

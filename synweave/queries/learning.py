@@ -23,7 +23,7 @@ def synonym_pair_classifier(
 ) -> DataFrame:
     """Every pair put to the judges, scored from 0 to 1 by how likely it is a true synonym."""
     pairs = read_table(spark, data_dir, "judged_pairs")
-    described = materialize(describe_pairs(pairs, read_table(spark, data_dir, "word_edges")))
+    described = describe_pairs(pairs, read_table(spark, data_dir, "word_edges"))
     classifier = PairClassifier.fit(described.where(F.col("fold") == "train"))
     folder = inputs.output_folder(spark, output_dir, "pair-classifier")
     classifier.save(f"{folder}/model")

@@ -66,7 +66,7 @@ def duplicate_senses_merge(
 ) -> DataFrame:
     """Write the inventory with near copies of a sense merged, and return each sense's group."""
     contexts = _stored_contexts(spark, data_dir)
-    groups = materialize(duplicate_groups(contexts, DUPLICATE_COSINE))
+    groups = duplicate_groups(contexts, DUPLICATE_COSINE)
     folder = inputs.output_folder(spark, output_dir, "merged-inventory")
     write_table(merge_groups(contexts, groups), folder)
     return groups

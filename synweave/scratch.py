@@ -6,15 +6,19 @@ running application are ever removed from it.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from synweave.folders import locate
 
+_Arguments = ParamSpec("_Arguments")
+
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
@@ -59,9 +63,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
-    if (scope := _scope.get()) is not None:
-        scope.append(table)
-    return table
+    return _add_to_scope(table)
 
 
 def release(table: DataFrame) -> None:
@@ -83,3 +85,22 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for table in tables:
             release(table)
+
+
+def stores_result(operator: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make an operator materialize its result and release the tables it needed on the way."""
+
+    @wraps(operator)
+    def stored(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        with scratch_scope():
+            result = materialize(operator(*args, **kwargs))
+            _scope.get().remove(result)
+        return _add_to_scope(result)
+
+    return stored
+
+
+def _add_to_scope(table: DataFrame) -> DataFrame:
+    if (scope := _scope.get()) is not None:
+        scope.append(table)
+    return table

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops run the same few plans again and again, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where each column expression was written slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synweave.functions.scores import is_finite
-from synweave.sources.tables import write_table
+from synweave.sources.tables import read_split_text, write_table
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +41,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_dictionaries(spark: SparkSession, path: str) -> DataFrame:
     """``(dict_name, line)`` of the files in the folders ``<path>/dict_name=<URL-encoded name>``."""
-    schema = f"dict_name STRING, {LINE_SCHEMA}"
-    lines = spark.read.schema(schema).text(path)
-    if not lines.inputFiles():
-        return spark.createDataFrame([], schema)
+    lines = read_split_text(spark, path, "dict_name STRING")
     name = F.coalesce(F.try_url_decode("dict_name"), "dict_name", F.lit(""))
     return lines.select(name.alias("dict_name"), "line")
 

@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from synweave.folders import create_marker, list_names
+from synweave.operators.joins import hub_join
+
+_MARKERS = "_finished"
+
+
+def _marker_of(attempt: str) -> str:
+    folder, _, name = attempt.rpartition("/")
+    return f"{folder}/{_MARKERS}/{name}"
 
 
 class SavedResults:
@@ -26,15 +34,15 @@ class SavedResults:
 
     def paths(self) -> dict[str, str]:
         """Where the finished results lie, by ascending name."""
-        attempts = list_names(self.spark, f"{self.folder}/_finished")
+        attempts = list_names(self.spark, f"{self.folder}/{_MARKERS}")
         return {attempt.rpartition(".")[0]: f"{self.folder}/{attempt}" for attempt in attempts}
 
     def save(self, name: str, rows: DataFrame) -> None:
         """Save ``rows`` under ``name``, unless a result of that name is already finished."""
         if name not in self.paths():
-            attempt = f"{name}.{uuid.uuid4().hex}"
-            rows.write.parquet(f"{self.folder}/{attempt}")
-            create_marker(self.spark, f"{self.folder}/_finished/{attempt}")
+            attempt = f"{self.folder}/{name}.{uuid.uuid4().hex}"
+            rows.write.parquet(attempt)
+            create_marker(self.spark, _marker_of(attempt))
 
     def load_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The finished result of that name; ``build`` is called only if there is none."""
@@ -86,7 +94,7 @@ class KeyedTable:
 
         def scan(paths: Sequence[str]) -> DataFrame:
             rows = self._scan(paths)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            return rows if matching is None else hub_join(rows, matching, matching.columns, "semi")
 
         layers = self._layers(before)
         rows = scan(layers[:1])
@@ -105,12 +113,26 @@ class KeyedTable:
         return self._live(self._scan([path for n, path in versions if version in (None, n)]))
 
     def commit(self, version: int, rows: DataFrame, delete_if: Column | None = None) -> None:
-        """Upsert ``rows``, one per key, all at once; a row that meets ``delete_if`` removes its key."""
+        """Upsert ``rows``, one per key, at once. Rows that meet ``delete_if`` are deletes."""
         self._changes.save(str(version), self._stamped(rows, version, delete_if))
         if len(self._layers(before=version + 1)) > self._snapshot_every:
             whole = self.read(before=version + 1)
             self._snapshots.save(str(version), self._stamped(whole, version))
 
+    def superseded_paths(self) -> list[str]:
+        """The markers and data folders that a retention job may remove, in a safe order.
+
+        Neither the current rows nor a repeat of the last version needs them. Removing them
+        shortens the change feed.
+        """
+        needed = self._versions(self._snapshots, before=self.next_version() - 1)
+        folders = [
+            path
+            for results in (self._changes, self._snapshots)
+            for path in self._versions(results, before=max(needed, default=0)).values()
+        ]
+        return [*map(_marker_of, folders), *folders]
+
     def _stamped(self, rows: DataFrame, version: int, delete_if: Column | None = None) -> DataFrame:
         typed = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._fields)
         flagged = rows.withColumn("_deleted", F.lit(False) if delete_if is None else delete_if)

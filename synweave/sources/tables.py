@@ -1,4 +1,4 @@
-"""The Parquet tables of a lexicon folder, and plain table output."""
+"""The Parquet tables of a lexicon folder, and plain input and output."""
 
 from collections.abc import Sequence
 
@@ -29,6 +29,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_split_text(spark: SparkSession, path: str, folder_column: str) -> DataFrame:
+    """The ``line`` rows of text files in ``<column>=<value>`` folders, with that column.
+
+    ``folder_column`` gives its name and type, such as ``"edition INT"``.
+    """
+    schema = f"{folder_column}, line STRING"
+    if not spark.read.text(path).inputFiles():
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).text(path)
+
+
 def write_table(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return a scan of it. An existing path is refused."""
     rows.write.parquet(path, mode="errorifexists", partitionBy=list(split_by) or None)

@@ -134,7 +134,8 @@ class MissingReverseAlerts(StreamJob):
         )
         open_alerts = self._alerts.read(before=version, matching=kinds)
         suspects = stacked([arrived, open_alerts.withColumn("is_open", F.lit(True))])
-        gaps = (F.abs(F.unix_micros(end) - F.unix_micros("changed_at")) for end in ("first", "last"))
+        edited = F.unix_micros("changed_at")
+        gaps = (F.abs(F.unix_micros(end) - edited) for end in ("first", "last"))
         is_near = F.least(*gaps) <= self._seconds * MICROS_PER_SECOND
         checked = (
             hub_join(suspects.withColumn("period", period), mirrors, key, "left")

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC, so that any reliance on the session's time zone shows.
@@ -55,6 +57,11 @@ def awkward_lexicon(make_lexicon):
     return make_lexicon(**awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def empty_lexicon(make_lexicon):
+    return make_lexicon()
+
+
 @pytest.fixture(scope="session")
 def frame(spark, tmp_path_factory):
     """Makes a DataFrame that is backed by a Parquet file, as real inputs are."""

@@ -41,7 +41,7 @@ def test_ego_sizes_are_close_to_the_truth(spark, data_dir):
         inner_links[band] += sum(len(around & neighbours[member]) for member in around) // 2
 
     bands = rows_of(estimates.approx_ego_sizes(spark, data_dir))
-    assert [row[:3] for row in bands] == [(band, words[band], members[band]) for band in sorted(words)]
+    assert [row[:3] for row in bands] == sorted((b, words[b], members[b]) for b in words)
     for band, _, _, estimate in bands:
         assert estimate == pytest.approx(inner_links[band], rel=0.1, abs=0.1 * members[band])
 

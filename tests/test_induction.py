@@ -15,7 +15,7 @@ from synweave.operators.turn_voting import scattered
 from synweave.plans import resumable
 from synweave.queries import induction, neighbourhoods
 from synweave.queries.edge_files_sql import EDGE_FILE_INGEST
-from synweave.scratch import materialize
+from synweave.queries.neighbourhoods_sql import EGO_GRAPHS
 from synweave.sources import stored
 from synweave.sources.edge_files import MalformedLinesError
 from tests import brute_force
@@ -134,6 +134,37 @@ def test_damped_ego_clusters_match_brute_force(spark, request, lexicon):
     assert_same_rows(neighbourhoods.ego_clusters_damped(spark, data_dir), expected)
 
 
+def test_split_ego_clusters_match_brute_force(spark, awkward_lexicon):
+    senses = brute_force.senses(stored_edges(awkward_lexicon), neighbourhoods.SPLIT_SETTINGS)
+    expected = [(ego, member, name) for ego, name in senses for member in senses[ego, name]]
+    clusters = neighbourhoods.ego_clusters_split(spark, awkward_lexicon)
+    assert_same_rows(clusters.drop("unattached"), expected)
+
+
+def test_member_rows_hold_the_same_synsets(spark, small_lexicon):
+    synsets = defaultdict(list)
+    for number, size, word, _ in rows_of(induction.synset_induction_members(spark, small_lexicon)):
+        synsets[number, size].append(word)
+    expected = brute_force.synsets(stored_edges(small_lexicon))
+    assert list(synsets) == [row[:2] for row in expected]
+    assert_same_rows(synsets.values(), [row[2] for row in expected])
+
+
+def test_stage_counts_match_brute_force(spark, awkward_lexicon):
+    edges = stored_edges(awkward_lexicon)
+    senses, synsets = brute_force.senses(edges), brute_force.synsets(edges)
+    expected = {
+        "words": len({edge[0] for edge in edges}),
+        "entries": len({edge[:2] for edge in edges}),
+        "ego_edges": run_sql(EGO_GRAPHS, awkward_lexicon).drop_null().num_rows,
+        "senses": len(senses),
+        "links": len(brute_force.sense_links(senses)),
+        "labelled_senses": sum(size for _, size, _ in synsets),
+        "synsets": len(synsets),
+    }
+    assert induction.induction_stage_counts(spark, awkward_lexicon).first().asDict() == expected
+
+
 def test_a_word_can_have_more_than_a_thousand_senses(frame):
     edges = [edge for n in range(1100) for edge in clique("hub", f"a{n}", f"b{n}")]
     synsets = rows_of(induce_synsets(frame(edges, "word_edges"), QUICK))
@@ -145,7 +176,7 @@ def test_unattached_neighbours_share_a_sense_unless_split(frame):
     egos = build_ego_graphs(frame(star, "word_edges"))
 
     def hub_senses(settings):
-        inventory = as_inventory(materialize(induce_senses(egos, settings)))
+        inventory = as_inventory(induce_senses(egos, settings))
         return [sense_no for word, _, sense_no, _ in rows_of(inventory) if word == "hub"]
 
     assert hub_senses(InductionSettings()) == [0, 0, 0]

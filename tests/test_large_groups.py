@@ -53,7 +53,8 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, cluster_like)
 
     assert "skew=true" not in executed_plan(summed(rows.join(sizes, "key")))
     assert "skew=true" in executed_plan(summed(hub_join(rows, sizes, ["key"])))
-    assert "skew=true" in executed_plan(summed(with_group_totals(rows, ["key"], count=F.count("*"))))
+    with_totals = with_group_totals(rows, ["key"], count=F.count("*"))
+    assert "skew=true" in executed_plan(summed(with_totals))
 
 
 def test_numbering_is_gapless_across_partitions(spark, cluster_like):

@@ -31,8 +31,9 @@ def test_pair_scores_beat_the_edges_and_the_model_reloads(spark, frame, medium_l
     linked = {pair_id: b in neighbours.get(a, ()) for pair_id, a, b, _, _ in pairs}
 
     def quality(score_of):
-        by_verdict = ([score_of[p[0]] for p in pairs if p[3:] == (v, "test")] for v in (True, False))
-        return chance_of_ranking_above(*by_verdict)
+        synonyms = [score_of[pair[0]] for pair in pairs if pair[3:] == (True, "test")]
+        others = [score_of[pair[0]] for pair in pairs if pair[3:] == (False, "test")]
+        return chance_of_ranking_above(synonyms, others)
 
     assert quality(scores) >= quality(linked) + 0.1
     reported = spark.read.parquet(str(tmp_path / "quality")).first().area_under_roc
@@ -75,7 +76,8 @@ def test_learned_senses_beat_the_commonest_tag(spark, frame, medium_lexicon, tmp
 
     unlabelled = frame([(*usage[:4], None, "test") for usage in held_out], "word_usages")
     retagged = SenseClassifier.load(spark, str(tmp_path / "model")).tag(unlabelled)
-    assert rows_of(retagged.select("usage_id", "sense_no")) == [(u[0], chosen[u[0]]) for u in held_out]
+    expected = [(usage[0], chosen[usage[0]]) for usage in held_out]
+    assert rows_of(retagged.select("usage_id", "sense_no")) == expected
 
 
 def test_test_tags_teach_nothing(spark, make_lexicon):

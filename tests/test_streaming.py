@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from synweave.queries import streams_sql
+from synweave.queries import streams_sql as stated
 from synweave.sources import stored
 from synweave.sources.tables import SCHEMAS, read_table
 from synweave.streaming.graph import EdgeTotals, LiveEdges
@@ -40,12 +40,12 @@ def deliver(inbox, number, feed, rows):
 @pytest.mark.parametrize(
     ("make_job", "feed", "first_table", "sql"),
     [
-        (plain(EdgeTotals), "edge_lines", "totals", streams_sql.STREAM_EDGE_INGEST),
-        (plain(LiveEdges), "edge_changes", "pairs", streams_sql.STREAM_EDGE_STATE),
-        (plain(DailyDegrees), "edge_changes", "edits", streams_sql.STREAM_WORD_DEGREES),
-        (plain(MissingReverseAlerts), "edge_changes", "periods", streams_sql.STREAM_MISSING_REVERSE),
-        (sense_counts, "word_usages", "seen", streams_sql.STREAM_SENSE_COUNTS),
-        (sense_upkeep, "edge_changes", "pairs", streams_sql.STREAM_SENSE_UPKEEP),
+        (plain(EdgeTotals), "edge_lines", "totals", stated.STREAM_EDGE_INGEST),
+        (plain(LiveEdges), "edge_changes", "pairs", stated.STREAM_EDGE_STATE),
+        (plain(DailyDegrees), "edge_changes", "edits", stated.STREAM_WORD_DEGREES),
+        (plain(MissingReverseAlerts), "edge_changes", "periods", stated.STREAM_MISSING_REVERSE),
+        (sense_counts, "word_usages", "seen", stated.STREAM_SENSE_COUNTS),
+        (sense_upkeep, "edge_changes", "pairs", stated.STREAM_SENSE_UPKEEP),
     ],
     ids=["totals", "edges", "degrees", "alerts", "sense counts", "coarse senses"],
 )
@@ -94,7 +94,8 @@ def test_an_alert_is_withdrawn_when_its_mirror_arrives(spark, tmp_path):
 def test_a_late_edit_corrects_its_own_and_later_days(spark, tmp_path):
     on_time = [edit(2, "a", "b", 1.0, hours=24), edit(3, "a", "c", hours=48)]
     late = [edit(1, "a", "c", 1.0)]
-    results = run_batches(DailyDegrees(spark, str(tmp_path / "job")), tmp_path / "in", on_time, late)
+    job = DailyDegrees(spark, str(tmp_path / "job"))
+    results = run_batches(job, tmp_path / "inbox", on_time, late)
     degrees = [[(day.day, degree) for _, day, _, degree in result] for result in results]
     assert degrees == [[(2, 1), (3, 1)], [(1, 1), (2, 2), (3, 1)]]
 

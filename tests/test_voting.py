@@ -6,8 +6,8 @@ from hypothesis import strategies as st
 from synweave import cluster_graph, settle_graph
 from synweave.operators import turn_voting, voting
 from synweave.operators.turn_voting import ascending, scattered, vote_in_turn
-from synweave.operators.voting import own_labels, vote_simultaneously
-from synweave.queries.clustering import graph_clustering_settled
+from synweave.operators.voting import in_first_half, own_labels, vote_simultaneously
+from synweave.queries.clustering import graph_clustering_halves, graph_clustering_settled
 from tests import brute_force
 from tests.graphs import clique, random_graph, symmetric
 from tests.support import assert_same_rows, rows_of, table_rows
@@ -20,6 +20,11 @@ def queue_of(frame, edges, order):
     return [row.node for row in nodes.orderBy(order("node")).collect()]
 
 
+def as_clusters(labels):
+    groups = brute_force.groups_of(labels)
+    return [(node, group[0], len(group)) for group in groups for node in group]
+
+
 def test_the_rule_of_one_vote(frame):
     labels = [(10, 7), (11, 5), (12, None), (13, 7)]
     ballots_and_winners = {
@@ -90,9 +95,24 @@ def test_graphs_too_large_for_a_task_get_the_same_labels(frame, monkeypatch, ord
 def test_settled_clusters_match_brute_force(spark, frame, medium_lexicon):
     edges = brute_force.usable(table_rows(medium_lexicon, "sense_links"))
     labels, _ = brute_force.vote_in_turn(edges, queue_of(frame, edges, scattered), 10)
-    groups = brute_force.groups_of(labels)
-    expected = [(node, group[0], len(group)) for group in groups for node in group]
-    assert_same_rows(graph_clustering_settled(spark, medium_lexicon), expected)
+    assert_same_rows(graph_clustering_settled(spark, medium_lexicon), as_clusters(labels))
+
+
+def test_voting_in_halves_matches_brute_force(spark, frame, awkward_lexicon):
+    edges = brute_force.usable(table_rows(awkward_lexicon, "sense_links"))
+    labels = {node: node for edge in edges for node in edge[:2]}
+    nodes, ballots = frame([(n,) for n in labels], "node BIGINT"), brute_force.ballots(edges, "TOP")
+    for pass_no in range(1, 11):
+        first = {row.node for row in nodes.where(in_first_half(pass_no)).collect()}
+        for half in (first, labels.keys() - first):
+            labels |= {node: brute_force.elected(ballots[node], labels) for node in half}
+    assert_same_rows(graph_clustering_halves(spark, awkward_lexicon), as_clusters(labels))
+
+
+def test_a_linked_pair_settles_when_voting_in_halves(frame):
+    result = settle_graph(frame(symmetric((1, 2)), "sense_links"), mode="in_halves")
+    assert result.settled and result.passes < 10
+    assert rows_of(result.clusters) == [(1, 1, 2), (2, 1, 2)]
 
 
 def test_settling_reports_its_passes(frame):
