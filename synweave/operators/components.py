@@ -72,7 +72,7 @@ def _parents(links: DataFrame, level: int) -> DataFrame:
     def rank(node: str):
         return F.xxhash64(node, F.lit(level))
 
-    nearby = both_directions(links, ("node", "other")).groupBy("graph", "node")
+    nearby = both_directions(links, ("node", "other")).groupBy("node", "graph")
     first = nearby.agg(F.min_by("other", rank("other")).alias("other"))
     parent = F.when(rank("other") < rank("node"), F.col("other")).otherwise(F.col("node"))
     return first.select("graph", "node", parent.alias("parent"))

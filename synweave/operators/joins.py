@@ -16,7 +16,7 @@ def hub_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "i
     that no neighbouring operator shares, and a cheaper sort. For outer, semi and anti joins only
     the left side can be split, so that is where the hot rows belong.
     """
-    route = f"hash({', '.join(on)}) AS _route"
+    route = f"hash({_quoted(on)}) AS _route"
     left, right = (side.selectExpr("*", route) for side in (left, right))
     return left.join(right, ["_route", *on], how).drop("_route")
 
@@ -27,7 +27,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     This is what a window over the whole group computes, but a window sends the group to one task.
     ``rows`` is read twice.
     """
-    group = f"struct({', '.join(keys)}) AS _group"
+    group = f"struct({_quoted(keys)}) AS _group"
     groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     joined = hub_join(rows.selectExpr("*", group), groups.selectExpr(group, *totals), ["_group"])
     return joined.drop("_group")
@@ -70,3 +70,7 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row summaries."""
     rows = stacked(summaries)
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
+
+
+def _quoted(columns: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in columns)

@@ -25,7 +25,7 @@ from synweave.scratch import materialize, release, stores_result
 from synweave.settings import check_steps
 
 # The most edges of one graph that a task votes on alone: a few seconds and about 300 MB.
-MAX_TASK_EDGES = 1_000_000
+MAX_TASK_EDGES = 2_000_000
 
 _LABELS = "node BIGINT, cls BIGINT, last_change INT"
 _NULL_CLASS = -1

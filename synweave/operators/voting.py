@@ -37,12 +37,12 @@ def cast_votes(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def tally(votes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per node and class: the number of ``votes`` and their ``total`` weight."""
     sums = F.expr("count(*) AS votes"), F.expr("sum(weight) AS total")
-    return votes.groupBy(*by, "node", "cls").agg(*sums)
+    return votes.groupBy("node", *by, "cls").agg(*sums)
 
 
 def elect(votes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(node, cls)``: the winner of each node's votes."""
-    return tally(votes, by).groupBy(*by, "node").agg(_winner())
+    return tally(votes, by).groupBy("node", *by).agg(_winner())
 
 
 @cache

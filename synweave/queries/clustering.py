@@ -24,7 +24,8 @@ def graph_clustering_damped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's class and its size under both damped weightings, which hold hubs back."""
     edges, start = sense_edges(spark, data_dir), start_labels(spark, data_dir)
     labels = clustering.vote_under_weightings(edges, start, DAMPED_WEIGHTINGS)
-    return with_group_totals(labels, ["weighting", "cls"], size=F.count("*"))
+    sized = with_group_totals(labels, ["weighting", "cls"], size=F.count("*"))
+    return sized.select("weighting", "node", "cls", "size")
 
 
 def graph_clustering_settled(spark: SparkSession, data_dir: str) -> DataFrame:
