@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 
 from synweave.plans.induction import run_induction, run_sense_induction
-from synweave.session import build_session
+from synweave.session import build_session, submitted_settings
 from synweave.settings import (
     DEFAULT_SETTINGS,
     GLOBAL_MODES,
@@ -50,8 +50,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("synweave").setLevel(logging.INFO)
     job = run_sense_induction if given.senses_only else run_induction
+    spark = build_session(**submitted_settings())
     try:
-        job(build_session(), given.edges, given.output, settings, given.strict, given.quarantine)
+        job(spark, given.edges, given.output, settings, given.strict, given.quarantine)
     except (FileExistsError, MalformedLinesError) as error:
         parser.exit(1, f"{error}\n")
 

@@ -45,7 +45,8 @@ def describe_pairs(pairs: DataFrame, word_edges: DataFrame) -> DataFrame:
         )
     )
     asked = materialize(undirected_links(pairs, _WORDS))
-    in_common = common_neighbours(asked, neighbour_sets(links.select("a", "b")))
+    words = asked.select(F.explode(F.array("a", "b")).alias("word")).distinct()
+    in_common = common_neighbours(asked, neighbour_sets(links.select("a", "b"), words))
     overlaps = in_common.groupBy("a", "b").agg(
         F.count("*").alias("shared"), F.sum(1 / F.col("frequency")).alias("allocation")
     )

@@ -5,13 +5,11 @@ hash ranks first. That about halves even a chain, so the number of contractions
 logarithm of the graph and not with its diameter.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synweave.operators.edges import both_directions, undirected_links, with_unordered_ends
+from synweave.operators.in_task import roots_of_pack
 from synweave.operators.joins import hub_join, with_group_totals
 from synweave.operators.small_graphs import solve_small_graphs
 from synweave.scratch import materialize, stores_result
@@ -53,7 +51,7 @@ def split_into_components(edges: DataFrame) -> DataFrame:
 
 def _roots(links: DataFrame, level: int) -> DataFrame:
     schema = links.select("graph", F.col("a").alias("node"), F.col("a").alias("root")).schema
-    roots, large = solve_small_graphs(links, _roots_of_pack, schema, MAX_TASK_LINKS)
+    roots, large = solve_small_graphs(links, roots_of_pack, schema, MAX_TASK_LINKS)
     if large is None:
         return roots
 
@@ -69,7 +67,7 @@ def _roots(links: DataFrame, level: int) -> DataFrame:
 def _parents(links: DataFrame, level: int) -> DataFrame:
     """For each node, the one of lowest hash among itself and its neighbours."""
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(level))
 
     nearby = both_directions(links, ("node", "other")).groupBy("node", "graph")
@@ -84,26 +82,3 @@ def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
         links = hub_join(links, renamed, ["graph", end])
     remaining = with_unordered_ends(links.where(F.col("src") != F.col("dst")))
     return remaining.select("graph", "a", "b").distinct()
-
-
-def _roots_of_pack(links: pa.Table) -> pa.Table:
-    """Hook each tree under its smallest neighbouring tree until no link joins two trees."""
-    graphs = pa.chunked_array(links["graph"].chunks * 2)
-    ends = pa.chunked_array(links["a"].chunks + links["b"].chunks)
-    graph_nos, end_nos = (
-        pc.index_in(values, pc.unique(values)).to_numpy().astype(np.int64)
-        for values in (graphs, ends)
-    )
-    _, rows, nodes = np.unique(
-        graph_nos * len(ends) + end_nos, return_index=True, return_inverse=True
-    )
-    a, b = np.split(nodes, 2)
-    root = np.arange(len(rows))
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.table(
-        {"graph": graphs.take(rows), "node": ends.take(rows), "root": ends.take(rows[root])}
-    )

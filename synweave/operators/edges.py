@@ -1,10 +1,11 @@
 """Cleaning, checking, repairing and comparing word graphs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synweave.functions.scores import is_finite, sum_or_zero
 from synweave.operators.joins import hub_join, stacked
+from synweave.scratch import materialize
 
 
 def usable_edges(rows: DataFrame, ends: tuple[str, str] = ("src", "dst")) -> DataFrame:
@@ -58,6 +59,16 @@ def link_degrees(links: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.count("*").alias("degree"))
 
 
+def edges_among(
+    edges: DataFrame, words: DataFrame, ends: tuple[str, str] = ("src", "dst")
+) -> DataFrame:
+    """The edges of which both ends are in the single column of ``words``."""
+    words, among = materialize(words.distinct()), edges
+    for end in ends:
+        among = hub_join(among, words.toDF(end), [end], "left_semi")
+    return among.select(*edges.columns)
+
+
 def word_mentions(rows: DataFrame) -> DataFrame:
     """``(word, mentions)``: how often each non-null word stands at either end of a row."""
     words = rows.select(F.explode(F.array("src", "dst")).alias("word")).dropna()
@@ -124,7 +135,7 @@ def symmetrise(edges: DataFrame) -> DataFrame:
         )
     )
 
-    def direction(src: str, dst: str, present: str):
+    def direction(src: str, dst: str, present: str) -> Column:
         ends = F.col(src).alias("src"), F.col(dst).alias("dst")
         return F.struct(*ends, "weight", (~F.col(present)).alias("added"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from synweave.functions.scores import sum_or_zero
 from synweave.operators.edges import both_directions, link_degrees
 from synweave.operators.joins import hub_join, stacked, with_group_totals
-from synweave.scratch import materialize
+from synweave.scratch import materialize, stores_result
 
 # HyperLogLog sizes: 2^14 registers err by about 0.8%, 2^12 by about 1.6%.
 PROFILE_SKETCH_BITS = 14
@@ -14,9 +14,9 @@ REACH_SKETCH_BITS = 12
 
 QUANTILE_ACCURACY = 10_000
 
-# Keeps the standard error of a band's inner links below 1 / sqrt(2 * 2000), or 1.6%, of the true
-# value or of the band's members, whichever is larger.
-EGO_SAMPLE_EFFORT = 2_000
+# Keeps the standard error of a band's inner links below 1 / sqrt(2500), or 2%, of the true value
+# or of the band's members, whichever is larger.
+EGO_SAMPLE_EFFORT = 2_500
 
 
 def profile_dictionaries(edges: DataFrame) -> DataFrame:
@@ -38,31 +38,16 @@ def profile_dictionaries(edges: DataFrame) -> DataFrame:
 def estimate_ego_sizes(links: DataFrame) -> DataFrame:
     """Per degree ``band`` (1, 10, 100, ...): ``words``, their ``members`` and ``inner_links``.
 
-    Inner links are estimated by counting the shared neighbours of a weighted sample of links
-    (Horvitz-Thompson). A link's chance grows with the most triangles it could close, so no
-    sampled link sways its band much, and the sample doesn't grow with the number of words.
+    Inner links are estimated by counting the shared neighbours of a sample of links, each weighted
+    by one over its chance (Horvitz-Thompson). The sample doesn't grow with the number of words.
     """
     links = materialize(links)
     band = F.rpad(F.lit("1"), F.length(F.col("degree").cast("string")), "0").cast("bigint")
     degrees = materialize(link_degrees(links).withColumn("band", band))
-    banded = with_group_totals(degrees, ["band"], members=F.sum("degree"))
 
     edges = both_directions(links, ("node", "other"))
-    ends = hub_join(edges, banded, ["node"])
-    ends = hub_join(ends, degrees.selectExpr("node AS other", "degree AS other_degree"), ["other"])
-    most_triangles = F.least("degree", "other_degree") - 1
-    chance = F.least(EGO_SAMPLE_EFFORT * most_triangles / F.col("members"), F.lit(1.0))
-    lot = F.shiftrightunsigned(F.xxhash64("node", "other"), 11) / float(1 << 53)
-    node_is_smaller = F.col("degree") <= F.col("other_degree")
-    sample = ends.where(lot < chance).select(
-        "band",
-        chance.alias("chance"),
-        F.when(node_is_smaller, F.col("node")).otherwise(F.col("other")).alias("node"),
-        F.when(node_is_smaller, F.col("other")).otherwise(F.col("node")).alias("far_end"),
-    )
-    wedges = hub_join(materialize(sample), edges, ["node"])
-    closed = hub_join(wedges, edges.toDF("far_end", "other"), ["far_end", "other"], "left_semi")
-
+    wedges = materialize(hub_join(_sample_links(edges, degrees), edges, ["node"]).drop("node"))
+    closed = hub_join(wedges, edges.withColumnRenamed("node", "far_end"), ["far_end", "other"])
     return stacked([degrees, closed.select("band", "chance")]).groupBy("band").agg(
         F.count("degree").alias("words"),
         F.sum("degree").alias("members"),
@@ -70,6 +55,35 @@ def estimate_ego_sizes(links: DataFrame) -> DataFrame:
     )
 
 
+@stores_result
+def _sample_links(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Draw words and then links of theirs: ``(band, chance, node, far_end)``, lower degree first.
+
+    At both stages the chance grows with the most triangles that the draw could stand for, so no
+    single draw sways its band much.
+    """
+
+    def chance_for(most_triangles: Column) -> Column:
+        return F.least(EGO_SAMPLE_EFFORT * most_triangles / F.col("members"), F.lit(1.0))
+
+    def lot(*columns: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+    word_chance = chance_for(F.pow("degree", 2))
+    banded = with_group_totals(degrees, ["band"], members=F.sum("degree"))
+    words = materialize(banded.where(lot("node") < word_chance))
+
+    others = degrees.selectExpr("node AS other", "degree AS other_degree")
+    spokes = hub_join(hub_join(edges, words, ["node"]), others, ["other"])
+    chance = chance_for(F.least("degree", "other_degree") - 1)
+    return spokes.where(lot("node", "other") < chance / word_chance).select(
+        "band",
+        chance.alias("chance"),
+        F.expr("IF(degree <= other_degree, node, other) AS node"),
+        F.expr("IF(degree <= other_degree, other, node) AS far_end"),
+    )
+
+
 def estimate_two_hop_reach(links: DataFrame) -> DataFrame:
     """Per word: its exact ``neighbours``, and its ``reach`` over at most two links.
 

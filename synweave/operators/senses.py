@@ -18,7 +18,6 @@ from synweave.operators.joins import hub_join, with_group_totals
 from synweave.operators.numbering import number_rows, number_within
 from synweave.operators.triangles import edges_among_targets
 from synweave.operators.turn_voting import vote_in_turn
-from synweave.operators.weighting import reweight
 from synweave.scratch import materialize, stores_result
 from synweave.settings import DEFAULT_SETTINGS, REPEAT_RULES, InductionSettings, check_choice
 
@@ -80,16 +79,15 @@ def induce_senses(egos: EgoGraphs, settings: InductionSettings = DEFAULT_SETTING
     Returns the entries with their ``sense`` id, whether they are ``unattached`` (in the null
     class), and the ``context_length`` and ``probe_length`` of their sense.
     """
-    voting = reweight(egos.edges.drop("via"), settings.local_weighting)
-    if settings.local_weighting != "TOP":
-        voting = materialize(voting.drop("copies"))
-    labels = vote_in_turn(voting, settings.local_steps).select("node", "cls")
+    labels = vote_in_turn(egos.edges, settings.local_steps, weighting=settings.local_weighting)
 
     # An entry without any edge has no label: it is in the null class once a pass has been run.
     cls = F.col("cls") if settings.local_steps else F.col("node")
     apart = F.when(cls.isNull() & F.lit(settings.split_unattached), F.col("node"))
     labelled = materialize(
-        egos.entries.join(labels, "node", "left").withColumns({"cls": cls, "apart": apart})
+        egos.entries.join(labels, "node", "left").select(
+            *egos.entries.columns, cls.alias("cls"), apart.alias("apart")
+        )
     )
     senses = with_group_totals(
         labelled,

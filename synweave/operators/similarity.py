@@ -7,7 +7,7 @@ pass that test, so the many sets that hold one are not compared with each other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from synweave.operators.joins import hub_join, with_group_totals
@@ -50,7 +50,7 @@ def meeting_pairs(entries: DataFrame, bucket: Sequence[str], member: str) -> Dat
     sized = with_group_totals(entries, bucket, _size=F.count("*")).where(F.col("_size") > 1)
     tiles = F.ceil(F.col("_size") / TILE_ROWS)
 
-    def side(suffix: str, tile) -> DataFrame:
+    def side(suffix: str, tile: Column) -> DataFrame:
         others = (F.col(name).alias(name + suffix) for name in entries.drop(*bucket).columns)
         return sized.select(*bucket, tile.alias("_tile"), *others)
 

@@ -1,12 +1,11 @@
 """Running a sequential algorithm on many independent graphs of checked size.
 
 Graphs are told apart by the column ``graph``. Those small enough for one task are packed
-together and handed to a short Python function; the rest go back to the caller, which has a
+together and handed to a function of ``in_task``; the rest go back to the caller, which has a
 distributed way to treat them.
 """
 
 import math
-import sys
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -16,12 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from synweave.functions.scores import sum_or_zero
+from synweave.operators import in_task
 from synweave.operators.joins import hub_join
 from synweave.scratch import materialize
 
 # Small graphs are packed to about this many rows per call, to spread the cost of the call.
 PACK_ROWS = 20_000
 
+# Shipping the code of these functions spares users from installing this package on executors.
+cloudpickle.register_pickle_by_value(in_task)
+
 
 def solve_small_graphs(
     edges: DataFrame,
@@ -48,8 +51,6 @@ def solve_small_graphs(
         small = hub_join(edges, oversized, ["graph"], "left_anti")
         large = materialize(hub_join(edges, oversized, ["graph"], "left_semi"))
 
-    # Shipping the function's own code spares users from installing this package on executors.
-    cloudpickle.register_pickle_by_value(sys.modules[solve.__module__])
     packs = max(1, math.ceil(small_rows / PACK_ROWS))
     packed = small.withColumn("pack", F.pmod(F.xxhash64("graph"), F.lit(packs)))
     return packed.groupBy("pack").applyInArrow(solve, schema), large

@@ -1,15 +1,13 @@
 """Spreading fixed classes outwards through a graph, one wave of neighbours after another."""
 
-from collections import defaultdict
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synweave.functions.scores import SCORE_SCALE
 from synweave.operators.components import component_roots
 from synweave.operators.edges import undirected_links
+from synweave.operators.in_task import spread_in_pack
 from synweave.operators.joins import hub_join, stacked
 from synweave.operators.small_graphs import solve_small_graphs
 from synweave.operators.voting import cast_votes, elect
@@ -56,31 +54,6 @@ def _finish_small_regions(
         F.coalesce("root", "u").alias("graph"), *edges.columns
     )
     finished, rest = solve_small_graphs(
-        materialize(regions), lambda pack: _spread_in_pack(pack, wave), _LABELS, MAX_TASK_EDGES
+        materialize(regions), lambda pack: spread_in_pack(pack, wave), _LABELS, MAX_TASK_EDGES
     )
     return finished, None if rest is None else rest.select("u", "v", "weight")
-
-
-def _spread_in_pack(edges: pa.Table, wave: int) -> pa.Table:
-    """Run the waves to their end. ``cls`` is set on the edges whose target is labelled."""
-    votes, waiting = [], defaultdict(list)
-    for u, v, weight, cls in zip(*edges.select(["u", "v", "weight", "cls"]).to_pydict().values()):
-        if cls is None:
-            waiting[v].append((u, weight))
-        else:
-            votes.append((u, cls, weight))
-
-    labels = {}
-    while votes:
-        totals = defaultdict(lambda: defaultdict(float))
-        for node, cls, weight in votes:
-            if node not in labels:
-                totals[node][cls] += weight
-        votes = []
-        for node, backed in totals.items():
-            _, winner = min((-round(total * SCORE_SCALE, 0), cls) for cls, total in backed.items())
-            labels[node] = {"node": node, "cls": winner, "wave": wave}
-            votes += [(source, winner, weight) for source, weight in waiting[node]]
-        wave += 1
-    schema = pa.schema({"node": pa.int64(), "cls": pa.int64(), "wave": pa.int32()})
-    return pa.Table.from_pylist(list(labels.values()), schema)

@@ -11,24 +11,22 @@ exactly the labels of the sequential rule.
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from synweave.functions.scores import SCORE_SCALE, WINNING_TOTAL
 from synweave.operators.components import split_into_components
+from synweave.operators.in_task import vote_on_pack
 from synweave.operators.joins import hub_join, stacked
 from synweave.operators.small_graphs import solve_small_graphs
 from synweave.operators.voting import elect
+from synweave.operators.weighting import reweight
 from synweave.scratch import materialize, release, stores_result
-from synweave.settings import check_steps
+from synweave.settings import WEIGHTINGS, check_choice, check_steps
 
 # The most edges of one graph that a task votes on alone: a few seconds and about 300 MB.
 MAX_TASK_EDGES = 2_000_000
 
 _LABELS = "node BIGINT, cls BIGINT, last_change INT"
-_NULL_CLASS = -1
 
 TurnOrder = Callable[[str], Column]
 
@@ -43,7 +41,9 @@ def scattered(node: str) -> Column:
     return F.xxhash64(F.col(node).cast("bigint"))
 
 
-def vote_in_turn(edges: DataFrame, passes: int, order: TurnOrder = ascending) -> DataFrame:
+def vote_in_turn(
+    edges: DataFrame, passes: int, order: TurnOrder = ascending, weighting: str = "TOP"
+) -> DataFrame:
     """``(node, cls, last_change)`` for each end of an edge, after at most ``passes`` passes.
 
     ``last_change`` is the last pass that changed the node's class, or 0. If the edges fall into
@@ -51,12 +51,14 @@ def vote_in_turn(edges: DataFrame, passes: int, order: TurnOrder = ascending) ->
     two of them. ``edges`` is read several times and should be stored.
     """
     check_steps(passes)
+    check_choice("weighting", weighting, WEIGHTINGS)
+    copies = F.col("copies") if "copies" in edges.columns else F.lit(1).alias("copies")
+    turns = order("u").alias("u_turn"), order("v").alias("v_turn")
 
     def vote_in_tasks(graphs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        turns = order("u").alias("u_turn"), order("v").alias("v_turn")
-        timed = graphs.select("graph", "u", "v", "weight", *turns)
+        timed = graphs.select("graph", "u", "v", "weight", copies, *turns)
         return solve_small_graphs(
-            timed, lambda pack: _vote_on_pack(pack, passes), _LABELS, MAX_TASK_EDGES
+            timed, lambda pack: vote_on_pack(pack, passes, weighting), _LABELS, MAX_TASK_EDGES
         )
 
     parts, rest = [], edges
@@ -67,25 +69,25 @@ def vote_in_turn(edges: DataFrame, passes: int, order: TurnOrder = ascending) ->
         labels, rest = vote_in_tasks(split_into_components(rest))
         parts.append(labels)
     if rest is not None:
-        parts.append(_vote_by_joins(rest, passes))
+        parts.append(_vote_by_joins(rest, passes, weighting))
     return stacked(parts)
 
 
-def _vote_by_joins(edges: DataFrame, passes: int) -> DataFrame:
+@stores_result
+def _vote_by_joins(edges: DataFrame, passes: int, weighting: str) -> DataFrame:
     """Compute each pass as a fixed point instead of one node at a time.
 
     In a pass a node sees the new class of targets whose turn came earlier, and the old class of
     the others. Letting all nodes vote on that basis, and then again those whose view changed,
     ends with the sequential result, because no node depends on a later turn.
     """
-    turn_of = {
-        end: F.struct(F.col(f"{end}_turn").alias("turn"), F.col(end).alias("node")) for end in "uv"
-    }
-    edges = edges.select("u", "v", "weight", (turn_of["v"] < turn_of["u"]).alias("sees_new"))
-    ends = edges.select(F.posexplode(F.array("u", "v")).alias("end", "node"))
+    nodes = edges.select(F.explode(F.array("u", "v")).alias("node"))
+    sees_new = "(v_turn, v) < (u_turn, u) AS sees_new"
+    edges = materialize(reweight(edges, weighting).selectExpr("u", "v", "weight", sees_new))
     state = materialize(
-        ends.groupBy("node")
-        .agg((F.min("end") == 0).alias("has_targets"))
+        stacked([nodes, edges.selectExpr("u AS node", "v")])
+        .groupBy("node")
+        .agg((F.count("v") > 0).alias("has_targets"))
         .withColumns({"cls": F.col("node"), "last_change": F.lit(0)})
     )
     stored, voters = state, None
@@ -120,67 +122,14 @@ def _watchers(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 @stores_result
 def _moves(edges: DataFrame, state: DataFrame, voters: DataFrame | None) -> DataFrame:
     """``(node, move)`` for those of the ``voters`` (None for all) that now elect another class."""
+    current = state
     if voters is not None:
         # Storing the voters and their edges shows the planner how few they soon become, so that
         # the graph and the state are scanned but not shuffled.
         edges = materialize(hub_join(edges, materialize(voters), ["u"], "left_semi"))
+        current = state.join(edges.selectExpr("u AS node").distinct(), "node", "left_semi")
     votes = hub_join(edges, state.selectExpr("node AS v", "cls", "old_cls"), ["v"]).selectExpr(
         "u AS node", "IF(sees_new, cls, old_cls) AS cls", "weight"
     )
-    current = state if voters is None else state.join(edges.selectExpr("u AS node"), "node", "semi")
     elected = elect(votes).selectExpr("node", "struct(cls) AS move").join(current, "node")
     return elected.where("NOT move.cls <=> cls").select("node", "move")
-
-
-def _vote_on_pack(edges: pa.Table, passes: int) -> pa.Table:
-    """Vote on a pack of small graphs. Nodes and classes are positions in the sorted node ids."""
-    ends, turns = (
-        np.concatenate([edges[name].to_numpy() for name in names])
-        for names in (("u", "v"), ("u_turn", "v_turn"))
-    )
-    nodes, rows, positions = np.unique(ends, return_index=True, return_inverse=True)
-    sources, targets = np.split(positions, 2)
-    place = np.argsort(np.argsort(turns[rows], kind="stable"))
-    columns = (sources, targets, edges["weight"].to_numpy(), place[targets] < place[sources])
-    waves = [[column[wave] for column in columns] for wave in _waves(sources, targets, place)]
-
-    classes, last_change = np.arange(len(nodes)), np.zeros(len(nodes), np.int32)
-    for pass_no in range(1, passes + 1):
-        old, classes = classes, np.full(len(nodes), _NULL_CLASS)
-        for voter, target, weight, sees_new in waves:
-            seen = np.where(sees_new, classes[target], old[target])
-            voters, winners = _elect(voter, seen, weight)
-            classes[voters] = winners
-        if np.array_equal(classes, old):
-            break
-        last_change[classes != old] = pass_no
-
-    labels = pa.array(nodes[classes], pa.int64(), mask=classes == _NULL_CLASS)
-    return pa.table({"node": nodes.astype(np.int64), "cls": labels, "last_change": last_change})
-
-
-def _waves(sources: np.ndarray, targets: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
-    """The edges in batches whose sources can vote together, their earlier targets being done."""
-    waits = np.flatnonzero(place[targets] < place[sources])
-    waits = waits[np.argsort(place[sources[waits]])]
-    depths = [0] * len(place)
-    for source, target in zip(sources[waits].tolist(), targets[waits].tolist()):
-        depths[source] = max(depths[source], depths[target] + 1)
-    depth = np.array(depths)[sources]
-    order = np.argsort(depth << 32 | sources)
-    return np.split(order, np.flatnonzero(np.diff(depth[order])) + 1)
-
-
-def _elect(
-    voters: np.ndarray, classes: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The array form of ``voting.elect``: the distinct voters and the class that each elects."""
-    ballots, ballot_of = np.unique(voters << 32 | (classes + 1), return_inverse=True)
-    voters, classes = ballots >> 32, (ballots & 0xFFFFFFFF) - 1
-    totals = np.rint(np.bincount(ballot_of, weights) * SCORE_SCALE) / SCORE_SCALE
-
-    starts_voter = np.diff(voters, prepend=-1) > 0
-    best = np.maximum.reduceat(totals, np.flatnonzero(starts_voter))
-    tied = np.flatnonzero(totals == best[np.cumsum(starts_voter) - 1])
-    first = tied[np.diff(voters[tied], prepend=-1) > 0]
-    return voters[first], np.where(totals[first] > WINNING_TOTAL, classes[first], _NULL_CLASS)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from synweave.functions.scores import WINNING_TOTAL, best_of, comparable
 from synweave.operators.joins import hub_join
+from synweave.operators.weighting import reweight
 from synweave.scratch import checkpoint, materialize, release
 from synweave.settings import check_steps
 
@@ -79,7 +80,7 @@ def vote_simultaneously(
     return voting_history(edges, labels, steps, by)[-1]
 
 
-def vote_in_halves(edges: DataFrame, passes: int) -> DataFrame:
+def vote_in_halves(edges: DataFrame, passes: int, weighting: str = "TOP") -> DataFrame:
     """``(node, cls, last_change)`` for each end of an edge, after at most ``passes`` passes.
 
     In a pass, one half of the nodes votes and then the other, seeing the first half's changes.
@@ -90,7 +91,7 @@ def vote_in_halves(edges: DataFrame, passes: int) -> DataFrame:
     check_steps(passes)
     nodes = edges.select(F.explode(F.array("u", "v")).alias("node"))
     labels = materialize(own_labels(nodes).withColumn("last_change", F.lit(0)))
-    with _PlacedGraph(edges, by=()) as graph:
+    with _PlacedGraph(reweight(edges, weighting), by=()) as graph:
         for pass_no in range(1, passes + 1):
             for votes_now in (in_first_half(pass_no), ~in_first_half(pass_no)):
                 elected = graph.step(labels.select("node", "cls")).where(votes_now)

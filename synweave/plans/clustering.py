@@ -66,25 +66,19 @@ def vote_under_weightings(
     return vote_simultaneously(voting, start, steps, by=["weighting"])
 
 
-def settle_labels(edges: DataFrame, passes: int, mode: str) -> DataFrame:
+def settle_labels(edges: DataFrame, passes: int, weighting: str, mode: str) -> DataFrame:
     """``(node, cls, last_change)`` for the ends of stored edges, in either settling mode."""
     check_choice("settling mode", mode, SETTLING_MODES)
     if mode == "in_halves":
-        return vote_in_halves(edges, passes)
-    return vote_in_turn(edges, passes, scattered)
+        return vote_in_halves(edges, passes, weighting)
+    return vote_in_turn(edges, passes, scattered, weighting)
 
 
 def settle_graph(
     edges: DataFrame, max_passes: int = DEFAULT_STEPS, weighting: str = "TOP", mode: str = "in_turn"
 ) -> SettledClusters:
     """Cluster from scratch with the nodes voting in turn, until a pass changes nothing."""
-    edges = graph_edges(edges)
-    labels = settle_labels(reweight(edges, weighting), max_passes, mode)
-    if weighting != "TOP":
-        nodes = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-        labels = nodes.join(labels, "node", "left")
-    labels = materialize(labels)
-
+    labels = materialize(settle_labels(graph_edges(edges), max_passes, weighting, mode))
     last_change = labels.agg(F.max("last_change")).first()[0] or 0
     passes, settled = min(last_change + 1, max_passes), last_change < max_passes
     log.info("%d passes run; the labels %s", passes, "settled" if settled else "did not settle")

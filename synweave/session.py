@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -21,3 +21,9 @@ def build_session(app_name: str = "synweave", **settings: str) -> SparkSession:
     """The running session, or a new one with the recommended and the given ``settings``."""
     conf = SparkConf().setAppName(app_name).setAll((RECOMMENDED_SETTINGS | settings).items())
     return SparkSession.getActiveSession() or SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def submitted_settings() -> dict[str, str]:
+    """Those of the recommended settings for which ``spark-submit`` was given a value."""
+    given = {key: SparkContext.getSystemProperty(key) for key in RECOMMENDED_SETTINGS}
+    return {key: value for key, value in given.items() if value is not None}

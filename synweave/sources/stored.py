@@ -93,8 +93,9 @@ class KeyedTable:
         """
 
         def scan(paths: Sequence[str]) -> DataFrame:
-            rows = self._scan(paths)
-            return rows if matching is None else hub_join(rows, matching, matching.columns, "semi")
+            if matching is None:
+                return self._scan(paths)
+            return hub_join(self._scan(paths), matching, matching.columns, "left_semi")
 
         layers = self._layers(before)
         rows = scan(layers[:1])

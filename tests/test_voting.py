@@ -4,10 +4,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from synweave import cluster_graph, settle_graph
-from synweave.operators import turn_voting, voting
+from synweave.operators import in_task, turn_voting, voting
 from synweave.operators.turn_voting import ascending, scattered, vote_in_turn
 from synweave.operators.voting import in_first_half, own_labels, vote_simultaneously
 from synweave.queries.clustering import graph_clustering_halves, graph_clustering_settled
+from synweave.settings import WEIGHTINGS
 from tests import brute_force
 from tests.graphs import clique, random_graph, symmetric
 from tests.support import assert_same_rows, rows_of, table_rows
@@ -61,35 +62,33 @@ def test_spreading_a_hub_over_lanes_changes_no_label(frame, monkeypatch):
     ),
     order=st.permutations(range(-3, 6)),
     passes=st.integers(0, 6),
+    weighting=st.sampled_from(WEIGHTINGS),
 )
-def test_voting_inside_a_task_is_the_sequential_rule(edges, order, passes):
-    pack = pa.Table.from_pylist(
-        [
-            {"u": u, "v": v, "weight": float(w), "u_turn": order.index(u), "v_turn": order.index(v)}
-            for u, v, w in edges
-        ]
-    )
+def test_voting_inside_a_task_is_the_sequential_rule(edges, order, passes, weighting):
+    rows = [(u, v, float(weight), 1, order.index(u), order.index(v)) for u, v, weight in edges]
+    pack = pa.table(list(zip(*rows)), ["u", "v", "weight", "copies", "u_turn", "v_turn"])
     queue = [node for node in order if any(node in edge[:2] for edge in edges)]
-    labels, changing_passes = brute_force.vote_in_turn(edges, queue, passes)
-    result = turn_voting._vote_on_pack(pack, passes).to_pydict()
+    labels, changing_passes = brute_force.vote_in_turn(edges, queue, passes, weighting)
+    result = in_task.vote_on_pack(pack, passes, weighting).to_pydict()
     assert dict(zip(result["node"], result["cls"])) == labels
     assert max(result["last_change"]) == changing_passes
 
 
-@pytest.mark.parametrize("order", [ascending, scattered])
-def test_graphs_too_large_for_a_task_get_the_same_labels(frame, monkeypatch, order):
+@pytest.mark.parametrize(("order", "weighting"), [(ascending, "TOP"), (scattered, "DIST_LOG")])
+def test_graphs_too_large_for_a_task_get_the_same_labels(frame, monkeypatch, order, weighting):
     large = random_graph(seed=2, nodes=25, edges=60, hub_share=0.2) + [(3, 77, 5.0)]
     graphs = {1: large + clique(100, 101, 102), 2: symmetric((200, 201))}
     rows = [(graph, *edge) for graph, edges in graphs.items() for edge in edges]
     edges = frame(rows, "graph BIGINT, u BIGINT, v BIGINT, weight DOUBLE")
-    in_tasks = rows_of(vote_in_turn(edges, 3, order))
+    in_tasks = rows_of(vote_in_turn(edges, 3, order, weighting))
 
     all_edges = [row[1:] for row in rows]
-    expected, _ = brute_force.vote_in_turn(all_edges, queue_of(frame, all_edges, order), 3)
+    queue = queue_of(frame, all_edges, order)
+    expected, _ = brute_force.vote_in_turn(all_edges, queue, 3, weighting)
     assert_same_rows([row[:2] for row in in_tasks], expected.items())
 
     monkeypatch.setattr(turn_voting, "MAX_TASK_EDGES", 10)
-    assert rows_of(vote_in_turn(edges, 3, order)) == in_tasks
+    assert rows_of(vote_in_turn(edges, 3, order, weighting)) == in_tasks
 
 
 def test_settled_clusters_match_brute_force(spark, frame, medium_lexicon):
