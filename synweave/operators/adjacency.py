@@ -1,30 +1,29 @@
 """Adjacency lists, an export form of a graph. The operators themselves work on edge rows."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synweave.operators.numbering import number_within
 
 
-def _target_lists(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return edges.groupBy(*keys).agg(
-        F.count("*").alias("degree"),
-        F.sort_array(F.collect_list(F.struct("v", "weight"))).alias("targets"),
-    )
-
-
 def whole_lists(edges: DataFrame) -> DataFrame:
     """``(u, degree, targets)`` with all of a node's ``(v, weight)`` in one sorted list.
 
     A node's list is a single value; where a hub's may outgrow memory, use ``paged_lists``.
     """
-    return _target_lists(edges, ["u"])
+    return edges.groupBy("u").agg(F.count("*").alias("degree"), _targets("v", "weight"))
 
 
 def paged_lists(edges: DataFrame, page_size: int) -> DataFrame:
-    """``(u, page_no, targets)``: the same lists, cut into pages so that no row grows with a hub."""
-    placed = number_within(edges, ["u"], ["v", "weight"], "place")
-    paged = placed.withColumn("page_no", F.call_function("div", F.col("place"), F.lit(page_size)))
-    return _target_lists(paged, ["u", "page_no"]).drop("degree")
+    """``(u, page_no, targets)``: the same lists cut into pages, so that no row grows with a hub.
+
+    Equal edges are listed once, with their number of ``copies``.
+    """
+    distinct = edges.groupBy("u", "v", "weight").agg(F.count("*").alias("copies"))
+    placed = number_within(distinct, ["u"], ["v", "weight"], "place")
+    page_no = F.call_function("div", F.col("place"), F.lit(page_size)).alias("page_no")
+    return placed.groupBy("u", page_no).agg(_targets("v", "weight", "copies"))
+
+
+def _targets(*fields: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*fields))).alias("targets")

@@ -75,6 +75,6 @@ def gather_words(senses: DataFrame, by: str) -> DataFrame:
 
 def number_synsets(labels: DataFrame) -> DataFrame:
     """``(synset_id, size, words)`` of labels with a ``word``, by descending size, then words."""
-    synsets = gather_words(labels, "cls").drop("cls")
-    numbered = number_rows(synsets, [F.desc("size"), "words"], "synset_id")
+    order = [F.desc("size"), "words", "cls"]
+    numbered = number_rows(gather_words(labels, "cls"), order, "synset_id")
     return numbered.select("synset_id", "size", "words")

@@ -87,40 +87,36 @@ def pairwise_agreement(labels: DataFrame, run: str, runs: Sequence[str]) -> Data
     Over the ``nodes`` labelled in both, counts the node pairs that share a class in the first
     (``pairs_a``), in the second (``pairs_b``) and in both. Pairs are counted from class sizes.
     """
-    names = [f"{run}_a", f"{run}_b"]
-    runs = sorted(runs)
-    label_in = (F.max(F.when(F.col(run) == name, F.struct("cls"))) for name in runs)
-    comparisons = (
-        F.struct(
-            *(F.lit(runs[i]).alias(name) for i, name in zip(pair, names)),
-            *(F.col("labels")[i].alias(side) for i, side in zip(pair, "ab")),
+    comparisons = F.array(
+        *(
+            F.struct(F.lit(first).alias("run_a"), F.lit(second).alias("run_b"))
+            for first, second in combinations(sorted(runs), 2)
         )
-        for pair in combinations(range(len(runs)), 2)
     )
+    # Wrapping a class in a struct keeps the null class apart from a missing label.
+    label_by_run = F.map_from_entries(F.collect_list(F.struct(run, F.struct("cls"))))
     in_both = (
         labels.groupBy("node")
-        .agg(F.array(*label_in).alias("labels"))
-        .select(F.inline(F.array(*comparisons)))
+        .agg(label_by_run.alias("labels"))
+        .select(F.inline(comparisons), "labels")
+        .selectExpr("run_a", "run_b", "labels[run_a] AS a", "labels[run_b] AS b")
         .dropna()
     )
-    cells = in_both.groupingSets(
-        [[*names, "a"], [*names, "b"], [*names, "a", "b"]], *names, "a", "b"
-    ).count()
+    pair = ["run_a", "run_b"]
+    cells = in_both.groupingSets([[*pair, "a"], [*pair, "b"], [*pair, "a", "b"]], *pair, "a", "b")
+    every_comparison = labels.sparkSession.range(1).select(F.inline(comparisons))
 
     def total(value: Column, condition: str) -> Column:
         return sum_or_zero(F.when(F.expr(condition), value))
 
-    every_pair = labels.sparkSession.range(1).select(
-        F.explode(F.lit([list(pair) for pair in combinations(runs, 2)])).alias("pair")
-    )
-    every_pair = every_pair.select(*(F.col("pair")[i].alias(name) for i, name in enumerate(names)))
     pairs, joint = pair_count(F.col("count")), "a IS NOT NULL AND b IS NOT NULL"
-    return stacked([cells, every_pair]).groupBy(*names).agg(
+    agreement = stacked([cells.count(), every_comparison]).groupBy(*pair).agg(
         total(F.col("count"), joint).alias("nodes"),
         total(pairs, "b IS NULL").alias("pairs_a"),
         total(pairs, "a IS NULL").alias("pairs_b"),
         total(pairs, joint).alias("pairs_both"),
     )
+    return agreement.withColumnsRenamed({"run_a": f"{run}_a", "run_b": f"{run}_b"})
 
 
 def class_graph(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ Hubs have the shortest lists of all, and their neighbours are never paired with
 from collections.abc import Sequence
 from itertools import permutations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from synweave.operators.edges import link_degrees
@@ -19,7 +19,8 @@ from synweave.scratch import materialize
 # A node with no more edge ends than this has a short list in any order.
 BUSY_DEGREE = 48
 
-_VIEW = ("ego", "member", "target", "to_member", "to_target", "inner_edge")
+_ROLES = ["ego", "member", "target"]
+_SIDES = ["to_member", "to_target", "inner_edge"]
 
 
 def triangles(links: DataFrame) -> DataFrame:
@@ -44,33 +45,44 @@ def edges_among_targets(pairs: DataFrame, carried: Sequence[str]) -> DataFrame:
     ``carried`` columns of the three edges involved come back in the structs ``to_member``,
     ``to_target`` and ``inner_edge``.
     """
-    directed = pairs.selectExpr("src AS a", "dst AS b", f"struct({', '.join(carried)}) AS edge")
-    directions = (
-        F.expr(f"map_from_entries(collect_list(struct(high, edge)) FILTER (WHERE {end} = low))")
-        for end in "ab"
-    )
-    lists = materialize(_file_by_degree(directed).agg(*directions).toDF("low", "out", "in"))
-    lists = lists.withColumn("above", F.array_union(F.map_keys("out"), F.map_keys("in")))
-    sides = [
-        f"try_element_at({low}_{direction}, {high}) AS {side}"
-        for low, high in ("ab", "ac", "bc")
-        for direction, side in (("out", low + high), ("in", high + low))
-    ]
     views = ", ".join(_seen_from(*roles) for roles in permutations("abc"))
     return (
-        _close_triangles(lists)
-        .selectExpr("a", "b", "c", *sides)
-        .selectExpr(f"stack(6, {views}) AS (is_new, {', '.join(_VIEW)})")
+        _triangles_with_sides(pairs, carried)
+        .selectExpr(f"stack(6, {views}) AS (is_new, {', '.join(_ROLES + _SIDES)})")
         .where("is_new")
-        .dropna(subset=_VIEW[3:])
-        .select(*_VIEW)
+        .dropna(subset=_SIDES)
+        .drop("is_new")
+    )
+
+
+def _triangles_with_sides(pairs: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Corners ``a, b, c`` and the six edges ``ab, ba, ac, ca, bc, cb``, null where there is none.
+
+    A loop counts as a side, so two or all three corners may be the same node.
+    """
+
+    def edges_by_far_end(near_end: str) -> Column:
+        entries = f"collect_list(struct(high, edge)) FILTER (WHERE {near_end} = low)"
+        return F.map_from_entries(F.expr(entries))
+
+    directed = pairs.selectExpr("src AS a", "dst AS b", f"struct({', '.join(carried)}) AS edge")
+    lists = materialize(
+        _file_by_degree(directed).agg(
+            edges_by_far_end("a").alias("leaving"), edges_by_far_end("b").alias("arriving")
+        )
     )
+    lists = lists.withColumn("above", F.array_union(F.map_keys("leaving"), F.map_keys("arriving")))
+    sides = []
+    for low, high in ("ab", "ac", "bc"):
+        sides.append(f"try_element_at({low}_leaving, {high}) AS {low}{high}")
+        sides.append(f"try_element_at({low}_arriving, {high}) AS {high}{low}")
+    return _close_triangles(lists).selectExpr("a", "b", "c", *sides)
 
 
 def _seen_from(ego: str, member: str, target: str) -> str:
-    """SQL for the ``_VIEW`` of a triangle with its corners in these roles, after a flag.
+    """SQL for ``is_new``, the ``_ROLES`` and the ``_SIDES``, with the corners in these roles.
 
-    A loop makes two corners the same node; the flag is set on only one of their two assignments.
+    Where two corners are the same node, only one of their two assignments is new.
     """
     roles = ego + member + target
     differ = [f"{x} != {y}" for x, y in ("ab", "bc") if roles.index(x) > roles.index(y)]

@@ -24,9 +24,9 @@ from synweave.settings import check_steps
 MIN_PARTITION_EDGES = 10_000
 
 
-def own_labels(nodes: DataFrame, node: str = "node", by: Sequence[str] = ()) -> DataFrame:
+def own_labels(nodes: DataFrame, node: str = "node") -> DataFrame:
     """Labels that make each distinct value of the column ``node`` a class of its own."""
-    return nodes.select(*by, F.col(node).alias("node")).distinct().withColumn("cls", F.col("node"))
+    return nodes.select(F.col(node).alias("node")).distinct().withColumn("cls", F.col("node"))
 
 
 def cast_votes(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -58,18 +58,20 @@ def voting_history(
     labels: DataFrame,
     steps: int,
     by: Sequence[str] = (),
-    keep: Callable[[DataFrame], DataFrame] = checkpoint,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> list[DataFrame]:
-    """The labels after 0, 1, ... ``steps`` steps.
+    """The labels after 0, 1, ... ``steps`` steps. ``edges`` is read twice, however many they are.
 
-    ``keep`` stores each step's labels. ``edges`` is read twice, however many steps there are.
+    ``keep`` stores each step's labels. By default they are checkpointed, and the last ones are
+    materialized, so that whatever is joined with them is planned by their true size.
     """
     check_steps(steps)
     history = [labels]
     if steps:
         with _PlacedGraph(edges, by) as graph:
-            for _ in range(steps):
-                history.append(keep(graph.step(history[-1])))
+            for step in range(1, steps + 1):
+                store = keep or (materialize if step == steps else checkpoint)
+                history.append(store(graph.step(history[-1])))
     return history
 
 
@@ -126,6 +128,7 @@ class _PlacedGraph:
             edges.groupBy(*by, F.col("u").alias("node"), "v")
             .agg(F.sum("weight").alias("weight"))
             .withColumn("lane", F.pmod(F.hash("node"), self._lanes("v")))
+            .withColumn("of_hub", F.col("node").isin(self._hubs))
             .repartition(self._partitions, *by, "v", "lane")
             .persist()
         )
@@ -141,11 +144,11 @@ class _PlacedGraph:
         votes = self._placed.join(targets.hint("shuffle_hash"), [*self._by, "v", "lane"])
         if not self._hubs:
             return self._elect_in_one_shuffle(votes)
-        of_hub = F.col("node").isin(self._hubs)
-        ordinary = self._elect_in_one_shuffle(votes.where(~of_hub))
-        return ordinary.unionByName(elect(votes.where(of_hub), self._by))
+        ordinary = self._elect_in_one_shuffle(votes.where("NOT of_hub"))
+        return ordinary.unionByName(elect(votes.where("of_hub"), self._by))
 
     def _elect_in_one_shuffle(self, votes: DataFrame) -> DataFrame:
+        """With each node's votes in one partition, neither aggregation of ``elect`` shuffles."""
         return elect(votes.repartition(self._partitions, *self._by, "node"), self._by)
 
     def _lanes(self, node: str) -> Column:
@@ -155,6 +158,7 @@ class _PlacedGraph:
 def _plan_partitions(edges: DataFrame) -> tuple[int, list]:
     """The number of partitions that suits the graph, and its hubs, from one pass over it."""
     most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The group "all" counts the edges; it and every possible hub are among the busiest groups.
     ends = edges.selectExpr("stack(3, 'out', u, 'in', v, 'all', NULL) AS (end, node)")
     degrees = ends.groupBy("end", "node").agg(F.count("*").alias("degree"))
     busiest = degrees.orderBy(F.desc("degree")).take(2 * most + 1)

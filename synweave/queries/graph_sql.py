@@ -58,8 +58,9 @@ FROM sense_edges GROUP BY u
 
 ADJACENCY_PAGES = f"""
 WITH {SENSE_EDGES}
-SELECT u, page_no, list(struct_pack(v, weight) ORDER BY v, weight) AS targets
-FROM (SELECT *, (row_number() OVER (PARTITION BY u ORDER BY v, weight) - 1) // 100 AS page_no
-      FROM sense_edges)
+SELECT u, page_no, list(struct_pack(v, weight, copies) ORDER BY v, weight) AS targets
+FROM (SELECT u, v, weight, count(*) AS copies,
+             (row_number() OVER (PARTITION BY u ORDER BY v, weight) - 1) // 100 AS page_no
+      FROM sense_edges GROUP BY u, v, weight)
 GROUP BY u, page_no
 """

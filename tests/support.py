@@ -54,6 +54,12 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Run the rows and return the plan on which adaptive execution settled."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def part_file_lines(folder: Path | str) -> list[str]:
     """The lines of a folder's part files, read in name order."""
     parts = sorted(Path(folder).glob("part-*"))

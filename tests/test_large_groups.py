@@ -18,7 +18,7 @@ from synweave.queries import (
     senses_sql,
 )
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, executed_plan, rows_of, run_sql
 
 
 @pytest.fixture
@@ -39,11 +39,6 @@ def cluster_like(spark):
         spark.conf.set(key, value)
 
 
-def executed_plan(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, cluster_like):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS x")
     sizes = rows.groupBy("key").count()

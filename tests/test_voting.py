@@ -11,7 +11,7 @@ from synweave.queries.clustering import graph_clustering_halves, graph_clusterin
 from synweave.settings import WEIGHTINGS
 from tests import brute_force
 from tests.graphs import clique, random_graph, symmetric
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, executed_plan, rows_of, table_rows
 
 LABELS = "node BIGINT, cls BIGINT"
 
@@ -53,6 +53,16 @@ def test_spreading_a_hub_over_lanes_changes_no_label(frame, monkeypatch):
     assert_same_rows(vote_simultaneously(graph, own_labels(graph, "u"), 4), expected.items())
 
 
+def test_a_step_shuffles_labels_and_votes_but_no_edges(frame):
+    graph = frame(random_graph(seed=1, nodes=50, edges=200), "sense_links")
+    with voting._PlacedGraph(graph, by=()) as placed:
+        step = placed.step(frame([(node, node) for node in range(50)], LABELS))
+        plan = executed_plan(step)
+    above_the_edges = plan.partition("InMemoryTableScan")[0]
+    assert "ShuffledHashJoin" in above_the_edges
+    assert above_the_edges.count("Exchange") == 1
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(
     edges=st.lists(
