@@ -124,14 +124,12 @@ class _PlacedGraph:
         self._by = list(by)
         self._partitions, self._hubs = _plan_partitions(edges)
         self._lane = F.explode(F.sequence(F.lit(0), self._lanes("node") - 1)).alias("lane")
-        self._placed = (
+        self._placed = self._by_target(
             edges.groupBy(*by, F.col("u").alias("node"), "v")
             .agg(F.sum("weight").alias("weight"))
             .withColumn("lane", F.pmod(F.hash("node"), self._lanes("v")))
             .withColumn("of_hub", F.col("node").isin(self._hubs))
-            .repartition(self._partitions, *by, "v", "lane")
-            .persist()
-        )
+        ).persist()
 
     def __enter__(self) -> "_PlacedGraph":
         return self
@@ -140,13 +138,16 @@ class _PlacedGraph:
         self._placed.unpersist()
 
     def step(self, labels: DataFrame) -> DataFrame:
-        targets = labels.select("*", self._lane).withColumnRenamed("node", "v")
+        targets = self._by_target(labels.select("*", self._lane).withColumnRenamed("node", "v"))
         votes = self._placed.join(targets.hint("shuffle_hash"), [*self._by, "v", "lane"])
         if not self._hubs:
             return self._elect_in_one_shuffle(votes)
         ordinary = self._elect_in_one_shuffle(votes.where("NOT of_hub"))
         return ordinary.unionByName(elect(votes.where("of_hub"), self._by))
 
+    def _by_target(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._partitions, *self._by, "v", "lane")
+
     def _elect_in_one_shuffle(self, votes: DataFrame) -> DataFrame:
         """With each node's votes in one partition, neither aggregation of ``elect`` shuffles."""
         return elect(votes.repartition(self._partitions, *self._by, "node"), self._by)
