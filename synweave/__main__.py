@@ -1,11 +1,14 @@
-"""Command line: induce synsets from edge files."""
+"""Command line: induce synsets from edge files, or run one of the ready-made queries."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
+from synweave.folders import require_absent
 from synweave.plans.induction import run_induction, run_sense_induction
+from synweave.queries.catalog import all_queries
 from synweave.session import build_session, submitted_settings
 from synweave.settings import (
     DEFAULT_SETTINGS,
@@ -15,47 +18,72 @@ from synweave.settings import (
     InductionSettings,
 )
 from synweave.sources.edge_files import MalformedLinesError
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="synweave", description="Induce synsets from edge files.")
-    parser.add_argument("edges", help="file or folder of lines: word TAB synonym TAB weight")
-    parser.add_argument("output", help="new folder for the result")
-    for stage, graph in (("local", "each word's neighbourhood"), ("global", "the graph of senses")):
-        parser.add_argument(f"--{stage}-steps", type=int, help=f"voting steps over {graph}")
-        parser.add_argument(f"--{stage}-weighting", choices=WEIGHTINGS, help=f"damping in {graph}")
-    parser.add_argument("--global-mode", choices=GLOBAL_MODES, help="how the senses vote")
-    parser.add_argument("--repeats", choices=REPEAT_RULES, help="what repeated edges mean")
-    parser.add_argument(
-        "--split-unattached", action="store_true", help="a sense for each leftover neighbour"
-    )
-    parser.add_argument(
-        "--senses-only", action="store_true", help="write the sense inventory instead of synsets"
-    )
-    parser.add_argument("--strict", action="store_true", help="fail on any malformed line")
-    parser.add_argument("--quarantine", help="new folder for the malformed lines")
-    parser.set_defaults(**vars(DEFAULT_SETTINGS))
-    return parser
+from synweave.sources.tables import write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = parser.parse_args(arguments)
-    try:
-        options = {option.name: getattr(given, option.name) for option in fields(InductionSettings)}
-        settings = InductionSettings(**options)
-    except ValueError as error:
-        parser.error(str(error))
-
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("synweave").setLevel(logging.INFO)
-    job = run_sense_induction if given.senses_only else run_induction
-    spark = build_session(**submitted_settings())
     try:
-        job(spark, given.edges, given.output, settings, given.strict, given.quarantine)
+        given.command(given)
     except (FileExistsError, MalformedLinesError) as error:
         parser.exit(1, f"{error}\n")
 
 
+def _induce(given: argparse.Namespace) -> None:
+    options = {option.name: getattr(given, option.name) for option in fields(InductionSettings)}
+    settings = InductionSettings(**options)
+    job = run_sense_induction if given.senses_only else run_induction
+    spark = build_session(**submitted_settings())
+    job(spark, given.edges, given.output, settings, given.strict, given.quarantine)
+
+
+def _run_query(given: argparse.Namespace) -> None:
+    query, spark = all_queries()[given.name], build_session(**submitted_settings())
+    require_absent(spark, given.output)
+    writes_files = "output_dir" in inspect.signature(query).parameters
+    options = {"output_dir": f"{given.output}/files"} if writes_files else {}
+    write_table(query(spark, given.tables, **options), f"{given.output}/result")
+
+
+def _list_queries(_: argparse.Namespace) -> None:
+    for name, query in all_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="synweave", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    induce = commands.add_parser("induce", help="induce synsets from edge files")
+    induce.add_argument("edges", help="file or folder of lines: word TAB synonym TAB weight")
+    induce.add_argument("output", help="new folder for the result")
+    for stage, graph in (("local", "each word's neighbourhood"), ("global", "the graph of senses")):
+        induce.add_argument(f"--{stage}-steps", type=int, help=f"voting steps over {graph}")
+        induce.add_argument(f"--{stage}-weighting", choices=WEIGHTINGS, help=f"damping in {graph}")
+    induce.add_argument("--global-mode", choices=GLOBAL_MODES, help="how the senses vote")
+    induce.add_argument("--repeats", choices=REPEAT_RULES, help="what repeated edges mean")
+    induce.add_argument(
+        "--split-unattached", action="store_true", help="a sense for each leftover neighbour"
+    )
+    induce.add_argument(
+        "--senses-only", action="store_true", help="write the sense inventory instead of synsets"
+    )
+    induce.add_argument("--strict", action="store_true", help="fail on any malformed line")
+    induce.add_argument("--quarantine", help="new folder for the malformed lines")
+    induce.set_defaults(command=_induce, **vars(DEFAULT_SETTINGS))
+
+    query = commands.add_parser("query", help="run a ready-made query over a folder of tables")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
+    query.add_argument("tables", help="folder of Parquet tables")
+    query.add_argument("output", help="new folder for the table 'result' and the query's 'files'")
+    query.set_defaults(command=_run_query)
+
+    commands.add_parser("list", help="describe the queries").set_defaults(command=_list_queries)
+    return parser
+
+
 if __name__ == "__main__":
     main()

@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "synweave-tests",
         **{
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

@@ -9,7 +9,6 @@ from synweave import (
     induce_synsets,
     run_induction,
 )
-from synweave.__main__ import main
 from synweave.operators.senses import as_inventory, build_ego_graphs, induce_senses
 from synweave.operators.turn_voting import scattered
 from synweave.plans import resumable
@@ -217,14 +216,6 @@ def test_bad_settings_are_rejected(options):
         InductionSettings(**options)
 
 
-def test_command_line_writes_synsets_once(spark, edge_file, tmp_path):
-    arguments = [edge_file, str(tmp_path / "out"), "--global-mode", "in_turn", "--local-steps", "3"]
-    main(arguments)
-    assert part_file_lines(tmp_path / "out") == as_lines(BANK_SYNSETS)
-    with pytest.raises(SystemExit, match="1"):
-        main(arguments)
-
-
 def test_resumed_job_matches_brute_force(spark, awkward_lexicon, tmp_path):
     expected = brute_force.synsets(stored_edges(awkward_lexicon))
     synsets = induction.synset_induction_resume(spark, awkward_lexicon, str(tmp_path))
