@@ -100,12 +100,22 @@ tags AS (
 ),
 tagged AS (SELECT * FROM usages LEFT JOIN tags USING (usage_id))"""
 
-# Needs ``links`` and WITH RECURSIVE.
-COMPONENT_SENSES = """
-inner_links AS MATERIALIZED (
-    SELECT x.a AS word, y.a, y.b
-    FROM links x JOIN links y ON y.a = x.b JOIN links z ON z.a = x.a AND z.b = y.b
+# Needs ``links``. Each word with both directions of every link among its neighbours.
+INNER_LINKS = """
+degrees AS (SELECT a AS word, count(*) AS degree FROM links GROUP BY a),
+walks AS MATERIALIZED (
+    SELECT x.a AS word, x.b AS a, y.b, far_end
+    FROM (SELECT a, b, if(s.degree <= t.degree, a, b) AS near_end,
+                 if(s.degree <= t.degree, b, a) AS far_end
+          FROM links JOIN degrees s ON s.word = a JOIN degrees t ON t.word = b) x
+    JOIN links y ON y.a = near_end
 ),
+inner_links AS MATERIALIZED (
+    SELECT word, a, b FROM walks SEMI JOIN links z ON z.a = far_end AND z.b = walks.b
+)"""
+
+# Needs ``links`` and WITH RECURSIVE.
+COMPONENT_SENSES = f"""{INNER_LINKS},
 pieces(word, neighbour, sense) USING KEY (word, neighbour) AS (
     SELECT a, b, b FROM links
     UNION ALL

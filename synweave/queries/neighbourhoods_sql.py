@@ -1,6 +1,12 @@
-"""The neighbourhood queries in DuckDB SQL. These forms are quadratic in the degree of a hub."""
+"""The neighbourhood queries in DuckDB SQL."""
 
-from synweave.queries.inputs_sql import COMPONENT_SENSES, VALID_CHANGES, WORD_GRAPH, WORD_LINKS
+from synweave.queries.inputs_sql import (
+    COMPONENT_SENSES,
+    INNER_LINKS,
+    VALID_CHANGES,
+    WORD_GRAPH,
+    WORD_LINKS,
+)
 
 EGO_GRAPHS = f"""
 WITH {WORD_GRAPH},
@@ -32,11 +38,8 @@ SELECT members.*, coalesce(found, []) AS targets FROM members LEFT JOIN inside U
 """
 
 EGO_PROFILE = f"""
-WITH {WORD_LINKS},
-closing AS (
-    SELECT x.a, x.b, count(*) AS triangles
-    FROM links x JOIN links y ON y.a = x.b JOIN links z ON z.a = x.a AND z.b = y.b GROUP BY ALL
-)
+WITH {WORD_LINKS}, {INNER_LINKS},
+closing(a, b, triangles) AS (SELECT word, a, count(*) FROM inner_links GROUP BY ALL)
 SELECT a AS word, count(*) AS neighbours,
        (coalesce(sum(triangles), 0) // 2)::BIGINT AS inner_links,
        count(*) - count(triangles) AS isolated,
@@ -58,20 +61,37 @@ pairs AS (
 vectors AS (
     SELECT *, sqrt(sum(weight ** 2) OVER (PARTITION BY src)) AS length
     FROM (FROM pairs UNION SELECT src, src, 1 FROM pairs UNION SELECT dst, dst, 1 FROM pairs)
+),
+walks AS MATERIALIZED (
+    SELECT e.src, e.dst, longer, x.dst AS item, x.weight / x.length AS value
+    FROM (SELECT p.src, p.dst, if(s.length <= t.length, p.src, p.dst) AS shorter,
+                 if(s.length <= t.length, p.dst, p.src) AS longer
+          FROM pairs p
+          JOIN vectors s ON s.src = p.src AND s.dst = p.src
+          JOIN vectors t ON t.src = p.dst AND t.dst = p.dst) e
+    JOIN vectors x ON x.src = shorter
 )
-SELECT e.src, e.dst, count(*) FILTER (x.dst NOT IN (e.src, e.dst)) AS shared,
-       sum(x.weight * y.weight) / (x.length * y.length) AS cosine
-FROM pairs e JOIN vectors x ON x.src = e.src JOIN vectors y ON y.src = e.dst AND y.dst = x.dst
-GROUP BY e.src, e.dst, x.length, y.length
+SELECT w.src, w.dst, count(*) FILTER (item NOT IN (w.src, w.dst)) AS shared,
+       sum(value * y.weight / y.length) AS cosine
+FROM walks w JOIN vectors y ON y.src = longer AND y.dst = item
+GROUP BY w.src, w.dst
 """
 
+# A pair with two shared neighbours has one besides the largest hub, so that hub is added last.
 SYNONYM_SUGGESTIONS = f"""
 WITH {WORD_LINKS},
-spokes AS (SELECT *, count(*) OVER (PARTITION BY a) AS degree FROM links)
-SELECT x.b AS word_a, y.b AS word_b, count(*) AS shared, sum(1 / x.degree) AS score
-FROM spokes x JOIN links y ON y.a = x.a AND x.b < y.b
-ANTI JOIN links z ON z.a = x.b AND z.b = y.b
-GROUP BY x.b, y.b HAVING shared >= 2 AND round(score, 9) >= 0.3
+spokes AS (SELECT *, count(*) OVER (PARTITION BY a) AS degree FROM links),
+hub AS (SELECT * FROM spokes WHERE a = (SELECT arg_max(a, degree) FROM spokes)),
+met AS (
+    SELECT x.b AS word_a, y.b AS word_b, count(*) AS others, sum(1 / x.degree) AS allocated
+    FROM (FROM spokes ANTI JOIN hub USING (a)) x JOIN links y ON y.a = x.a AND x.b < y.b
+    GROUP BY x.b, y.b
+)
+SELECT word_a, word_b, others + (y.b IS NOT NULL)::INT AS shared,
+       allocated + coalesce(1 / y.degree, 0) AS score
+FROM met LEFT JOIN hub x ON x.b = word_a LEFT JOIN hub y ON y.b = word_b AND y.a = x.a
+ANTI JOIN links z ON z.a = word_a AND z.b = word_b
+WHERE shared >= 2 AND round(score, 9) >= 0.3
 """
 
 STALE_EGO_WORDS = f"""
