@@ -1,32 +1,42 @@
 """Connected components of one large graph, or of many graphs at once.
 
-A graph that is too large for a task is contracted: each node merges into the neighbour that a
-hash ranks first. That about halves even a chain, so the number of contractions grows with the
-logarithm of the graph and not with its diameter.
+The graph is contracted until no link is left: each node merges into the neighbour that a hash
+ranks first. That about halves even a chain, so the number of contractions grows with the
+logarithm of the graph and not with its diameter. Before each shuffle, every batch of links is
+reduced to stars, as a partial sum is taken before a total.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synweave.operators.edges import both_directions, undirected_links, with_unordered_ends
-from synweave.operators.in_task import roots_of_pack
+from synweave.operators.in_task import stars_of_batch
 from synweave.operators.joins import hub_join, with_group_totals
-from synweave.operators.small_graphs import solve_small_graphs
 from synweave.scratch import materialize, stores_result
 
-# The most links of one graph that a task finishes alone.
-MAX_TASK_LINKS = 50_000
-
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for each end of a link ``(a, b)``; a root is some node of the component.
+    """``(node, root)`` for each node that a link ``(a, b)`` joins to another.
 
-    If the links have a column ``graph``, each of its values is a graph of its own, and the
-    result has that column too.
+    A root is some node of the component. If the links have a column ``graph``, each of its values
+    is a graph of its own, and the result has that column too.
     """
-    if "graph" in links.columns:
-        return _roots(materialize(links.select("graph", "a", "b")), level=0)
-    return component_roots(links.withColumn("graph", F.lit(0))).drop("graph")
+    by = _graph_column(links)
+    stars = _stars(links.select(*by, "a", "b"), level=0)
+    levels = []
+    while not stars.isEmpty():
+        levels.append(materialize(_parents(stars, len(levels))))
+        stars = _stars(_contract(stars, levels[-1]), len(levels))
+
+    roots = (levels.pop() if levels else stars).toDF(*by, "node", "root")
+    for parents in reversed(levels):
+        upper_roots = roots.withColumnRenamed("node", "parent")
+        lifted = hub_join(parents, upper_roots, [*by, "parent"], "left")
+        roots = lifted.select(*by, "node", F.coalesce("root", "parent").alias("root"))
+    return roots
 
 
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -34,7 +44,7 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     A node without links is a component of its own. Both inputs have a column ``graph``, or neither.
     """
-    by = [name for name in ("graph",) if name in links.columns]
+    by = _graph_column(links)
     rooted = nodes.join(component_roots(links), [*by, "node"], "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
     named = with_group_totals(rooted, [*by, "root"], component=F.min("node"), size=F.count("*"))
@@ -49,36 +59,39 @@ def split_into_components(edges: DataFrame) -> DataFrame:
     return rooted.withColumn("graph", F.coalesce("root", "u")).drop("root")
 
 
-def _roots(links: DataFrame, level: int) -> DataFrame:
-    schema = links.select("graph", F.col("a").alias("node"), F.col("a").alias("root")).schema
-    roots, large = solve_small_graphs(links, roots_of_pack, schema, MAX_TASK_LINKS)
-    if large is None:
-        return roots
+def _graph_column(links: DataFrame) -> list[str]:
+    return [name for name in ("graph",) if name in links.columns]
 
-    parents = materialize(_parents(large, level))
-    upper_roots = _roots(materialize(_contract(large, parents)), level + 1)
-    lifted = hub_join(
-        parents, upper_roots.withColumnRenamed("node", "parent"), ["graph", "parent"], "left"
-    )
-    root = F.coalesce("root", "parent").alias("root")
-    return roots.unionByName(lifted.select("graph", "node", root))
 
+def _rank(node: str, level: int) -> Column:
+    return F.xxhash64(node, F.lit(level))
 
-def _parents(links: DataFrame, level: int) -> DataFrame:
-    """For each node, the one of lowest hash among itself and its neighbours."""
 
-    def rank(node: str) -> Column:
-        return F.xxhash64(node, F.lit(level))
+def _stars(links: DataFrame, level: int) -> DataFrame:
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(stars_of_batch, batches)
 
-    nearby = both_directions(links, ("node", "other")).groupBy("node", "graph")
-    first = nearby.agg(F.min_by("other", rank("other")).alias("other"))
-    parent = F.when(rank("other") < rank("node"), F.col("other")).otherwise(F.col("node"))
-    return first.select("graph", "node", parent.alias("parent"))
+    if by := _graph_column(links):
+        # Small graphs come to lie in one batch, and adaptive execution splits a large one.
+        links = links.hint("rebalance", *by).sortWithinPartitions(*by)
+    ranked = links.withColumns({f"{end}_rank": _rank(end, level) for end in "ab"})
+    return materialize(ranked.mapInArrow(reduce_batches, links.schema.toNullable()))
+
+
+def _parents(links: DataFrame, level: int) -> DataFrame:
+    """For each node, the one of lowest rank among itself and its neighbours."""
+    by = _graph_column(links)
+    nearby = both_directions(links, ("node", "other")).groupBy("node", *by)
+    first = nearby.agg(F.min_by("other", _rank("other", level)).alias("other"))
+    is_lower = _rank("other", level) < _rank("node", level)
+    parent = F.when(is_lower, F.col("other")).otherwise(F.col("node"))
+    return first.select(*by, "node", parent.alias("parent"))
 
 
 def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
+    by = _graph_column(links)
     for end, moved in (("a", "src"), ("b", "dst")):
         renamed = parents.withColumnsRenamed({"node": end, "parent": moved})
-        links = hub_join(links, renamed, ["graph", end])
+        links = hub_join(links, renamed, [*by, end])
     remaining = with_unordered_ends(links.where(F.col("src") != F.col("dst")))
-    return remaining.select("graph", "a", "b").distinct()
+    return remaining.select(*by, "a", "b").distinct()

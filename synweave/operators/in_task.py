@@ -1,17 +1,22 @@
-"""The NumPy forms of three sequential algorithms, for packs of small graphs inside one task.
+"""The NumPy forms of three sequential algorithms, for the edges that one task holds.
 
-Each takes and returns an Arrow table. In between, nodes and classes are positions in the pack's
+Each takes and returns Arrow data. In between, nodes and classes are positions in the pack's
 sorted ids, so a smaller position is a smaller id.
 """
 
+import sys
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import cloudpickle
 
 from synweave.functions.scores import SCORE_SCALE, WINNING_TOTAL
 
 _NULL_CLASS = -1
 
+# Shipping the code of these functions spares users from installing this package on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def vote_on_pack(edges: pa.Table, passes: int, weighting: str) -> pa.Table:
     """``turn_voting.vote_in_turn`` for edges ``(u, v, weight, copies, u_turn, v_turn)``."""
@@ -64,28 +69,30 @@ def spread_in_pack(edges: pa.Table, first_wave: int) -> pa.Table:
     return pa.table({"node": nodes[reached], "cls": labels, "wave": waves[reached]})
 
 
-def roots_of_pack(links: pa.Table) -> pa.Table:
-    """``components.component_roots`` for links ``(graph, a, b)`` of any type.
+def stars_of_batch(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Links that connect the same nodes as those given, each node linked to one of lowest rank.
 
-    Each tree is hooked under its smallest neighbouring tree until no link joins two trees.
+    ``links`` has the ends ``a`` and ``b`` of any type, ``a_rank``, ``b_rank`` and perhaps a
+    ``graph``. Each tree is hooked under its lowest neighbouring tree until no link joins two.
     """
-    graphs = pa.chunked_array(links["graph"].chunks * 2)
-    ends = pa.chunked_array(links["a"].chunks + links["b"].chunks)
-    graph_nos, end_nos = (
-        pc.index_in(values, pc.unique(values)).to_numpy().astype(np.int64)
-        for values in (graphs, ends)
-    )
-    _, rows, nodes = np.unique(graph_nos << 32 | end_nos, return_index=True, return_inverse=True)
-    a, b = np.split(nodes, 2)
+    ends = pa.concat_arrays([links["a"], links["b"]])
+    keys = ends.dictionary_encode().indices.to_numpy().astype(np.int64)
+    if in_graphs := "graph" in links.schema.names:
+        graphs = pa.concat_arrays([links["graph"]] * 2)
+        keys |= graphs.dictionary_encode().indices.to_numpy().astype(np.int64) << 32
+    _, rows, nodes = np.unique(keys, return_index=True, return_inverse=True)
+    by_rank = np.argsort(_joined(links, "a_rank", "b_rank")[rows])
+    rows, (a, b) = rows[by_rank], np.split(np.argsort(by_rank)[nodes], 2)
+
     root = np.arange(len(rows))
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root[root] != root).any():
             root = root[root]
-    return pa.table(
-        {"graph": graphs.take(rows), "node": ends.take(rows), "root": ends.take(rows[root])}
-    )
+    leaves = np.flatnonzero(root != np.arange(len(rows)))
+    stars = {"a": ends.take(rows[leaves]), "b": ends.take(rows[root[leaves]])}
+    return pa.record_batch({"graph": graphs.take(rows[leaves])} | stars if in_graphs else stars)
 
 
 def _joined(table: pa.Table, *columns: str) -> np.ndarray:

@@ -9,22 +9,17 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from synweave.functions.scores import sum_or_zero
-from synweave.operators import in_task
 from synweave.operators.joins import hub_join
 from synweave.scratch import materialize
 
 # Small graphs are packed to about this many rows per call, to spread the cost of the call.
 PACK_ROWS = 20_000
 
-# Shipping the code of these functions spares users from installing this package on executors.
-cloudpickle.register_pickle_by_value(in_task)
-
 
 def solve_small_graphs(
     edges: DataFrame,
