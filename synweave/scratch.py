@@ -4,7 +4,6 @@ The folder is the one named by ``spark.checkpoint.dir``. Only tables that this m
 running application are ever removed from it.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -21,17 +20,24 @@ _Arguments = ParamSpec("_Arguments")
 
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
+_local_folder: str | None = None
+
+
+def set_local_folder(folder: str | None) -> None:
+    """Choose the folder for local sessions that set no ``spark.checkpoint.dir``."""
+    global _local_folder
+    _local_folder = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may go without naming one."""
+    """The folder that all executors share."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = _local_folder
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="synweave-")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
