@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ TOKEN_ID = np.dtype("<u4")
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RECORDS_PER_BATCH = 32
 
+_Definition = TypeVar("_Definition")
+_Tool = TypeVar("_Tool")
+
 
 def limit_batches(spark: SparkSession) -> None:
     """Make Arrow batches small enough for whole texts, unless the user has chosen their size."""
@@ -26,6 +30,23 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def per_worker(
+    spark: SparkSession, definition: _Definition, build: Callable[[_Definition], _Tool]
+) -> Callable[[], _Tool]:
+    """Broadcast ``definition``, and return a function that gives tasks ``build(definition)``.
+
+    A Python worker keeps a broadcast from task to task, and with it the tool and all it has cached.
+    """
+    shipped = spark.sparkContext.broadcast({"definition": definition})
+
+    def tool() -> _Tool:
+        if "tool" not in shipped.value:
+            shipped.value["tool"] = build(shipped.value["definition"])
+        return shipped.value["tool"]
+
+    return tool
+
+
 def with_computed(
     rows: DataFrame,
     source: Column | str,

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synweave.llm.batches import TOKEN_ID, WordCache, offsets_of, slices, with_computed
+from synweave.llm.batches import TOKEN_ID, WordCache, offsets_of, per_worker, slices, with_computed
 from synweave.llm.columns import or_empty
 from synweave.llm.inputs import SPLIT_PATTERN, read_ranks
 
@@ -114,13 +114,13 @@ def with_token_ids(
     the leftmost merges first. Texts and words may have any length; repeated rows stay repeated.
     With ``decode``, the same pass turns the ids back into the bytes ``decoded``, to audit them.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary_tables(read_ranks(ranks_path)))
+    tables = vocabulary_tables(read_ranks(ranks_path))
+    codec = per_worker(docs.sparkSession, tables, lambda given: BytePairCodec(*given, pattern))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[tuple]:
-        with closing(BytePairCodec(*vocabulary.value, pattern)) as codec:
-            for texts in batches:
-                ids = codec.encode(texts)
-                yield (ids, codec.decode(ids)) if decode else (ids,)
+        for texts in batches:
+            ids = codec().encode(texts)
+            yield (ids, codec().decode(ids)) if decode else (ids,)
 
     schema = "token_ids BINARY, decoded BINARY" if decode else "token_ids BINARY"
     n_tokens = F.octet_length("token_ids") / TOKEN_ID.itemsize
@@ -134,12 +134,12 @@ def with_decoded(rows: DataFrame, ranks_path: str | Path | None = None) -> DataF
     They are valid UTF-8 unless the ids were cut inside a character. No ids give no bytes. Ids that
     are null, end in a broken integer or hold one outside the vocabulary give null.
     """
-    vocabulary = rows.sparkSession.sparkContext.broadcast(vocabulary_tables(read_ranks(ranks_path)))
+    tables = vocabulary_tables(read_ranks(ranks_path))
+    codec = per_worker(rows.sparkSession, tables, lambda given: BytePairCodec(*given))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[tuple]:
-        with closing(BytePairCodec(*vocabulary.value)) as codec:
-            for ids in batches:
-                yield (codec.decode(ids),)
+        for ids in batches:
+            yield (codec().decode(ids),)
 
     return with_computed(rows, "token_ids", decode, "decoded BINARY")
 
@@ -170,7 +170,7 @@ def vocabulary_tables(ranks: dict[bytes, int]) -> tuple[pa.Table, pa.Table]:
 
 
 class BytePairCodec:
-    """One task's in-memory DuckDB database with the tables of a vocabulary."""
+    """An in-memory DuckDB database with the tables of a vocabulary."""
 
     def __init__(self, tokens: pa.Table, merges: pa.Table, pattern: str = SPLIT_PATTERN):
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -184,7 +184,6 @@ class BytePairCodec:
 
     def close(self) -> None:
         self._database.close()
-        del self._cache
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words = [self._split(part.to_pylist()) for part in slices(texts, 256 << 10)]
