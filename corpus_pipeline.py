@@ -14,7 +14,7 @@ from synweave.llm.line_dedup import drop_repeated_lines
 from synweave.llm.packing import pack_documents
 from synweave.llm.pseudonyms import pseudonymise, session_key
 from synweave.llm.simhash import drop_near_duplicates
-from synweave.scratch import materialize, release
+from synweave.scratch import release, stores_result
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, stores_result(stage)(spark, docs, sf_dir)
         release(before)
     return docs
 
