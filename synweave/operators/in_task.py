@@ -8,6 +8,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from synweave.functions.scores import SCORE_SCALE, WINNING_TOTAL
@@ -30,21 +31,44 @@ def vote_on_pack(edges: pa.Table, passes: int, weighting: str) -> pa.Table:
         kept = degrees > 0
         sources, targets, weights = sources[kept], targets[kept], weights[kept] / divisors[kept]
 
-    columns = (sources, targets, weights, place[targets] < place[sources])
-    waves = [[column[wave] for column in columns] for wave in _waves(sources, targets, place)]
-    classes, last_change = np.arange(len(nodes)), np.zeros(len(nodes), np.int32)
-    for pass_no in range(1, passes + 1):
-        old, classes = classes, np.full(len(nodes), _NULL_CLASS)
-        for voter, target, weight, sees_new in waves:
-            seen = np.where(sees_new, classes[target], old[target])
-            voters, winners = _elect(voter, seen, weight)
-            classes[voters] = winners
-        if np.array_equal(classes, old):
-            break
-        last_change[classes != old] = pass_no
+    start = np.arange(len(nodes))[None]
+    history = _vote(sources, targets, weights, place, start, np.ones(len(nodes), bool), passes)
+    labels = pa.array(nodes[history[-1]], mask=history[-1] == _NULL_CLASS)
+    return pa.table({"node": nodes, "cls": labels, "last_change": _last_changes(history)})
+
+
+def vote_in_block(edges: pa.Table, known: pa.Table, passes: int) -> pa.Table:
+    """``(node, history)`` for a block's own nodes whose history turns out to be another.
 
-    labels = pa.array(nodes[classes], mask=classes == _NULL_CLASS)
-    return pa.table({"node": nodes, "cls": labels, "last_change": last_change})
+    A history lists a node's class at the start and after each pass, up to its last change.
+    ``edges`` and ``known`` are one block of ``blocks.Blocks``, the nodes with their ``turn`` and a
+    row for each ``history`` that was heard of them, in some ``exchange``.
+    """
+    known = known.sort_by([("node", "ascending"), ("exchange", "descending")])
+    nodes, latest = np.unique(known["node"].to_numpy(), return_index=True)
+    known = known.take(latest)
+    histories = known["history"].combine_chunks()
+    labels = histories.flatten()
+    ids = np.unique(labels.drop_null().to_numpy())
+    classes = pc.index_in(labels, pa.array(ids)).fill_null(_NULL_CLASS).to_numpy().astype(np.int64)
+    lengths = histories.value_lengths().to_numpy()
+
+    def believed(steps: int) -> np.ndarray:
+        within = np.minimum(np.arange(steps)[:, None], lengths - 1)
+        return classes[np.cumsum(lengths) - lengths + within]
+
+    sources, targets = np.split(np.searchsorted(nodes, _joined(edges, "u", "v")), 2)
+    place = np.argsort(np.argsort(known["turn"].to_numpy(), kind="stable"))
+    weights, votes_here = edges["weight"].to_numpy(), known["votes_here"].to_numpy()
+    history = _vote(sources, targets, weights, place, believed(lengths.max()), votes_here, passes)
+
+    differs = (history != believed(len(history))).any(axis=0)
+    moved = np.flatnonzero(differs & known["is_own"].to_numpy())
+    kept = _last_changes(history[:, moved]) + 1
+    flat = history[:, moved].T[np.arange(len(history)) < kept[:, None]]
+    values = pa.array(ids[flat], mask=flat == _NULL_CLASS)
+    listed = pa.ListArray.from_arrays(np.append(0, np.cumsum(kept)), values)
+    return pa.table({"node": nodes[moved], "history": listed})
 
 
 def spread_in_pack(edges: pa.Table, first_wave: int) -> pa.Table:
@@ -99,6 +123,39 @@ def _joined(table: pa.Table, *columns: str) -> np.ndarray:
     return np.concatenate([table[name].to_numpy() for name in columns], dtype=np.int64)
 
 
+def _vote(
+    sources: np.ndarray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    place: np.ndarray,
+    given: np.ndarray,
+    votes_here: np.ndarray,
+    passes: int,
+) -> np.ndarray:
+    """The classes at the start and after each pass, for as long as any of them can change.
+
+    Nodes that don't vote here go through the rows of ``given`` and stay in its last one.
+    """
+    columns = (sources, targets, weights, place[targets] < place[sources])
+    waves = [[column[wave] for column in columns] for wave in _waves(sources, targets, place)]
+    history = [given[0]]
+    for pass_no in range(1, passes + 1):
+        classes = np.where(votes_here, _NULL_CLASS, given[min(pass_no, len(given) - 1)])
+        for voter, target, weight, sees_new in waves:
+            seen = np.where(sees_new, classes[target], history[-1][target])
+            voters, winners = _elect(voter, seen, weight)
+            classes[voters] = winners
+        if pass_no >= len(given) and np.array_equal(classes, history[-1]):
+            break
+        history.append(classes)
+    return np.array(history)
+
+
+def _last_changes(history: np.ndarray) -> np.ndarray:
+    pass_nos = np.arange(1, len(history), dtype=np.int32)[:, None]
+    return (pass_nos * (history[1:] != history[:-1])).max(axis=0, initial=0)
+
+
 def _waves(sources: np.ndarray, targets: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
     """The edges in batches whose sources can vote together, their earlier targets being done."""
     waits = np.flatnonzero(place[targets] < place[sources])

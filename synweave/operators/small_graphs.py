@@ -19,21 +19,19 @@ from synweave.scratch import materialize
 
 # Small graphs are packed to about this many rows per call, to spread the cost of the call.
 PACK_ROWS = 20_000
+SMALL_GRAPH_ROWS = PACK_ROWS // 2
 
 
 def solve_small_graphs(
-    edges: DataFrame,
-    solve: Callable[[pa.Table], pa.Table],
-    schema: StructType | str,
-    max_rows: int,
+    edges: DataFrame, solve: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Apply ``solve`` to packs of whole graphs, each graph having at most ``max_rows`` rows.
+    """Apply ``solve`` to packs of whole graphs, each graph having at most ``SMALL_GRAPH_ROWS``.
 
     Returns what ``solve`` yields, and the stored rows of all larger graphs, or None if there is
     no larger graph. ``edges`` is read several times and should be stored.
     """
     sizes = edges.groupBy("graph").count()
-    fits = F.col("count") <= max_rows
+    fits = F.col("count") <= SMALL_GRAPH_ROWS
     small_rows, large_graphs = sizes.agg(
         sum_or_zero(F.when(fits, F.col("count"))), F.count_if(~fits)
     ).first()

@@ -16,7 +16,6 @@ from synweave.scratch import materialize
 # After this many waves, and again after twice as many and so on, the unlabelled rest is split
 # into connected regions. Small ones finish inside a task, so a long chain costs no job per link.
 FIRST_SPLIT = 2
-MAX_TASK_EDGES = 200_000
 
 _LABELS = "node BIGINT, cls BIGINT, wave INT"
 
@@ -54,6 +53,6 @@ def _finish_small_regions(
         F.coalesce("root", "u").alias("graph"), *edges.columns
     )
     finished, rest = solve_small_graphs(
-        materialize(regions), lambda pack: spread_in_pack(pack, wave), _LABELS, MAX_TASK_EDGES
+        materialize(regions), lambda pack: spread_in_pack(pack, wave), _LABELS
     )
     return finished, None if rest is None else rest.select("u", "v", "weight")

@@ -4,29 +4,33 @@ Nodes are integers and start as their own class. The rule of a single vote is th
 ``synweave.operators.voting``, except that a node without targets takes the null class. Voting
 stops after a pass that changes nothing.
 
-A graph of bounded size is voted on inside one task. A larger one is split into its connected
-components, and a component that is still too large is voted on by joins. All three ways give
-exactly the labels of the sequential rule.
+The graph is cut into overlapping blocks. Each block runs all passes on its own, going by what it
+last heard of the *histories* of the nodes beyond it: their classes after each pass. The blocks
+then exchange the histories that came out differently, and those with news run again. A vote
+depends only on earlier votes, so when there is no news left, every history is exactly that of the
+sequential rule, however the graph was cut.
 """
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from synweave.operators.components import split_into_components
-from synweave.operators.in_task import vote_on_pack
+from synweave.operators.blocks import HUB_BLOCK, cut_into_blocks
+from synweave.operators.in_task import vote_in_block, vote_on_pack
 from synweave.operators.joins import hub_join, stacked
 from synweave.operators.small_graphs import solve_small_graphs
 from synweave.operators.voting import elect
 from synweave.operators.weighting import reweight
-from synweave.scratch import materialize, release, stores_result
+from synweave.scratch import materialize, stores_result
 from synweave.settings import WEIGHTINGS, check_choice, check_steps
 
-# The most edges of one graph that a task votes on alone: a few seconds and about 300 MB.
-MAX_TASK_EDGES = 2_000_000
-
 _LABELS = "node BIGINT, cls BIGINT, last_change INT"
+_HISTORIES = "node BIGINT, history ARRAY<BIGINT>"
+
+# The news of so many exchanges are merged into one table, to keep the plan short.
+_NEWS_TABLES = 8
 
 TurnOrder = Callable[[str], Column]
 
@@ -41,95 +45,92 @@ def scattered(node: str) -> Column:
     return F.xxhash64(F.col(node).cast("bigint"))
 
 
+def shuffled(seed: int) -> TurnOrder:
+    """A pseudo-random order that is independent of those with other seeds."""
+    return lambda node: F.xxhash64(F.lit(seed), F.col(node).cast("bigint"))
+
+
 def vote_in_turn(
     edges: DataFrame, passes: int, order: TurnOrder = ascending, weighting: str = "TOP"
 ) -> DataFrame:
     """``(node, cls, last_change)`` for each end of an edge, after at most ``passes`` passes.
 
     ``last_change`` is the last pass that changed the node's class, or 0. If the edges fall into
-    unconnected graphs that are known already, name them in a column ``graph``; no node may be in
-    two of them. ``edges`` is read several times and should be stored.
+    unconnected graphs that are known already, name them in a column ``graph``: the small ones then
+    need no cutting. No node may be in two of them. ``edges`` should be stored.
     """
     check_steps(passes)
     check_choice("weighting", weighting, WEIGHTINGS)
+    if "graph" not in edges.columns:
+        return _vote_in_blocks(edges, passes, order, weighting)
+
     copies = F.col("copies") if "copies" in edges.columns else F.lit(1).alias("copies")
     turns = order("u").alias("u_turn"), order("v").alias("v_turn")
-
-    def vote_in_tasks(graphs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        timed = graphs.select("graph", "u", "v", "weight", copies, *turns)
-        return solve_small_graphs(
-            timed, lambda pack: vote_on_pack(pack, passes, weighting), _LABELS, MAX_TASK_EDGES
-        )
-
-    parts, rest = [], edges
-    if "graph" in edges.columns:
-        labels, rest = vote_in_tasks(edges)
-        parts.append(labels)
-    if rest is not None:
-        labels, rest = vote_in_tasks(split_into_components(rest))
-        parts.append(labels)
-    if rest is not None:
-        parts.append(_vote_by_joins(rest, passes, weighting))
-    return stacked(parts)
+    labels, large = solve_small_graphs(
+        edges.select("graph", "u", "v", "weight", copies, *turns),
+        lambda pack: vote_on_pack(pack, passes, weighting),
+        _LABELS,
+    )
+    if large is None:
+        return labels
+    return labels.unionByName(_vote_in_blocks(large, passes, order, weighting))
 
 
 @stores_result
-def _vote_by_joins(edges: DataFrame, passes: int, weighting: str) -> DataFrame:
-    """Compute each pass as a fixed point instead of one node at a time.
-
-    In a pass a node sees the new class of targets whose turn came earlier, and the old class of
-    the others. Letting all nodes vote on that basis, and then again those whose view changed,
-    ends with the sequential result, because no node depends on a later turn.
-    """
+def _vote_in_blocks(edges: DataFrame, passes: int, order: TurnOrder, weighting: str) -> DataFrame:
+    edges = edges.withColumns({end: F.col(end).cast("bigint") for end in "uv"})
+    voting = edges if weighting == "TOP" else materialize(reweight(edges, weighting))
     nodes = edges.select(F.explode(F.array("u", "v")).alias("node"))
-    sees_new = "(v_turn, v) < (u_turn, u) AS sees_new"
-    edges = materialize(reweight(edges, weighting).selectExpr("u", "v", "weight", sees_new))
-    state = materialize(
-        stacked([nodes, edges.selectExpr("u AS node", "v")])
-        .groupBy("node")
-        .agg((F.count("v") > 0).alias("has_targets"))
-        .withColumns({"cls": F.col("node"), "last_change": F.lit(0)})
-    )
-    stored, voters = state, None
-    for pass_no in range(1, passes + 1):
-        state = state.withColumns(
-            {"old_cls": F.col("cls"), "cls": F.when(F.col("has_targets"), F.col("cls"))}
-        )
-        while not (moves := _moves(edges, state, voters)).isEmpty():
-            moved = F.when(F.col("move").isNull(), F.col("cls")).otherwise(F.col("move.cls"))
-            state = state.join(moves, "node", "left").withColumn("cls", moved)
-            state = materialize(state.drop("move"))
-            release(stored)
-            stored, voters = state, _watchers(edges.where("sees_new"), moves)
-
-        is_changed = ~F.col("cls").eqNullSafe(F.col("old_cls"))
-        changed = materialize(state.where(is_changed).select("node"))
-        if changed.isEmpty():
+    blocks = cut_into_blocks(nodes, voting.select("u", "v", "weight"))
+    readers = blocks.nodes.withColumn("turn", order("node"))
+    of_hubs = F.col("block") == HUB_BLOCK
+
+    def vote(block_edges: pa.Table, heard: pa.Table) -> pa.Table:
+        return vote_in_block(block_edges, heard, passes)
+
+    news = [readers.withColumns({"exchange": F.lit(0), "history": F.array("node")})]
+    due_edges, known, exchange = blocks.edges, news[0], 0
+    while passes:
+        in_tasks = [rows.where(~of_hubs).groupBy("block") for rows in (due_edges, known)]
+        moves = in_tasks[0].cogroup(in_tasks[1]).applyInArrow(vote, _HISTORIES)
+        if blocks.has_hubs:
+            hub_rows = due_edges.where(of_hubs), known.where(of_hubs)
+            moves = moves.union(_moves_of_hubs(*hub_rows, passes, order))
+        exchange += 1
+        told = hub_join(readers, moves, ["node"]).withColumn("exchange", F.lit(exchange))
+        news.append(materialize(told))
+
+        due = news[-1].where(~F.col("votes_here") | of_hubs).select("block")
+        if due.isEmpty():
             break
-        voters = _watchers(edges.where("NOT sees_new"), changed)
-        state = state.withColumn(
-            "last_change", F.when(is_changed, pass_no).otherwise(F.col("last_change"))
+        if len(news) > _NEWS_TABLES:
+            news[1:] = [materialize(stacked(news[1:]))]
+        due_edges, known = (
+            hub_join(rows, due, ["block"], "left_semi") for rows in (blocks.edges, stacked(news))
         )
-    return state.select("node", "cls", "last_change")
+
+    histories = _latest(stacked(news).where("is_own"))
+    return histories.selectExpr(
+        "node", "element_at(history, -1) AS cls", "size(history) - 1 AS last_change"
+    )
 
 
-def _watchers(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The sources ``u`` of the edges that lead to one of the nodes."""
-    leading = hub_join(edges, nodes.selectExpr("node AS v"), ["v"], "left_semi")
-    return leading.select("u").distinct()
+def _latest(known: DataFrame) -> DataFrame:
+    return known.groupBy("node").agg(F.max_by("history", "exchange").alias("history"))
 
 
-@stores_result
-def _moves(edges: DataFrame, state: DataFrame, voters: DataFrame | None) -> DataFrame:
-    """``(node, move)`` for those of the ``voters`` (None for all) that now elect another class."""
-    current = state
-    if voters is not None:
-        # Storing the voters and their edges shows the planner how few they soon become, so that
-        # the graph and the state are scanned but not shuffled.
-        edges = materialize(hub_join(edges, materialize(voters), ["u"], "left_semi"))
-        current = state.join(edges.selectExpr("u AS node").distinct(), "node", "left_semi")
-    votes = hub_join(edges, state.selectExpr("node AS v", "cls", "old_cls"), ["v"]).selectExpr(
-        "u AS node", "IF(sees_new, cls, old_cls) AS cls", "weight"
+def _moves_of_hubs(edges: DataFrame, known: DataFrame, passes: int, order: TurnOrder) -> DataFrame:
+    """``vote_in_block`` as an aggregation, for nodes whose edges are too many for one task."""
+    histories = _latest(known)
+    sees_old = F.struct(order("v"), "v") >= F.struct(order("u"), "u")
+    seen = F.least(F.col("pass_no") - sees_old.cast("int"), F.size("history") - 1)
+    votes = (
+        hub_join(edges, histories.toDF("v", "history"), ["v"])
+        .withColumn("pass_no", F.explode(F.sequence(F.lit(1), F.lit(passes))))
+        .select(F.col("u").alias("node"), "pass_no", F.col("history")[seen].alias("cls"), "weight")
     )
-    elected = elect(votes).selectExpr("node", "struct(cls) AS move").join(current, "node")
-    return elected.where("NOT move.cls <=> cls").select("node", "move")
+    classes = "array_prepend(sort_array(collect_list(struct(pass_no, cls))).cls, node) AS classes"
+    last_change = "array_max(transform(classes, (cls, n) -> IF(cls <=> get(classes, n - 1), 0, n)))"
+    elected = elect(votes, ["pass_no"]).groupBy("node").agg(F.expr(classes))
+    found = elected.selectExpr("node", f"slice(classes, 1, {last_change} + 1) AS history")
+    return found.join(histories, ["node", "history"], "left_anti")

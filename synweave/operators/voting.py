@@ -113,7 +113,7 @@ def in_first_half(pass_no: int) -> Column:
 
 
 class _PlacedGraph:
-    """Edges partitioned by target once, so that a step moves only labels and votes.
+    """Edges partitioned and sorted by target once, so that a step moves only labels and votes.
 
     A hub is a node with more edges in one direction than an average partition holds, so there
     are at most two hubs per partition. The edges into a hub are dealt over many lanes, each of
@@ -124,12 +124,12 @@ class _PlacedGraph:
         self._by = list(by)
         self._partitions, self._hubs = _plan_partitions(edges)
         self._lane = F.explode(F.sequence(F.lit(0), self._lanes("node") - 1)).alias("lane")
-        self._placed = self._by_target(
+        laned = (
             edges.groupBy(*by, F.col("u").alias("node"), "v")
             .agg(F.sum("weight").alias("weight"))
             .withColumn("lane", F.pmod(F.hash("node"), self._lanes("v")))
-            .withColumn("of_hub", F.col("node").isin(self._hubs))
-        ).persist()
+        )
+        self._placed = self._by_target(laned).sortWithinPartitions(*by, "v", "lane").persist()
 
     def __enter__(self) -> "_PlacedGraph":
         return self
@@ -139,19 +139,15 @@ class _PlacedGraph:
 
     def step(self, labels: DataFrame) -> DataFrame:
         targets = self._by_target(labels.select("*", self._lane).withColumnRenamed("node", "v"))
-        votes = self._placed.join(targets.hint("shuffle_hash"), [*self._by, "v", "lane"])
+        votes = self._placed.join(targets.hint("merge"), [*self._by, "v", "lane"])
         if not self._hubs:
-            return self._elect_in_one_shuffle(votes)
-        ordinary = self._elect_in_one_shuffle(votes.where("NOT of_hub"))
-        return ordinary.unionByName(elect(votes.where("of_hub"), self._by))
+            # With each node's votes in one partition, neither aggregation of ``elect`` shuffles.
+            votes = votes.repartition(self._partitions, *self._by, "node")
+        return elect(votes, self._by)
 
     def _by_target(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._partitions, *self._by, "v", "lane")
 
-    def _elect_in_one_shuffle(self, votes: DataFrame) -> DataFrame:
-        """With each node's votes in one partition, neither aggregation of ``elect`` shuffles."""
-        return elect(votes.repartition(self._partitions, *self._by, "node"), self._by)
-
     def _lanes(self, node: str) -> Column:
         return F.when(F.col(node).isin(self._hubs), 4 * self._partitions).otherwise(1)
 
