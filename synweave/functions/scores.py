@@ -29,6 +29,19 @@ def best_of(score: Column, choice: Column | str, *carried: Column | str) -> Colu
     return F.min(F.struct((-score).alias("negated_score"), choice, *carried))
 
 
+def vector_length(component: str) -> str:
+    """SQL that aggregates a Euclidean length. Extreme components are scaled before squaring."""
+
+    def scaled_by(factor: str) -> str:
+        return f"sqrt(sum(pow(({component}) * {factor}, 2))) / {factor}"
+
+    largest = f"max(abs({component}))"
+    return (
+        f"CASE WHEN {largest} > 1e140 THEN {scaled_by('1e-200')}"
+        f" WHEN {largest} < 1e-140 THEN {scaled_by('1e200')} ELSE {scaled_by('1')} END"
+    )
+
+
 def pair_count(size: Column) -> Column:
     """The number of unordered pairs among ``size`` things."""
     return F.shiftright(size * (size - 1), 1)

@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synweave.functions.scores import best_of, comparable, sum_or_zero
+from synweave.functions.scores import sum_or_zero
 from synweave.operators.contexts import SENSE
 from synweave.operators.joins import hub_join, stacked, with_group_totals
+from synweave.operators.matching import SenseIndex
 from synweave.scratch import materialize
 from synweave.sources.tables import write_table
 
@@ -77,23 +78,13 @@ class SenseClassifier:
 
     def tag(self, usages: DataFrame) -> DataFrame:
         """Add to distinct usages their likeliest ``sense_no``; null for a word never trained."""
-        matched = (
-            hub_join(_distinct_tokens(usages, "usage_id", "word"), self.cues, ["word", "token"])
-            .groupBy("usage_id", *SENSE)
-            .agg(F.sum("log_odds").alias("log_odds"))
-        )
-        cued = hub_join(matched, self.senses, SENSE).selectExpr(
-            "usage_id", "sense_no", "log_prior + log_odds AS score"
-        )
-        # Of the senses that no token points to, only the word's commonest can win.
-        commonest = self.senses.groupBy("word").agg(
-            best_of(F.col("log_prior"), "sense_no", "log_prior").alias("best")
-        )
-        uncued = hub_join(usages, commonest, ["word"]).select(
-            "usage_id", "best.sense_no", "best.log_prior"
-        )
-        best = best_of(comparable(F.col("score")), "sense_no")["sense_no"].alias("sense_no")
-        return usages.join(cued.union(uncued).groupBy("usage_id").agg(best), "usage_id", "left")
+        # The prior counts like the cue of a token, null, that every usage has.
+        cues = self.cues.withColumnRenamed("log_odds", "value")
+        index = SenseIndex(stacked([cues, self.senses.withColumnRenamed("log_prior", "value")]))
+        tokens = _distinct_tokens(usages, "usage_id", "word")
+        vectors = stacked([tokens, usages.select("usage_id", "word")])
+        best = index.best_senses(index.hits(vectors.withColumn("weight", F.lit(1.0))), ["usage_id"])
+        return usages.join(best.drop("score"), "usage_id", "left")
 
 
 def accuracy(tagged: DataFrame) -> float | None:

@@ -7,13 +7,13 @@ own word set to 1, which is what gets compared with the contexts of other words.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from synweave.functions.scores import is_finite
+from synweave.functions.scores import is_finite, vector_length
 
 SENSE = ["word", "sense_no"]
 
 # Aggregates over a sense's entries: the Euclidean lengths of its context and of its probe.
-CONTEXT_LENGTH = "sqrt(sum(weight * weight))"
-PROBE_LENGTH = "sqrt(sum(IF(neighbour = word, 0, weight * weight)) + 1)"
+CONTEXT_LENGTH = vector_length("weight")
+PROBE_LENGTH = f"hypot({vector_length('IF(neighbour = word, 0, weight)')}, 1)"
 
 
 def is_usable_entry() -> Column:

@@ -6,89 +6,70 @@ All functions take stored contexts as ``contexts.clean_contexts`` returns them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synweave.functions.scores import best_of, comparable, sum_or_zero
-from synweave.operators.contexts import SENSE, measure_senses, probes
+from synweave.functions.scores import comparable, sum_or_zero
+from synweave.operators.contexts import CONTEXT_LENGTH, PROBE_LENGTH, SENSE, measure_senses
 from synweave.operators.edges import unreversed_pairs
-from synweave.operators.joins import hub_join, shared_items, side_by_side, stacked
-from synweave.operators.numbering import number_within
+from synweave.operators.joins import (
+    hub_join,
+    shared_items,
+    side_by_side,
+    stacked,
+    with_group_totals,
+)
+from synweave.operators.matching import SenseIndex
 from synweave.scratch import materialize
 
 ENTRY = [*SENSE, "neighbour"]
 
+# An entry as a vector to match: ``word`` is the neighbour, whose senses are the candidates.
+_ASKING = ["own_word", "own_sense", "word", "own_weight"]
 
-def candidate_cosines(
-    contexts: DataFrame, entries: DataFrame | None = None, add_own_word: bool = True
-) -> DataFrame:
-    """Score each entry's sense against those senses of its neighbour that share a word with it.
 
-    Adds ``neighbour_sense``, the number of ``shared`` words and the ``cosine`` to the
-    ``entries``, by default all rows of ``contexts``. The sense is represented by its probe, or
-    without ``add_own_word`` by its context. All-zero vectors have no cosine and give no row.
-    """
-    senses = materialize(measure_senses(contexts))
-    vectors = probes(contexts, senses) if add_own_word else contexts
-    as_candidate = ["word AS neighbour", "sense_no AS neighbour_sense"]
-    terms = shared_items(
-        contexts if entries is None else entries,
-        vectors.selectExpr(*SENSE, "neighbour AS item", "weight AS own_weight"),
-        contexts.selectExpr(*as_candidate, "neighbour AS item", "weight AS candidate_weight"),
-        SENSE,
-        ["neighbour"],
-    )
-    products = terms.groupBy(*ENTRY, "weight", "neighbour_sense").agg(
-        F.count("*").alias("shared"), F.expr("sum(own_weight * candidate_weight) AS product")
-    )
+def candidate_cosines(contexts: DataFrame) -> DataFrame:
+    """Score each entry's probe against all senses of its neighbour that share a word with it.
 
-    own_length = F.col("probe_length" if add_own_word else "context_length").alias("own_length")
-    products = hub_join(products, senses.select(*SENSE, own_length), SENSE)
-    candidates = senses.selectExpr(*as_candidate, "context_length")
-    products = hub_join(products, candidates, ["neighbour", "neighbour_sense"])
-    cosine = F.try_divide("product", F.col("own_length") * F.col("context_length"))
-    scored = products.select(*ENTRY, "neighbour_sense", "weight", "shared", cosine.alias("cosine"))
-    return scored.dropna(subset=["cosine"])
+    Adds ``neighbour_sense``, the number of ``shared`` words and the ``cosine``. All-zero contexts
+    have no cosine and give no row.
+    """
+    measured = _measured(contexts)
+    hits = _hits(contexts, _unit_probes(measured), _unit_contexts(measured))
+    scored = hits.groupBy(*_ASKING, "sense_no").agg(F.count("*"), F.expr("sum(weight * value)"))
+    named = scored.toDF(*ENTRY, "weight", "neighbour_sense", "shared", "cosine")
+    return named.select(*ENTRY, "neighbour_sense", "weight", "shared", "cosine")
 
 
 def choose_senses(contexts: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """Resolve each entry to the neighbour's sense of highest positive cosine with the probe.
 
     Returns ``(word, sense_no, neighbour, neighbour_sense, weight, cosine)``, the edges of the
-    sense graph. Ties go to the smallest sense; an entry without a match gives no row.
+    sense graph. Ties go to the smallest sense; an entry without a match gives no row. By default
+    the ``entries`` are all rows of ``contexts``.
     """
-    return _best_candidates(candidate_cosines(contexts, entries), above=0.0)
+    measured = _measured(contexts)
+    index = SenseIndex(_unit_contexts(measured))
+    hits = _hits(contexts if entries is None else entries, _unit_probes(measured), index.rows)
+    return _chosen(index, hits, above=0.0)
 
 
 def choose_senses_plainly(contexts: DataFrame) -> DataFrame:
     """Like ``choose_senses``, but comparing unchanged contexts and taking any cosine above -1.
 
-    Senses that share no word have cosine 0 and can win. They aren't all listed: if ``n``
-    candidates score below 0, then the first to score 0 is among the neighbour's first ``n + 1``.
+    Senses that share no word have cosine 0 and can win. So that they are found, all contexts are
+    given one more word, null, that adds nothing.
     """
-    scored = materialize(candidate_cosines(contexts, add_own_word=False))
-    senses = measure_senses(contexts).where(F.col("context_length") > 0).select(*SENSE)
-    ranked = materialize(number_within(senses, ["word"], ["sense_no"], "rank"))
-
-    negatives = (
-        stacked([hub_join(contexts, ranked, SENSE, "left_semi"), scored])
-        .groupBy(*ENTRY, "weight")
-        .agg(F.count_if(F.col("cosine") < 0).alias("negatives"))
-    )
-    firsts = hub_join(
-        negatives.withColumn("rank", F.explode(F.sequence(F.lit(0), "negatives"))),
-        ranked.selectExpr("word AS neighbour", "sense_no AS neighbour_sense", "rank"),
-        ["neighbour", "rank"],
-    )
-    candidates = (
-        stacked([scored, firsts])
-        .groupBy(*ENTRY, "weight", "neighbour_sense")
-        .agg(F.round(sum_or_zero("cosine"), 9).alias("cosine"))
-    )
-    return _best_candidates(candidates, above=-1.0)
+    measured = _measured(contexts).where("context_length > 0")
+    units = _unit_contexts(measured)
+    blanks = measured.where("neighbour = first_neighbour").selectExpr(*SENSE, "0D AS value")
+    index = SenseIndex(stacked([units, blanks]))
+    asking = measured.select(*ENTRY, "weight").toDF(*_ASKING)
+    blank_hits = index.hits(asking.selectExpr("*", "string(NULL) AS token", "0D AS weight"))
+    chosen = _chosen(index, stacked([_hits(measured, units, index.rows), blank_hits]), above=-1.0)
+    return chosen.withColumn("cosine", F.round("cosine", 9))
 
 
 def unresolved_entries(contexts: DataFrame) -> DataFrame:
     """The entries that ``choose_senses`` leaves out, with their ``candidates`` and a ``reason``."""
-    matches = candidate_cosines(contexts).where(comparable(F.col("cosine")) > 0)
-    unresolved = contexts.join(matches.select(*ENTRY).distinct(), ENTRY, "left_anti")
+    unresolved = contexts.join(choose_senses(contexts).select(*ENTRY), ENTRY, "left_anti")
     neighbours = measure_senses(contexts).groupBy(F.col("word").alias("neighbour")).agg(
         F.count("*").alias("candidates"), F.max("context_length").alias("longest")
     )
@@ -128,8 +109,38 @@ def linking_summary(contexts: DataFrame) -> DataFrame:
     )
 
 
-def _best_candidates(candidates: DataFrame, above: float) -> DataFrame:
-    score = comparable(F.col("cosine"))
-    best = best_of(score, "neighbour_sense", "cosine").alias("best")
-    chosen = candidates.where(score > above).groupBy(*ENTRY, "weight").agg(best)
-    return chosen.select(*ENTRY, "best.neighbour_sense", "weight", "best.cosine")
+def _measured(contexts: DataFrame) -> DataFrame:
+    totals = {"context_length": F.expr(CONTEXT_LENGTH), "probe_length": F.expr(PROBE_LENGTH)}
+    measured = with_group_totals(contexts, SENSE, first_neighbour=F.min("neighbour"), **totals)
+    return materialize(measured)
+
+
+def _unit_contexts(measured: DataFrame) -> DataFrame:
+    return measured.where("context_length > 0").selectExpr(
+        *SENSE, "neighbour AS token", "weight / context_length AS value"
+    )
+
+
+def _unit_probes(measured: DataFrame) -> DataFrame:
+    others, senses = (measured.where(f"neighbour {x}") for x in ("!= word", "= first_neighbour"))
+    return others.selectExpr(*SENSE, "neighbour AS token", "weight / probe_length AS value").union(
+        senses.selectExpr(*SENSE, "word", "1 / probe_length")
+    )
+
+
+def _hits(entries: DataFrame, vectors: DataFrame, postings: DataFrame) -> DataFrame:
+    """A row for each entry and each posting of its neighbour for a token of its sense's vector."""
+    own = _ASKING[:2]
+    return shared_items(
+        entries.select(*ENTRY, "weight").toDF(*_ASKING),
+        vectors.select(*SENSE, "token", "value").toDF(*own, "item", "weight"),
+        postings.withColumnRenamed("token", "item"),
+        own,
+        ["word"],
+    ).withColumnRenamed("item", "token")
+
+
+def _chosen(index: SenseIndex, hits: DataFrame, above: float) -> DataFrame:
+    best = index.best_senses(hits, _ASKING).where(comparable(F.col("score")) > above)
+    named = best.toDF(*ENTRY, "weight", "neighbour_sense", "cosine")
+    return named.select(*ENTRY, "neighbour_sense", "weight", "cosine")

@@ -1,12 +1,14 @@
 """Words in running text: ``(usage_id, word, tokens)``, the tokens being the words around it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from synweave.functions.scores import best_of, comparable
+from synweave.functions.scores import comparable
 from synweave.operators.contexts import CONTEXT_LENGTH, SENSE
 from synweave.operators.edges import both_directions, with_unordered_ends
 from synweave.operators.joins import hub_join, with_group_totals
+from synweave.operators.matching import SenseIndex
+from synweave.scratch import materialize
 
 
 def distinct_usages(rows: DataFrame) -> DataFrame:
@@ -32,32 +34,23 @@ def token_counts(usages: DataFrame) -> DataFrame:
     return mentions.groupBy("usage_id", "word", "token").count()
 
 
-def sense_index(contexts: DataFrame) -> DataFrame:
-    """``(word, token, sense_no, value)``: contexts scaled to length 1, ready for ``tag_usages``."""
+def sense_index(contexts: DataFrame) -> SenseIndex:
+    """The contexts, scaled to length 1 and ready for ``tag_usages``."""
     measured = with_group_totals(contexts, SENSE, length=F.expr(CONTEXT_LENGTH))
-    return measured.where("length > 0 AND weight != 0").selectExpr(
+    postings = measured.where("length > 0 AND weight != 0").selectExpr(
         "word", "neighbour AS token", "sense_no", "weight / length AS value"
     )
+    return SenseIndex(materialize(postings))
 
 
-def tag_usages(usages: DataFrame, index: DataFrame) -> DataFrame:
-    """Add to distinct usages the ``sense_no`` of highest positive ``cosine``; null if none.
-
-    Only the senses that share a token with a usage are looked at.
-    """
-    vectors = token_counts(usages)
-    lengths = vectors.groupBy("usage_id").agg(F.expr("sqrt(sum(count * count)) AS length"))
-    scored = (
-        hub_join(vectors, index, ["word", "token"])
-        .groupBy("usage_id", "sense_no")
-        .agg(F.expr("sum(count * value) AS product"))
-        .join(lengths, "usage_id")
-        .withColumn("cosine", F.col("product") / F.col("length"))
-    )
-    score = comparable(F.col("cosine"))
-    best = best_of(score, "sense_no", "cosine").alias("best")
-    tags = scored.where(score > 0).groupBy("usage_id").agg(best)
-    return usages.join(tags.select("usage_id", "best.sense_no", "best.cosine"), "usage_id", "left")
+def tag_usages(usages: DataFrame, index: SenseIndex) -> DataFrame:
+    """Add to distinct usages the ``sense_no`` of highest positive ``cosine``; null if none."""
+    # A usage arrives as one row, so its tokens fit in a window.
+    length = F.sqrt(F.sum(F.col("count") ** 2).over(Window.partitionBy("usage_id")))
+    vectors = token_counts(usages).withColumn("weight", F.col("count") / length)
+    best = index.best_senses(index.hits(vectors), ["usage_id"])
+    tags = best.where(comparable(F.col("score")) > 0).withColumnRenamed("score", "cosine")
+    return usages.join(tags, "usage_id", "left")
 
 
 def tagging_accuracy(usages: DataFrame, contexts: DataFrame) -> DataFrame:
