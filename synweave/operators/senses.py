@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from synweave.functions.scores import best_of, comparable
 from synweave.operators.contexts import CONTEXT_LENGTH, PROBE_LENGTH
 from synweave.operators.edges import collapse_repeats
-from synweave.operators.joins import hub_join, with_group_totals
+from synweave.operators.joins import hub_join, shared_items, with_group_totals
 from synweave.operators.numbering import number_rows, number_within
-from synweave.operators.triangles import edges_among_targets
-from synweave.operators.turn_voting import vote_in_turn
+from synweave.operators.triangles import edges_among_targets, with_word_ids
+from synweave.operators.turn_voting import TurnOrder, ascending, vote_in_turn
 from synweave.scratch import materialize, stores_result
 from synweave.settings import DEFAULT_SETTINGS, REPEAT_RULES, InductionSettings, check_choice
 
@@ -30,7 +30,7 @@ class EgoGraphs:
         entries: ``(node, word, neighbour, weight)``, the weight being the edge's largest.
         edges: ``(graph, u, v, via, weight, copies)``. ``u`` and ``v`` are entries of one word,
             and ``via`` is the entry of the edge from ``u``'s neighbour to ``v``'s. ``graph`` is a
-            hash of the word, which only serves to keep an ego graph together.
+            number for the word, which only serves to keep an ego graph together.
     """
 
     entries: DataFrame
@@ -50,20 +50,18 @@ def build_ego_graphs(
         (F.col("copies") if repeats == "keep" else F.lit(1)).alias("copies"),
     )
     pairs = number_rows(pairs, ["src", "dst"], "node")
-    entries = pairs if words is None else hub_join(pairs, words.toDF("src"), ["src"], "left_semi")
-    return EgoGraphs(
-        entries.selectExpr("node", "src AS word", "dst AS neighbour", "weight"),
-        _edges_between_entries(pairs, words),
-    )
+    if words is None:
+        entries, inner = pairs, _edges_of_all_egos(pairs)
+    else:
+        entries = materialize(hub_join(pairs, words.toDF("src"), ["src"], "left_semi"))
+        inner = _edges_of_some_egos(entries, pairs)
+    return EgoGraphs(entries.selectExpr("node", "src AS word", "dst AS neighbour", "weight"), inner)
 
 
 @stores_result
-def _edges_between_entries(pairs: DataFrame, words: DataFrame | None) -> DataFrame:
-    inner = edges_among_targets(pairs, ["node", "vote", "copies"])
-    if words is not None:
-        inner = hub_join(inner, words.toDF("ego"), ["ego"], "left_semi")
-    return inner.selectExpr(
-        "xxhash64(ego) AS graph",
+def _edges_of_all_egos(pairs: DataFrame) -> DataFrame:
+    return edges_among_targets(with_word_ids(pairs), ["node", "vote", "copies"]).selectExpr(
+        "ego AS graph",
         "to_member.node AS u",
         "to_target.node AS v",
         "inner_edge.node AS via",
@@ -73,13 +71,27 @@ def _edges_between_entries(pairs: DataFrame, words: DataFrame | None) -> DataFra
 
 
 @stores_result
-def induce_senses(egos: EgoGraphs, settings: InductionSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Cluster each ego graph, its members voting in the order of their spelling.
+def _edges_of_some_egos(entries: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Only the triangles that start with one of the ``entries`` are looked for."""
+    return shared_items(
+        entries.selectExpr("src AS ego", "dst AS member", "node AS u"),
+        entries.selectExpr("src AS ego", "dst AS item", "node AS v"),
+        pairs.selectExpr("src AS member", "dst AS item", "node AS via", "vote AS weight", "copies"),
+        ["ego"],
+        ["member"],
+    ).selectExpr("xxhash64(ego) AS graph", "u", "v", "via", "weight", "copies")
+
+
+@stores_result
+def induce_senses(
+    egos: EgoGraphs, settings: InductionSettings = DEFAULT_SETTINGS, order: TurnOrder = ascending
+) -> DataFrame:
+    """Cluster each ego graph, its members voting in turn: by default in the order of spelling.
 
     Returns the entries with their ``sense`` id, whether they are ``unattached`` (in the null
     class), and the ``context_length`` and ``probe_length`` of their sense.
     """
-    labels = vote_in_turn(egos.edges, settings.local_steps, weighting=settings.local_weighting)
+    labels = vote_in_turn(egos.edges, settings.local_steps, order, settings.local_weighting)
 
     # An entry without any edge has no label: it is in the null class once a pass has been run.
     cls = F.col("cls") if settings.local_steps else F.col("node")
@@ -134,7 +146,6 @@ def link_senses(egos: EgoGraphs, senses: DataFrame) -> DataFrame:
         senses.selectExpr("node AS via", "sense AS candidate", "weight AS term", "context_length"),
     ):
         terms = hub_join(terms, end, [name for name in end.columns if name in terms.columns])
-    terms = terms.withColumn("term", F.col("term") * F.col("probe_weight"))
 
     # The probe holds the word itself at 1, which matches the neighbour's edge back to the word.
     reverse = senses.selectExpr(
@@ -145,8 +156,9 @@ def link_senses(egos: EgoGraphs, senses: DataFrame) -> DataFrame:
         "context_length",
     )
     own_word = senses.drop("context_length").join(reverse, ["word", "neighbour"])
+    own_word = own_word.withColumn("probe_weight", F.lit(1.0))
 
-    part = F.try_divide("term", F.col("probe_length") * F.col("context_length")).alias("part")
+    part = F.expr("try_divide(term, context_length) * (probe_weight / probe_length) AS part")
     columns = ("u", "sense", "weight", "candidate", part)
     cosines = (
         terms.select(*columns)

@@ -23,6 +23,19 @@ _ROLES = ["ego", "member", "target"]
 _SIDES = ["to_member", "to_target", "inner_edge"]
 
 
+def with_word_ids(pairs: DataFrame) -> DataFrame:
+    """Stored pairs with integer ``src`` and ``dst``, beside ``src_word`` and ``dst_word``.
+
+    A node's list travels once for each of its links, so it should hold numbers and not words.
+    """
+    words = pairs.select(F.explode(F.array("src", "dst")).alias("word")).distinct()
+    ids = materialize(words.withColumn("id", F.monotonically_increasing_id()))
+    for end in ("src", "dst"):
+        word = f"{end}_word"
+        pairs = hub_join(pairs.withColumnRenamed(end, word), ids.toDF(word, end), [word])
+    return materialize(pairs)
+
+
 def triangles(links: DataFrame) -> DataFrame:
     """``(a, b, c)`` once for each triangle of stored, distinct, loop-free links."""
     lists = materialize(_file_by_degree(links).agg(F.collect_list("high").alias("above")))
