@@ -5,7 +5,8 @@ is never disturbed by a writer. One job at a time may write to a folder.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ from pyspark.sql.types import StructType
 from synweave.folders import create_marker, list_names
 from synweave.operators.joins import hub_join
 
+BUCKETS_SETTING = "spark.synweave.stored.buckets"
+
 _MARKERS = "_finished"
+_BUCKET = "bucket"
 
 
 def _marker_of(attempt: str) -> str:
@@ -37,11 +41,11 @@ class SavedResults:
         attempts = list_names(self.spark, f"{self.folder}/{_MARKERS}")
         return {attempt.rpartition(".")[0]: f"{self.folder}/{attempt}" for attempt in attempts}
 
-    def save(self, name: str, rows: DataFrame) -> None:
+    def save(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
         """Save ``rows`` under ``name``, unless a result of that name is already finished."""
         if name not in self.paths():
             attempt = f"{self.folder}/{name}.{uuid.uuid4().hex}"
-            rows.write.parquet(attempt)
+            rows.write.parquet(attempt, partitionBy=split_by)
             create_marker(self.spark, _marker_of(attempt))
 
     def load_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -62,8 +66,12 @@ class KeyedTable:
     """A table with one row per non-null key that takes upserts and deletes in numbered versions.
 
     A version stores only the rows it changes. Committing a version a second time does nothing,
-    which is what makes a repeated micro-batch harmless. After ``snapshot_every`` versions the
-    whole table is written out, so a read never merges more than that many.
+    which is what makes a repeated micro-batch harmless.
+
+    Rows lie in buckets by a hash of the ``lookup`` columns, by default all ``keys``. A lookup reads
+    only its buckets, and a bucket that has gathered more than ``snapshot_every`` versions is
+    written out whole, on its own. A new table takes the number of its buckets from
+    ``BUCKETS_SETTING``, or else has one for each core of the cluster.
     """
 
     def __init__(
@@ -72,15 +80,20 @@ class KeyedTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
+        lookup: Sequence[str] | None = None,
         snapshot_every: int = 16,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.keys = list(keys)
-        self._fields = StructType.fromDDL(schema)
+        self._lookup = list(lookup or keys)
+        self._types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
         self._stored_schema = f"{schema}, _version BIGINT, _deleted BOOLEAN"
         self._changes = SavedResults(spark, f"{folder}/changes")
         self._snapshots = SavedResults(spark, f"{folder}/snapshots")
         self._snapshot_every = snapshot_every
+        self._buckets = _pinned_buckets(spark, f"{folder}/buckets", buckets)
+        self._buckets_in: dict[str, list[int]] = {}
 
     def next_version(self) -> int:
         return max(self._versions(self._changes), default=-1) + 1
@@ -88,37 +101,42 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that stood before version ``before`` was committed.
 
-        ``matching`` has some of the key columns; only rows that agree with one of its rows are
-        read, and they are picked out before the versions are merged.
+        ``matching`` has the lookup columns and perhaps other keys, and is read twice. Only rows
+        that agree with one of its rows are returned, and only their buckets are opened.
         """
-
-        def scan(paths: Sequence[str]) -> DataFrame:
-            if matching is None:
-                return self._scan(paths)
-            return hub_join(self._scan(paths), matching, matching.columns, "left_semi")
-
+        if matching is None:
+            return self._live(self._merged(self._layers(before).values()))
+        wanted = matching.agg(F.collect_set(self._bucket())).first()[0]
         layers = self._layers(before)
-        rows = scan(layers[:1])
-        if layers[1:]:
-            newer = scan(layers[1:])
-            kept = rows.join(newer, self.keys, "left_anti")
-            if layers[2:]:
-                newest = F.expr("max_by(struct(*), _version) AS row")
-                newer = newer.groupBy(*self.keys).agg(newest).select("row.*")
-            rows = kept.unionByName(newer)
-        return self._live(rows)
+        return self._live(self._merged([layers[bucket] for bucket in wanted], matching))
 
     def upserts(self, version: int | None = None) -> DataFrame:
         """The rows written by one version, or by all versions: the table's change feed."""
         versions = self._versions(self._changes).items()
         return self._live(self._scan([path for n, path in versions if version in (None, n)]))
 
+    def rough_size(self) -> int:
+        """At least the number of rows, from the files' footers alone: replaced rows count too."""
+        return self._scan([path for paths in self._layers().values() for path in paths]).count()
+
     def commit(self, version: int, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Upsert ``rows``, one per key, at once. Rows that meet ``delete_if`` are deletes."""
-        self._changes.save(str(version), self._stamped(rows, version, delete_if))
-        if len(self._layers(before=version + 1)) > self._snapshot_every:
-            whole = self.read(before=version + 1)
-            self._snapshots.save(str(version), self._stamped(whole, version))
+        stamped = rows.select(
+            *map(self._typed, self._types),
+            F.lit(version).cast("bigint").alias("_version"),
+            (F.lit(False) if delete_if is None else delete_if).alias("_deleted"),
+        )
+        self._save(self._changes, version, stamped)
+
+        layers = self._layers(before=version + 1).values()
+        if due := [paths for paths in layers if len(paths) > self._snapshot_every]:
+            # This version's deletes stay, or a bucket that they emptied would get no snapshot.
+            merged = self._merged(due).where(f"NOT _deleted OR _version = {version}")
+            self._save(self._snapshots, version, merged)
+
+    def commit_nothing(self, version: int) -> None:
+        """Record a version that changes no row."""
+        self.commit(version, self._scan([]))
 
     def superseded_paths(self) -> list[str]:
         """The markers and data folders that a retention job may remove, in a safe order.
@@ -126,25 +144,66 @@ class KeyedTable:
         Neither the current rows nor a repeat of the last version needs them. Removing them
         shortens the change feed.
         """
-        needed = self._versions(self._snapshots, before=self.next_version() - 1)
+        last = self.next_version() - 1
+        layers = self._layers(before=last).values()
+        needed = {path.rpartition("/")[0] for paths in layers for path in paths}
+        last_snapshot = max(self._versions(self._snapshots, before=last), default=0)
         folders = [
             path
             for results in (self._changes, self._snapshots)
-            for path in self._versions(results, before=max(needed, default=0)).values()
+            for path in self._versions(results, before=last_snapshot).values()
+            if path not in needed
         ]
         return [*map(_marker_of, folders), *folders]
 
-    def _stamped(self, rows: DataFrame, version: int, delete_if: Column | None = None) -> DataFrame:
-        typed = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._fields)
-        flagged = rows.withColumn("_deleted", F.lit(False) if delete_if is None else delete_if)
-        return flagged.selectExpr(*typed, f"{version}L AS _version", "_deleted")
+    def _typed(self, name: str) -> Column:
+        return F.col(name).cast(self._types[name])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*map(self._typed, self._lookup)), F.lit(self._buckets))
 
-    def _layers(self, before: int | None) -> list[str]:
-        """The paths to merge, oldest first: the last snapshot and the versions after it."""
-        snapshots = self._versions(self._snapshots, before)
-        start = max(snapshots, default=-1)
-        layers = self._versions(self._changes, before) | snapshots
-        return [path for version, path in sorted(layers.items()) if version >= start]
+    def _save(self, results: SavedResults, version: int, rows: DataFrame) -> None:
+        in_buckets = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        results.save(str(version), in_buckets, split_by=_BUCKET)
+
+    def _layers(self, before: int | None = None) -> dict[int, list[str]]:
+        """Each bucket's folders to merge, oldest first: its last snapshot and later versions."""
+        saved = [
+            (version, results is self._snapshots, path)
+            for results in (self._changes, self._snapshots)
+            for version, path in self._versions(results, before).items()
+        ]
+        layers = defaultdict(list)
+        for _, is_snapshot, path in sorted(saved):
+            if path not in self._buckets_in:
+                names = (name.partition(f"{_BUCKET}=") for name in list_names(self.spark, path))
+                self._buckets_in[path] = [int(bucket) for _, _, bucket in names if bucket]
+            for bucket in self._buckets_in[path]:
+                if is_snapshot:
+                    layers[bucket].clear()
+                layers[bucket].append(f"{path}/{_BUCKET}={bucket}")
+        return layers
+
+    def _merged(
+        self, layers: Collection[list[str]], matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The newest row of each key, deletes included. The oldest layers are not aggregated."""
+
+        def scan(part: slice) -> DataFrame:
+            rows = self._scan([path for paths in layers for path in paths[part]])
+            if matching is None:
+                return rows
+            return hub_join(rows, matching, matching.columns, "left_semi")
+
+        rows, depth = scan(slice(1)), max(map(len, layers), default=0)
+        if depth > 1:
+            newer = scan(slice(1, None))
+            kept = rows.join(newer, self.keys, "left_anti")
+            if depth > 2:
+                newest = F.expr("max_by(struct(*), _version) AS row")
+                newer = newer.groupBy(*self.keys).agg(newest).select("row.*")
+            rows = kept.unionByName(newer)
+        return rows
 
     @staticmethod
     def _versions(results: SavedResults, before: int | None = None) -> dict[int, str]:
@@ -154,7 +213,16 @@ class KeyedTable:
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self._stored_schema).limit(0)
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+        return self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
 
     def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _deleted").select(*self._fields.names)
+        return rows.where("NOT _deleted").select(*self._types)
+
+
+def _pinned_buckets(spark: SparkSession, folder: str, wanted: int | None) -> int:
+    """The number of buckets that the table was made with. It can never change."""
+    if not (pinned := list_names(spark, folder)):
+        wanted = wanted or spark.conf.get(BUCKETS_SETTING, None)
+        pinned = [wanted or spark.sparkContext.defaultParallelism]
+        create_marker(spark, f"{folder}/{pinned[0]}")
+    return int(pinned[0])

@@ -28,12 +28,14 @@ class DailyDegrees(StreamJob):
             f"{folder}/edits",
             "src STRING, dst STRING, change_id BIGINT, changed_at TIMESTAMP, op STRING",
             [*PAIR, "change_id"],
+            lookup=PAIR,
         )
         self._days = KeyedTable(
             spark,
             f"{folder}/days",
             "word STRING, day DATE, changes BIGINT, growth BIGINT, out_degree BIGINT",
             ["word", "day"],
+            lookup=["word"],
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -100,12 +102,14 @@ class MissingReverseAlerts(StreamJob):
             f"{folder}/periods",
             "src STRING, dst STRING, op STRING, period BIGINT, first TIMESTAMP, last TIMESTAMP",
             [*self._KIND, "period"],
+            lookup=PAIR,
         )
         self._alerts = KeyedTable(
             spark,
             f"{folder}/alerts",
             "change_id BIGINT, src STRING, dst STRING, op STRING, changed_at TIMESTAMP",
             [*self._KIND, "change_id"],
+            lookup=PAIR,
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
