@@ -11,6 +11,9 @@ from synweave.functions.text import join_words
 from synweave.operators.joins import hub_join, with_group_totals
 from synweave.operators.numbering import number_rows
 
+# So many of a synset's words decide the partition in which it is numbered.
+_OPENING_WORDS = 4
+
 
 def _largest_first() -> list[Column]:
     return [F.desc("size"), F.asc("first_node")]
@@ -75,6 +78,12 @@ def gather_words(senses: DataFrame, by: str) -> DataFrame:
 
 def number_synsets(labels: DataFrame) -> DataFrame:
     """``(synset_id, size, words)`` of labels with a ``word``, by descending size, then words."""
-    order = [F.desc("size"), "words", "cls"]
-    numbered = number_rows(gather_words(labels, "cls"), order, "synset_id")
+    numbered = number_word_lists(gather_words(labels, "cls"), "cls")
     return numbered.select("synset_id", "size", "words")
+
+
+def number_word_lists(lists: DataFrame, key: str, start: int = 0) -> DataFrame:
+    """Add a ``synset_id`` by descending ``size``, then ``words``, then a unique ``key``."""
+    largest_first = F.desc("size")
+    opening = [largest_first, F.slice("words", 1, _OPENING_WORDS)]
+    return number_rows(lists, [largest_first, "words", key], "synset_id", start, opening)

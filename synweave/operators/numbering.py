@@ -14,14 +14,24 @@ _ROW_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 0,
+    spread_by: Sequence[Column | str] | None = None,
 ) -> DataFrame:
     """Add the column ``name``, counting from ``start`` in the given order.
 
     The rows are sorted by range and counted within each partition. They are stored before the
-    partition sizes are read, so a retried task can't shift any number.
+    partition sizes are read, so a retried task can't shift any number. Spark gathers a sample of
+    the sort keys to choose the ranges. If keys can be large, give a short ``spread_by`` that never
+    contradicts the order.
     """
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    if spread_by:
+        ordered = rows.repartitionByRange(*spread_by).sortWithinPartitions(*order)
+    else:
+        ordered = rows.orderBy(*order)
+    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
