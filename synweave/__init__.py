@@ -1,8 +1,9 @@
 """Word senses and synsets from synonym graphs, on Apache Spark."""
 
-from synweave.plans.clustering import cluster_graph, settle_graph
+from synweave.plans.clustering import cluster_graph, cluster_words, run_clustering, settle_graph
 from synweave.plans.induction import (
     cluster_inventory,
+    count_stable_synsets,
     induce_synset_members,
     induce_synsets,
     run_induction,
@@ -19,8 +20,11 @@ __all__ = [
     "SynsetStore",
     "cluster_graph",
     "cluster_inventory",
+    "cluster_words",
+    "count_stable_synsets",
     "induce_synset_members",
     "induce_synsets",
+    "run_clustering",
     "run_induction",
     "run_inductions",
     "run_sense_induction",

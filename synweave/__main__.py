@@ -1,4 +1,4 @@
-"""Command line: induce synsets from edge files, or run one of the ready-made queries."""
+"""Command line: induce synsets from edge files, cluster them, or run a ready-made query."""
 
 import argparse
 import inspect
@@ -6,12 +6,17 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
+from pyspark.sql import SparkSession
+
 from synweave.folders import require_absent
+from synweave.plans.clustering import run_clustering
 from synweave.plans.induction import run_induction, run_sense_induction
 from synweave.queries.catalog import all_queries
+from synweave.scratch import NoSharedFolderError
 from synweave.session import build_session, submitted_settings
 from synweave.settings import (
     DEFAULT_SETTINGS,
+    DEFAULT_STEPS,
     GLOBAL_MODES,
     REPEAT_RULES,
     WEIGHTINGS,
@@ -28,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("synweave").setLevel(logging.INFO)
     try:
         given.command(given)
-    except (FileExistsError, MalformedLinesError) as error:
+    except (FileExistsError, MalformedLinesError, NoSharedFolderError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -36,12 +41,21 @@ def _induce(given: argparse.Namespace) -> None:
     options = {option.name: getattr(given, option.name) for option in fields(InductionSettings)}
     settings = InductionSettings(**options)
     job = run_sense_induction if given.senses_only else run_induction
-    spark = build_session(**submitted_settings())
-    job(spark, given.edges, given.output, settings, given.strict, given.quarantine)
+    job(_session(given), given.edges, given.output, settings, given.strict, given.quarantine)
+
+
+def _cluster(given: argparse.Namespace) -> None:
+    options = given.steps, given.weighting, given.strict, given.quarantine
+    run_clustering(_session(given), given.edges, given.output, *options)
+
+
+def _session(given: argparse.Namespace) -> SparkSession:
+    scratch = {"spark.checkpoint.dir": given.scratch} if given.scratch else {}
+    return build_session(**submitted_settings(), **scratch)
 
 
 def _run_query(given: argparse.Namespace) -> None:
-    query, spark = all_queries()[given.name], build_session(**submitted_settings())
+    query, spark = all_queries()[given.name], _session(given)
     require_absent(spark, given.output)
     writes_files = "output_dir" in inspect.signature(query).parameters
     options = {"output_dir": f"{given.output}/files"} if writes_files else {}
@@ -57,9 +71,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="synweave", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    induce = commands.add_parser("induce", help="induce synsets from edge files")
-    induce.add_argument("edges", help="file or folder of lines: word TAB synonym TAB weight")
-    induce.add_argument("output", help="new folder for the result")
+    job = argparse.ArgumentParser(add_help=False)
+    job.add_argument("--scratch", help="shared folder for work, if spark.checkpoint.dir is not set")
+    on_files = argparse.ArgumentParser(add_help=False, parents=[job])
+    on_files.add_argument("edges", help="file or folder of lines: word TAB synonym TAB weight")
+    on_files.add_argument("output", help="new folder for the result")
+    on_files.add_argument("--strict", action="store_true", help="fail on any malformed line")
+    on_files.add_argument("--quarantine", help="new folder for the malformed lines")
+
+    induce = commands.add_parser("induce", parents=[on_files], help="induce synsets")
     for stage, graph in (("local", "each word's neighbourhood"), ("global", "the graph of senses")):
         induce.add_argument(f"--{stage}-steps", type=int, help=f"voting steps over {graph}")
         induce.add_argument(f"--{stage}-weighting", choices=WEIGHTINGS, help=f"damping in {graph}")
@@ -71,11 +91,14 @@ def _parser() -> argparse.ArgumentParser:
     induce.add_argument(
         "--senses-only", action="store_true", help="write the sense inventory instead of synsets"
     )
-    induce.add_argument("--strict", action="store_true", help="fail on any malformed line")
-    induce.add_argument("--quarantine", help="new folder for the malformed lines")
     induce.set_defaults(command=_induce, **vars(DEFAULT_SETTINGS))
 
-    query = commands.add_parser("query", help="run a ready-made query over a folder of tables")
+    cluster = commands.add_parser("cluster", parents=[on_files], help="cluster words as they are")
+    cluster.add_argument("--steps", type=int, default=DEFAULT_STEPS, help="voting steps")
+    cluster.add_argument("--weighting", choices=WEIGHTINGS, default="TOP", help="damping of votes")
+    cluster.set_defaults(command=_cluster)
+
+    query = commands.add_parser("query", parents=[job], help="run a query over a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
     query.add_argument("tables", help="folder of Parquet tables")
     query.add_argument("output", help="new folder for the table 'result' and the query's 'files'")

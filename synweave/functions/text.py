@@ -1,6 +1,7 @@
 """Words and word lists as text."""
 
 import unicodedata
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
 from pyspark.sql import Column
@@ -27,4 +28,7 @@ def folded_spelling(word: Column | str) -> Column:
         """Spark has no Unicode normalisation, and its ``lower`` may follow the JVM's locale."""
         return words.map(lambda text: unicodedata.normalize("NFC", text.lower()), "ignore")
 
-    return lower_and_compose(F.trim(F.regexp_replace(word, r"\p{IsWhite_Space}+", " ")))
+    spaced = F.trim(F.regexp_replace(word, r"\p{IsWhite_Space}+", " "))
+    beyond_ascii = F.when(F.octet_length(spaced) > F.length(spaced), spaced)
+    lower_ascii = F.translate(spaced, ascii_uppercase, ascii_lowercase)
+    return F.coalesce(lower_and_compose(beyond_ascii), lower_ascii)

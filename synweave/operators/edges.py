@@ -108,9 +108,22 @@ def unreversed_pairs(rows: DataFrame) -> DataFrame:
     )
 
 
-def is_symmetric(rows: DataFrame) -> bool:
-    """Whether every edge has a reverse edge."""
-    return unreversed_pairs(rows).isEmpty()
+def symmetry_summary(edges: DataFrame) -> DataFrame:
+    """One row that counts ``edges``, ``one_way`` pairs, and mere targets as ``dead_ends``."""
+    links = (
+        with_unordered_ends(edges)
+        .groupBy("a", "b")
+        .agg(F.expr("count_if(src <= dst) AS from_a"), F.expr("count_if(src > dst) AS from_b"))
+    )
+    ends = links.selectExpr("a != b AS proper", "stack(2, a, from_a, b, from_b) AS (word, leaving)")
+    words = ends.groupBy("word").agg(
+        F.sum("leaving").alias("edges"), F.expr("count_if(proper AND leaving = 0) AS one_way")
+    )
+    return words.agg(
+        sum_or_zero("edges").alias("edges"),
+        sum_or_zero("one_way").alias("one_way"),
+        F.count_if(words.edges == 0).alias("dead_ends"),
+    )
 
 
 def mark_dead_ends(pairs: DataFrame, graph: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Clustering jobs for any weighted graph ``(u, v, weight)`` of integer nodes.
+"""Clustering jobs for any weighted graph: ``(u, v, weight)`` of integer nodes, or one of words.
 
 Rows without both ends and a finite weight are ignored.
 """
@@ -7,19 +7,23 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synweave.operators.clusters import member_lists, name_by_first_node
+from synweave.folders import require_absent
+from synweave.operators.clusters import member_lists, name_by_first_node, rank_classes
 from synweave.operators.diagnostics import class_graph
-from synweave.operators.edges import usable_edges
+from synweave.operators.edges import usable_edges, word_mentions
 from synweave.operators.joins import hub_join, with_group_totals
+from synweave.operators.numbering import number_rows
 from synweave.operators.spreading import spread_classes
 from synweave.operators.turn_voting import scattered, vote_in_turn
 from synweave.operators.voting import own_labels, vote_in_halves, vote_simultaneously
 from synweave.operators.weighting import reweight, reweight_each
 from synweave.scratch import materialize
-from synweave.settings import DEFAULT_STEPS, SETTLING_MODES, check_choice
+from synweave.settings import DEFAULT_STEPS, SETTLING_MODES, WEIGHTINGS, check_choice, check_steps
+from synweave.sources.edge_files import load_edge_files
+from synweave.sources.synset_files import write_synset_file
 from synweave.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
@@ -34,6 +38,14 @@ class SettledClusters:
     settled: bool
 
 
+@dataclass(frozen=True)
+class ClusteringRun:
+    """The ``(cluster_no, size, words)`` that were written, and how many lines were set aside."""
+
+    clusters: DataFrame
+    malformed_lines: int
+
+
 def graph_edges(rows: DataFrame) -> DataFrame:
     """Check the columns of a graph and keep its usable edges."""
     require_columns(rows, "edges", ["u", "v", "weight"])
@@ -57,6 +69,49 @@ def cluster_graph(
     return member_lists(vote_simultaneously(voting, given_labels(classes), steps))
 
 
+def cluster_words(
+    edges: DataFrame, steps: int = DEFAULT_STEPS, weighting: str = "TOP"
+) -> DataFrame:
+    """``(cluster_no, size, words)`` of a graph ``(src, dst, weight)``, largest cluster first.
+
+    Every source starts as its own class, and no word is split into senses.
+    """
+    require_columns(edges, "edges", ["src", "dst", "weight"])
+    edges = materialize(usable_edges(edges.select("src", "dst", "weight")))
+    words = number_rows(word_mentions(edges).select("word"), ["word"], "node")
+    for word, node in (("src", "u"), ("dst", "v")):
+        edges = hub_join(edges, words.toDF(word, node), [word])
+    edges = materialize(edges.select("u", "v", "weight"))
+
+    labels = vote_simultaneously(reweight(edges, weighting), own_labels(edges, "u"), steps)
+    listed = F.sort_array(F.collect_list("word")).alias("words")
+    return rank_classes(labels.join(words, "node"), listed).select("cluster_no", "size", "words")
+
+
+def run_clustering(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    steps: int = DEFAULT_STEPS,
+    weighting: str = "TOP",
+    strict: bool = False,
+    quarantine_dir: str | None = None,
+) -> ClusteringRun:
+    """Read edge files, cluster their words and write the clusters to the new folder ``output_dir``.
+
+    Raises:
+        FileExistsError: If ``output_dir`` exists.
+        MalformedLinesError: If ``strict`` is set and a line is malformed.
+    """
+    check_steps(steps)
+    check_choice("weighting", weighting, WEIGHTINGS)
+    require_absent(spark, output_dir)
+    loaded = load_edge_files(spark, input_path, quarantine_dir, strict)
+    clusters = cluster_words(loaded.edges, steps, weighting)
+    write_synset_file(clusters.withColumnRenamed("cluster_no", "synset_id"), output_dir)
+    return ClusteringRun(clusters, loaded.malformed_lines)
+
+
 def vote_under_weightings(
     edges: DataFrame, labels: DataFrame, weightings: Sequence[str], steps: int = DEFAULT_STEPS
 ) -> DataFrame:

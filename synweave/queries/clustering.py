@@ -1,4 +1,4 @@
-"""Clustering the given graph of senses, and looking into how the voting goes."""
+"""Clustering given graphs, and looking into how the voting goes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,9 @@ from synweave.operators import diagnostics
 from synweave.operators.joins import with_group_totals
 from synweave.operators.voting import own_labels, voting_history
 from synweave.plans import clustering
-from synweave.queries.inputs import sense_edges, start_labels
+from synweave.queries.inputs import edge_files, output_folder, sense_edges, start_labels
 from synweave.settings import DEFAULT_STEPS, WEIGHTINGS
-from synweave.sources.tables import read_table
+from synweave.sources.tables import read_table, write_report
 
 DAMPED_WEIGHTINGS = ("DIST_LOG", "DIST_NOLOG")
 MAX_CLASS_SIZE = 8
@@ -28,9 +28,22 @@ def graph_clustering_damped(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select("weighting", "node", "cls", "size")
 
 
-def graph_clustering_settled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's cluster when nodes vote in turn. Passes and settling go to the log."""
-    return clustering.settle_graph(read_table(spark, data_dir, "sense_links")).clusters
+def graph_clustering_settled(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each node's cluster when nodes vote in turn; ``passes`` and ``settled`` go to a report."""
+    run = clustering.settle_graph(read_table(spark, data_dir, "sense_links"))
+    folder = output_folder(spark, output_dir, "settling")
+    write_report(spark, folder, passes=run.passes, settled=run.settled)
+    return run.clusters
+
+
+def edge_file_clustering(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Cluster the words of the edge files as they stand, and write the clusters, largest first."""
+    folder = output_folder(spark, output_dir, "clusters")
+    return clustering.run_clustering(spark, edge_files(spark, data_dir), folder).clusters
 
 
 def graph_clustering_halves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The clustering queries in DuckDB SQL."""
 
-from synweave.queries.inputs_sql import SENSE_EDGES, ten_votes
+from synweave.queries.inputs_sql import DELIVERED_EDGES, SENSE_EDGES, ten_votes
 
 _GIVEN = "SELECT v, cls FROM start_classes"
 _SOURCES = "SELECT DISTINCT u, u AS cls FROM sense_edges"
@@ -19,6 +19,15 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, min(node)) - 1 AS cluster_no,
 FROM labels WHERE step = 10 GROUP BY cls
 """
 
+EDGE_FILE_CLUSTERING = f"""
+WITH RECURSIVE {DELIVERED_EDGES},
+graph AS (SELECT src AS u, dst AS v, weight FROM delivered),
+{ten_votes("labels", "graph", "SELECT DISTINCT u, u AS cls FROM graph")}
+SELECT row_number() OVER (ORDER BY count(*) DESC, min(node)) - 1 AS cluster_no,
+       count(*) AS size, list(node ORDER BY node) AS words
+FROM labels WHERE step = 10 GROUP BY cls
+"""
+
 GRAPH_CLUSTERING_DAMPED = f"""
 WITH RECURSIVE {SENSE_EDGES}, {_DAMPED_EDGES},
 {ten_votes("by_log", "log_edges", _GIVEN)}, {ten_votes("by_nolog", "nolog_edges", _GIVEN)}

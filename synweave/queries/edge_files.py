@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from synweave.operators.dictionaries import audit_lines, count_listings
 from synweave.operators.edges import compare_graphs, symmetrise
 from synweave.operators.usages import adjacent_word_graph
+from synweave.plans.induction import report_on_input
 from synweave.queries import inputs
 from synweave.scratch import materialize, new_folder
 from synweave.sources.edge_files import (
+    load_edge_files,
     load_edges,
     read_dictionaries,
     write_dictionaries,
@@ -34,6 +36,14 @@ def edge_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_lines(read_table(spark, data_dir, "edge_lines"))
 
 
+def edge_file_symmetry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a one-row report on whether all edge files together give every edge a reverse."""
+    report = report_on_input(load_edge_files(spark, inputs.edge_files(spark, data_dir)))
+    return report.write(spark, inputs.output_folder(spark, output_dir, "symmetry"))
+
+
 def graph_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that the delivered files add to, remove from or reweight in the stored graph."""
     stored, delivered = inputs.word_graph(spark, data_dir), inputs.delivered_edges(spark, data_dir)

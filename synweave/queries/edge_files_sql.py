@@ -4,6 +4,17 @@ from synweave.queries.inputs_sql import DELIVERED_EDGES, WORD_GRAPH
 
 EDGE_FILE_INGEST = f"WITH {DELIVERED_EDGES} SELECT dict_name, src, dst, weight FROM delivered"
 
+EDGE_FILE_SYMMETRY = f"""
+WITH {DELIVERED_EDGES}
+SELECT (SELECT count(*) FROM delivered) AS edges,
+       (SELECT count(*) FROM parsed WHERE isfinite(weight) IS NOT TRUE) AS malformed,
+       count(*) AS one_way,
+       (SELECT count(*) FROM (SELECT dst FROM delivered EXCEPT SELECT src FROM delivered))
+           AS dead_ends,
+       count(*) = 0 AS "symmetric"
+FROM (SELECT src, dst FROM delivered EXCEPT SELECT dst, src FROM delivered)
+"""
+
 EDGE_FILE_AUDIT = f"""
 WITH {DELIVERED_EDGES},
 marked AS (

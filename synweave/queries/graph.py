@@ -18,21 +18,21 @@ from synweave.operators.weighting import voting_weight, with_target_degree
 from synweave.plans.stores import EdgeStore
 from synweave.queries import inputs
 from synweave.scratch import materialize
-from synweave.sources.tables import read_table
+from synweave.sources.tables import read_table, write_report
 
 log = logging.getLogger(__name__)
 
 ADJACENCY_PAGE_SIZE = 100
 
 
-def one_way_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symmetry check: the pairs that lack a reverse edge. The verdict goes to the log."""
+def one_way_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The pairs that lack a reverse edge; the verdict ``symmetric`` is written as a report."""
     rows = read_table(spark, data_dir, "word_edges")
     pairs = materialize(unreversed_pairs(rows))
-    if pairs.isEmpty():
-        log.info("the graph is symmetric")
-    else:
+    symmetric = pairs.isEmpty()
+    if not symmetric:
         log.warning("the graph is not symmetric")
+    write_report(spark, inputs.output_folder(spark, output_dir, "symmetry"), symmetric=symmetric)
     return mark_dead_ends(pairs, rows)
 
 

@@ -10,6 +10,7 @@ from synweave.operators.usages import distinct_usages
 from synweave.plans.clustering import given_labels, graph_edges
 from synweave.scratch import new_folder
 from synweave.sources.edge_files import well_formed_edges
+from synweave.sources.replay import restore_text_files
 from synweave.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,11 @@ def delivered_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_formed_edges(read_table(spark, data_dir, "edge_lines"))
 
 
+def edge_files(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the archived edge lines as text files."""
+    return restore_text_files(read_table(spark, data_dir, "edge_lines"))
+
+
 def sense_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_edges(read_table(spark, data_dir, "sense_links"))
 
@@ -47,7 +53,7 @@ def usages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
-    """The folder that the caller named, or else a new one."""
-    folder = output_dir or new_folder(spark, purpose)
+    """The folder that the caller named, or else a new one under the shared folder's ``outputs``."""
+    folder = output_dir or new_folder(spark, f"outputs/{purpose}")
     log.info("writing %s to %s", purpose, folder)
     return folder

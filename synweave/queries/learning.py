@@ -13,7 +13,7 @@ from synweave.learning.sense_classifier import SenseClassifier, accuracy
 from synweave.operators.edges import undirected_links
 from synweave.queries import inputs
 from synweave.scratch import materialize
-from synweave.sources.tables import read_table, write_table
+from synweave.sources.tables import read_table, write_report, write_table
 
 log = logging.getLogger(__name__)
 
@@ -57,5 +57,4 @@ def sense_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def _report(spark: SparkSession, folder: str, measure: str, value: float | None) -> None:
     log.info("%s on the test fold: %s", measure, value)
-    row = spark.range(0, 1, 1, 1).select(F.lit(value).cast("double").alias(measure))
-    write_table(row, f"{folder}/quality")
+    write_report(spark, f"{folder}/quality", **{measure: F.lit(value).cast("double")})

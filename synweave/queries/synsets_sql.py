@@ -51,6 +51,12 @@ SELECT x.edition, x.word, list_sort(list(DISTINCT x.synset_id)) AS synset_ids,
 FROM members x JOIN members y USING (synset_id) GROUP BY x.edition, x.word
 """
 
+SYNONYM_PAIRS = f"""
+WITH {_MEMBERS}
+SELECT x.edition, x.word, y.word AS synonym, count(*) AS synsets
+FROM members x JOIN members y USING (synset_id) WHERE y.word <> x.word GROUP BY ALL
+"""
+
 SYNSET_PAIR_SCORES = f"""
 WITH {_MEMBERS},
 common AS (

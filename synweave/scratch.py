@@ -23,6 +23,10 @@ _scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default
 _local_folder: str | None = None
 
 
+class NoSharedFolderError(RuntimeError):
+    """Raised when a job has nowhere to keep its intermediate results."""
+
+
 def set_local_folder(folder: str | None) -> None:
     """Choose the folder for local sessions that set no ``spark.checkpoint.dir``."""
     global _local_folder
@@ -37,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder and context.master.partition("[")[0] == "local":
         folder = _local_folder
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        raise NoSharedFolderError("set spark.checkpoint.dir to a folder that all executors share")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

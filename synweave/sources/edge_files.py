@@ -1,6 +1,7 @@
 """Edge files: text lines ``word TAB synonym TAB weight``.
 
 Nothing in a line is quoted, escaped or trimmed, so the files are read as text and not as CSV.
+Only a byte order mark at the very start of a file is not part of its first word.
 """
 
 import logging
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synweave.functions.scores import is_finite
-from synweave.sources.tables import read_split_text, write_table
+from synweave.scratch import new_folder
+from synweave.sources.tables import as_file_lines, read_split_text, write_table
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +51,7 @@ def read_dictionaries(spark: SparkSession, path: str) -> DataFrame:
 def write_dictionaries(lines: DataFrame, path: str) -> None:
     """Write ``(dict_name, line)`` rows in the layout that ``read_dictionaries`` reads."""
     named = lines.select(F.url_encode("dict_name").alias("dict_name"), "line")
-    named.write.partitionBy("dict_name").text(path)
+    as_file_lines(named, "dict_name").write.partitionBy("dict_name").text(path)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -97,6 +99,14 @@ def load_edges(lines: DataFrame, quarantine_dir: str, strict: bool = False) -> L
     return LoadedEdges(well_formed_edges(lines), count)
 
 
+def load_edge_files(
+    spark: SparkSession, path: str, quarantine_dir: str | None = None, strict: bool = False
+) -> LoadedEdges:
+    """``load_edges`` for files. By default the quarantine is a new folder in the shared folder."""
+    quarantine_dir = quarantine_dir or new_folder(spark, "malformed-lines")
+    return load_edges(read_lines(spark, path), quarantine_dir, strict)
+
+
 def write_edge_file(edges: DataFrame, path: str) -> int:
     """Write ``(src, dst, weight)`` rows as a new folder of edge lines.
 
@@ -104,7 +114,8 @@ def write_edge_file(edges: DataFrame, path: str) -> int:
     table ``<path>-unwritable``; their number is returned.
     """
     breaks_line = F.concat("src", "dst").rlike(r"[\t\r\n]")
-    edges.where(~breaks_line).select(F.concat_ws("\t", "src", "dst", "weight")).write.text(path)
+    line = F.concat_ws("\t", "src", "dst", "weight").alias("line")
+    as_file_lines(edges.where(~breaks_line).select(line)).write.text(path)
     unwritable = edges.where(breaks_line)
     count = unwritable.count()
     if count:

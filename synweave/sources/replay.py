@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synweave.scratch import new_folder
+from synweave.sources.tables import as_file_lines
 
 
 def restore_text_files(lines: DataFrame) -> str:
     """Write archived ``line`` rows to a new folder of text files, and return its path."""
     path = new_folder(lines.sparkSession, "edge-files")
-    lines.select("line").write.text(path)
+    as_file_lines(lines).write.text(path)
     return path
 
 

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "edge_lines": "line_id BIGINT, dict_name STRING, line STRING",
@@ -22,6 +23,9 @@ SCHEMAS = {
     "thesaurus": "synset_id BIGINT, edition INT, size INT, words STRING",
     "judged_pairs": "pair_id BIGINT, word_a STRING, word_b STRING, is_synonym BOOLEAN, fold STRING",
 }
+SCHEMAS["edge_patch"] = SCHEMAS["edge_changes"]
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +44,33 @@ def read_split_text(spark: SparkSession, path: str, folder_column: str) -> DataF
     return spark.read.schema(schema).text(path)
 
 
+def as_file_lines(lines: DataFrame, split_by: str | None = None) -> DataFrame:
+    """``line`` rows, ready to be written at once as text files that read back unchanged.
+
+    Readers take U+FEFF at the start of a file for a byte order mark and drop it. So a file whose
+    first line starts with that character gets a real mark in front. ``split_by`` names the column
+    by which the files will be split into folders.
+    """
+    looks_marked = F.col("line").startswith(_BYTE_ORDER_MARK)
+    if split_by is None:
+        # The low 33 bits of this id count the rows of a partition.
+        is_first = F.monotonically_increasing_id() % (1 << 33) == 0
+    else:
+        is_first = F.row_number().over(Window.partitionBy(split_by).orderBy("line")) == 1
+    mark = F.when(is_first & looks_marked, _BYTE_ORDER_MARK)
+    line = F.concat_ws("", mark, "line").alias("line")
+    if split_by is None:
+        return lines.select(line)
+    apart = lines.where(looks_marked).select(split_by, line)
+    return lines.where(~looks_marked).select(split_by, "line").union(apart)
+
+
+def write_report(spark: SparkSession, path: str, **figures: object) -> DataFrame:
+    """Write some figures, given as values or literal columns, as a new table of one row."""
+    row = spark.range(0, 1, 1, 1)
+    return write_table(row.select(*(F.lit(x).alias(name) for name, x in figures.items())), path)
+
+
 def write_table(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return a scan of it. An existing path is refused."""
     rows.write.parquet(path, mode="errorifexists", partitionBy=list(split_by) or None)
