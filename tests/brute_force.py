@@ -84,8 +84,8 @@ def vote_in_turn(edges, queue, passes, weighting="TOP"):
     return labels, passes
 
 
-def ego_labels(edges, settings=DEFAULT_SETTINGS):
-    """``{word: {member: label}}``."""
+def ego_labels(edges, settings=DEFAULT_SETTINGS, turns=None):
+    """``{word: {member: label}}``. ``turns[word, member]`` may give the order of voting."""
     leaving = defaultdict(list)
     for edge in edges:
         leaving[edge[0]].append(edge)
@@ -98,17 +98,18 @@ def ego_labels(edges, settings=DEFAULT_SETTINGS):
             for u, v, weight in inner:
                 copies[u, v].append(weight)
             inner = [(*pair, combine(weights)) for pair, weights in copies.items()]
+        queue = sorted(members, key=lambda member: turns[word, member] if turns else member)
         labelled[word], _ = vote_in_turn(
-            inner, sorted(members), settings.local_steps, settings.local_weighting
+            inner, queue, settings.local_steps, settings.local_weighting
         )
     return labelled
 
 
-def senses(edges, settings=DEFAULT_SETTINGS):
+def senses(edges, settings=DEFAULT_SETTINGS, turns=None):
     """``{(word, smallest member): context}``."""
     largest = {(u, v): weight for u, v, weight in sorted(edges)}
     contexts = {}
-    for word, labels in ego_labels(edges, settings).items():
+    for word, labels in ego_labels(edges, settings, turns).items():
         if settings.split_unattached:
             labels = {member: (member,) if cls is None else cls for member, cls in labels.items()}
         for group in groups_of(labels):
@@ -137,9 +138,9 @@ def sense_links(contexts):
     return links
 
 
-def synsets(edges, settings=DEFAULT_SETTINGS, order=sorted):
+def synsets(edges, settings=DEFAULT_SETTINGS, order=sorted, turns=None):
     """Numbered ``(synset_id, size, words)``. ``order`` arranges the senses for voting in turn."""
-    contexts = senses(edges, settings)
+    contexts = senses(edges, settings, turns)
     links, voting = sense_links(contexts), (settings.global_steps, settings.global_weighting)
     if settings.global_mode == "in_turn":
         labels, _ = vote_in_turn(links, order(contexts), *voting)

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.factoryMode": "NO_CODEGEN",
             "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
+            "spark.synweave.stored.buckets": "2",
             # Far from UTC, so that any reliance on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
@@ -32,6 +33,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes settings of the session for the length of one test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def small_lexicon():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

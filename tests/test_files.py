@@ -4,15 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from synweave.functions.text import folded_spelling
-from synweave.operators.edges import is_symmetric, symmetrise
-from synweave.queries import edge_files, senses, synsets, vocabulary
+from synweave.operators.edges import symmetrise, unreversed_pairs
+from synweave.queries import edge_files, graph, induction, senses, streams, synsets, vocabulary
 from synweave.sources.edge_files import (
     MalformedLinesError,
     parse_lines,
+    read_dictionaries,
     read_lines,
     well_formed_edges,
+    write_dictionaries,
     write_edge_file,
 )
+from synweave.sources.replay import restore_text_files
 from synweave.sources.synset_files import parse_synset_lines, write_synset_file
 from tests import brute_force
 from tests.support import assert_same_rows, part_file_lines, rows_of, table_rows
@@ -45,18 +48,56 @@ def test_written_edge_files_read_back_as_symmetric_graphs(spark, awkward_lexicon
     written = query(spark, awkward_lexicon, str(tmp_path / "out")).select("src", "dst", "weight")
     read_back = well_formed_edges(read_lines(spark, str(tmp_path / "out")))
     assert_same_rows(read_back, rows_of(written))
-    assert is_symmetric(read_back)
+    assert unreversed_pairs(read_back).isEmpty()
     assert_same_rows(symmetrise(read_back), [(*edge, False) for edge in rows_of(written)])
 
 
 def test_words_that_would_break_a_line_are_set_aside(spark, frame, tmp_path):
     edges = [("a", "b", 1e-12), ("a\tb", "c", 1.0), ("a", "b\nc", 1.0)]
-    assert not is_symmetric(frame(edges, "word_edges"))
+    assert not unreversed_pairs(frame(edges, "word_edges")).isEmpty()
     assert write_edge_file(frame(edges, "word_edges"), str(tmp_path / "out")) == 2
     assert rows_of(well_formed_edges(read_lines(spark, str(tmp_path / "out")))) == edges[:1]
     assert_same_rows(spark.read.parquet(str(tmp_path / "out-unwritable")), edges[1:])
 
 
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_word_may_start_like_a_byte_order_mark(spark, frame, tmp_path, files):
+    words = [("one", "\ufeffa"), ("one", "\ufeffa"), ("one", "a"), ("two", "\ufeff\ufeffa")]
+    rows = [(name, f"{word}\tb\t1.0") for name, word in words]
+    lines = frame(rows, "dict_name STRING, line STRING").repartition(files)
+    write_dictionaries(lines, str(tmp_path / "split"))
+    write_edge_file(well_formed_edges(lines), str(tmp_path / "edges"))
+    assert_same_rows(read_dictionaries(spark, str(tmp_path / "split")), rows)
+    for folder in (restore_text_files(lines), str(tmp_path / "edges")):
+        assert_same_rows(read_lines(spark, folder), [row[1:] for row in rows])
+
+
+def test_a_streamed_word_may_start_like_a_byte_order_mark(spark, make_lexicon):
+    data_dir = make_lexicon(edge_lines=[(n, "one", "\ufeffa\tb\t1") for n in range(6)])
+    assert rows_of(streams.stream_edge_ingest(spark, data_dir)) == [("\ufeffa", "b", 6, 6.0)]
+
+
+@pytest.mark.parametrize("symmetric", [True, False])
+def test_the_symmetry_verdict_is_written(spark, make_lexicon, tmp_path, symmetric):
+    data_dir = make_lexicon(word_edges=[("a", "b", 1.0), ("b", "a" if symmetric else "b", None)])
+    assert graph.one_way_edges(spark, data_dir, str(tmp_path / "out")).isEmpty() == symmetric
+    assert spark.read.parquet(str(tmp_path / "out")).first().asDict() == {"symmetric": symmetric}
+
+
+def test_the_count_of_unresolved_neighbours_is_written(spark, make_lexicon, tmp_path):
+    rows = [("a", 0, "b", 2.0), ("b", 7, "a", 1.0), ("c", 1, "nothing", 1.0)]
+    induction.synsets_from_inventory(spark, make_lexicon(sense_contexts=rows), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "report")).first().unresolved_neighbours == 1
+    assert part_file_lines(tmp_path / "synsets") == ["0\t1\ta", "1\t1\tb"]
+
+
+def test_synsets_whose_words_would_break_a_line_are_counted(frame, tmp_path):
+    schema = "synset_id INT, size INT, words ARRAY<STRING>"
+    rows = frame([(0, 2, ["a\tb", "c"]), (1, 1, ["d"])], schema)
+    assert write_synset_file(rows, str(tmp_path / "out")) == 1
+    assert part_file_lines(tmp_path / "out") == ["0\t2\ta b, c", "1\t1\td"]
+
+
 def test_synset_part_files_ascend_and_are_never_overwritten(spark, tmp_path):
     many = spark.range(0, 150_000, 1, 3).selectExpr(
         "149999 - id AS synset_id", "1 AS size", "array(md5(string(id))) AS words"

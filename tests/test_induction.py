@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -10,7 +10,7 @@ from synweave import (
     run_induction,
 )
 from synweave.operators.senses import as_inventory, build_ego_graphs, induce_senses
-from synweave.operators.turn_voting import scattered
+from synweave.operators.turn_voting import scattered, shuffled
 from synweave.plans import resumable
 from synweave.queries import induction, neighbourhoods
 from synweave.queries.edge_files_sql import EDGE_FILE_INGEST
@@ -54,8 +54,10 @@ def edge_file(tmp_path):
     ],
 )
 def test_whole_job_matches_brute_force_and_writes_in_order(
-    spark, request, tmp_path, query, lexicon
+    spark, request, configure, tmp_path, query, lexicon
 ):
+    # As in production; the other tests run without generated code to save time.
+    configure({"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"})
     data_dir = request.getfixturevalue(lexicon)
     expected = brute_force.synsets(file_edges(data_dir))
     assert_same_rows(query(spark, data_dir, str(tmp_path / "out")), expected)
@@ -98,11 +100,23 @@ def test_other_settings_match_brute_force(frame, awkward_lexicon, settings):
     assert_same_rows(induce_synsets(edges, settings), expected)
 
 
-def test_a_linked_pair_merges_only_when_senses_vote_in_turn(frame):
+def test_a_linked_pair_merges_only_when_senses_vote_in_turn_or_in_halves(frame):
     pair = frame(symmetric(("x", "y")), "word_edges")
     assert rows_of(induce_synsets(pair, QUICK)) == [(0, 1, ("x",)), (1, 1, ("y",))]
-    in_turn = InductionSettings(global_mode="in_turn")
-    assert rows_of(induce_synsets(pair, in_turn)) == [(0, 2, ("x", "y"))]
+    for mode in ("in_turn", "in_halves"):
+        synsets = induce_synsets(pair, InductionSettings(global_mode=mode))
+        assert rows_of(synsets) == [(0, 2, ("x", "y"))]
+
+
+def test_stability_counts_the_runs_that_give_each_synset(spark, small_lexicon):
+    edges, runs = file_edges(small_lexicon), Counter()
+    entries = sorted({edge[:2] for edge in edges})
+    for seed in induction.STABILITY_SEEDS:
+        turns = dict(zip(entries, spark.range(len(entries)).select(shuffled(seed)("id")).collect()))
+        runs.update({words for _, _, words in brute_force.synsets(edges, turns=turns)})
+    assert len(set(runs.values())) > 2
+    expected = [(words, len(words), count) for words, count in runs.items()]
+    assert_same_rows(induction.synset_stability(spark, small_lexicon), expected)
 
 
 def test_the_two_halves_together_equal_the_whole_job(spark, awkward_lexicon):
@@ -186,6 +200,7 @@ def test_malformed_lines_are_counted_and_set_aside(spark, edge_file, tmp_path):
     quarantine = str(tmp_path / "quarantine")
     run = run_induction(spark, edge_file, str(tmp_path / "out"), QUICK, quarantine_dir=quarantine)
     assert (rows_of(run.result), run.malformed_lines) == (BANK_SYNSETS, 1)
+    assert (run.input.edges, run.input.symmetric) == (len(BOW_TIE), True)
     assert rows_of(spark.read.parquet(quarantine)) == [("word\tsynonym\tweight", "bad_weight")]
 
 

@@ -6,7 +6,8 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from synweave.operators import components, evaluation, similar_senses, similarity, spreading
+from synweave.operators import components, evaluation, similar_senses, similarity, small_graphs
+from synweave.operators.ego import strongest_ego_graphs
 from synweave.operators.joins import hub_join, with_group_totals
 from synweave.operators.numbering import number_rows, number_within
 from synweave.queries import (
@@ -22,7 +23,7 @@ from tests.support import assert_same_rows, executed_plan, rows_of, run_sql
 
 
 @pytest.fixture
-def cluster_like(spark):
+def cluster_like(configure):
     """Settings under which small data is planned as large data would be."""
     overrides = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -31,12 +32,7 @@ def cluster_like(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.shuffle.partitions": "32",
     }
-    before = {key: spark.conf.get(key) for key in overrides}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    configure(overrides)
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, cluster_like):
@@ -61,8 +57,8 @@ def test_numbering_is_gapless_across_partitions(spark, cluster_like):
     assert rows_of(within.select("id", "n")) == [(i, i if i < 20 else i - 20) for i in range(500)]
 
 
-def test_contraction_finds_long_chains_and_stars(frame, monkeypatch):
-    monkeypatch.setattr(components, "MAX_TASK_LINKS", 40)
+def test_contraction_finds_long_chains_and_stars(frame, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     shuffled = random.Random(3).sample(range(1_000, 1_300), 300)
     links = [*pairwise(range(300)), *pairwise(shuffled), (900, 901)]
     links += [(5_000, leaf) for leaf in range(4_000, 4_200)]
@@ -72,14 +68,23 @@ def test_contraction_finds_long_chains_and_stars(frame, monkeypatch):
     assert_same_rows(found.select("node", "component"), smallest.items())
 
 
-def test_large_and_small_ego_graphs_are_split_alike(spark, small_lexicon, monkeypatch):
-    monkeypatch.setattr(components, "MAX_TASK_LINKS", 30)
+def test_large_and_small_ego_graphs_are_split_alike(spark, small_lexicon, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "30"})
     expected = run_sql(neighbourhoods_sql.EGO_COMPONENT_SENSES, small_lexicon)
     assert_same_rows(neighbourhoods.ego_component_senses(spark, small_lexicon), expected)
 
 
+def test_the_size_limit_spares_a_clique_its_triangles(spark):
+    words = 300
+    edges = spark.range(words**2).selectExpr(
+        f"string(id DIV {words}) AS src", f"string(id % {words}) AS dst", "1D AS weight"
+    )
+    sizes = strongest_ego_graphs(edges, 5).groupBy(F.size("targets")).count()
+    assert rows_of(sizes) == [(4, 5 * words)]
+
+
 def test_classes_spread_alike_through_large_regions(spark, make_lexicon, monkeypatch):
-    monkeypatch.setattr(spreading, "MAX_TASK_EDGES", 6)
+    monkeypatch.setattr(small_graphs, "SMALL_GRAPH_ROWS", 6)
     long_chain, short_chain = [1, *range(10, 20), 3], [2, 30, 31, 32, 33]
     edges = [(b, a, 1.0) for chain in (long_chain, short_chain) for a, b in pairwise(chain)]
     edges += [(14, 32, 0.5), (50, 51, 1.0), (60, 4, 1.0), (61, 60, 1.0), (62, 61, 1.0)]

@@ -10,8 +10,8 @@ import pytest
 from synweave import InductionSettings
 from synweave.learning.pair_classifier import PairClassifier, describe_pairs
 from synweave.learning.sense_classifier import SenseClassifier
-from synweave.plans.tuning import Grid, tune_settings
 from synweave.queries import learning
+from synweave.queries.induction import weighting_tuning
 from synweave.sources.tables import read_table
 from tests import brute_force
 from tests.support import rows_of, table_rows
@@ -122,10 +122,8 @@ def test_tuning_scores_each_combination_as_a_full_run_would(spark, small_lexicon
         hits = 2 * outcomes[True, True]
         return hits / (hits + outcomes[True, False] + outcomes[False, True])
 
-    tables = (read_table(spark, small_lexicon, name) for name in ("word_edges", "judged_pairs"))
-    grid = Grid(("TOP", "DIST_LOG"), (2,), ("TOP", "DIST_NOLOG"), (1, 4))
-    report = tune_settings(*tables, grid).collect()
-    assert len(report) == 8
+    report = weighting_tuning(spark, small_lexicon).collect()
+    assert len(report) == 54
     assert [row.train_f1 for row in report] == pytest.approx([f1(row, "train") for row in report])
 
     (winner,) = [row for row in report if row.winner]

@@ -1,10 +1,12 @@
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from synweave import cluster_graph, settle_graph
-from synweave.operators import in_task, turn_voting, voting
+from synweave.operators import blocks, in_task, small_graphs, voting
 from synweave.operators.turn_voting import ascending, scattered, vote_in_turn
 from synweave.operators.voting import in_first_half, own_labels, vote_simultaneously
 from synweave.queries.clustering import graph_clustering_halves, graph_clustering_settled
@@ -49,6 +51,8 @@ def test_spreading_a_hub_over_lanes_changes_no_label(frame, monkeypatch):
     graph = frame(edges, "sense_links")
     with voting._PlacedGraph(graph, by=()) as placed:
         assert placed._hubs == [0]
+        step = placed.step(frame([], LABELS))
+        assert step._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
     expected = brute_force.vote_simultaneously(edges, {u: u for u, _, _ in edges}, 4)
     assert_same_rows(vote_simultaneously(graph, own_labels(graph, "u"), 4), expected.items())
 
@@ -59,7 +63,7 @@ def test_a_step_shuffles_labels_and_votes_but_no_edges(frame):
         step = placed.step(frame([(node, node) for node in range(50)], LABELS))
         plan = executed_plan(step)
     above_the_edges = plan.partition("InMemoryTableScan")[0]
-    assert "ShuffledHashJoin" in above_the_edges
+    assert "SortMergeJoin" in above_the_edges
     assert above_the_edges.count("Exchange") == 1
 
 
@@ -84,9 +88,13 @@ def test_voting_inside_a_task_is_the_sequential_rule(edges, order, passes, weigh
     assert max(result["last_change"]) == changing_passes
 
 
-@pytest.mark.parametrize(("order", "weighting"), [(ascending, "TOP"), (scattered, "DIST_LOG")])
-def test_graphs_too_large_for_a_task_get_the_same_labels(frame, monkeypatch, order, weighting):
-    large = random_graph(seed=2, nodes=25, edges=60, hub_share=0.2) + [(3, 77, 5.0)]
+@pytest.mark.parametrize(
+    ("order", "weighting", "hub_share"), [(ascending, "TOP", 0.25), (scattered, "DIST_LOG", 0)]
+)
+def test_graphs_cut_into_blocks_get_the_same_labels(
+    frame, monkeypatch, order, weighting, hub_share
+):
+    large = random_graph(seed=2, nodes=25, edges=60, hub_share=hub_share) + [(3, 77, 5.0)]
     graphs = {1: large + clique(100, 101, 102), 2: symmetric((200, 201))}
     rows = [(graph, *edge) for graph, edges in graphs.items() for edge in edges]
     edges = frame(rows, "graph BIGINT, u BIGINT, v BIGINT, weight DOUBLE")
@@ -97,14 +105,42 @@ def test_graphs_too_large_for_a_task_get_the_same_labels(frame, monkeypatch, ord
     expected, _ = brute_force.vote_in_turn(all_edges, queue, 3, weighting)
     assert_same_rows([row[:2] for row in in_tasks], expected.items())
 
-    monkeypatch.setattr(turn_voting, "MAX_TASK_EDGES", 10)
+    monkeypatch.setattr(small_graphs, "SMALL_GRAPH_ROWS", 10)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 9)
+    assert (max(Counter(edge[0] for edge in large).values()) > 9) == (hub_share > 0)
     assert rows_of(vote_in_turn(edges, 3, order, weighting)) == in_tasks
 
 
-def test_settled_clusters_match_brute_force(spark, frame, medium_lexicon):
+def test_no_block_grows_with_the_graph(frame, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 200)
+    edges = frame(random_graph(seed=3, nodes=2000, edges=9000, hub_share=0.3), "sense_links")
+    cut = blocks.cut_into_blocks(edges.selectExpr("explode(array(u, v)) AS node"), edges)
+    sizes = dict(cut.edges.groupBy("block").count().collect())
+    assert sizes.pop(blocks.HUB_BLOCK) > 2500 and max(sizes.values()) < 6 * 200
+
+
+def test_settled_clusters_match_brute_force_and_keep_their_laws(
+    spark, frame, medium_lexicon, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 1000)
     edges = brute_force.usable(table_rows(medium_lexicon, "sense_links"))
-    labels, _ = brute_force.vote_in_turn(edges, queue_of(frame, edges, scattered), 10)
-    assert_same_rows(graph_clustering_settled(spark, medium_lexicon), as_clusters(labels))
+    queue = queue_of(frame, edges, scattered)
+    labels, changing_passes = brute_force.vote_in_turn(edges, queue, 10)
+    report = str(tmp_path / "report")
+    assert_same_rows(graph_clustering_settled(spark, medium_lexicon, report), as_clusters(labels))
+    passes, settled = spark.read.parquet(report).first()
+    assert (passes, settled) == (min(changing_passes + 1, 10), changing_passes < 10)
+
+    def is_content(node, ballots=brute_force.ballots(edges, "TOP")):
+        totals = Counter()
+        for target, weight in ballots[node]:
+            totals[labels[target]] += weight
+        return labels[node] is None or totals[labels[node]] >= max(totals.values()) - 1e-9
+
+    assert sum(map(is_content, labels)) >= 0.97 * len(labels)
+    in_other_order, _ = brute_force.vote_in_turn(edges, queue[::-1], 10)
+    ours, others = ({*map(tuple, brute_force.groups_of(x))} for x in (labels, in_other_order))
+    assert len(ours & others) >= 0.7 * max(len(ours), len(others))
 
 
 def test_voting_in_halves_matches_brute_force(spark, frame, awkward_lexicon):
