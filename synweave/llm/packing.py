@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from synweave.llm.batches import TOKEN_ID, WordCache, slices, with_computed
+from synweave.llm.batches import TOKEN_ID, WordCache, per_worker, slices, with_computed
 from synweave.llm.columns import or_empty, spare_name
 from synweave.llm.inputs import tokenizer_file
 from synweave.llm.packing_plan import Layout, plan_layouts
@@ -58,18 +58,15 @@ def cut_into_pieces(
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
     definition = tokenizer_file(tokenizer_path, DEFAULT_TOKENIZER).read_text("utf-8")
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    encoder = per_worker(docs.sparkSession, definition, _task_encoder)
     end, piece_bytes = np.array(end_id, TOKEN_ID).tobytes(), max_tokens * TOKEN_ID.itemsize
 
     def cut(ids: bytes) -> list[bytes]:
         return [ids[start : start + piece_bytes] for start in range(0, len(ids), piece_bytes)]
 
     def tokenise(batches: Iterator[pa.Array]) -> Iterator[tuple]:
-        # A task has one core, and the library would start a thread for each of the machine's.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = text_encoder(Tokenizer.from_str(shipped.value))
         for texts in batches:
-            yield ([cut(ids.tobytes() + end) for ids in encode(texts)],)
+            yield ([cut(ids.tobytes() + end) for ids in encoder()(texts)],)
 
     texts = docs.select("doc_id", "text")
     tokenised = with_computed(texts, or_empty("text"), tokenise, "pieces ARRAY<BINARY>")
@@ -148,6 +145,12 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[np.ndarray]]
     return lambda texts: cache.encode(pc.ascii_split_whitespace(texts))
 
 
+def _task_encoder(definition: str) -> Callable[[pa.Array], list[np.ndarray]]:
+    # A task has one core, and the library would start a thread for each of the machine's.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return text_encoder(Tokenizer.from_str(definition))
+
+
 def _with_rank_in_length(pieces: DataFrame, name: str) -> DataFrame:
     """Number the pieces of each length from 0, without gathering a length in one task."""
     part, before = spare_name(pieces, "part"), spare_name(pieces, "before")
