@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from synweave.functions.scores import is_finite
 from synweave.scratch import new_folder
-from synweave.sources.tables import as_file_lines, read_split_text, write_table
+from synweave.sources.tables import as_file_lines, read_split_text, write_split_text, write_table
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def read_dictionaries(spark: SparkSession, path: str) -> DataFrame:
 def write_dictionaries(lines: DataFrame, path: str) -> None:
     """Write ``(dict_name, line)`` rows in the layout that ``read_dictionaries`` reads."""
     named = lines.select(F.url_encode("dict_name").alias("dict_name"), "line")
-    as_file_lines(named, "dict_name").write.partitionBy("dict_name").text(path)
+    write_split_text(named, path, "dict_name")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SCHEMAS = {
@@ -44,25 +44,22 @@ def read_split_text(spark: SparkSession, path: str, folder_column: str) -> DataF
     return spark.read.schema(schema).text(path)
 
 
-def as_file_lines(lines: DataFrame, split_by: str | None = None) -> DataFrame:
-    """``line`` rows, ready to be written at once as text files that read back unchanged.
+def as_file_lines(lines: DataFrame) -> DataFrame:
+    """``line`` rows, ready to be written at once as text files that read back unchanged."""
+    # The low 33 bits of this id count the rows of a partition.
+    return lines.select(_file_line(is_first=F.monotonically_increasing_id() % (1 << 33) == 0))
 
-    Readers take U+FEFF at the start of a file for a byte order mark and drop it. So a file whose
-    first line starts with that character gets a real mark in front. ``split_by`` names the column
-    by which the files will be split into folders.
-    """
+
+def write_split_text(lines: DataFrame, path: str, folder_column: str) -> None:
+    """Write ``line`` rows so that ``read_split_text`` gives them back unchanged."""
     looks_marked = F.col("line").startswith(_BYTE_ORDER_MARK)
-    if split_by is None:
-        # The low 33 bits of this id count the rows of a partition.
-        is_first = F.monotonically_increasing_id() % (1 << 33) == 0
-    else:
-        is_first = F.row_number().over(Window.partitionBy(split_by).orderBy("line")) == 1
-    mark = F.when(is_first & looks_marked, _BYTE_ORDER_MARK)
-    line = F.concat_ws("", mark, "line").alias("line")
-    if split_by is None:
-        return lines.select(line)
-    apart = lines.where(looks_marked).select(split_by, line)
-    return lines.where(~looks_marked).select(split_by, "line").union(apart)
+    plain = lines.where(~looks_marked).select(folder_column, "line")
+    plain.write.partitionBy(folder_column).text(path)
+
+    # The rare other lines get one file per folder, in which it is known which of them comes first.
+    is_first = F.row_number().over(Window.partitionBy(folder_column).orderBy("line")) == 1
+    marked = lines.where(looks_marked).select(folder_column, _file_line(is_first))
+    marked.write.mode("append").partitionBy(folder_column).text(path)
 
 
 def write_report(spark: SparkSession, path: str, **figures: object) -> DataFrame:
@@ -81,3 +78,9 @@ def require_columns(rows: DataFrame, role: str, columns: Sequence[str]) -> None:
     missing = [name for name in columns if name not in rows.columns]
     if missing:
         raise ValueError(f"{role} must have the columns {list(columns)}, but lack {missing}")
+
+
+def _file_line(is_first: Column) -> Column:
+    """Readers drop U+FEFF at the start of a file, so a first line that starts so gets one more."""
+    mark = F.when(is_first & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    return F.concat_ws("", mark, "line").alias("line")
