@@ -19,6 +19,7 @@ TOKEN_ID = np.dtype("<u4")
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RECORDS_PER_BATCH = 32
+_CACHED = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
 _Definition = TypeVar("_Definition")
 _Tool = TypeVar("_Tool")
@@ -111,23 +112,28 @@ class WordCache:
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], max_bytes: int = 48 << 20):
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._known = _CACHED.empty_table()
 
     def encode(self, texts: pa.ListArray) -> list[np.ndarray]:
         """The ids of each text, given as the list of its words."""
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            kept = len(self._words) // 2
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-
-        words = texts.flatten().cast(pa.string())
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        unseen = slices(self._words[known:], 512 << 10)
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, unseen)])
-
-        by_word = self._ids.take(coded.indices[known:])
+        if self._known.nbytes > self._max_bytes:
+            self._known = self._known[: len(self._known) // 2]
+        pa.default_memory_pool().release_unused()
+
+        # Only the batch's words go into a hash table; the much larger cache streams past it.
+        coded = texts.flatten().cast(pa.string()).dictionary_encode()
+        places = pc.index_in(self._known["word"], coded.dictionary)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(coded.dictionary)), seen)
+        found = self._known["ids"].filter(places.is_valid()).chunks
+        for words in slices(coded.dictionary.take(unseen), 512 << 10):
+            found.append(self._encode_words(words))
+            learned = pa.table([words, found[-1]], schema=_CACHED)
+            self._known = pa.concat_tables([self._known, learned])
+
+        in_found = np.argsort(np.concatenate([seen, unseen]), kind="stable")
+        distinct = pa.chunked_array(found, _CACHED.field("ids").type).combine_chunks()
+        by_word = distinct.take(in_found[coded.indices.to_numpy()])
         bounds = by_word.offsets.to_numpy()[offsets_of(texts.value_lengths().to_numpy())]
         ids = by_word.values.to_numpy().astype(TOKEN_ID)
         return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
