@@ -36,6 +36,7 @@ class Blocks:
 
     edges: DataFrame
     nodes: DataFrame
+    count: int
     has_hubs: bool
 
 
@@ -60,18 +61,17 @@ def cut_into_blocks(nodes: DataFrame, edges: DataFrame) -> Blocks:
     anchored = with_group_totals(sized, ["anchor"], anchored_rows=F.sum("rows"))
     own = anchored.select(block.alias("block"), "node", F.lit(True).alias("is_own"))
 
-    placed = _with_edges(own, edges)
-    for _ in range(RINGS if count > 1 else 0):
-        placed = placed.unionByName(_with_edges(_next_ring(placed, sized.where(~is_hub)), edges))
-    return Blocks(
-        placed.where("v IS NOT NULL").drop("is_own"), materialize(_mentioned(placed)), hubs > 0
-    )
+    # Beside its edges, each node has a row without a target that marks it as a member.
+    leaving = stacked([edges, sized.selectExpr("node AS u")])
 
+    def with_edges(members: DataFrame) -> DataFrame:
+        return materialize(hub_join(members.withColumnRenamed("node", "u"), leaving, ["u"]))
 
-def _with_edges(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(block, is_own, u, v, weight)`` for each member's edges, and without ``v`` for itself."""
-    members = materialize(members.withColumnRenamed("node", "u"))
-    return stacked([members, materialize(hub_join(members, edges, ["u"]))])
+    placed = with_edges(own)
+    for _ in range(RINGS if count > 1 else 0):
+        placed = placed.unionByName(with_edges(_next_ring(placed, sized.where(~is_hub))))
+    block_nodes = materialize(_mentioned(placed).drop("pull"))
+    return Blocks(placed.where("v IS NOT NULL").drop("is_own"), block_nodes, count, hubs > 0)
 
 
 def _mentioned(placed: DataFrame) -> DataFrame:

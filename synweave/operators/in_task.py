@@ -138,13 +138,19 @@ def _vote(
     """
     columns = (sources, targets, weights, place[targets] < place[sources])
     waves = [[column[wave] for column in columns] for wave in _waves(sources, targets, place)]
-    history = [given[0]]
+    history, classes = [given[0]], np.full(len(place), _NULL_CLASS)
+    seen_before = [_NULL_CLASS - 1] * len(waves)
     for pass_no in range(1, passes + 1):
-        classes = np.where(votes_here, _NULL_CLASS, given[min(pass_no, len(given) - 1)])
-        for voter, target, weight, sees_new in waves:
+        classes = np.where(votes_here, classes, given[min(pass_no, len(given) - 1)])
+        for wave, (voter, target, weight, sees_new) in enumerate(waves):
             seen = np.where(sees_new, classes[target], history[-1][target])
-            voters, winners = _elect(voter, seen, weight)
-            classes[voters] = winners
+            # A node that sees what it saw in the last pass would elect the same class again.
+            if (is_news := seen != seen_before[wave]).any():
+                has_news = np.zeros(len(place), bool)
+                has_news[voter[is_news]] = True
+                counted = has_news[voter]
+                voters, winners = _elect(voter[counted], seen[counted], weight[counted])
+                classes[voters], seen_before[wave] = winners, seen
         if pass_no >= len(given) and np.array_equal(classes, history[-1]):
             break
         history.append(classes)

@@ -14,7 +14,7 @@ sequential rule, however the graph was cut.
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from synweave.operators.blocks import HUB_BLOCK, cut_into_blocks
@@ -84,6 +84,11 @@ def _vote_in_blocks(edges: DataFrame, passes: int, order: TurnOrder, weighting:
     blocks = cut_into_blocks(nodes, voting.select("u", "v", "weight"))
     readers = blocks.nodes.withColumn("turn", order("node"))
     of_hubs = F.col("block") == HUB_BLOCK
+    partitions = min(blocks.count, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        # Blocks are few bytes and much work, so adaptive execution must not merge their partitions.
+        return rows.where(~of_hubs).repartition(partitions, "block").groupBy("block")
 
     def vote(block_edges: pa.Table, heard: pa.Table) -> pa.Table:
         return vote_in_block(block_edges, heard, passes)
@@ -91,8 +96,7 @@ def _vote_in_blocks(edges: DataFrame, passes: int, order: TurnOrder, weighting:
     news = [readers.withColumns({"exchange": F.lit(0), "history": F.array("node")})]
     due_edges, known, exchange = blocks.edges, news[0], 0
     while passes:
-        in_tasks = [rows.where(~of_hubs).groupBy("block") for rows in (due_edges, known)]
-        moves = in_tasks[0].cogroup(in_tasks[1]).applyInArrow(vote, _HISTORIES)
+        moves = by_block(due_edges).cogroup(by_block(known)).applyInArrow(vote, _HISTORIES)
         if blocks.has_hubs:
             hub_rows = due_edges.where(of_hubs), known.where(of_hubs)
             moves = moves.union(_moves_of_hubs(*hub_rows, passes, order))
