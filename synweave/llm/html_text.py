@@ -111,6 +111,7 @@ class _Element:
     seems_content: bool = False
     in_article: bool = False
     has_title: bool = False
+    blocks: int = 0
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -124,6 +125,11 @@ class _Element:
         bonus = CONTENT_BONUS if self.seems_content and self.points else 0
         return (self.points + bonus) * (1 - self.link_density)
 
+    @property
+    def is_paragraph(self) -> bool:
+        stands_in = self.tag == "div" and self.blocks == 1 and not self.seems_content
+        return stands_in or self.tag in _PARAGRAPH_TAGS
+
     @property
     def is_link_list(self) -> bool:
         return self.tag in ("div", "ol", "section", "ul") and self.link_density > 0.7
@@ -257,11 +263,13 @@ def _content_blocks(page: _Page) -> list[_Block]:
 
 def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
     for element in elements:
-        element.chars = element.link_chars = 0
+        element.blocks = element.chars = element.link_chars = 0
     for block in blocks:
+        block.element.blocks += 1
         block.element.chars += len(block.text)
         block.element.link_chars += block.link_chars
     for element in reversed(elements[1:]):
+        element.parent.blocks += element.blocks
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
         element.parent.has_title |= element.has_title
@@ -271,7 +279,9 @@ def _pass_points(block: _Block) -> None:
     chars = len(block.text)
     commas = sum(map(block.text.count, ",،、，"))
     points = min(chars / FULL_PARAGRAPH_CHARS, 1) * (1 + commas + min(chars // 100, 3))
-    ancestor = block.element.parent if block.element.tag in _PARAGRAPH_TAGS else block.element
+    ancestor = block.element
+    while ancestor.is_paragraph:
+        ancestor = ancestor.parent
     for share in ANCESTOR_SHARES:
         if ancestor is None:
             break

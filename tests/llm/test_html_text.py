@@ -43,6 +43,18 @@ def test_paragraphs_outscore_unlabelled_links_and_notes():
     assert main_text(f"<div>{links}</div><div>{BODY}</div><div>Open daily.</div>") == ARTICLE
 
 
+@pytest.mark.parametrize("paragraph", ["<div>{}</div>", "<div><div><p>{}</p></div></div>"])
+def test_divisions_may_stand_in_for_paragraphs(paragraph):
+    texts = [CHATTER.strip(), FIRST, "The end."]
+    page = f"<div><div>Open daily.</div></div><div>{''.join(map(paragraph.format, texts))}</div>"
+    assert main_text(page) == "\n".join(texts)
+
+
+def test_the_cells_of_a_layout_table_compete():
+    menu = '<a href="/a">News</a><br><a href="/b">Sport</a>'
+    assert main_text(f"<table><tr><td>{menu}<td>{FIRST}<br>{SECOND}<td>Open daily.") == ARTICLE
+
+
 def test_siblings_that_continue_the_article_are_kept():
     page = (
         f'<header><h1>Site</h1></header><h2>Flood</h2><div class="story">{BODY}</div>'
