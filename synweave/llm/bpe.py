@@ -9,6 +9,7 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, as traine
 
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -179,6 +180,9 @@ class BytePairCodec:
         self._database.from_arrow(merges).create("merges")
         self._tokens = tokens
         self._byte_tokens = self._whole_tokens(pa.array([bytes([b]) for b in range(256)]))
+        self._can_join = np.zeros((256, 256), bool)
+        for pair in {pair for token in tokens["bytes"].to_pylist() for pair in pairwise(token)}:
+            self._can_join[pair] = True
         self._pattern = regex.compile(pattern)
         self._cache = WordCache(self._encode_words)
 
@@ -195,7 +199,20 @@ class BytePairCodec:
         return [text for part in parts for text in self._decode(part.to_pylist())]
 
     def merge(self, words: pa.Array) -> pa.ListArray:
-        """The tokens that are left of each word's bytes when no pair of them can merge."""
+        """The tokens that are left of each word's bytes when no pair of them can merge.
+
+        No merge can join two bytes that stand side by side in no token, so words are cut there
+        first. That keeps the steps few for scripts that are written without spaces.
+        """
+        data = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
+        bounds = offsets_of(pc.binary_length(words).to_numpy())
+        cuts = np.union1d(bounds, np.flatnonzero(~self._can_join[data[:-1], data[1:]]) + 1)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        merged = self._contract(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers))
+        offsets = merged.offsets.take(cuts.searchsorted(bounds))
+        return pa.ListArray.from_arrays(offsets, merged.values)
+
+    def _contract(self, words: pa.Array) -> pa.ListArray:
         is_long = pc.binary_length(words).to_numpy() > LONG_WORD_BYTES
         owners, tokens = np.empty(0, np.int64), np.empty(0, np.int32)
         for query, wanted in (_CONTRACT_LEFTMOST_PAIR, ~is_long), (_CONTRACT_LEAST_RANK, is_long):

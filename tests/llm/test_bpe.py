@@ -50,6 +50,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_exactly(codec, expected_ids, tex
 def test_very_long_words(codec, expected_ids):
     texts = ["a" * 50_001, "ab" * 20_000, " " * 9999 + "x", "=" * 777, "中文" * 500]
     texts.append(prose(1, 150).replace(" ", ""))
+    texts.append("".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9FA5, 30_000))))
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
