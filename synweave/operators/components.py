@@ -6,6 +6,7 @@ logarithm of the graph and not with its diameter. Before each shuffle, every bat
 reduced to stars, as a partial sum is taken before a total.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,6 +18,9 @@ from synweave.operators.in_task import stars_of_batch
 from synweave.operators.joins import hub_join, with_group_totals
 from synweave.scratch import materialize
 
+# The graph soon shrinks, and a partition with fewer links costs more to schedule than to compute.
+PARTITION_LINKS = 5000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """``(node, root)`` for each node that a link ``(a, b)`` joins to another.
@@ -27,9 +31,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     by = _graph_column(links)
     stars = _stars(links.select(*by, "a", "b"), level=0)
     levels = []
-    while not stars.isEmpty():
-        levels.append(materialize(_parents(stars, len(levels))))
-        stars = _stars(_contract(stars, levels[-1]), len(levels))
+    while partitions := math.ceil(stars.count() / PARTITION_LINKS):
+        levels.append(materialize(_parents(stars, len(levels)).coalesce(partitions)))
+        stars = _stars(_contract(stars, levels[-1]).coalesce(partitions), len(levels))
 
     roots = (levels.pop() if levels else stars).toDF(*by, "node", "root")
     for parents in reversed(levels):
