@@ -26,8 +26,8 @@ from synweave.scratch import materialize
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 
-# The pieces of one length are counted in this many parts, since a third of all may share a length.
-_SALTS = 4096
+# A third of all pieces may share a length, so they are counted in parts of about this many.
+_PART_PIECES = 256
 _BYTES_PER_CALL = 4096
 _SLOT_FIELDS = ("length", "first_rank", "pieces", "copies", "first_sequence", "first_offset")
 
@@ -94,7 +94,7 @@ def place_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFr
     rank_name, slot_name = spare_name(pieces, "rank"), spare_name(pieces, "slot")
     slot = F.col(slot_name)
     turn = F.col(rank_name) - slot.first_rank
-    placed = _with_rank_in_length(pieces, rank_name).join(
+    placed = _with_rank_in_length(pieces, histogram, rank_name).join(
         # The plan has a few rows for each possible length, however many pieces there are.
         F.broadcast(slots.select(F.struct(*_SLOT_FIELDS).alias(slot_name))),
         (F.col("length") == slot.length) & turn.between(0, slot.pieces - 1),
@@ -151,11 +151,13 @@ def _task_encoder(definition: str) -> Callable[[pa.Array], list[np.ndarray]]:
     return text_encoder(Tokenizer.from_str(definition))
 
 
-def _with_rank_in_length(pieces: DataFrame, name: str) -> DataFrame:
+def _with_rank_in_length(pieces: DataFrame, histogram: dict[int, int], name: str) -> DataFrame:
     """Number the pieces of each length from 0, without gathering a length in one task."""
     part, before = spare_name(pieces, "part"), spare_name(pieces, "before")
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_SALTS))
-    salted = pieces.withColumn(part, F.col("length").cast("long") * _SALTS + salt)
+    lengths = range(max(histogram, default=0) + 1)
+    parts = ", ".join(f"{1 + histogram.get(length, 0) // _PART_PIECES}L" for length in lengths)
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.expr(f"array({parts})[int(length)]"))
+    salted = pieces.withColumn(part, salt * len(lengths) + F.col("length"))
     running = F.sum("count").over(Window.partitionBy("length").orderBy(part))
     sizes = salted.groupBy("length", part).count()
     starts = sizes.select(part, (running - F.col("count")).alias(before))

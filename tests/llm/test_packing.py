@@ -94,10 +94,10 @@ def test_odd_rows_are_packed_and_assembled(frame):
 
 
 def test_places_depend_neither_on_partitioning_nor_on_other_columns(frame):
-    rows = [(n, 0, 1 + n * n % 16, "a", "b") for n in range(200)]
+    rows = [(n, 0, 1 + n * n % 16, "a", "b") for n in range(3000)]
     pieces = frame(rows, "doc_id BIGINT, piece INT, length BIGINT, rank STRING, part STRING")
     placed = rows_of(place_pieces(pieces, 16))
-    assert [row[:5] for row in placed] == rows
+    assert [row[:5] for row in placed] == rows and len({row[5:] for row in placed}) == len(rows)
     assert rows_of(place_pieces(pieces.repartition(7), 16)) == placed
     with pytest.raises(ValueError, match="1 to 9 tokens"):
         place_pieces(pieces, 9)
