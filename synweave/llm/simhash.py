@@ -51,8 +51,9 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each of the ``simhash_groups``: one with the smallest id."""
     key = spare_name(docs, "row")
     kept = _first_rows(docs, shingle_words, max_distance).toDF(key)
-    keyed = docs.withColumn(key, row_key())
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    # With keys of exactly one type, dropping repeated rows can use the join's partitioning.
+    keyed = docs.withColumn(key, row_key().cast(kept.schema[key].dataType))
+    return keyed.join(kept, key).dropDuplicates([key]).drop(key)
 
 
 def with_simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -118,4 +119,4 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 @stores_result
 def _first_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    return _grouped(docs, shingle_words, max_distance).where("row = first_row").select("row")
+    return _grouped(docs, shingle_words, max_distance).select("first_row").distinct()

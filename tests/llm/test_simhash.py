@@ -61,6 +61,13 @@ def test_one_row_of_each_group_stays(frame):
     assert groups == [*[(None, None)] * 2, (None, 5), *[(5, 5)] * 3, (6, 5), (8, 8), (9, 8)]
 
 
+def test_texts_are_shuffled_only_once(frame, configure):
+    kept = drop_near_duplicates(frame([(1, "one"), (2, "one")], DOCS))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2, plan
+
+
 def test_no_documents(frame):
     assert simhash_groups(frame([], DOCS)).collect() == []
 
