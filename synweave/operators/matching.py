@@ -42,8 +42,9 @@ class SenseIndex:
         crowded = materialize(crowded)
         rare = hub_join(keyed, crowded, ["key"], "left_anti").drop("key")
         self.rows = materialize(stacked([rare, crowded.select("key.*")]))
-        self._common = materialize(hub_join(keyed, crowded, ["key"], "left_semi"))
-        self._levels, self._branches = _grow_tree(self._common)
+        common = materialize(hub_join(keyed, crowded, ["key"], "left_semi"))
+        self._common = common.select("key", "sense_no", "value")
+        self._levels, self._branches = _grow_tree(common)
 
     def hits(self, vectors: DataFrame) -> DataFrame:
         """Vectors, as rows ``(word, token, weight, ...)``, joined with the index's ``rows``."""

@@ -2,9 +2,13 @@
 
 import random
 
+import pytest
+
 from synweave.operators import matching
 from synweave.operators.matching import SenseIndex
-from tests.support import assert_same_rows
+from synweave.queries import senses_sql
+from synweave.queries.catalog import all_queries
+from tests.support import assert_same_rows, run_sql
 
 POSTINGS = "word STRING, token STRING, sense_no INT, value DOUBLE"
 VECTORS = "id INT, word STRING, token STRING, weight DOUBLE"
@@ -33,6 +37,15 @@ def test_the_search_equals_scoring_every_sense_with_ties_and_negative_values(fra
     assert_same_rows(found, [(n, *best(*vector)) for n, vector in enumerate(vectors)])
 
 
+@pytest.mark.parametrize(
+    "name", ["sense_graph", "sense_graph_plain_context", "usage_disambiguation"]
+)
+def test_queries_give_the_same_rows_through_the_search(spark, awkward_lexicon, monkeypatch, name):
+    monkeypatch.setattr(matching, "CROWDED_SENSES", 1)
+    expected = run_sql(getattr(senses_sql, name.upper()), awkward_lexicon)
+    assert_same_rows(all_queries()[name](spark, awkward_lexicon), expected)
+
+
 def test_a_hub_with_twenty_thousand_like_senses_costs_few_rows_per_vector(frame, monkeypatch):
     postings = [("hub", "common", n, float(1 + n * 7 % 1000)) for n in range(20_000)]
     index = SenseIndex(frame(postings, POSTINGS))
