@@ -3,6 +3,9 @@
 Every paragraph earns points for its length and its commas and passes them to its ancestors, less
 to each level. An element's score is discounted by the share of its text that lies in links. The
 best container is kept, with those of its siblings that read like a continuation of it.
+
+Page furniture earns no points. Reader comments are prose too and often outweigh the article, so
+where no name gives them away they are known by their heading or by their repeated bylines.
 """
 
 import re
@@ -50,12 +53,33 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+_FURNITURE_COMPOUND = re.compile(
+    f"(?:main|site|sub|top|user)?(?:{'|'.join(sorted(_FURNITURE_WORDS))})"
+    "(?:area|bar|block|box|form|links|list|section|slot|unit|wrap|wrapper)?"
+)
+# Inside an article these words name its own parts.
+_OUTER_FURNITURE_WORDS = frozenset("discussion header respond responses".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | set("body content main text".split())
 # Classes such as "has-sidebar" describe the page and not the element that bears them.
-_PAGE_STATE = re.compile(r"\S*\b(?:category|has|no|tag|with)[-_]\S*")
+_PAGE_STATE = re.compile(r"(?<!\S)\S*\b(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Headings over reader comments, and what their bylines say, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|\d+ (?:replies|responses)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_BYLINE_CUE = re.compile(
+    r"\b\d+ \w+ ago\b|\b(?:vor|il y a|hace) \d+ \w|\b(?:says|wrote|schrieb|a écrit|dice) ?:$"
+    r"|^(?:reply|antworten|répondre|responder)$",
+    re.IGNORECASE,
+)
+_POST_TAGS = frozenset("article div li section".split())
+
 FULL_PARAGRAPH_CHARS = 25
+MAX_BYLINE_CHARS = 60
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS = 25
 MIN_SIBLING_POINTS = 10
@@ -88,16 +112,16 @@ def main_text(html: str | None) -> str:
     if not candidates:
         return ""
 
-    best = _whole_article(max(candidates, key=lambda element: element.score))
-    kept, after_best = set(), False
+    headlined = [element for element in candidates if element.is_headlined_article]
+    best = _whole_article(max(headlined or candidates, key=lambda element: element.score))
+    kept = set()
     for element in page.elements:
-        after_best |= element is best
-        if (
-            element is best
-            or (element.parent is best.parent and _continues(element, best, after_best))
-            or (element.parent in kept and not element.is_link_list)
-        ):
+        if element is best or (element.parent in kept and not element.is_link_list):
             kept.add(element)
+        elif element.parent is best.parent:
+            is_lead = kept and best not in kept and element.tag == "p" and not element.link_chars
+            if is_lead or _continues(element, best, after_best=best in kept):
+                kept.add(element)
     return "\n".join(block.text for block in blocks if block.element in kept)
 
 
@@ -109,6 +133,7 @@ class _Element:
     is_furniture: bool = False
     seems_furniture: bool = False
     seems_content: bool = False
+    named_content: bool = False
     in_article: bool = False
     has_title: bool = False
     blocks: int = 0
@@ -130,6 +155,11 @@ class _Element:
         stands_in = self.tag == "div" and self.blocks == 1 and not self.seems_content
         return stands_in or self.tag in _PARAGRAPH_TAGS
 
+    @property
+    def is_headlined_article(self) -> bool:
+        """More than a teaser, which has at most a summary under its headline."""
+        return self.tag == "article" and self.has_title and self.blocks > 2
+
     @property
     def is_link_list(self) -> bool:
         return self.tag in ("div", "ol", "section", "ul") and self.link_density > 0.7
@@ -141,6 +171,19 @@ class _Block:
     text: str
     link_chars: int
 
+    @property
+    def is_prose(self) -> bool:
+        is_long = len(self.text) - self.link_chars > MAX_BYLINE_CHARS
+        return is_long and self.element.tag not in _HEADING_TAGS
+
+    @property
+    def is_byline(self) -> bool:
+        return len(self.text) <= MAX_BYLINE_CHARS and bool(_BYLINE_CUE.search(self.text))
+
+    @property
+    def announces_comments(self) -> bool:
+        return self.element.tag in _HEADING_TAGS and bool(_COMMENTS_HEADING.fullmatch(self.text))
+
 
 class _Page(HTMLParser):
     """The block elements of a page, parents before children, and its blocks of text in order."""
@@ -220,47 +263,103 @@ class _Page(HTMLParser):
 
 def _describe(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
     """What the tag and the attributes of an element say about its part in the page."""
-    names = frozenset()
-    if labels := f"{attributes.get('class', '')} {attributes.get('id', '')}".strip():
-        words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _PAGE_STATE.sub("", labels))
-        names = frozenset(word.lower() for word in words)
+    labels = _labels(tag, attributes) if attributes else []
+    names = frozenset().union(*labels)
     role = attributes.get("role")
     is_article = tag in ("article", "main") or role in ("article", "main")
+    in_article = is_article or parent.in_article or bool(names & _ARTICLE_WORDS)
     is_hidden = (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     )
-    heads_page = (tag == "header" or "header" in names) and not parent.in_article
+    frames_page = not in_article and (tag == "header" or bool(names & _OUTER_FURNITURE_WORDS))
+    is_suspect = any(map(_FURNITURE_COMPOUND.fullmatch, names))
     return _Element(
         tag,
         parent,
         names,
         is_furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_hidden,
-        seems_furniture=tag == "form" or heads_page or bool(names & _FURNITURE_WORDS),
+        seems_furniture=tag == "form" or frames_page or is_suspect,
         seems_content=is_article or bool(names & _CONTENT_WORDS),
-        in_article=is_article or parent.in_article,
+        named_content=any(words and words <= _CONTENT_WORDS for words in labels),
+        in_article=in_article,
         has_title=tag in ("h1", "main"),
     )
 
 
+def _labels(tag: str, attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each name that an element bears. A heading's id only repeats its text."""
+    sources = ("class", "itemprop") if tag in _HEADING_TAGS else ("class", "itemprop", "id")
+    labels = _PAGE_STATE.sub("", " ".join(attributes.get(name, "") for name in sources)).split()
+    return [set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", label))) for label in labels]
+
+
 def _content_blocks(page: _Page) -> list[_Block]:
     """The blocks outside page furniture. Afterwards the elements' sizes count only those.
 
-    A form or an element with a suspect name is spared if it wraps the article: if it has the
-    page's title and most of its text.
+    A form or an element with a suspect name is spared if it wraps the article: if it has most of
+    the page's text, and either the title or classes such as "content sidebar-right".
     """
     _measure(page.elements, page.blocks)
     for element in page.elements[1:]:
         holds_most = 2 * element.chars > page.elements[0].chars
-        wraps_article = element.has_title and holds_most and element.tag != "header"
+        is_claimed = element.has_title or (element.named_content and "sidebar" in element.names)
+        wraps_article = is_claimed and holds_most and element.tag != "header"
         if element.parent.is_furniture or (element.seems_furniture and not wraps_article):
             element.is_furniture = True
     blocks = [block for block in page.blocks if not block.element.is_furniture]
     _measure(page.elements, blocks)
+    if comments := _reader_comments(page.elements, blocks):
+        blocks = [block for block in blocks if block.element not in comments]
+        _measure(page.elements, blocks)
     return blocks
 
 
+def _reader_comments(elements: list[_Element], blocks: list[_Block]) -> set[_Element]:
+    """The elements under a heading that announces comments, and those in a thread of posts.
+
+    Comments answer something, so nothing before the page's first full paragraph is one.
+    """
+    first_prose = next((n for n, block in enumerate(blocks) if block.is_prose), len(blocks))
+    answered = set(_lineage(blocks[first_prose].element)) if blocks[first_prose:] else set()
+    headings, threads = set(), defaultdict(set)
+    for block in blocks[first_prose + 1 :]:
+        if block.announces_comments:
+            headings.add(_outermost_wrapper(block.element))
+        elif block.is_byline:
+            post = next(element for element in _lineage(block.element) if element.blocks > 1)
+            if post.tag in _POST_TAGS and not post.has_title:
+                threads[post.parent, post.tag, post.names].add(post)
+
+    comments = set()
+    for posts in threads.values():
+        if len(posts) > 1 and not posts & answered:
+            comments |= posts
+    under_heading = set()
+    for element in elements if comments or headings else ():
+        if element in headings:
+            under_heading.add(element.parent)
+        elif element.has_title:
+            under_heading.discard(element.parent)
+        if element.parent in under_heading or element.parent in comments:
+            comments.add(element)
+    return comments
+
+
+def _lineage(element: _Element | None) -> Iterator[_Element]:
+    """An element and then its ancestors."""
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def _outermost_wrapper(element: _Element) -> _Element:
+    while element.parent and element.parent.chars == element.chars:
+        element = element.parent
+    return element
+
+
 def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
     for element in elements:
         element.blocks = element.chars = element.link_chars = 0
@@ -282,20 +381,15 @@ def _pass_points(block: _Block) -> None:
     ancestor = block.element
     while ancestor.is_paragraph:
         ancestor = ancestor.parent
-    for share in ANCESTOR_SHARES:
-        if ancestor is None:
-            break
-        ancestor.points += share * points
-        ancestor = ancestor.parent
+    for share, receiver in zip(ANCESTOR_SHARES, _lineage(ancestor)):
+        receiver.points += share * points
 
 
 def _whole_article(best: _Element) -> _Element:
     """The article element that ``best`` is a part of, or else its outermost mere wrapper."""
-    ancestor = best
-    while ancestor is not None:
+    for ancestor in _lineage(best):
         if ancestor.tag == "article":
             return ancestor
-        ancestor = ancestor.parent
     while best.parent and (best.parent.chars == best.chars or best.tag in _NESTED_TAGS):
         best = best.parent
     return best

@@ -28,6 +28,8 @@ ARTICLE = f"{FIRST}\n{SECOND}"
         f'<div class="cookieNotice">{CHATTER}</div>',
         f'<div id="ad-3"><p>{CHATTER}</div>',
         f'<section class="comments"><article><p>{CHATTER}</p></article></section>',
+        f'<ol class="commentlist"><li>{CHATTER}<li>{CHATTER}</ol>',
+        f'<div itemprop="comment"><p>{CHATTER}</div>',
         f"<form><p>{CHATTER}</p><input><button>Send</button></form>",
         '<script>var t = "</p><p>no";</script><style>p { margin: 0 }</style><!-- <p>no</p> -->',
         f'<div style="display: none">{CHATTER}</div><span hidden><span>no</span>no</span>',
@@ -38,6 +40,55 @@ def test_furniture_goes_wherever_it_stands(wrapper, furniture):
     assert main_text(f"<title>Site</title><body>{furniture}{inside}{furniture}") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><div><h1>Flood</h1>{}</div><div>{}</div></div>",
+        "<main><article><h1>Flood</h1>{}</article><section>{}</section></main>",
+        "<article><h1>Flood</h1>{}{}</article>",
+    ],
+)
+@pytest.mark.parametrize(
+    "comments",
+    [
+        f"<h3>2 Comments</h3><p>{CHATTER}<p>{CHATTER}",
+        f"<div><h2>Kommentare (1)</h2></div><div><p>{CHATTER}</div>",
+        f'<div class="x7"><div><a href="/u">ann</a> 3 days ago</div><p>{CHATTER}</div>' * 4,
+        f"<ul>{f'<li><cite>bo</cite> says:<p>{CHATTER}' * 3}</ul>",
+    ],
+    ids=["heading", "wrapped heading", "ages", "quoted names"],
+)
+def test_unlabelled_comments_go_even_if_they_outweigh_the_article(page, comments):
+    assert main_text(page.format(BODY, comments)) == f"Flood\n{ARTICLE}"
+
+
+def test_parts_of_an_article_that_resemble_comments_stay():
+    page = (
+        f'<article><h1>Comments</h1>{BODY}<h2 id="social-effects">Social effects</h2>'
+        f"<div><p>The miller wrote:<p>{FIRST}</div>"
+        f'<section id="discussion"><h2>Discussion</h2><p>{SECOND}</section></article>'
+    )
+    blocks = ["Comments", ARTICLE, "Social effects", "The miller wrote:", FIRST, "Discussion"]
+    assert main_text(page) == "\n".join([*blocks, SECOND])
+
+
+def test_the_article_with_the_headline_beats_longer_prose_beside_it():
+    page = f"<article><h1>Flood</h1>{BODY}</article><div><p>{CHATTER}<p>{CHATTER}</div>"
+    assert main_text(page) == f"Flood\n{ARTICLE}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><h1>Flood</h1><p>In short.</p><div>{}</div></div>",
+        '<div class="post"><div class="post-header"><h1>Flood</h1>In short.</div>{}</div>',
+        '<h1>Flood</h1><div class="content sidebar-right"><p>In short.{}</div>',
+    ],
+)
+def test_the_headline_and_the_lead_stay_with_the_body(page):
+    assert main_text(page.format(BODY * 3)) == "\n".join(["Flood", "In short.", *[ARTICLE] * 3])
+
+
 def test_paragraphs_outscore_unlabelled_links_and_notes():
     links = "".join(f'<p><a href="/{n}">{FIRST}</a> more</p>' for n in range(9))
     assert main_text(f"<div>{links}</div><div>{BODY}</div><div>Open daily.</div>") == ARTICLE
