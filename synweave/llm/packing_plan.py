@@ -94,7 +94,8 @@ def _pattern_layouts(unplaced: list[int], capacity: int) -> list[Layout]:
 
     layouts = []
     for pattern, wanted in zip(patterns[repeats > 0].tolist(), repeats[repeats > 0].tolist()):
-        while wanted and (lengths := _longest_unplaced(pattern, lengths_of, unplaced)):
+        slots = [lengths_of[size] for size in pattern if size]
+        while wanted and (lengths := _longest_unplaced(slots, unplaced, capacity)):
             count = min(wanted, *(unplaced[length] // lengths.count(length) for length in lengths))
             for length in lengths:
                 unplaced[length] -= count
@@ -104,13 +105,16 @@ def _pattern_layouts(unplaced: list[int], capacity: int) -> list[Layout]:
     return layouts
 
 
-def _longest_unplaced(
-    pattern: list[int], lengths_of: list[range], unplaced: list[int]
-) -> list[int]:
-    """A length for each slot of a pattern, or none at all if some class has run out."""
+def _longest_unplaced(slots: list[range], unplaced: list[int], capacity: int) -> list[int]:
+    """A length for each slot of a pattern, or none at all if some class has run out.
+
+    The last slot also gets the room that rounding up left unused in the others.
+    """
     lengths: list[int] = []
-    for size in filter(None, pattern):
-        length = next((n for n in lengths_of[size] if unplaced[n] > lengths.count(n)), None)
+    for slot in slots:
+        if slot and len(lengths) == len(slots) - 1:
+            slot = range(capacity - sum(lengths), slot.stop, -1)
+        length = next((n for n in slot if unplaced[n] > lengths.count(n)), None)
         if length is None:
             return []
         lengths.append(length)

@@ -72,6 +72,12 @@ def test_patterns_find_what_best_fit_alone_misses():
     assert sum(layout.repeats for layout in plan_layouts({100: 2000}, 2048)) == 100
 
 
+def test_rounding_lengths_to_classes_wastes_almost_no_room():
+    lengths = np.random.default_rng(0).lognormal(6, 1.1, 250_000).astype(int) % 2048 + 1
+    sequences = sum(layout.repeats for layout in plan_layouts(Counter(lengths.tolist()), 2048))
+    assert lengths.sum() > 0.9995 * 2048 * sequences
+
+
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_looking_words_up_changes_no_id(name):
     texts = [text or "" for text in ODD_TEXTS]
