@@ -60,6 +60,7 @@ SELECT word, token FROM state WHERE done ORDER BY word, place
 
 # Where a merge can't open one of lower rank, the next steps would take the other pairs of its rank
 # from left to right: all of them, or every second one where they overlap. This does so in one step.
+# Nor need a pair wait for lower ranks beyond $reach, since no token spans both them and the pair.
 _CONTRACT_LEAST_RANK = """
 WITH RECURSIVE state AS (
     SELECT word, place::BIGINT AS place, token, false AS done FROM symbols
@@ -72,19 +73,26 @@ WITH RECURSIVE state AS (
             WINDOW along AS (PARTITION BY word ORDER BY state.place)
         ),
         ranked AS (
-            SELECT *, min(rank) OVER (PARTITION BY word) AS least_rank
+            SELECT
+                *,
+                min(rank) OVER (PARTITION BY word) AS least_rank,
+                min(rank) OVER (in_word ROWS BETWEEN $reach PRECEDING AND $reach FOLLOWING)
+                    AS least_nearby,
+                rank IS NOT DISTINCT FROM lag(rank) OVER in_word AS overlaps_previous
             FROM paired LEFT JOIN merges USING (token, next_token)
+            WINDOW in_word AS (PARTITION BY word ORDER BY place)
         ),
         hits AS (
             SELECT *, row_number() OVER (PARTITION BY word ORDER BY place) AS hit
             FROM ranked
-            WHERE rank = least_rank
+            WHERE rank = least_nearby
         ),
         chosen AS (
             SELECT word, place, true AS merges_now
             FROM hits
             WINDOW overlapping AS (PARTITION BY word, place - hit)
-            QUALIFY hit = 1 OR (NOT opens_lower AND (place - min(place) OVER overlapping) % 2 = 0)
+            QUALIFY (hit = 1 OR NOT opens_lower)
+                AND (place - min(place) FILTER (NOT overlaps_previous) OVER overlapping) % 2 = 0
         )
         SELECT word, place, if(merges_now, rank, token), least_rank IS NULL
         FROM ranked
@@ -183,6 +191,8 @@ class BytePairCodec:
         self._can_join = np.zeros((256, 256), bool)
         for pair in {pair for token in tokens["bytes"].to_pylist() for pair in pairwise(token)}:
             self._can_join[pair] = True
+        longest = pc.max(pc.binary_length(tokens["bytes"])).as_py()
+        self._reach = 1 << 31 if pc.any(merges["opens_lower"]).as_py() else longest
         self._pattern = regex.compile(pattern)
         self._cache = WordCache(self._encode_words)
 
@@ -215,10 +225,13 @@ class BytePairCodec:
     def _contract(self, words: pa.Array) -> pa.ListArray:
         is_long = pc.binary_length(words).to_numpy() > LONG_WORD_BYTES
         owners, tokens = np.empty(0, np.int64), np.empty(0, np.int32)
-        for query, wanted in (_CONTRACT_LEFTMOST_PAIR, ~is_long), (_CONTRACT_LEAST_RANK, is_long):
+        for wanted, *query in (
+            (~is_long, _CONTRACT_LEFTMOST_PAIR),
+            (is_long, _CONTRACT_LEAST_RANK, {"reach": self._reach}),
+        ):
             if wanted.any():
                 self._database.register("symbols", self._symbols(words.filter(wanted)))
-                found = self._database.execute(query).fetchnumpy()
+                found = self._database.execute(*query).fetchnumpy()
                 owners = np.append(owners, np.flatnonzero(wanted)[found["word"]])
                 tokens = np.append(tokens, found["token"])
         offsets = offsets_of(np.bincount(owners, minlength=len(words)))

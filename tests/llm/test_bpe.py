@@ -54,6 +54,14 @@ def test_very_long_words(codec, expected_ids):
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+@pytest.mark.parametrize("letters", ["ab", "aaaahlo", "etaoinshrl", "-=*.", "01", "оеаинт"])
+def test_distant_parts_of_a_word_merge_side_by_side(codec, expected_ids, letters):
+    draw = np.random.default_rng(0)
+    runs = zip(draw.choice(list(letters), 3000), draw.choice([*[1] * 40, 2, 3, 37, 90], 3000))
+    word = "".join(str(letter) * int(times) for letter, times in runs)
+    assert codec.encode(pa.array([word])).to_pylist() == [expected_ids(word)]
+
+
 def test_a_vocabulary_whose_merges_open_lower_ranks():
     tokens = [*(bytes([byte]) for byte in range(256)), b"aba", b"aaa", b"ab", b"aa", b"xyz"]
     ranks = {token: rank for rank, token in enumerate(tokens)}
