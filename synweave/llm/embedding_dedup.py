@@ -1,10 +1,15 @@
-"""Near duplicates among embedding vectors: those of one label that point almost the same way."""
+"""Near duplicates among embedding vectors: those of one label that point almost the same way.
 
+Vectors within half the limiting angle of one direction are all linked with each other. The *core*
+of a crowd of near copies is therefore verified by one cosine per vector, and not one per pair.
+"""
+
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from synweave.llm.batches import with_computed
@@ -17,13 +22,20 @@ from synweave.llm.candidates import (
     tile_sides,
     with_component,
 )
-from synweave.llm.columns import digest
+from synweave.llm.columns import digest, let
 from synweave.llm.cross_polytope import CrossPolytopeHash, unit_vectors
-from synweave.operators.joins import hub_join
+from synweave.operators.joins import hub_join, with_group_totals
 from synweave.scratch import materialize, stores_result
 
 MIN_COSINE = 0.98
 
+# A leader with this many followers has a crowd, whose centre is the mean of as many of them.
+# Which direction serves as the centre changes the work, but never makes a false link.
+CROWD_NODES = 64
+
+_CROWD = ("leader", "label", "dimension")
+_ROUNDING_MARGIN = 1e-9
+
 
 @stores_result
 def embedding_groups(
@@ -60,8 +72,11 @@ def embedding_groups(
     size, dimension = nodes.agg(F.count("*"), F.max("dimension")).first()
     hasher = CrossPolytopeHash.for_corpus(size, dimension or 1, min_cosine, miss_rate, probes)
     members = shared_buckets(_filed(nodes, hasher))
-    tiles = candidate_tiles(members.withColumns({"weight": F.lit(1), "settled": F.lit(False)}))
-    verified = materialize(_verified(tiles.join(nodes, "node"), min_cosine))
+    cores = _cores(members.select("node", "leader").distinct(), nodes, min_cosine)
+    in_cores = cores.selectExpr("node", "true AS settled").distinct()
+    members = members.join(in_cores, "node", "left").fillna(False, "settled")
+    tiles = candidate_tiles(members.withColumn("weight", F.lit(1))).join(nodes, "node")
+    verified = materialize(_verified(tiles, min_cosine).unionByName(_links_in_cores(cores)))
 
     among_copies = nodes.select("digest", "node", (F.col("copies") - 1).alias("n_links"))
     counts = among_copies.unionByName(verified.drop("partners")).groupBy("digest", "node")
@@ -91,6 +106,44 @@ def _filed(nodes: DataFrame, hasher: CrossPolytopeHash) -> DataFrame:
     return exploded.select(F.xxhash64("label", "dimension", "key").alias("bucket"), "node")
 
 
+@stores_result
+def _cores(followers: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """The vectors that lie within half the limiting angle of the centre of their crowd."""
+    by_leader = Window.partitionBy("leader")
+    drawn = (
+        followers.withColumn("place", F.row_number().over(by_leader.orderBy(F.xxhash64("node"))))
+        .where(F.col("place") <= CROWD_NODES)
+        .withColumn("drawn", F.count("*").over(by_leader))
+        .where(F.col("drawn") == CROWD_NODES)
+    )
+    total = F.aggregate(
+        F.collect_list("unit"),
+        F.array_repeat(F.lit(0.0), F.col("dimension")),
+        lambda so_far, unit: F.zip_with(so_far, unit, lambda a, b: a + b),
+    )
+    units = drawn.join(nodes, "node").withColumn("unit", _unit("embedding"))
+    centres = materialize(units.groupBy(*_CROWD).agg(total.alias("centre")))
+
+    crowded = hub_join(followers, centres.select("leader"), ["leader"], "left_semi")
+    compared = hub_join(crowded.join(nodes, "node"), centres, _CROWD, "left")
+    limit = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    is_close = _dot(_unit("embedding"), "centre") > limit * F.sqrt(_dot("centre", "centre"))
+    judged = compared.select(
+        *_CROWD, "digest", "node", "copies", is_close.eqNullSafe(True).alias("is_close")
+    )
+    # Vectors that share an id are one node, which enters a core only as a whole.
+    all_close = F.bool_and("is_close").over(Window.partitionBy("node"))
+    return judged.withColumn("is_close", all_close).where("is_close").drop("is_close")
+
+
+def _links_in_cores(cores: DataFrame) -> DataFrame:
+    """The rows that ``_verified`` would give if each core were a tile."""
+    totalled = with_group_totals(cores, _CROWD, vectors=F.sum("copies"), first_node=F.min("node"))
+    return totalled.selectExpr(
+        "digest", "node", "vectors - copies AS n_links", "array(first_node) AS partners"
+    )
+
+
 def _verified(tiles: DataFrame, min_cosine: float) -> DataFrame:
     """For each vector in each tile, its ``n_links`` there and the ``partners`` that connect it."""
 
@@ -111,6 +164,20 @@ def _verified(tiles: DataFrame, min_cosine: float) -> DataFrame:
     return tiles.groupBy("tile", "label", "dimension").applyInArrow(verify, schema)
 
 
+def _dot(left: Column | str, right: Column | str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
+def _unit(vector: str) -> Column:
+    """``unit_vectors`` for a column."""
+
+    def divided(values: Column | str, divisor: Column) -> Column:
+        return let(divisor, lambda by: F.transform(values, lambda value: value / by))
+
+    scaled = divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
+    return let(scaled, lambda values: divided(values, F.sqrt(_dot(values, values))))
+
+
 def _units(embeddings: pa.ListArray) -> np.ndarray:
     """Embeddings of one length as the rows of a matrix, in double precision and of length 1."""
     return unit_vectors(embeddings.flatten().to_numpy().astype(float).reshape(len(embeddings), -1))

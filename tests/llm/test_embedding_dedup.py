@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from synweave.llm import candidates
+from synweave.llm import candidates, embedding_dedup
 from synweave.llm.cross_polytope import CrossPolytopeHash, hadamard_transform, unit_vectors
 from synweave.llm.embedding_dedup import embedding_groups
 from tests.llm.corpus import components
@@ -69,3 +69,35 @@ def test_odd_rows(frame):
 
 def test_no_vectors(frame):
     assert embedding_groups(frame([], VECTORS)).collect() == []
+
+
+def crowd(noise):
+    """Near copies of one vector, each with its own amount of ``noise``."""
+    draw = np.random.default_rng(1)
+    return draw.normal(size=32) + draw.normal(size=(len(noise), 32)) * noise[:, None]
+
+
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(frame, monkeypatch):
+    verify, compared = embedding_dedup._verified, []
+
+    def counting(tiles, min_cosine):
+        compared.append(tiles.count())
+        return verify(tiles, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_verified", counting)
+    rows = [(n, vector, 1) for n, vector in enumerate(crowd(np.full(3000, 0.01)).tolist())]
+    found = embedding_groups(frame(rows, "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"))
+    assert rows_of(found) == [(n, 2999, 0, n == 0) for n in range(3000)]
+    assert compared == [0]
+
+
+def test_the_core_and_the_fringe_of_a_crowd_count_each_link_once(frame):
+    vectors = crowd(np.linspace(0.02, 0.2, 400))
+    vectors = np.concatenate([vectors, vectors[:20]])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links = ((units @ units.T >= 0.98).sum(axis=1) - 1).tolist()
+    # Vector 300, on the fringe, has the id of one in the core.
+    ids = [50 if n == 300 else n for n in range(len(vectors))]
+    rows = [(vec_id, vector, 1) for vec_id, vector in zip(ids, (vectors * 1e200).tolist())]
+    found = embedding_groups(frame(rows, VECTORS))
+    assert rows_of(found.select("vec_id", "n_links")) == rows_of(zip(ids, n_links))
