@@ -29,7 +29,7 @@ from synweave.scratch import materialize, stores_result
 
 MIN_COSINE = 0.98
 
-# A leader with this many followers has a crowd, whose centre is the mean of as many of them.
+# A leader with this many followers has a crowd, whose centre is the mean of about as many of them.
 # Which direction serves as the centre changes the work, but never makes a false link.
 CROWD_NODES = 64
 
@@ -109,23 +109,18 @@ def _filed(nodes: DataFrame, hasher: CrossPolytopeHash) -> DataFrame:
 @stores_result
 def _cores(followers: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
     """The vectors that lie within half the limiting angle of the centre of their crowd."""
-    by_leader = Window.partitionBy("leader")
-    drawn = (
-        followers.withColumn("place", F.row_number().over(by_leader.orderBy(F.xxhash64("node"))))
-        .where(F.col("place") <= CROWD_NODES)
-        .withColumn("drawn", F.count("*").over(by_leader))
-        .where(F.col("drawn") == CROWD_NODES)
-    )
+    crowds = materialize(followers.groupBy("leader").count().where(F.col("count") >= CROWD_NODES))
+    crowded = hub_join(followers, crowds, ["leader"]).join(nodes, "node")
+    drawn = crowded.where(F.pmod(F.xxhash64("node"), F.col("count")) < CROWD_NODES)
     total = F.aggregate(
         F.collect_list("unit"),
         F.array_repeat(F.lit(0.0), F.col("dimension")),
         lambda so_far, unit: F.zip_with(so_far, unit, lambda a, b: a + b),
     )
-    units = drawn.join(nodes, "node").withColumn("unit", _unit("embedding"))
+    units = drawn.withColumn("unit", _unit("embedding"))
     centres = materialize(units.groupBy(*_CROWD).agg(total.alias("centre")))
 
-    crowded = hub_join(followers, centres.select("leader"), ["leader"], "left_semi")
-    compared = hub_join(crowded.join(nodes, "node"), centres, _CROWD, "left")
+    compared = hub_join(crowded, centres, _CROWD, "left")
     limit = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
     is_close = _dot(_unit("embedding"), "centre") > limit * F.sqrt(_dot("centre", "centre"))
     judged = compared.select(
