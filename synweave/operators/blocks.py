@@ -1,23 +1,32 @@
 """Cutting a graph of any size into overlapping blocks that each fit a task.
 
-Every node belongs to one block, with all edges that leave it, and nodes with much the same targets
-mostly share a block. A block also gets copies of the nodes that it leans on most, so that a tight
-group of nodes seldom straddles its rim. The copies have a fixed budget: they can make the blocks
-at most five times as large as the graph.
+A node's *anchor* is the earliest turn among itself and its targets, and blocks are ranges of
+anchors. So the nodes of a tight group share a block, and a chain of nodes that wait for one
+another runs through each block only once. A block has all edges that leave its nodes.
+
+A block also gets copies of the nodes that it leans on most, ring by ring. Two nodes that copy each
+other across a border would otherwise swap labels from exchange to exchange. The copies have a fixed
+budget: they can make the blocks at most five times as large as the graph.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from synweave.functions.scores import sum_or_zero
-from synweave.operators.joins import hub_join, stacked, with_group_totals
+from synweave.operators.joins import hub_join, stacked
+from synweave.operators.numbering import place_in_partition
 from synweave.scratch import materialize
 
-# About this many nodes and edges are a block's own, and each ring of copies has twice as many.
-BLOCK_ROWS = 5000
+# Between these two sizes, a graph gets one block for each shuffle partition.
+MIN_BLOCK_EDGES = 15_000
+MAX_BLOCK_EDGES = 200_000
+
+# Each ring of copies may have twice as many edges as a block has of its own.
 RINGS = 2
 
 # Nodes with more edges than a block holds are filed under this number and never sent to one task.
@@ -29,67 +38,85 @@ class Blocks:
     """A graph in blocks.
 
     Attributes:
-        edges: ``(block, u, v, weight)``: all edges that leave a block's own and copied nodes.
-        nodes: ``(block, node, is_own, votes_here)`` for those nodes and all their targets.
-            ``votes_here`` is false for the mere targets, which are the block's rim.
+        members: ``(block, node, home, targets, weights)`` for a block's own and copied nodes,
+            kept in the partition ``block`` modulo ``partitions``.
+        nodes: ``(node, home, readers)``. ``home`` is the node's own block, null without targets.
+            ``readers`` are the blocks on whose rim it lies: they have it as a mere target.
+        hub_edges: The edges that leave the nodes of ``HUB_BLOCK``, if there are any.
     """
 
-    edges: DataFrame
+    members: DataFrame
     nodes: DataFrame
-    count: int
-    has_hubs: bool
-
-
-def cut_into_blocks(nodes: DataFrame, edges: DataFrame) -> Blocks:
-    """Cut a stored graph. ``nodes`` may have repeats, and must have the ends of all ``edges``."""
-    sized = materialize(
-        stacked([nodes, edges.selectExpr("u AS node", "v")])
-        .groupBy("node")
+    hub_edges: DataFrame | None
+    partitions: int
+
+
+@contextmanager
+def cut_into_blocks(
+    nodes: DataFrame, edges: DataFrame, order: Callable[[str], Column]
+) -> Iterator[Blocks]:
+    """Cut a stored graph along ``order``. ``nodes`` may have repeats, and nodes without edges."""
+    degrees = edges.groupBy("u").count()
+    edge_count, top_degree = degrees.agg(sum_or_zero("count"), F.max("count")).first()
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(1, min(most, math.ceil(edge_count / MIN_BLOCK_EDGES)))
+    size = min(MAX_BLOCK_EDGES, max(MIN_BLOCK_EDGES, edge_count // partitions))
+
+    hub_edges, roles = None, [nodes]
+    if edge_count and top_degree > size:
+        hubs = materialize(degrees.where(F.col("count") > size).select("u"))
+        hub_edges = materialize(hub_join(edges, hubs, ["u"], "left_semi"))
+        edges = hub_join(edges, hubs, ["u"], "left_anti")
+        roles.append(hubs.selectExpr("u AS node", f"{HUB_BLOCK} AS home"))
+        roles.append(hub_edges.selectExpr("v AS node", f"{HUB_BLOCK} AS reader"))
+
+    own = materialize(_along_order(edges, order, partitions))
+    members = own.withColumn("block", F.col("home")).repartitionById(partitions, "block")
+    for _ in range(RINGS if edge_count > size else 0):
+        members = _with_next_ring(members, own, budget=2 * size)
+    members = members.repartitionById(partitions, "block").sortWithinPartitions("block").persist()
+
+    mentioned = _mentioned(members).where("home IS NULL OR home = block")
+    roles.append(mentioned.selectExpr("node", "home", "IF(home IS NULL, block, NULL) AS reader"))
+    described = F.max("home").alias("home"), F.collect_set("reader").alias("readers")
+    try:
+        yield Blocks(members, stacked(roles).groupBy("node").agg(*described), hub_edges, partitions)
+    finally:
+        members.unpersist()
+
+
+def _along_order(edges: DataFrame, order: Callable[[str], Column], partitions: int) -> DataFrame:
+    """``(node, home, degree, targets, weights)`` for each source."""
+    anchor = F.least(order("u"), F.min(order("v")).over(Window.partitionBy("u")))
+    ranges = edges.withColumn("anchor", anchor).repartitionByRange(partitions, "anchor", "u")
+    stretch = F.floor(place_in_partition() / MAX_BLOCK_EDGES)
+    return (
+        ranges.sortWithinPartitions("anchor", "u")
+        .withColumn("block", (stretch * partitions + F.spark_partition_id()).cast("int"))
+        .groupBy("anchor", F.col("u").alias("node"))
         .agg(
-            (F.count("v") + 1).alias("rows"),
-            F.min(F.xxhash64(F.coalesce("v", "node"))).alias("anchor"),
+            F.min("block").alias("home"),
+            F.count("*").alias("degree"),
+            F.collect_list("v").alias("targets"),
+            F.collect_list("weight").alias("weights"),
         )
+        .drop("anchor")
     )
-    is_hub = F.col("rows") > BLOCK_ROWS
-    rows, hubs = sized.agg(sum_or_zero(F.when(~is_hub, F.col("rows"))), F.count_if(is_hub)).first()
-    count = max(1, math.ceil(rows / BLOCK_ROWS))
-
-    # A hub can be the anchor of very many nodes; those are dealt out one by one.
-    stays_together = F.col("anchored_rows") <= BLOCK_ROWS / 4
-    route = F.when(stays_together, F.col("anchor")).otherwise(F.col("node"))
-    block = F.when(is_hub, HUB_BLOCK).otherwise(F.pmod(F.xxhash64(route), F.lit(count)))
-    anchored = with_group_totals(sized, ["anchor"], anchored_rows=F.sum("rows"))
-    own = anchored.select(block.alias("block"), "node", F.lit(True).alias("is_own"))
-
-    # Beside its edges, each node has a row without a target that marks it as a member.
-    leaving = stacked([edges, sized.selectExpr("node AS u")])
-
-    def with_edges(members: DataFrame) -> DataFrame:
-        return materialize(hub_join(members.withColumnRenamed("node", "u"), leaving, ["u"]))
-
-    placed = with_edges(own)
-    for _ in range(RINGS if count > 1 else 0):
-        placed = placed.unionByName(with_edges(_next_ring(placed, sized.where(~is_hub))))
-    block_nodes = materialize(_mentioned(placed).drop("pull"))
-    return Blocks(placed.where("v IS NOT NULL").drop("is_own"), block_nodes, count, hubs > 0)
-
-
-def _mentioned(placed: DataFrame) -> DataFrame:
-    """The nodes of each block, and the ``pull`` with which its edges lead to them."""
-    ends = placed.selectExpr(
-        "block", "coalesce(v, u) AS node", "v IS NULL AS is_member", "is_own", "weight"
-    )
-    return ends.groupBy("block", "node").agg(
-        F.expr("bool_or(is_member AND is_own) AS is_own"),
-        F.expr("bool_or(is_member) AS votes_here"),
-        F.expr("sum(abs(weight)) AS pull"),
+
+
+def _mentioned(members: DataFrame) -> DataFrame:
+    """Each block's nodes and how often it ``mentions`` them. On the rim, ``home`` is null."""
+    ends = members.selectExpr("*", "explode(array_append(targets, node)) AS end")
+    return ends.groupBy("block", F.col("end").alias("node")).agg(
+        F.expr("max(IF(end = node, home, NULL)) AS home"), F.expr("count(*) AS mentions")
     )
 
 
-def _next_ring(placed: DataFrame, sized: DataFrame) -> DataFrame:
-    """The nodes on the rims that are most worth their rows, as far as the budget goes."""
-    rim = _mentioned(placed.where(F.col("block") != HUB_BLOCK)).where("NOT votes_here")
-    by_worth = Window.partitionBy("block").orderBy((F.col("pull") / F.col("rows")).desc(), "node")
-    spent = hub_join(rim, sized, ["node"]).withColumn("spent", F.sum("rows").over(by_worth))
-    affordable = spent.where(F.col("spent") <= 2 * BLOCK_ROWS)
-    return affordable.select("block", "node", F.lit(False).alias("is_own"))
+def _with_next_ring(members: DataFrame, own: DataFrame, budget: int) -> DataFrame:
+    """Add the nodes on each block's rim that are most worth their edges, within the budget."""
+    by_worth = Window.partitionBy("block").orderBy(F.expr("-mentions / degree"), "node")
+    cost = F.when(F.col("home").isNull(), F.col("degree"))
+    spent = F.sum(cost).over(by_worth.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sized = hub_join(_mentioned(members), own.select("node", "degree"), ["node"])
+    taken = sized.withColumn("spent", spent).where(f"home IS NOT NULL OR spent <= {budget}")
+    return hub_join(taken.select("block", "node"), own.drop("degree"), ["node"])

@@ -1,10 +1,12 @@
-"""The NumPy forms of three sequential algorithms, for the edges that one task holds.
+"""The sequential parts of the graph algorithms, for the edges that one task holds.
 
 Each takes and returns Arrow data. In between, nodes and classes are positions in the pack's
 sorted ids, so a smaller position is a smaller id.
 """
 
 import sys
+from collections import defaultdict
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,9 @@ from synweave.functions.scores import SCORE_SCALE, WINNING_TOTAL
 
 _NULL_CLASS = -1
 
+# Depths with few edges vote together up to this many, so that a chain costs no step per node.
+_WAVE_EDGES = 1024
+
 # Shipping the code of these functions spares users from installing this package on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -37,38 +42,76 @@ def vote_on_pack(edges: pa.Table, passes: int, weighting: str) -> pa.Table:
     return pa.table({"node": nodes, "cls": labels, "last_change": _last_changes(history)})
 
 
-def vote_in_block(edges: pa.Table, known: pa.Table, passes: int) -> pa.Table:
-    """``(node, history)`` for a block's own nodes whose history turns out to be another.
+def vote_in_block(members: pa.Table, heard: pa.Table, passes: int) -> pa.Table:
+    """The new ``history`` of a block's own nodes, and the pass ``dirty_from`` which it differs.
 
-    A history lists a node's class at the start and after each pass, up to its last change.
-    ``edges`` and ``known`` are one block of ``blocks.Blocks``, the nodes with their ``turn`` and a
-    row for each ``history`` that was heard of them, in some ``exchange``.
+    ``members`` is one block of ``blocks.Blocks``. ``heard`` has the latest ``history`` of the nodes
+    on its rim, and of its own nodes, which alone have ``readers``. Both have the nodes' ``turn``.
+    """
+    run = _BlockRun(members, heard, passes)
+    own = heard.filter(heard["readers"].is_valid())
+    columns = np.searchsorted(run.nodes, own["node"].to_numpy())
+    history = run.history[:, columns]
+    differs = history != _padded(run.given[:, columns], len(history))
+
+    kept = _last_changes(history) + 1
+    classes = run.labels(history.T[np.arange(len(history)) < kept[:, None]])
+    return pa.table(
+        {
+            "node": own["node"],
+            "home": own["block"],
+            "readers": own["readers"].cast(pa.list_(pa.int32())),
+            "history": pa.ListArray.from_arrays(np.append(0, np.cumsum(kept)), classes),
+            "dirty_from": pa.array(differs.argmax(axis=0), pa.int32(), mask=~differs.any(axis=0)),
+        }
+    )
+
+
+def trace_in_block(members: pa.Table, heard: pa.Table, passes: int) -> pa.Table:
+    """Each vote that other blocks read, and the vote on the rim that its class came from, if any.
+
+    A vote is taken to copy the heaviest of the targets that back its class.
     """
-    known = known.sort_by([("node", "ascending"), ("exchange", "descending")])
-    nodes, latest = np.unique(known["node"].to_numpy(), return_index=True)
-    known = known.take(latest)
-    histories = known["history"].combine_chunks()
-    labels = histories.flatten()
-    ids = np.unique(labels.drop_null().to_numpy())
-    classes = pc.index_in(labels, pa.array(ids)).fill_null(_NULL_CLASS).to_numpy().astype(np.int64)
-    lengths = histories.value_lengths().to_numpy()
-
-    def believed(steps: int) -> np.ndarray:
-        within = np.minimum(np.arange(steps)[:, None], lengths - 1)
-        return classes[np.cumsum(lengths) - lengths + within]
-
-    sources, targets = np.split(np.searchsorted(nodes, _joined(edges, "u", "v")), 2)
-    place = np.argsort(np.argsort(known["turn"].to_numpy(), kind="stable"))
-    weights, votes_here = edges["weight"].to_numpy(), known["votes_here"].to_numpy()
-    history = _vote(sources, targets, weights, place, believed(lengths.max()), votes_here, passes)
-
-    differs = (history != believed(len(history))).any(axis=0)
-    moved = np.flatnonzero(differs & known["is_own"].to_numpy())
-    kept = _last_changes(history[:, moved]) + 1
-    flat = history[:, moved].T[np.arange(len(history)) < kept[:, None]]
-    values = pa.array(ids[flat], mask=flat == _NULL_CLASS)
-    listed = pa.ListArray.from_arrays(np.append(0, np.cumsum(kept)), values)
-    return pa.table({"node": nodes[moved], "history": listed})
+    run = _BlockRun(members, heard, passes)
+    size, classes = len(run.nodes), _padded(run.history, passes + 1).ravel()
+    by_weight = np.argsort(run.weights, kind="stable")
+    sources, targets = run.sources[by_weight], run.targets[by_weight]
+    seen = targets - size * (run.place[targets] >= run.place[sources])
+
+    origin = np.arange(len(classes))
+    for first in range(size, len(classes), size):
+        backs = classes[first + seen] == classes[first + sources]
+        origin[first + sources[backs]] = first + seen[backs]
+    origin = _roots(origin)
+
+    read = heard.filter(pc.greater(pc.list_value_length(heard["readers"]), 0))["node"].to_numpy()
+    votes = (size * np.arange(passes + 1)[:, None] + np.searchsorted(run.nodes, read)).ravel()
+    from_pass, from_node = np.divmod(origin[votes], size)
+    return pa.table(
+        {
+            "node": run.nodes[votes % size],
+            "pass_no": pa.array(votes // size, pa.int32()),
+            "cls": run.labels(classes[votes]),
+            "from_node": pa.array(run.nodes[from_node], mask=run.votes_here[from_node]),
+            "from_pass": pa.array(from_pass, pa.int32()),
+        }
+    )
+
+
+def distances_in_pack(paths: pa.Table) -> pa.Table:
+    """``(node, distance)`` by Dijkstra's search over ``(u, v, length)``; a null ``v`` is a goal."""
+    paths_into = defaultdict(list)
+    for u, v, length in zip(*(paths[name].to_pylist() for name in ("u", "v", "length"))):
+        paths_into[v].append((length, u))
+    pending, found = sorted(paths_into[None]), {}
+    while pending:
+        distance, node = heappop(pending)
+        if node not in found:
+            found[node] = distance
+            for length, source in paths_into[node]:
+                heappush(pending, (distance + length, source))
+    columns = [pa.array(values, pa.int64()) for values in (list(found), list(found.values()))]
+    return pa.table(columns, ["node", "distance"])
 
 
 def spread_in_pack(edges: pa.Table, first_wave: int) -> pa.Table:
@@ -112,13 +155,56 @@ def stars_of_batch(links: pa.RecordBatch) -> pa.RecordBatch:
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root[root] != root).any():
-            root = root[root]
+        root = _roots(root)
     leaves = np.flatnonzero(root != np.arange(len(rows)))
     stars = {"a": ends.take(rows[leaves]), "b": ends.take(rows[root[leaves]])}
     return pa.record_batch({"graph": graphs.take(rows[leaves])} | stars if in_graphs else stars)
 
 
+class _BlockRun:
+    """All passes over one block: its edges, the ``given`` histories, and the new ``history``."""
+
+    def __init__(self, members: pa.Table, heard: pa.Table, passes: int):
+        both = [rows.select(["node", "turn"]) for rows in (members, heard)]
+        listed = pa.concat_tables(both, promote_options="default")
+        self.nodes, rows, columns = np.unique(
+            listed["node"].to_numpy(), return_index=True, return_inverse=True
+        )
+        self.place = np.argsort(np.argsort(listed["turn"].to_numpy()[rows], kind="stable"))
+        voters, told = np.split(columns, [len(members)])
+        self.votes_here = np.bincount(voters, minlength=len(self.nodes)) > 0
+        self.sources = np.repeat(voters, pc.list_value_length(members["targets"]).to_numpy())
+        self.targets = _positions(pc.list_flatten(members["targets"]), self.nodes)
+        self.weights = pc.list_flatten(members["weights"]).to_numpy()
+
+        labels = pc.list_flatten(heard["history"])
+        lengths = pc.list_value_length(heard["history"]).to_numpy()
+        self._ids = np.union1d(self.nodes, labels.drop_null().to_numpy())
+        within = np.minimum(np.arange(lengths.max())[:, None], lengths - 1)
+        self.given = np.tile(np.searchsorted(self._ids, self.nodes), (len(within), 1))
+        self.given[:, told] = _positions(labels, self._ids)[np.cumsum(lengths) - lengths + within]
+
+        edges = self.sources, self.targets, self.weights
+        self.history = _vote(*edges, self.place, self.given, self.votes_here, passes)
+
+    def labels(self, classes: np.ndarray) -> pa.Array:
+        return pa.array(self._ids[classes], mask=classes == _NULL_CLASS)
+
+
+def _positions(values: pa.ChunkedArray, ids: np.ndarray) -> np.ndarray:
+    return pc.index_in(values, pa.array(ids)).fill_null(_NULL_CLASS).to_numpy().astype(np.int64)
+
+
+def _padded(history: np.ndarray, rows: int) -> np.ndarray:
+    return history[np.minimum(np.arange(rows), len(history) - 1)]
+
+
+def _roots(parent: np.ndarray) -> np.ndarray:
+    while not np.array_equal(above := parent[parent], parent):
+        parent = above
+    return parent
+
+
 def _joined(table: pa.Table, *columns: str) -> np.ndarray:
     return np.concatenate([table[name].to_numpy() for name in columns], dtype=np.int64)
 
@@ -137,41 +223,68 @@ def _vote(
     Nodes that don't vote here go through the rows of ``given`` and stay in its last one.
     """
     columns = (sources, targets, weights, place[targets] < place[sources])
-    waves = [[column[wave] for column in columns] for wave in _waves(sources, targets, place)]
+    waves = [_Wave(*(edges[some] for edges in columns)) for some in _waves(sources, targets, place)]
     history, classes = [given[0]], np.full(len(place), _NULL_CLASS)
-    seen_before = [_NULL_CLASS - 1] * len(waves)
     for pass_no in range(1, passes + 1):
         classes = np.where(votes_here, classes, given[min(pass_no, len(given) - 1)])
-        for wave, (voter, target, weight, sees_new) in enumerate(waves):
-            seen = np.where(sees_new, classes[target], history[-1][target])
-            # A node that sees what it saw in the last pass would elect the same class again.
-            if (is_news := seen != seen_before[wave]).any():
-                has_news = np.zeros(len(place), bool)
-                has_news[voter[is_news]] = True
-                counted = has_news[voter]
-                voters, winners = _elect(voter[counted], seen[counted], weight[counted])
-                classes[voters], seen_before[wave] = winners, seen
+        for wave in waves:
+            wave.vote(classes, history[-1])
         if pass_no >= len(given) and np.array_equal(classes, history[-1]):
             break
         history.append(classes)
     return np.array(history)
 
 
+class _Wave:
+    """Nodes that vote together, again and again if some of them wait for others."""
+
+    def __init__(
+        self, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, sees_new: np.ndarray
+    ):
+        self._nodes, self._voter = np.unique(sources, return_inverse=True)
+        self._targets, self._weights, self._sees_new = targets, weights, sees_new
+        self._inner = np.flatnonzero(sees_new & np.isin(targets, self._nodes))
+        self._awaited = np.searchsorted(self._nodes, targets[self._inner])
+        self._seen = np.full(len(targets), _NULL_CLASS - 1)
+
+    def vote(self, classes: np.ndarray, before: np.ndarray) -> None:
+        """Update ``classes`` until no node sees anything else than at its last vote."""
+        while True:
+            seen = np.where(self._sees_new, classes[self._targets], before[self._targets])
+            if not (is_news := seen != self._seen).any():
+                return
+            has_news = np.zeros(len(self._nodes), bool)
+            has_news[self._voter[is_news]] = True
+            counted = has_news[self._voter]
+            voters, winners = _elect(self._voter[counted], seen[counted], self._weights[counted])
+            elected, self._seen = classes[self._nodes], seen
+            elected[voters] = winners
+
+            # A node that copied a node it waits for will most likely copy its new class too.
+            waiting, leader = self._voter[self._inner], np.arange(len(elected))
+            copied = seen[self._inner] == elected[waiting]
+            leader[waiting[copied]] = self._awaited[copied]
+            classes[self._nodes] = elected[_roots(leader)]
+
+
 def _last_changes(history: np.ndarray) -> np.ndarray:
     pass_nos = np.arange(1, len(history), dtype=np.int32)[:, None]
     return (pass_nos * (history[1:] != history[:-1])).max(axis=0, initial=0)
 
 
 def _waves(sources: np.ndarray, targets: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
-    """The edges in batches whose sources can vote together, their earlier targets being done."""
+    """The edges in batches by the longest line of nodes that their source waits for."""
     waits = np.flatnonzero(place[targets] < place[sources])
     waits = waits[np.argsort(place[sources[waits]])]
     depths = [0] * len(place)
     for source, target in zip(sources[waits].tolist(), targets[waits].tolist()):
-        depths[source] = max(depths[source], depths[target] + 1)
+        if depths[source] <= depths[target]:
+            depths[source] = depths[target] + 1
     depth = np.array(depths)[sources]
     order = np.argsort(depth << 32 | sources)
-    return np.split(order, np.flatnonzero(np.diff(depth[order])) + 1)
+    starts = np.flatnonzero(np.diff(depth[order], prepend=-1))
+    ends_wave = np.diff(np.append(starts, len(order)) // _WAVE_EDGES) > 0
+    return np.split(order, starts[1:][ends_wave[:-1] | ends_wave[1:]])
 
 
 def _elect(

@@ -13,6 +13,11 @@ from synweave.scratch import materialize
 _ROW_BITS = 33
 
 
+def place_in_partition() -> Column:
+    """Counts the rows of each partition from 0."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+
+
 def number_rows(
     rows: DataFrame,
     order: Sequence[Column | str],

@@ -4,33 +4,51 @@ Nodes are integers and start as their own class. The rule of a single vote is th
 ``synweave.operators.voting``, except that a node without targets takes the null class. Voting
 stops after a pass that changes nothing.
 
-The graph is cut into overlapping blocks. Each block runs all passes on its own, going by what it
-last heard of the *histories* of the nodes beyond it: their classes after each pass. The blocks
-then exchange the histories that came out differently, and those with news run again. A vote
-depends only on earlier votes, so when there is no news left, every history is exactly that of the
+The graph is cut into overlapping blocks, and one table holds each node's latest *history*: its
+class at the start and after each pass, up to its last change. In an *exchange*, blocks run all
+passes on their own, going by the histories of the nodes on their rims. A history that comes out
+differently is marked with its first *dirty* pass, and the blocks that read it run again. A vote
+depends only on earlier votes, so when no mark is left, every history is exactly that of the
 sequential rule, however the graph was cut.
+
+A class that travels down a chain would advance by one block per exchange. So when the marks don't
+die down, the blocks tell which vote on their rim each of their votes was copied from, and pointer
+jumping carries the classes to the ends of all chains at once. The next exchange verifies them.
 """
 
+import logging
 from collections.abc import Callable
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from synweave.operators.blocks import HUB_BLOCK, cut_into_blocks
-from synweave.operators.in_task import vote_in_block, vote_on_pack
-from synweave.operators.joins import hub_join, stacked
+from synweave.operators.blocks import HUB_BLOCK, Blocks, cut_into_blocks
+from synweave.operators.in_task import trace_in_block, vote_in_block, vote_on_pack
+from synweave.operators.joins import hub_join
+from synweave.operators.pointers import inherit_from_roots
 from synweave.operators.small_graphs import solve_small_graphs
 from synweave.operators.voting import elect
 from synweave.operators.weighting import reweight
-from synweave.scratch import materialize, stores_result
+from synweave.scratch import materialize, materialize_and_measure, release, stores_result
 from synweave.settings import WEIGHTINGS, check_choice, check_steps
 
-_LABELS = "node BIGINT, cls BIGINT, last_change INT"
-_HISTORIES = "node BIGINT, history ARRAY<BIGINT>"
+log = logging.getLogger(__name__)
+
+# Chains are jumped when so many exchanges have not halved the news. Each jump doubles the wait.
+PATIENCE = 3
 
-# The news of so many exchanges are merged into one table, to keep the plan short.
-_NEWS_TABLES = 8
+# The blocks that are due are noted in one integer, by their numbers modulo 64.
+_ALL_DUE = -1
+_NEWS = (
+    "sum(IF(dirty_from IS NULL, 0, size(readers)))",
+    "bit_or(IF(dirty_from IS NULL, 0, reduce(readers, 0L, (due, n) -> due | shiftleft(1L, n))))",
+)
+
+_LABELS = "node BIGINT, cls BIGINT, last_change INT"
+_LATEST = "node BIGINT, home INT, readers ARRAY<INT>, history ARRAY<BIGINT>, dirty_from INT"
+_TRACES = "node BIGINT, pass_no INT, cls BIGINT, from_node BIGINT, from_pass INT"
 
 TurnOrder = Callable[[str], Column]
 
@@ -76,65 +94,133 @@ def vote_in_turn(
     return labels.unionByName(_vote_in_blocks(large, passes, order, weighting))
 
 
-@stores_result
 def _vote_in_blocks(edges: DataFrame, passes: int, order: TurnOrder, weighting: str) -> DataFrame:
     edges = edges.withColumns({end: F.col(end).cast("bigint") for end in "uv"})
-    voting = edges if weighting == "TOP" else materialize(reweight(edges, weighting))
     nodes = edges.select(F.explode(F.array("u", "v")).alias("node"))
-    blocks = cut_into_blocks(nodes, voting.select("u", "v", "weight"))
-    readers = blocks.nodes.withColumn("turn", order("node"))
-    of_hubs = F.col("block") == HUB_BLOCK
-    partitions = min(blocks.count, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-    def by_block(rows: DataFrame) -> GroupedData:
-        # Blocks are few bytes and much work, so adaptive execution must not merge their partitions.
-        return rows.where(~of_hubs).repartition(partitions, "block").groupBy("block")
-
-    def vote(block_edges: pa.Table, heard: pa.Table) -> pa.Table:
-        return vote_in_block(block_edges, heard, passes)
-
-    news = [readers.withColumns({"exchange": F.lit(0), "history": F.array("node")})]
-    due_edges, known, exchange = blocks.edges, news[0], 0
-    while passes:
-        moves = by_block(due_edges).cogroup(by_block(known)).applyInArrow(vote, _HISTORIES)
-        if blocks.has_hubs:
-            hub_rows = due_edges.where(of_hubs), known.where(of_hubs)
-            moves = moves.union(_moves_of_hubs(*hub_rows, passes, order))
-        exchange += 1
-        told = hub_join(readers, moves, ["node"]).withColumn("exchange", F.lit(exchange))
-        news.append(materialize(told))
-
-        due = news[-1].where(~F.col("votes_here") | of_hubs).select("block")
-        if due.isEmpty():
-            break
-        if len(news) > _NEWS_TABLES:
-            news[1:] = [materialize(stacked(news[1:]))]
-        due_edges, known = (
-            hub_join(rows, due, ["block"], "left_semi") for rows in (blocks.edges, stacked(news))
-        )
-
-    histories = _latest(stacked(news).where("is_own"))
-    return histories.selectExpr(
+    if not passes:
+        return nodes.distinct().selectExpr("node", "node AS cls", "0 AS last_change")
+    voting = reweight(edges, weighting).select("u", "v", "weight")
+    return _final_histories(nodes, voting, passes, order, weighting != "TOP").selectExpr(
         "node", "element_at(history, -1) AS cls", "size(history) - 1 AS last_change"
     )
 
 
-def _latest(known: DataFrame) -> DataFrame:
-    return known.groupBy("node").agg(F.max_by("history", "exchange").alias("history"))
+@stores_result
+def _final_histories(
+    nodes: DataFrame, edges: DataFrame, passes: int, order: TurnOrder, store_edges: bool
+) -> DataFrame:
+    with cut_into_blocks(nodes, materialize(edges) if store_edges else edges, order) as blocks:
+        election = _Election(blocks, passes, order)
+        start = "IF(home IS NULL, array(node, NULL), array(node)) AS history"
+        latest, due = blocks.nodes.selectExpr("*", start, "0 AS dirty_from"), _ALL_DUE
+        news, patience = [], PATIENCE
+        for exchange in count(1):
+            before = latest
+            latest, (told, due) = materialize_and_measure(election.exchange(before, due), *_NEWS)
+            release(before)
+            log.info("exchange %d left %d histories to be heard", exchange, told or 0)
+            if not told:
+                return latest
+            news.append(told)
+            if len(news) > patience and 2 * told > news[-1 - patience]:
+                before, latest = latest, election.jump_chains(latest)
+                release(before)
+                due, news, patience = _ALL_DUE, [], 2 * patience
+
+
+class _Election:
+    """The steps that take one table of latest histories to the next."""
+
+    def __init__(self, blocks: Blocks, passes: int, order: TurnOrder):
+        self._blocks, self._passes, self._order, self._turn = blocks, passes, order, order("node")
+
+    def exchange(self, latest: DataFrame, due: int) -> DataFrame:
+        """Run the ``due`` blocks. The result again has one row for each node."""
+        idle = latest.where(f"home IS NULL OR NOT {_is_due('home', due)}")
+        idle = idle.selectExpr("node", "home", "readers", "history", "NULL")
+        voted = self._in_blocks(vote_in_block, _LATEST, latest, due).union(idle)
+        if self._blocks.hub_edges is not None and due >> HUB_BLOCK % 64 & 1:
+            return voted.union(self._vote_of_hubs(latest))
+        return voted
+
+    @stores_result
+    def jump_chains(self, latest: DataFrame) -> DataFrame:
+        """Guess that each vote has the class of the vote from which it was ultimately copied."""
+        traces = self._in_blocks(trace_in_block, _TRACES, latest, _ALL_DUE).selectExpr(
+            "(node, pass_no) AS key",
+            "IF(from_node IS NULL, NULL, (from_node AS node, from_pass AS pass_no)) AS parent",
+            "cls AS value",
+        )
+        votes = inherit_from_roots(traces).selectExpr("key.*", "value AS cls")
+        guessed = latest.join(_classes_by_pass(votes), "node", "left")
+        history = F.coalesce(_trimmed("classes"), "history")
+        return guessed.withColumns({"history": history, "dirty_from": F.lit(0)}).drop("classes")
+
+    def hub_votes(self, latest: DataFrame) -> DataFrame:
+        """The votes that each hub sees from its first dirty pass on, until its targets rest."""
+        sees_old = F.struct(self._order("v"), "v") >= F.struct(self._order("u"), "u")
+        targets = latest.where(F.array_contains("readers", HUB_BLOCK))
+        targets = targets.selectExpr("node AS v", "history", "dirty_from")
+        seen = hub_join(self._blocks.hub_edges, targets, ["v"])
+        seen = seen.withColumn("lag", sees_old.cast("int"))
+        spans = seen.groupBy("u").agg(
+            F.expr("min(dirty_from + lag) AS first"),
+            F.expr(f"least(max(size(history)), {self._passes}) AS last"),
+        )
+        dirty = hub_join(seen, spans.where(F.col("first") <= self._passes), ["u"])
+        pass_no = "explode(sequence(greatest(first, 1), greatest(first, last))) AS pass_no"
+        cls = "history[least(pass_no - lag, size(history) - 1)] AS cls"
+        return dirty.selectExpr("*", pass_no).selectExpr("u AS node", "pass_no", cls, "weight")
+
+    def _vote_of_hubs(self, latest: DataFrame) -> DataFrame:
+        """``vote_in_block`` as an aggregation, for nodes whose edges are too many for one task."""
+        first = F.min("pass_no").alias("first")
+        redone = _classes_by_pass(elect(self.hub_votes(latest), ["pass_no"]), first)
+        old, new = (f"{name}[least(n, size({name}) - 1)]" for name in ("history", "spliced"))
+        spliced = f"concat(transform(sequence(0, first - 1), n -> {old}), classes)"
+        differing = f"filter(sequence(0, {self._passes}), n -> NOT {old} <=> {new})"
+        return (
+            latest.where(F.col("home") == HUB_BLOCK)
+            .join(redone, "node", "left")
+            .withColumn("spliced", F.expr(f"coalesce({spliced}, history)"))
+            .withColumn("dirty_from", F.expr(f"array_min({differing})"))
+            .select("node", "home", "readers", _trimmed("spliced").alias("history"), "dirty_from")
+        )
+
+    def _in_blocks(
+        self,
+        task: Callable[[pa.Table, pa.Table, int], pa.Table],
+        schema: str,
+        latest: DataFrame,
+        due: int,
+    ) -> DataFrame:
+        """``task`` of each due block's members and the histories of its own and its rim nodes."""
+        passes = self._passes
+
+        def run(members: pa.Table, heard: pa.Table) -> pa.Table:
+            return task(members, heard, passes)
+
+        heard = (
+            latest.selectExpr("*", "explode(array_append(readers, home)) AS block")
+            .where(f"block != {HUB_BLOCK} AND {_is_due('block', due)}")
+            .selectExpr("block", "node", "history", "IF(block = home, readers, NULL) AS readers")
+            .repartitionById(self._blocks.partitions, "block")
+        )
+        members = self._blocks.members.where(_is_due("block", due))
+        sides = [rows.withColumn("turn", self._turn).groupBy("block") for rows in (members, heard)]
+        return sides[0].cogroup(sides[1]).applyInArrow(run, schema)
+
 
+def _is_due(block: str, due: int) -> str:
+    return f"bit_get({due}L, pmod({block}, 64)) = 1"
 
-def _moves_of_hubs(edges: DataFrame, known: DataFrame, passes: int, order: TurnOrder) -> DataFrame:
-    """``vote_in_block`` as an aggregation, for nodes whose edges are too many for one task."""
-    histories = _latest(known)
-    sees_old = F.struct(order("v"), "v") >= F.struct(order("u"), "u")
-    seen = F.least(F.col("pass_no") - sees_old.cast("int"), F.size("history") - 1)
-    votes = (
-        hub_join(edges, histories.toDF("v", "history"), ["v"])
-        .withColumn("pass_no", F.explode(F.sequence(F.lit(1), F.lit(passes))))
-        .select(F.col("u").alias("node"), "pass_no", F.col("history")[seen].alias("cls"), "weight")
-    )
-    classes = "array_prepend(sort_array(collect_list(struct(pass_no, cls))).cls, node) AS classes"
-    last_change = "array_max(transform(classes, (cls, n) -> IF(cls <=> get(classes, n - 1), 0, n)))"
-    elected = elect(votes, ["pass_no"]).groupBy("node").agg(F.expr(classes))
-    found = elected.selectExpr("node", f"slice(classes, 1, {last_change} + 1) AS history")
-    return found.join(histories, ["node", "history"], "left_anti")
+
+def _classes_by_pass(votes: DataFrame, *more: Column) -> DataFrame:
+    classes = F.expr("sort_array(collect_list((pass_no, cls))).cls AS classes")
+    return votes.groupBy("node").agg(classes, *more)
+
+
+def _trimmed(classes: str) -> Column:
+    """A list of classes up to its last change."""
+    changes = f"transform({classes}, (cls, n) -> IF(cls <=> get({classes}, n - 1), 0, n))"
+    return F.expr(f"slice({classes}, 1, array_max({changes}) + 1)")

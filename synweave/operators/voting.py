@@ -7,6 +7,7 @@ class, which votes like any other. A node without a labelled target loses its la
 Functions with a ``by`` argument run one independent graph per value of those columns.
 """
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from functools import cache
@@ -14,15 +15,25 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from synweave.functions.scores import WINNING_TOTAL, best_of, comparable
+from synweave.functions.scores import WINNING_TOTAL, comparable
 from synweave.operators.joins import hub_join
 from synweave.operators.weighting import reweight
-from synweave.scratch import checkpoint, materialize, release
+from synweave.scratch import materialize, release, stores_result
 from synweave.settings import check_steps
 
+log = logging.getLogger(__name__)
+
 # A partition with fewer edges than this costs more to schedule than to compute.
 MIN_PARTITION_EDGES = 10_000
 
+# Finding a workset takes three more jobs per step. That pays on graphs of so many edges, once no
+# more than this share of the labels moves. The labels are the same either way.
+MIN_WORKSET_EDGES = 5_000_000
+WORKSET_SHARE = 0.1
+
+# Steps on a smaller graph are run as one plan, so many at a time.
+STEPS_PER_JOB = 5
+
 
 def own_labels(nodes: DataFrame, node: str = "node") -> DataFrame:
     """Labels that make each distinct value of the column ``node`` a class of its own."""
@@ -42,15 +53,23 @@ def tally(votes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def elect(votes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(node, cls)``: the winner of each node's votes."""
-    return tally(votes, by).groupBy("node", *by).agg(_winner())
+    """``(node, cls)``: the winner of each node's votes.
+
+    Classes of equal total are first reduced to the smallest, which leaves no ties for ``max_by``.
+    Unlike a minimum of structs, both have buffers of fixed width and so need no sort.
+    """
+    total, smallest, winner = _election_columns()
+    totals = votes.groupBy("node", *by, "cls").agg(total)
+    return totals.groupBy("node", *by, "total").agg(smallest).groupBy("node", *by).agg(winner)
 
 
 @cache
-def _winner() -> Column:
-    total = comparable(F.col("total"))
-    contender = F.when(total > WINNING_TOTAL, F.col("cls")).alias("cls")
-    return best_of(total, contender)["cls"].alias("cls")
+def _election_columns() -> tuple[Column, Column, Column]:
+    return (
+        comparable(F.sum("weight")).alias("total"),
+        F.expr("IF(bool_or(cls IS NULL), NULL, min(cls)) AS cls"),
+        F.expr(f"IF(max(total) > {WINNING_TOTAL}D, max_by(cls, total), NULL) AS cls"),
+    )
 
 
 def voting_history(
@@ -58,28 +77,35 @@ def voting_history(
     labels: DataFrame,
     steps: int,
     by: Sequence[str] = (),
-    keep: Callable[[DataFrame], DataFrame] | None = None,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> list[DataFrame]:
     """The labels after 0, 1, ... ``steps`` steps. ``edges`` is read twice, however many they are.
 
-    ``keep`` stores each step's labels. By default they are checkpointed, and the last ones are
-    materialized, so that whatever is joined with them is planned by their true size.
+    ``keep`` stores each step's labels.
     """
     check_steps(steps)
-    history = [labels]
-    if steps:
-        with _PlacedGraph(edges, by) as graph:
-            for step in range(1, steps + 1):
-                store = keep or (materialize if step == steps else checkpoint)
-                history.append(store(graph.step(history[-1])))
-    return history
+    if not steps:
+        return [labels]
+    with _PlacedGraph(edges, by) as graph:
+        return graph.history(labels, steps, keep)
 
 
+@stores_result
 def vote_simultaneously(
     edges: DataFrame, labels: DataFrame, steps: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """The labels after ``steps`` steps."""
-    return voting_history(edges, labels, steps, by)[-1]
+    check_steps(steps)
+    if not steps:
+        return labels
+    with _PlacedGraph(edges, by) as graph:
+        if graph.is_large:
+            return graph.history(labels, steps, materialize)[-1]
+        for steps_left in reversed(range(steps)):
+            labels = graph.step(labels)
+            if steps_left % STEPS_PER_JOB == 0:
+                labels = materialize(labels)
+        return labels
 
 
 def vote_in_halves(edges: DataFrame, passes: int, weighting: str = "TOP") -> DataFrame:
@@ -116,44 +142,96 @@ class _PlacedGraph:
     """Edges partitioned and sorted by target once, so that a step moves only labels and votes.
 
     A hub is a node with more edges in one direction than an average partition holds, so there
-    are at most two hubs per partition. The edges into a hub are dealt over many lanes, each of
-    which gets a copy of its label, and the votes of a hub are summed before they are shuffled.
+    are at most two hubs per partition. The edges of a hub are dealt over many lanes, each of
+    which gets a copy of its label, and its votes are summed before they are shuffled.
     """
 
     def __init__(self, edges: DataFrame, by: Sequence[str]):
-        self._by = list(by)
-        self._partitions, self._hubs = _plan_partitions(edges)
-        self._lane = F.explode(F.sequence(F.lit(0), self._lanes("node") - 1)).alias("lane")
-        laned = (
-            edges.groupBy(*by, F.col("u").alias("node"), "v")
-            .agg(F.sum("weight").alias("weight"))
-            .withColumn("lane", F.pmod(F.hash("node"), self._lanes("v")))
-        )
-        self._placed = self._by_target(laned).sortWithinPartitions(*by, "v", "lane").persist()
+        self._by, self._key = list(by), ["node", *by]
+        size, self._partitions, self._hubs = _plan_partitions(edges)
+        self.is_large = size >= MIN_WORKSET_EDGES
+        if not self._hubs:
+            edges = edges.repartition(self._partitions, *by, "v")
+        pairs = edges.groupBy(*by, F.col("u").alias("node"), "v")
+        self._by_target = self._place(pairs.agg(F.sum("weight").alias("weight")), "v", "node")
+        self._by_source = None
 
     def __enter__(self) -> "_PlacedGraph":
         return self
 
     def __exit__(self, *_) -> None:
-        self._placed.unpersist()
+        if self._by_source is not None:
+            self._by_source.unpersist()
+        self._by_target.unpersist()
+
+    def history(
+        self, labels: DataFrame, steps: int, keep: Callable[[DataFrame], DataFrame]
+    ) -> list[DataFrame]:
+        """The labels after each step, letting only a workset vote once few labels still move.
+
+        A node whose targets are labelled as they were two steps ago elects what it elected then.
+        Going two steps back also rests the nodes that swap labels for ever.
+        """
+        history = [labels]
+        for step in range(1, steps + 1):
+            elected = self.step(history[-1])
+            if self.is_large and step > 3:
+                moved = materialize(self._differing(history[-1], history[-3]))
+                if moved.count() <= WORKSET_SHARE * history[-1].count():
+                    elected = self._workset_step(history[-1], history[-2], moved)
+            history.append(keep(elected))
+        return history
 
     def step(self, labels: DataFrame) -> DataFrame:
-        targets = self._by_target(labels.select("*", self._lane).withColumnRenamed("node", "v"))
-        votes = self._placed.join(targets.hint("merge"), [*self._by, "v", "lane"])
+        votes = self._meet(self._by_target, labels.withColumnRenamed("node", "v"), "v", "inner")
         if not self._hubs:
-            # With each node's votes in one partition, neither aggregation of ``elect`` shuffles.
+            # The only shuffle: the winners then lie where the edges towards their nodes do.
             votes = votes.repartition(self._partitions, *self._by, "node")
         return elect(votes, self._by)
 
-    def _by_target(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self._partitions, *self._by, "v", "lane")
+    def _workset_step(self, labels: DataFrame, earlier: DataFrame, moved: DataFrame) -> DataFrame:
+        if self._by_source is None:
+            self._by_source = self._place(self._by_target, "node", "v")
+        watching = self._meet(self._by_target, moved.withColumnRenamed("node", "v"), "v", "semi")
+        voters = materialize(watching.select(*self._key).distinct())
+        ballots = materialize(self._meet(self._by_source, voters, "node", "semi"))
+        log.info("%d edges vote again", ballots.count())
+        votes = hub_join(ballots, labels.withColumnRenamed("node", "v"), [*self._by, "v"])
+        resting = earlier.join(voters, self._key, "left_anti")
+        return resting.unionByName(elect(votes, self._by))
+
+    def _differing(self, labels: DataFrame, others: DataFrame) -> DataFrame:
+        """The nodes that have another class, or a label in only one of the two."""
+        new, old = (
+            rows.select(*self._key, F.struct("cls").alias(name))
+            for rows, name in ((labels, "new"), (others, "old"))
+        )
+        return new.join(old, self._key, "full").where("NOT new <=> old").select(*self._key)
+
+    def _place(self, edges: DataFrame, end: str, other_end: str) -> DataFrame:
+        if self._hubs:
+            edges = edges.withColumn("lane", F.pmod(F.hash(other_end), self._lanes(end)))
+        if self._hubs or end != "v":
+            edges = edges.repartition(self._partitions, *self._route(end))
+        placed = edges.sortWithinPartitions(*self._route(end)).persist()
+        # The planner relies on a cache's partitioning only once the cache is filled.
+        placed.write.format("noop").mode("append").save()
+        return placed
+
+    def _meet(self, placed: DataFrame, nodes: DataFrame, end: str, how: str) -> DataFrame:
+        if self._hubs:
+            nodes = nodes.withColumn("lane", F.explode(F.sequence(F.lit(0), self._lanes(end) - 1)))
+        return placed.join(nodes.hint("merge"), self._route(end), how)
+
+    def _route(self, end: str) -> list[str]:
+        return [*self._by, end, "lane"] if self._hubs else [*self._by, end]
 
     def _lanes(self, node: str) -> Column:
         return F.when(F.col(node).isin(self._hubs), 4 * self._partitions).otherwise(1)
 
 
-def _plan_partitions(edges: DataFrame) -> tuple[int, list]:
-    """The number of partitions that suits the graph, and its hubs, from one pass over it."""
+def _plan_partitions(edges: DataFrame) -> tuple[int, int, list]:
+    """The graph's size, the number of partitions that suits it, and its hubs, from one pass."""
     most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The group "all" counts the edges; it and every possible hub are among the busiest groups.
     ends = edges.selectExpr("stack(3, 'out', u, 'in', v, 'all', NULL) AS (end, node)")
@@ -164,4 +242,4 @@ def _plan_partitions(edges: DataFrame) -> tuple[int, list]:
     partitions = max(2, min(most, math.ceil(size / MIN_PARTITION_EDGES)))
     hub_degree = max(size / partitions, MIN_PARTITION_EDGES)
     hubs = {row.node for row in busiest if row.end != "all" and row.degree > hub_degree}
-    return partitions, sorted(hubs)
+    return size, partitions, sorted(hubs)

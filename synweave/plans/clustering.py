@@ -133,7 +133,7 @@ def settle_graph(
     edges: DataFrame, max_passes: int = DEFAULT_STEPS, weighting: str = "TOP", mode: str = "in_turn"
 ) -> SettledClusters:
     """Cluster from scratch with the nodes voting in turn, until a pass changes nothing."""
-    labels = materialize(settle_labels(graph_edges(edges), max_passes, weighting, mode))
+    labels = settle_labels(graph_edges(edges), max_passes, weighting, mode)
     last_change = labels.agg(F.max("last_change")).first()[0] or 0
     passes, settled = min(last_change + 1, max_passes), last_change < max_passes
     log.info("%d passes run; the labels %s", passes, "settled" if settled else "did not settle")

@@ -12,7 +12,8 @@ from functools import wraps
 from typing import ParamSpec
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from synweave.folders import locate
 
@@ -52,12 +53,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of narrow rows that are read back whole, such as one step's labels."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return a scan of it.
 
@@ -76,6 +71,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _add_to_scope(table)
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of some SQL ``aggregates``, which cost no job of their own."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, *map(F.expr, aggregates)))
+    return table, list(observation.get.values())
+
+
 def release(table: DataFrame) -> None:
     """Remove a table made by ``materialize``. Any other DataFrame is left alone."""
     if path := _table_paths.pop(table, None):
@@ -103,7 +105,9 @@ def stores_result(operator: Callable[_Arguments, DataFrame]) -> Callable[_Argume
     @wraps(operator)
     def stored(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
         with scratch_scope():
-            result = materialize(operator(*args, **kwargs))
+            result = operator(*args, **kwargs)
+            if result not in _scope.get():
+                result = materialize(result)
             _scope.get().remove(result)
         return _add_to_scope(result)
 

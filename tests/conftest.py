@@ -7,6 +7,12 @@ from synweave.sources.tables import SCHEMAS
 from tests.awkward_lexicon import awkward_tables
 from tests.support import write_rows
 
+# Options for a JVM that runs many small jobs and no long one.
+QUICK_START = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=400m -Xms3g"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +27,7 @@ def spark(tmp_path_factory):
             # On a few hundred rows, preparing a plan takes longer than running it.
             "spark.sql.codegen.wholeStage": "false",
             "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
             "spark.synweave.stored.buckets": "2",

@@ -4,6 +4,8 @@ import random
 from datetime import UTC, datetime, timedelta
 from itertools import combinations
 
+from synweave.operators import blocks
+
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
 
@@ -32,3 +34,9 @@ def edit(change_id, src, dst, weight=None, hours=0.0):
     """A row of ``edge_changes``: an upsert, or without a weight a delete."""
     op = "delete" if weight is None else "upsert"
     return change_id, START + timedelta(hours=hours), START, op, src, dst, weight
+
+
+def limit_blocks(monkeypatch, edges):
+    """Cut graphs into blocks of so many edges for the length of a test."""
+    monkeypatch.setattr(blocks, "MIN_BLOCK_EDGES", edges)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_EDGES", edges)

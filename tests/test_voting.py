@@ -4,15 +4,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from synweave import cluster_graph, settle_graph
-from synweave.operators import blocks, in_task, small_graphs, voting
+from synweave.operators import blocks, in_task, small_graphs, turn_voting, voting
 from synweave.operators.turn_voting import ascending, scattered, vote_in_turn
 from synweave.operators.voting import in_first_half, own_labels, vote_simultaneously
 from synweave.queries.clustering import graph_clustering_halves, graph_clustering_settled
 from synweave.settings import WEIGHTINGS
 from tests import brute_force
-from tests.graphs import clique, random_graph, symmetric
+from tests.graphs import clique, limit_blocks, random_graph, symmetric
 from tests.support import assert_same_rows, executed_plan, rows_of, table_rows
 
 LABELS = "node BIGINT, cls BIGINT"
@@ -65,6 +66,44 @@ def test_a_step_shuffles_labels_and_votes_but_no_edges(frame):
     above_the_edges = plan.partition("InMemoryTableScan")[0]
     assert "SortMergeJoin" in above_the_edges
     assert above_the_edges.count("Exchange") == 1
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_extreme_totals_and_classes_are_compared_exactly(frame):
+    low, high = -(2**63), 2**63 - 1
+    votes = [(1, high, 1.7e290), (1, low, 1.6e290), (2, high, 0.0), (2, high - 1, -1e-12)]
+    votes += [(3, low, 2.0), (3, None, 2.0), (4, low, 1.0), (4, low + 1, 1.000000001)]
+    elected = voting.elect(frame(votes, f"{LABELS}, weight DOUBLE"))
+    assert rows_of(elected) == [(1, high), (2, high - 1), (3, None), (4, low + 1)]
+
+
+def test_late_steps_join_few_edges_and_change_no_label(frame, medium_lexicon, monkeypatch, caplog):
+    monkeypatch.setattr(voting, "MIN_WORKSET_EDGES", 0)
+    edges = brute_force.usable(table_rows(medium_lexicon, "sense_links"))
+    graph = frame(edges, "sense_links")
+    with caplog.at_level("INFO", voting.log.name):
+        labels = vote_simultaneously(graph, own_labels(graph, "u"), 10)
+    expected = brute_force.vote_simultaneously(edges, {u: u for u, _, _ in edges}, 10)
+    assert_same_rows(labels, expected.items())
+    joined = [record.args[0] for record in caplog.records if record.name == voting.log.name]
+    assert len(joined) >= 4 and max(joined) < len(edges) / 2 and joined[-1] < len(edges) / 4
+
+
+def test_a_workset_follows_hubs_lost_labels_and_several_graphs(frame, monkeypatch):
+    for name, value in {"MIN_WORKSET_EDGES": 0, "WORKSET_SHARE": 9, "MIN_PARTITION_EDGES": 9}.items():
+        monkeypatch.setattr(voting, name, value)
+    dying_chain = [(n, n + 1, 1.0) for n in range(500, 507)]
+    graphs = [random_graph(seed, 200, 400, hub_share=0.45) + dying_chain for seed in (1, 2)]
+    rows = [(run, *edge) for run, edges in enumerate(graphs) for edge in edges]
+    edges = frame(rows, "run INT, u BIGINT, v BIGINT, weight DOUBLE")
+    start = edges.selectExpr("run", "u AS node", "u AS cls").distinct()
+    expected = [
+        (run, *label)
+        for run, graph in enumerate(graphs)
+        for label in brute_force.vote_simultaneously(graph, {u: u for u, _, _ in graph}, 5).items()
+    ]
+    labels = vote_simultaneously(edges, start, 5, by=["run"])
+    assert_same_rows(labels.select("run", "node", "cls"), expected)
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -106,23 +145,34 @@ def test_graphs_cut_into_blocks_get_the_same_labels(
     assert_same_rows([row[:2] for row in in_tasks], expected.items())
 
     monkeypatch.setattr(small_graphs, "SMALL_GRAPH_ROWS", 10)
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 9)
+    limit_blocks(monkeypatch, 9)
     assert (max(Counter(edge[0] for edge in large).values()) > 9) == (hub_share > 0)
     assert rows_of(vote_in_turn(edges, 3, order, weighting)) == in_tasks
 
 
 def test_no_block_grows_with_the_graph(frame, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 200)
+    limit_blocks(monkeypatch, 200)
     edges = frame(random_graph(seed=3, nodes=2000, edges=9000, hub_share=0.3), "sense_links")
-    cut = blocks.cut_into_blocks(edges.selectExpr("explode(array(u, v)) AS node"), edges)
-    sizes = dict(cut.edges.groupBy("block").count().collect())
-    assert sizes.pop(blocks.HUB_BLOCK) > 2500 and max(sizes.values()) < 6 * 200
+    with blocks.cut_into_blocks(edges.selectExpr("u AS node"), edges, ascending) as cut:
+        sizes = cut.members.groupBy("block").agg(F.sum(F.size("targets"))).collect()
+        assert cut.hub_edges.count() > 2500 and max(size for _, size in sizes) < 6 * 200
+
+
+def test_a_hub_redoes_only_its_dirty_passes(frame):
+    def target(node, history, dirty_from):
+        return node, 0, [blocks.HUB_BLOCK], history, dirty_from
+
+    hub_edges = frame([(5, 1, 1.0), (5, 9, 1.0), (6, 9, 1.0), (7, 2, 1.0)], "sense_links")
+    rows = [target(1, [1, 2, 3, 4, 5, 6], 4), target(9, [9, 8, 7, 6, 5], 4), target(2, [2], None)]
+    election = turn_voting._Election(blocks.Blocks(None, None, hub_edges, 1), 10, ascending)
+    votes = election.hub_votes(frame(rows, turn_voting._LATEST))
+    assert rows_of(votes.select("node", "pass_no").distinct()) == [(5, 4), (5, 5), (5, 6), (6, 5)]
 
 
 def test_settled_clusters_match_brute_force_and_keep_their_laws(
     spark, frame, medium_lexicon, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 1000)
+    limit_blocks(monkeypatch, 1000)
     edges = brute_force.usable(table_rows(medium_lexicon, "sense_links"))
     queue = queue_of(frame, edges, scattered)
     labels, changing_passes = brute_force.vote_in_turn(edges, queue, 10)
