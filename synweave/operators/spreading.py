@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synweave.operators.components import component_roots
+from synweave.operators.distances import thin_graph_distances
 from synweave.operators.edges import undirected_links
 from synweave.operators.in_task import spread_in_pack
 from synweave.operators.joins import hub_join, stacked
+from synweave.operators.numbering import number_rows
 from synweave.operators.small_graphs import solve_small_graphs
+from synweave.operators.turn_voting import vote_in_turn
 from synweave.operators.voting import cast_votes, elect
 from synweave.scratch import materialize
 
 # After this many waves, and again after twice as many and so on, the unlabelled rest is split
-# into connected regions. Small ones finish inside a task, so a long chain costs no job per link.
+# into connected regions. Small ones finish inside a task and thin ones by their distances, so a
+# chain of any length costs no job per link.
 FIRST_SPLIT = 2
 
 _LABELS = "node BIGINT, cls BIGINT, wave INT"
@@ -32,7 +36,7 @@ def spread_classes(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         edges = materialize(hub_join(edges, front.selectExpr("node AS u"), ["u"], "left_anti"))
         if wave > split_at:
             split_at *= 2
-            finished, edges = _finish_small_regions(edges, front, wave)
+            finished, edges = _finish_regions(edges, front, wave)
             waves.append(finished)
             if edges is None:
                 break
@@ -43,10 +47,10 @@ def spread_classes(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     return stacked(waves)
 
 
-def _finish_small_regions(
+def _finish_regions(
     edges: DataFrame, front: DataFrame, wave: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The labels of all small regions of unlabelled nodes, and the edges of the other regions."""
+    """The labels of the small or thin regions of unlabelled nodes, and the edges of the others."""
     edges = materialize(hub_join(edges, front.selectExpr("node AS v", "cls"), ["v"], "left"))
     roots = component_roots(undirected_links(edges.where(F.col("cls").isNull()), ("u", "v")))
     regions = hub_join(edges, roots.toDF("u", "root"), ["u"], "left").select(
@@ -55,4 +59,32 @@ def _finish_small_regions(
     finished, rest = solve_small_graphs(
         materialize(regions), lambda pack: spread_in_pack(pack, wave), _LABELS
     )
-    return finished, None if rest is None else rest.select("u", "v", "weight")
+    if rest is None:
+        return finished, None
+
+    to_front = f"IF(cls IS NULL, 1, {wave}) AS length"
+    waves = thin_graph_distances(rest.selectExpr("graph", "u", "nvl2(cls, NULL, v) AS v", to_front))
+    if waves is None:
+        return finished, rest.select("u", "v", "weight")
+    return finished.unionByName(_elect_along_waves(rest, waves.toDF("node", "wave"), wave)), None
+
+
+def _elect_along_waves(edges: DataFrame, waves: DataFrame, first_wave: int) -> DataFrame:
+    """The labels of nodes whose waves are known: one pass of voting in turn, wave after wave.
+
+    Each class of the front stands first in the turn, as a node that votes for itself.
+    """
+    classes = edges.select("cls").dropna().distinct().withColumn("wave", F.lit(first_wave - 1))
+    queue = number_rows(waves.union(classes), ["wave", "node"], "turn")
+    is_class = F.col("wave") < first_wave
+    sources = hub_join(edges, queue.where(~is_class).toDF("u", "wave", "source"), ["u"])
+    ballots = sources.where(f"(cls IS NULL) = (wave > {first_wave})").selectExpr(
+        "source AS u", "coalesce(cls, v) AS node", "wave - 1 AS wave", "weight"
+    )
+    ballots = hub_join(ballots, queue, ["node", "wave"]).selectExpr("u", "turn AS v", "weight")
+    loops = queue.where(is_class).selectExpr("turn AS u", "turn AS v", "1D AS weight")
+
+    elected = vote_in_turn(materialize(ballots.union(loops)), passes=1)
+    names = queue.where(is_class).selectExpr("turn AS winner", "node AS cls")
+    named = hub_join(elected.selectExpr("node AS turn", "cls AS winner"), names, ["winner"])
+    return named.join(queue.where(~is_class), "turn").selectExpr("node", "cls", "int(wave) AS wave")
