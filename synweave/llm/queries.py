@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synweave.llm.bpe import with_token_ids
+from synweave.llm.collocations import mine_collocations
 from synweave.llm.columns import or_empty
 from synweave.llm.embedding_dedup import embedding_groups
+from synweave.llm.exact_dedup import mark_exact_duplicates, normalised
 from synweave.llm.html_text import with_main_text
 from synweave.llm.inputs import read_corpus_table
 from synweave.llm.language import fit_language_model, with_language
@@ -18,6 +20,8 @@ from synweave.llm.minhash import minhash_groups
 from synweave.llm.packing import cut_into_pieces, place_pieces
 from synweave.llm.pseudonyms import pseudonymise, session_key
 from synweave.llm.simhash import simhash_groups
+from synweave.llm.whitening import fit_whitening, identity_error, is_usable, with_whitened
+from synweave.scratch import materialize
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +80,51 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 best phrases of two to four words, among those that occur 30 times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its worst cut, and ``n`` all words.
+    """
+    best = mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+    return best.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that differ only in white space, and a digest of that text."""
+    docs = _texts(spark, data_dir).withColumn("text_sha256", F.sha2(normalised("text"), 256))
+    marked = mark_exact_duplicates(docs)
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def whitened_components(vectors: DataFrame, components: int = 32) -> DataFrame:
+    """Whiten quantised vectors ``(vec_id, embedding)``, with a row per usable vector and component.
+
+    Beside the ``whitened`` value stand figures to audit it by: the number ``n`` of vectors, the
+    vector's exact squared distance from their mean times ``n`` squared as ``deviation`` (null
+    beyond 64 bits), the component's ``explained`` share, and the ``identity_error`` of the result.
+    """
+    whitening = fit_whitening(vectors, components)
+    n, dimension = whitening.moments.count, len(whitening.moments.origin)
+    fitted = vectors.where(is_usable("embedding") & (F.size("embedding") == dimension))
+    by_place = fitted.selectExpr("posexplode(embedding) AS (place, x)").groupBy("place")
+    sums = sorted(by_place.agg(F.expr("sum(CAST(x AS DECIMAL(28)))")).collect())
+    totals = ", ".join(f"try_cast({total} AS BIGINT)" for _, total in sums) or "0L"
+    gaps = f"zip_with(embedding, array({totals}), (x, s) -> try_subtract(try_multiply({n}L, x), s))"
+    deviation = f"reduce({gaps}, 0L, (total, d) -> try_add(total, try_multiply(d, d))) AS deviation"
+
+    whitened = with_whitened(fitted, whitening).selectExpr("vec_id", deviation, "whitened")
+    whitened = materialize(whitened)
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, y)").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        F.col("y").alias("whitened"),
+        F.get(explained, "place").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
