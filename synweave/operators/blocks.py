@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from synweave.functions.scores import sum_or_zero
@@ -58,9 +58,7 @@ def cut_into_blocks(
     """Cut a stored graph along ``order``. ``nodes`` may have repeats, and nodes without edges."""
     degrees = edges.groupBy("u").count()
     edge_count, top_degree = degrees.agg(sum_or_zero("count"), F.max("count")).first()
-    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(1, min(most, math.ceil(edge_count / MIN_BLOCK_EDGES)))
-    size = min(MAX_BLOCK_EDGES, max(MIN_BLOCK_EDGES, edge_count // partitions))
+    partitions, size = _layout(edge_count, edges.sparkSession)
 
     hub_edges, roles = None, [nodes]
     if edge_count and top_degree > size:
@@ -85,6 +83,16 @@ def cut_into_blocks(
         members.unpersist()
 
 
+def _layout(edge_count: int, spark: SparkSession) -> tuple[int, int]:
+    """The number of partitions, and about how many edges a block has of its own."""
+    if edge_count <= min(MAX_BLOCK_EDGES, (1 + 2 * RINGS) * MIN_BLOCK_EDGES):
+        # With its rings, the smallest block could hold all of this graph. Cutting would only copy it.
+        return 1, edge_count
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, math.ceil(edge_count / MIN_BLOCK_EDGES))
+    return partitions, min(MAX_BLOCK_EDGES, max(MIN_BLOCK_EDGES, edge_count // partitions))
+
+
 def _along_order(edges: DataFrame, order: Callable[[str], Column], partitions: int) -> DataFrame:
     """``(node, home, degree, targets, weights)`` for each source."""
     anchor = F.least(order("u"), F.min(order("v")).over(Window.partitionBy("u")))

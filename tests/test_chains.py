@@ -53,15 +53,16 @@ def test_a_hub_over_a_chain_of_20_000_words(frame, exchanges):
     labels, _ = brute_force.vote_in_turn(chain, words, 10)
     groups = brute_force.groups_of(labels)
     assert_same_rows(senses, [(word, group[0]) for group in groups for word in group])
-    assert 1 < len(exchanges) < 15 and set(exchanges) == {len(words)}
+    assert len(exchanges) < 15
 
 
-def test_a_chain_that_runs_across_the_turn_order(frame, exchanges):
-    chain = symmetric(*pairwise(random.Random(1).sample(range(20_000), 20_000)))
-    labels = turn_voting.vote_in_turn(frame(chain, "sense_links"), 10)
-    expected, _ = brute_force.vote_in_turn(chain, range(20_000), 10)
+def test_chains_along_and_across_the_turn_order_span_blocks_of_the_default_size(frame, exchanges):
+    across = random.Random(1).sample(range(20_000, 40_000), 20_000)
+    chains = symmetric(*pairwise(range(20_000)), *pairwise(across))
+    labels = turn_voting.vote_in_turn(frame(chains, "sense_links"), 10)
+    expected, _ = brute_force.vote_in_turn(chains, range(40_000), 10)
     assert_same_rows(labels.select("node", "cls"), expected.items())
-    assert len(exchanges) < 15
+    assert 1 < len(exchanges) < 15 and set(exchanges) == {40_000}
 
 
 def test_a_chain_through_a_hundred_blocks_is_jumped(frame, exchanges, monkeypatch):
