@@ -4,21 +4,34 @@ Each link is filed under its end of lower degree, and a triangle is found by int
 lists of two linked nodes. A node with ``k`` neighbours of at least its own degree implies about
 ``k * k`` edge ends, so no list is longer than the square root of twice the number of edges.
 Hubs have the shortest lists of all, and their neighbours are never paired with one another.
+
+For ego graphs the nodes are also dealt into *cells*. A list travels once to each cell that holds
+some of its nodes, instead of once to each node, which is what keeps dense groups affordable.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from synweave.operators.edges import link_degrees
+from synweave.operators.in_cell import close_triangles_in_cell
 from synweave.operators.joins import hub_join
 from synweave.scratch import materialize
 
 # A node with no more edge ends than this has a short list in any order.
 BUSY_DEGREE = 48
 
+# A cell holds the lists of about so many edges, and takes so many visitors for any one node.
+CELL_EDGES = 500_000
+VISITORS_PER_LANE = 4096
+
+# A word's id has the logarithm of its degree above this bit.
+_DEGREE_SHIFT = 56
+
 _ROLES = ["ego", "member", "target"]
 _SIDES = ["to_member", "to_target", "inner_edge"]
 
@@ -26,10 +39,12 @@ _SIDES = ["to_member", "to_target", "inner_edge"]
 def with_word_ids(pairs: DataFrame) -> DataFrame:
     """Stored pairs with integer ``src`` and ``dst``, beside ``src_word`` and ``dst_word``.
 
-    A node's list travels once for each of its links, so it should hold numbers and not words.
+    Lists travel, so they should hold numbers and not words. The ids rise with the degree, give or
+    take a factor of two, so the smaller end of a link is the one to file it under.
     """
-    words = pairs.select(F.explode(F.array("src", "dst")).alias("word")).distinct()
-    ids = materialize(words.withColumn("id", F.monotonically_increasing_id()))
+    degrees = link_degrees(pairs.selectExpr("src AS a", "dst AS b"))
+    word_id = f"shiftleft(ceil(log2(degree)), {_DEGREE_SHIFT}) + monotonically_increasing_id()"
+    ids = materialize(degrees.selectExpr("node", f"{word_id} AS id"))
     for end in ("src", "dst"):
         word = f"{end}_word"
         pairs = hub_join(pairs.withColumnRenamed(end, word), ids.toDF(word, end), [word])
@@ -39,7 +54,9 @@ def with_word_ids(pairs: DataFrame) -> DataFrame:
 def triangles(links: DataFrame) -> DataFrame:
     """``(a, b, c)`` once for each triangle of stored, distinct, loop-free links."""
     lists = materialize(_file_by_degree(links).agg(F.collect_list("high").alias("above")))
-    return _close_triangles(lists).select("a", "b", "c")
+    links = lists.selectExpr("low AS a", "above AS above_a", "explode(above) AS b")
+    linked = hub_join(links, lists.toDF("b", "above_b"), ["b"])
+    return linked.select("a", "b", F.explode(F.array_intersect("above_a", "above_b")).alias("c"))
 
 
 def corners(triangle_rows: DataFrame) -> DataFrame:
@@ -54,9 +71,9 @@ def corners(triangle_rows: DataFrame) -> DataFrame:
 def edges_among_targets(pairs: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Each edge ``member -> target`` of which both ends are targets of some ``ego``.
 
-    ``pairs`` is stored and has one row per directed ``(src, dst)``, loops allowed. The
-    ``carried`` columns of the three edges involved come back in the structs ``to_member``,
-    ``to_target`` and ``inner_edge``.
+    ``pairs`` comes from ``with_word_ids`` and may have loops. The ``carried`` columns of the three
+    edges involved come back in the structs ``to_member``, ``to_target`` and ``inner_edge``. A
+    repeated pair counts once, with the columns of any of its rows.
     """
     views = ", ".join(_seen_from(*roles) for roles in permutations("abc"))
     return (
@@ -73,23 +90,43 @@ def _triangles_with_sides(pairs: DataFrame, carried: Sequence[str]) -> DataFrame
 
     A loop counts as a side, so two or all three corners may be the same node.
     """
+    visits = cell_visits(pairs, carried)
+    edge = visits.schema["links"].dataType.elementType["edge"].dataType.simpleString()
+    sides = ", ".join(f"{x}{y} {edge}" for x, y in permutations("abc", 2))
 
-    def edges_by_far_end(near_end: str) -> Column:
-        entries = f"collect_list(struct(high, edge)) FILTER (WHERE {near_end} = low)"
-        return F.map_from_entries(F.expr(entries))
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return close_triangles_in_cell(batches)
 
-    directed = pairs.selectExpr("src AS a", "dst AS b", f"struct({', '.join(carried)}) AS edge")
-    lists = materialize(
-        _file_by_degree(directed).agg(
-            edges_by_far_end("a").alias("leaving"), edges_by_far_end("b").alias("arriving")
-        )
-    )
-    lists = lists.withColumn("above", F.array_union(F.map_keys("leaving"), F.map_keys("arriving")))
-    sides = []
-    for low, high in ("ab", "ac", "bc"):
-        sides.append(f"try_element_at({low}_leaving, {high}) AS {low}{high}")
-        sides.append(f"try_element_at({low}_arriving, {high}) AS {high}{low}")
-    return _close_triangles(lists).selectExpr("a", "b", "c", *sides)
+    return visits.mapInArrow(close, f"a BIGINT, b BIGINT, c BIGINT, {sides}")
+
+
+def cell_visits(pairs: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """``(cell, is_visit, low, links)``: each list at home, and in each cell that it visits.
+
+    ``links`` has ``(high, host, is_up, edge)`` for each edge to or from a higher node, ``host``
+    being the cell in which that is visited. A node with very many visitors is at home in several
+    cells, its *lanes*, among which they spread. In each cell, those at home come first.
+    """
+    most = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = max(most, math.ceil(pairs.count() / CELL_EDGES))
+
+    def lanes(node: str) -> str:
+        degree = f"shiftleft(1L, int({node} >> {_DEGREE_SHIFT}))"
+        return f"least({cells}, 1 + {degree} DIV {VISITORS_PER_LANE})"
+
+    def cell(node: str, lane: str) -> str:
+        return f"int(pmod(hash({node}) + {lane}, {cells}))"
+
+    host = cell("high", f"pmod(xxhash64(low), {lanes('high')})")
+    link = f"(high, {host} AS host, src = low AS is_up, struct({', '.join(carried)}) AS edge)"
+    filed = pairs.selectExpr("*", "least(src, dst) AS low", "greatest(src, dst) AS high")
+    filed = filed.selectExpr("low", f"{link} AS link").repartition("low")
+    lists = filed.groupBy("low").agg(F.collect_list("link").alias("links"))
+    # A home is told from a visit by its inverted bits.
+    homes = f"transform(sequence(0L, {lanes('low')} - 1), lane -> ~{cell('low', 'lane')})"
+    places = lists.selectExpr("*", f"explode(concat({homes}, array_distinct(links.host))) AS n")
+    visits = places.selectExpr("greatest(n, ~n) AS cell", "n >= 0 AS is_visit", "low", "links")
+    return visits.repartitionById(most, "cell").sortWithinPartitions("cell", "is_visit")
 
 
 def _seen_from(ego: str, member: str, target: str) -> str:
@@ -116,13 +153,3 @@ def _file_by_degree(links: DataFrame) -> GroupedData:
     ordered = links.selectExpr("*", f"IF({a_first}, a, b) AS low", f"IF({a_first}, b, a) AS high")
     # The groups are bounded, so gathering parts of them before the shuffle would gain nothing.
     return ordered.repartition("low").groupBy("low")
-
-
-def _close_triangles(lists: DataFrame) -> DataFrame:
-    """Corners ``a, b, c`` by rising degree, with the list columns of ``a`` and ``b`` prefixed."""
-
-    def of(corner: str) -> DataFrame:
-        return lists.toDF(corner, *(f"{corner}_{name}" for name in lists.columns[1:]))
-
-    linked = hub_join(of("a").withColumn("b", F.explode("a_above")), of("b"), ["b"])
-    return linked.withColumn("c", F.explode(F.array_intersect("a_above", "b_above")))

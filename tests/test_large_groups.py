@@ -6,7 +6,15 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from synweave.operators import components, evaluation, similar_senses, similarity, small_graphs
+from synweave.operators import (
+    components,
+    evaluation,
+    in_cell,
+    similar_senses,
+    similarity,
+    small_graphs,
+    triangles,
+)
 from synweave.operators.ego import strongest_ego_graphs
 from synweave.operators.joins import hub_join, with_group_totals
 from synweave.operators.numbering import number_rows, number_within
@@ -83,6 +91,35 @@ def test_the_size_limit_spares_a_clique_its_triangles(spark):
     assert rows_of(sizes) == [(4, 5 * words)]
 
 
+def test_the_lists_of_a_clique_travel_once_per_cell(spark):
+    words, cells = 100, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = spark.range(words**2).selectExpr(f"id DIV {words} AS src", f"id % {words} AS dst")
+    pairs = triangles.with_word_ids(edges)
+    visits = triangles.cell_visits(pairs, ["src"])
+    lists, links = visits.selectExpr("count(*)", "sum(size(links))").first()
+    assert lists <= (cells + 1) * words and links <= (cells + 1) * words**2
+    assert triangles.edges_among_targets(pairs, ["src"]).count() == words**3
+
+
+def test_small_cells_and_lanes_give_the_same_ego_graphs(
+    spark, small_lexicon, monkeypatch, configure
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(triangles, "CELL_EDGES", 100)
+    monkeypatch.setattr(triangles, "VISITORS_PER_LANE", 8)
+    monkeypatch.setattr(in_cell, "WEDGES_AT_ONCE", 20)
+    expected = run_sql(neighbourhoods_sql.EGO_GRAPHS, small_lexicon)
+    assert_same_rows(neighbourhoods.ego_graphs(spark, small_lexicon), expected)
+
+
+def test_the_visitors_of_a_hub_spread_over_its_lanes(spark, monkeypatch):
+    monkeypatch.setattr(triangles, "CELL_EDGES", 200)
+    monkeypatch.setattr(triangles, "VISITORS_PER_LANE", 100)
+    star = triangles.with_word_ids(spark.range(1, 4000).selectExpr("0L AS src", "id AS dst"))
+    sizes = triangles.cell_visits(star, ["src"]).where("is_visit").groupBy("cell").count()
+    assert max(size for _, size in sizes.collect()) < 300
+
+
 def test_classes_spread_alike_through_large_regions(spark, make_lexicon, monkeypatch):
     monkeypatch.setattr(small_graphs, "SMALL_GRAPH_ROWS", 6)
     long_chain, short_chain = [1, *range(10, 20), 3], [2, 30, 31, 32, 33]
