@@ -1,6 +1,10 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and running jobs in it side by side."""
 
-from pyspark import SparkConf, SparkContext
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -27,3 +31,21 @@ def submitted_settings() -> dict[str, str]:
     """Those of the recommended settings for which ``spark-submit`` was given a value."""
     given = {key: SparkContext.getSystemProperty(key) for key in RECOMMENDED_SETTINGS}
     return {key: value for key, value in given.items() if value is not None}
+
+
+@contextmanager
+def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yields a function that starts ``job(*arguments)`` beside the caller's own work.
+
+    The block ends when all those jobs have ended, and raises the first of their errors.
+    """
+    started = []
+
+    def start(job: Callable, *arguments: object) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(job), *arguments))
+        return started[-1]
+
+    with ThreadPoolExecutor() as pool:
+        yield start
+    for job in started:
+        job.result()
