@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from synweave.folders import require_absent
 from synweave.operators.clusters import member_lists, name_by_first_node, rank_classes
+from synweave.operators.colouring import vote_by_colours
 from synweave.operators.diagnostics import class_graph
 from synweave.operators.edges import usable_edges, word_mentions
 from synweave.operators.joins import hub_join, with_group_totals
@@ -76,6 +77,13 @@ def cluster_words(
 
     Every source starts as its own class, and no word is split into senses.
     """
+    listed = F.sort_array(F.collect_list("word")).alias("words")
+    ranked = rank_classes(label_words(edges, steps, weighting), listed)
+    return ranked.select("cluster_no", "size", "words")
+
+
+def label_words(edges: DataFrame, steps: int = DEFAULT_STEPS, weighting: str = "TOP") -> DataFrame:
+    """``(node, cls, word)`` for each word in a cluster of ``cluster_words``."""
     require_columns(edges, "edges", ["src", "dst", "weight"])
     edges = materialize(usable_edges(edges.select("src", "dst", "weight")))
     words = number_rows(word_mentions(edges).select("word"), ["word"], "node")
@@ -84,8 +92,7 @@ def cluster_words(
     edges = materialize(edges.select("u", "v", "weight"))
 
     labels = vote_simultaneously(reweight(edges, weighting), own_labels(edges, "u"), steps)
-    listed = F.sort_array(F.collect_list("word")).alias("words")
-    return rank_classes(labels.join(words, "node"), listed).select("cluster_no", "size", "words")
+    return labels.join(words, "node")
 
 
 def run_clustering(
@@ -122,10 +129,12 @@ def vote_under_weightings(
 
 
 def settle_labels(edges: DataFrame, passes: int, weighting: str, mode: str) -> DataFrame:
-    """``(node, cls, last_change)`` for the ends of stored edges, in either settling mode."""
+    """``(node, cls, last_change)`` for the ends of stored edges, in any settling mode."""
     check_choice("settling mode", mode, SETTLING_MODES)
     if mode == "in_halves":
         return vote_in_halves(edges, passes, weighting)
+    if mode == "by_colours":
+        return vote_by_colours(edges, passes, weighting)
     return vote_in_turn(edges, passes, scattered, weighting)
 
 

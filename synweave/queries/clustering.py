@@ -38,6 +38,12 @@ def graph_clustering_settled(
     return run.clusters
 
 
+def graph_clustering_coloured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's cluster when the graph is coloured first and one colour votes at a time."""
+    links = read_table(spark, data_dir, "sense_links")
+    return clustering.settle_graph(links, mode="by_colours").clusters
+
+
 def edge_file_clustering(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

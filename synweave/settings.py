@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 WEIGHTINGS = ("TOP", "DIST_LOG", "DIST_NOLOG")
-SETTLING_MODES = ("in_turn", "in_halves")
+SETTLING_MODES = ("in_turn", "by_colours", "in_halves")
 GLOBAL_MODES = ("simultaneous", *SETTLING_MODES)
 REPEAT_RULES = ("keep", "sum", "max")
 DEFAULT_STEPS = 10
@@ -31,8 +31,9 @@ class InductionSettings:
         global_weighting: How votes are damped in the graph of senses.
         global_mode: ``simultaneous`` lets all senses vote at once, which is the cheapest;
             ``in_turn`` lets them vote one after another, so that two senses linked only to each
-            other merge instead of swapping labels for ever; ``in_halves`` comes close to that by
-            letting half of the senses vote at a time, which costs less on a very large graph.
+            other merge instead of swapping labels for ever; ``by_colours`` does the same in an
+            order that suits large graphs without tight groups; ``in_halves`` comes close to it by
+            letting half of the senses vote at a time, which costs least on a very large graph.
         repeats: What repeated edges mean: ``keep`` counts each in votes and degrees, ``sum`` and
             ``max`` first make them one edge of that weight.
         split_unattached: Give each neighbour that joins no class a sense of its own, instead of
