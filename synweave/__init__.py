@@ -1,6 +1,7 @@
 """Word senses and synsets from synonym graphs, on Apache Spark."""
 
 from synweave.plans.clustering import cluster_graph, cluster_words, run_clustering, settle_graph
+from synweave.plans.comparison import compare_methods
 from synweave.plans.induction import (
     cluster_inventory,
     count_stable_synsets,
@@ -9,6 +10,7 @@ from synweave.plans.induction import (
     run_induction,
     run_inductions,
     run_sense_induction,
+    run_streamed_induction,
 )
 from synweave.plans.refresh import SynsetStore
 from synweave.plans.resumable import ResumableInduction
@@ -21,6 +23,7 @@ __all__ = [
     "cluster_graph",
     "cluster_inventory",
     "cluster_words",
+    "compare_methods",
     "count_stable_synsets",
     "induce_synset_members",
     "induce_synsets",
@@ -28,5 +31,6 @@ __all__ = [
     "run_induction",
     "run_inductions",
     "run_sense_induction",
+    "run_streamed_induction",
     "settle_graph",
 ]

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from synweave.folders import require_absent
 from synweave.plans.clustering import run_clustering
-from synweave.plans.induction import run_induction, run_sense_induction
+from synweave.plans.induction import run_induction, run_sense_induction, run_streamed_induction
 from synweave.queries.catalog import all_queries
 from synweave.scratch import NoSharedFolderError
 from synweave.session import build_session, submitted_settings
@@ -40,7 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _induce(given: argparse.Namespace) -> None:
     options = {option.name: getattr(given, option.name) for option in fields(InductionSettings)}
     settings = InductionSettings(**options)
-    job = run_sense_induction if given.senses_only else run_induction
+    to_synsets = run_streamed_induction if given.streamed else run_induction
+    job = run_sense_induction if given.senses_only else to_synsets
     job(_session(given), given.edges, given.output, settings, given.strict, given.quarantine)
 
 
@@ -91,6 +92,9 @@ def _parser() -> argparse.ArgumentParser:
     induce.add_argument(
         "--senses-only", action="store_true", help="write the sense inventory instead of synsets"
     )
+    induce.add_argument(
+        "--streamed", action="store_true", help="write synsets of any size without gathering them"
+    )
     induce.set_defaults(command=_induce, **vars(DEFAULT_SETTINGS))
 
     cluster = commands.add_parser("cluster", parents=[on_files], help="cluster words as they are")

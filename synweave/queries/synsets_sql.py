@@ -29,6 +29,11 @@ WITH {_RANKED_NODES}
 SELECT synset_id, size, string_agg(word, ', ' ORDER BY node) AS words FROM ranked GROUP BY ALL
 """
 
+SYNSET_EXPORT_STREAMED = f"""
+SELECT synset_id, size, strlen(concat_ws(chr(9), synset_id, size, words)) + 1 AS n_bytes
+FROM ({SYNSET_EXPORT})
+"""
+
 SYNSET_MEMBERS = f"WITH {_RANKED_NODES} SELECT * FROM ranked"
 
 CLUSTER_RANK_SLICE = f"""
