@@ -48,10 +48,16 @@ class Format:
     def is_valid(self, found: Column) -> Column:
         return F.lit(True)
 
+    def valid_part(self, found: Column) -> Column:
+        """The identifier at the start of a match, or null if there is none."""
+        return F.when(self.is_valid(found), found)
+
     def read(self, found: Column) -> Column:
         def as_digit(symbol: Column) -> Column:
-            alphabet = self._alphabet_of(symbol)
-            return digit(F.position(symbol, alphabet) - 1, F.length(alphabet))
+            def among(alphabet: Column) -> Column:
+                return digit(F.position(symbol, alphabet) - 1, F.length(alphabet))
+
+            return let(self._alphabet_of(symbol), among)
 
         return F.transform(_matches(found, self.symbol), as_digit)
 
@@ -65,7 +71,21 @@ class Format:
         return interleave(F.split(found, self.symbol), symbols)
 
     def _alphabet_of(self, symbol: Column) -> Column:
-        return F.filter(F.lit(list(self.alphabets)), lambda letters: letters.contains(symbol))[0]
+        holding = F.filter(F.lit(list(self.alphabets)), lambda letters: letters.contains(symbol))
+        return F.get(holding, 0)
+
+
+class EmailAddress(Format):
+    """A symbol outside the alphabets is permuted among its like in its row of 128 code points."""
+
+    def _alphabet_of(self, symbol: Column) -> Column:
+        first = F.ascii(symbol).bitwiseAND(-128)
+        codes = F.transform(F.sequence(first, first + 127), lambda n: F.lpad(F.hex(n), 8, "0"))
+        row = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+        sorts = F.lit([r"\p{Ll}", r"\p{Lu}", r"\p{N}", r"\p{Lo}\p{Lm}\p{Lt}"])
+        own = F.filter(sorts, lambda sort: F.rlike(symbol, F.format_string("[%s]", sort)))
+        unlike = F.format_string(f"[^%s]|[{''.join(self.alphabets)}]", own[0])
+        return F.coalesce(super()._alphabet_of(symbol), F.regexp_replace(row, unlike, ""))
 
 
 class CardNumber(Format):
@@ -86,7 +106,13 @@ class BankAccount(Format):
     """An IBAN: a country, two check digits modulo 97, and the account."""
 
     def is_valid(self, found: Column) -> Column:
-        return _iban_remainder(found) == 1
+        return found.rlike(r"(?:\w ?){15}") & (_iban_remainder(found) == 1)
+
+    def valid_part(self, found: Column) -> Column:
+        """A short word after the account, such as a currency, looks like one more of its groups."""
+        groups = F.sequence(F.size(F.split(found, " ")), F.lit(1))
+        starts = F.transform(groups, lambda n: F.array_join(F.slice(F.split(found, " "), 1, n), " "))
+        return F.get(F.filter(starts, lambda start: self.is_valid(start)), 0)
 
     def write(self, found: Column, values: Column) -> Column:
         def with_check_digits(iban: Column) -> Column:
@@ -151,23 +177,25 @@ class CalendarDate(Format):
 
 _CASED = (ascii_lowercase, ascii_uppercase, _CYRILLIC, _CYRILLIC.upper())
 _ADDRESS_ALPHABETS = (decimal_digits, *_CASED, _ACCENTED, _ACCENTED[:-1].upper() + "ẞ")
+_IN_WORD = r"\p{L}\p{N}\p{M}"
 _MONTH = f"(?:{'|'.join(_MONTHS)})"
 
 # A candidate takes the first of these formats that it matches and is valid in.
 FORMATS = (
-    # The top-level domain stays.
-    Format(
+    # The top-level domain stays. A domain name has at most 127 labels, of at most 63 characters.
+    EmailAddress(
         "email",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
-        symbol=rf"[{''.join(_ADDRESS_ALPHABETS)}](?=.*\.)",
+        rf"(?<![{_IN_WORD}._%+-])[._%+-]*+[{_IN_WORD}._%+-]++"
+        rf"@(?:[{_IN_WORD}-]++\.){{1,126}}[\p{{L}}\p{{M}}]{{2,63}}",
+        symbol=r"[\p{L}\p{N}](?![\p{L}\p{M}]{0,62}+$)",
         alphabets=_ADDRESS_ALPHABETS,
     ),
     # The name of the setting stays, and a hexadecimal value stays hexadecimal.
     Format(
         "secret",
         r"(?i:(?:access|api|auth)?(?:key|token)|password|secret)[\"']? {0,2}[:=] {0,2}[\"']?"
-        r"(?=[A-Za-z_+/-]{0,255}+\d)[\w+/-]{16,1024}+",
-        symbol=r"[A-Za-z\d](?=[^:=]*+$)",
+        r"(?=[A-Za-z_+/.-]*+\d)[\w+/.-]{15,}[\w+/-]",
+        symbol=r"[A-Za-z\d](?![^:=]{0,20}+[:=])",
         alphabets=(decimal_digits, "abcdef", ascii_lowercase[6:], "ABCDEF", ascii_uppercase[6:]),
     ),
     BankAccount(
@@ -187,7 +215,7 @@ FORMATS = (
     Format(
         "phone",
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ -]?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
-        r"|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}",
+        r"|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}|[2-9]\d{2} [2-9]\d{2}[ -]\d{4}",
         symbol=r"\d(?=(?:\D*\d){0,9}$)",
     ),
     Format("phone", r"\+[2-9](?:[ ()-]{0,2}\d){7,14}(?!\.\d)", symbol=r"(?<=.{3})\d"),

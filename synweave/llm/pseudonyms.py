@@ -6,6 +6,7 @@ shared a value still do. Nothing is shuffled and no table of pseudonyms exists.
 """
 
 import logging
+import secrets
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,31 +14,43 @@ from pyspark.sql import functions as F
 
 from synweave.llm.columns import let, spare_name
 from synweave.llm.feistel import permute
-from synweave.llm.identifiers import FORMATS, Format, interleave
+from synweave.llm.identifiers import FORMATS, Format
 
 KEY_SETTING = "spark.synweave.pseudonyms.secret"
 KINDS = frozenset(form.kind for form in FORMATS)
 
-_TRIAL_KEY = "a public key for trial runs"
+# A text is rewritten in stretches of so many candidates, so that it isn't copied for each of them.
+_STRETCH = 256
+_PROGRESS = "struct<text: string, covered: int, replaced: bigint, kinds: array<string>>"
 
 log = logging.getLogger(__name__)
 
+_default_key: str | None = None
+
+
+def set_default_key(key: str | None) -> None:
+    """Choose the key for sessions that have no ``KEY_SETTING``."""
+    global _default_key
+    _default_key = key
+
 
 def session_key(spark: SparkSession) -> str:
-    """The key in the session's ``KEY_SETTING``, or else, with a warning, a public one."""
-    key = spark.conf.get(KEY_SETTING, None)
+    """The session's ``KEY_SETTING``, or the default key. Without either, a random key is set."""
+    key = spark.conf.get(KEY_SETTING, None) or _default_key
     if not key:
-        log.warning("%s is not set: anyone can reverse these pseudonyms", KEY_SETTING)
-    return key or _TRIAL_KEY
+        log.warning("%s is not set: these pseudonyms will match no other run's", KEY_SETTING)
+        spark.conf.set(KEY_SETTING, key := secrets.token_hex(32))
+    return key
 
 
 def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
     """Replace the identifiers in ``text``; add ``n_replaced`` and the sorted ``replaced_kinds``.
 
     What only looks like an identifier stays: a card number or an IBAN with a wrong check digit, an
-    impossible date, address or social security number. Of overlapping candidates the leftmost is
-    taken. Null and empty texts stay as they are, with nothing replaced. Texts of any length are
-    searched whole, and repeated rows stay equal.
+    impossible date, address or social security number. Every candidate is validated first, and of
+    valid ones that overlap the leftmost is taken. Null and empty texts stay as they are, with
+    nothing replaced. Texts and secrets may have any length, and repeated rows stay equal. Other
+    columns stay, except those with an added name, and no rows give no rows.
 
     Whoever has ``key`` can reverse the pseudonyms. It is part of the query plan, so plans and
     event logs must be kept as safe as the key.
@@ -49,37 +62,79 @@ def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> D
     formats = [form for form in FORMATS if form.kind in kinds]
     # A candidate is not part of a longer word or number, but a date may run on into a time.
     choices = "|".join(dict.fromkeys(form.pattern for form in formats))
-    pattern = rf"(?<![\p{{Ll}}\p{{Lu}}\d])(?:{choices})(?:(?![\p{{Ll}}\p{{Lu}}\d])|(?=T\d))"
+    start = rf"(?<![\p{{Ll}}\p{{Lu}}\d])(?=({choices})(?:(?![\p{{Ll}}\p{{Lu}}\d])|(?=T\d)))"
 
     # Most texts have neither a digit nor an at sign, which is much faster to find out.
     searched = F.when(F.col("text").rlike("[0-9@]"), F.col("text")).otherwise("")
-    candidates = F.regexp_extract_all(searched, F.lit(pattern), 0)
-    outcomes = F.transform(candidates, lambda candidate: _outcome(candidate, formats, key))
+    candidates = F.regexp_extract_all(searched, F.lit(start), 1)
 
-    name = spare_name(docs, "outcomes")
-    replaced = F.array_compact(F.col(name).kind)
-    rewritten = interleave(F.split("text", pattern), F.col(name).written)
+    def outcome(found: Column) -> Column:
+        # The added space makes sure of a piece before the first candidate.
+        pieces = F.split(F.concat(F.lit(" "), "text"), start)
+        rewritten = let(pieces, lambda bound: _rewritten(bound, found, formats, key))
+        return F.when(F.exists(found, lambda one: one.isNotNull()), rewritten)
+
+    name = spare_name(docs, "outcome")
+    validated = F.transform(candidates, lambda candidate: _validated(candidate, formats))
     results = {
-        "text": F.when(F.size(replaced) > 0, rewritten).otherwise(F.col("text")),
-        "n_replaced": F.size(replaced).cast("long"),
-        "replaced_kinds": F.sort_array(F.array_distinct(replaced)),
+        "text": F.coalesce(F.substr(F.col(name).text, F.lit(2)), "text"),
+        "n_replaced": F.coalesce(F.col(name).replaced, F.lit(0)),
+        "replaced_kinds": F.sort_array(F.coalesce(F.col(name).kinds, F.array())),
     }
-    return docs.withColumn(name, outcomes).withColumns(results).drop(name)
+    return docs.withColumn(name, let(validated, outcome)).withColumns(results).drop(name)
+
+
+def _validated(candidate: Column, formats: Sequence[Format]) -> Column:
+    """The number of the first ``form`` in which a candidate holds a valid ``value``, or null."""
+
+    def in_format(number: int, form: Format) -> Column:
+        def numbered(value: Column) -> Column:
+            both = F.struct(F.lit(number).alias("form"), value.alias("value"))
+            return F.when(value.isNotNull(), both)
+
+        fits = candidate.rlike(f"^(?:{form.pattern})$")
+        return F.when(fits, let(form.valid_part(candidate), numbered))
+
+    return F.coalesce(*(in_format(number, form) for number, form in enumerate(formats)))
+
+
+def _rewritten(pieces: Column, found: Column, formats: Sequence[Format], key: str) -> Column:
+    """The ``_PROGRESS`` at the end of a text that is cut into ``pieces`` before each candidate.
+
+    ``covered`` counts the coming characters that belong to an identifier already replaced.
+    """
+
+    def progress(*fields: Column) -> Column:
+        return F.struct(*fields).cast(_PROGRESS)
+
+    def add_piece(done: Column, place: Column) -> Column:
+        piece, candidate = pieces[place + 1], found[place]
+
+        def after(written: Column, covered: Column, replaced: Column, kinds: Column) -> Column:
+            text = F.concat(done.text, written, F.substr(piece, covered + 1))
+            return progress(text, F.greatest(covered - F.length(piece), F.lit(0)), replaced, kinds)
+
+        kind = F.lit([form.kind for form in formats])[candidate.form]
+        pseudonym = let(candidate, lambda bound: _pseudonym(bound, kind, formats, key))
+        kinds = F.array_union(done.kinds, F.array(kind))
+        taken = after(pseudonym, F.length(candidate.value), done.replaced + 1, kinds)
+        passed = after(F.lit(""), done.covered, done.replaced, done.kinds)
+        return F.when(candidate.isNotNull() & (done.covered == 0), taken).otherwise(passed)
 
+    def add_stretch(done: Column, first: Column) -> Column:
+        def joined(last: Column) -> Column:
+            return last.withField("text", F.concat(done.text, last.text))
 
-def _outcome(candidate: Column, formats: Sequence[Format], key: str) -> Column:
-    """A struct of the candidate's ``kind``, null if it is not valid, and what is ``written``."""
+        places = F.sequence(first, F.least(first + _STRETCH, F.size(found)) - 1)
+        return F.aggregate(places, done.withField("text", F.lit("")), add_piece, joined)
 
-    def fits(form: Format) -> Column:
-        return F.when(candidate.rlike(f"^(?:{form.pattern})$"), form.is_valid(candidate))
+    firsts = F.sequence(F.lit(0), F.size(found) - 1, F.lit(_STRETCH))
+    return F.aggregate(firsts, progress(pieces[0], F.lit(0), F.lit(0), F.array()), add_stretch)
 
-    def replace(chosen: Column) -> Column:
-        def by_format(value: Callable[[Format], Column]) -> Column:
-            return F.coalesce(*(F.when(chosen == n, value(form)) for n, form in enumerate(formats)))
 
-        kind = by_format(lambda form: F.lit(form.kind))
-        values = permute(by_format(lambda form: form.read(candidate)), key, kind).value
-        written = let(values, lambda new: by_format(lambda form: form.write(candidate, new)))
-        return F.struct(kind.alias("kind"), F.coalesce(written, candidate).alias("written"))
+def _pseudonym(found: Column, kind: Column, formats: Sequence[Format], key: str) -> Column:
+    def by_format(value: Callable[[Format], Column]) -> Column:
+        return F.coalesce(*(F.when(found.form == n, value(form)) for n, form in enumerate(formats)))
 
-    return let(F.coalesce(*(F.when(fits(form), n) for n, form in enumerate(formats))), replace)
+    values = permute(by_format(lambda form: form.read(found.value)), key, kind).value
+    return let(values, lambda new: by_format(lambda form: form.write(found.value, new)))

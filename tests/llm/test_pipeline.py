@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from synweave.scratch import materialize
 from tests.llm.corpus import edited, prose
@@ -52,3 +54,17 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
 def test_most_of_the_given_documents_are_packed(spark, small_lexicon):
     packed = corpus_pipeline.run(spark, small_lexicon).select("doc_id").distinct().count()
     assert 170 < packed < 200
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_each_later_stage_takes_odd_rows_on_its_own(spark, frame, name, stage):
+    texts = {1: None, 2: "", 3: prose(3, 100_000), 4: prose(4, 30), None: prose(5, 30)}
+    rows = [(doc_id, text, None, None, None) for doc_id, text in texts.items()]
+    found = stage(spark, frame(rows, DOCUMENTS), "").collect()
+    if name == "best_fit_packing":
+        assert {piece.doc_id for piece in found} == texts.keys()
+        assert [piece.length for piece in found if piece.doc_id in (1, 2)] == [1, 1]
+    else:
+        copies = [2] if name == "simhash_near_dedup" else []
+        kept = {doc_id: text for doc_id, text in texts.items() if doc_id not in copies}
+        assert {row.doc_id: row.text for row in found} == kept
