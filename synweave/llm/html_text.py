@@ -4,8 +4,9 @@ Every paragraph earns points for its length and its commas and passes them to it
 to each level. An element's score is discounted by the share of its text that lies in links. The
 best container is kept, with those of its siblings that read like a continuation of it.
 
-Page furniture earns no points. Reader comments are prose too and often outweigh the article, so
-where no name gives them away they are known by their heading or by their repeated bylines.
+What a tag or a role marks as page furniture earns no points. A suspect class or id is only a penalty:
+if the best prose lies inside such an element all the same, it stays. Reader comments are prose too
+and often outweigh the article, so they are also known by their heading or their repeated bylines.
 """
 
 import re
@@ -57,12 +58,18 @@ _FURNITURE_COMPOUND = re.compile(
     f"(?:main|site|sub|top|user)?(?:{'|'.join(sorted(_FURNITURE_WORDS))})"
     "(?:area|bar|block|box|form|links|list|section|slot|unit|wrap|wrapper)?"
 )
+# These of them name what others wrote, and never a page's layout or an article's topic.
+_FOREIGN_WORD = re.compile("ads?|advert.*|.*comment.*|consent|cookie.*|disqus|promo|repl.*|sponsor.*")
 # Inside an article these words name its own parts.
 _OUTER_FURNITURE_WORDS = frozenset("discussion header respond responses".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | set("body content main text".split())
 # Classes such as "has-sidebar" describe the page and not the element that bears them.
-_PAGE_STATE = re.compile(r"(?<!\S)\S*\b(?:category|has|no|tag|with)[-_]\S*")
+_PAGE_STATE = re.compile(
+    r"(?<!\S)\S*(?:\b(?:category|has|no|tag|with)[-_]\S*|[-_](?:closed|disabled|enabled|open)\b)"
+)
+# Python refuses to read a number of thousands of digits. Eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Headings over reader comments, and what their bylines say, in English, German, French and Spanish.
@@ -82,6 +89,8 @@ FULL_PARAGRAPH_CHARS = 25
 MAX_BYLINE_CHARS = 60
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS = 25
+SUSPECT_FACTOR = 0.05
+MIN_SUSPECT_POINTS = 4
 MIN_SIBLING_POINTS = 10
 MIN_SIBLING_SHARE = 0.2
 
@@ -92,7 +101,8 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined in page order by one line break. Null or empty html, and a page without an article, give
     the empty text. Broken markup is read as far as it goes; neither the length of a page nor its
-    depth is limited. Of equally good containers the first wins. Repeated rows stay repeated.
+    depth is limited. Of equally good containers the first wins. Repeated rows stay repeated,
+    other columns stay unless they are named ``text``, and no rows give no rows.
     """
 
     def extract(batches: Iterator[pa.Array]) -> Iterator[tuple]:
@@ -107,7 +117,8 @@ def main_text(html: str | None) -> str:
     page = _Page(html or "")
     blocks = _content_blocks(page)
     for block in blocks:
-        _pass_points(block)
+        for receiver, share in _shares_of_points(block):
+            receiver.points += share
     candidates = [element for element in page.elements if element.score > 0]
     if not candidates:
         return ""
@@ -136,6 +147,8 @@ class _Element:
     named_content: bool = False
     in_article: bool = False
     has_title: bool = False
+    has_heading: bool = False
+    stands_alone: bool = False
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -150,6 +163,10 @@ class _Element:
         bonus = CONTENT_BONUS if self.seems_content and self.points else 0
         return (self.points + bonus) * (1 - self.link_density)
 
+    @property
+    def is_foreign(self) -> bool:
+        return any(map(_FOREIGN_WORD.fullmatch, self.names))
+
     @property
     def is_paragraph(self) -> bool:
         stands_in = self.tag == "div" and self.blocks == 1 and not self.seems_content
@@ -195,10 +212,11 @@ class _Page(HTMLParser):
         # For each open tag: its name, the block element around its text, and whether it hides it.
         self._open = [("body", self.elements[0], False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self._link_depth = 0
+        self._link_depth = self._suspect_depth = 0
         self._words: list[str] = []
         self._link_chars = 0
-        self.feed(html.removeprefix("\ufeff"))
+        self._has_plain_text = False
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
         self.close()
         self._end_block()
 
@@ -217,7 +235,9 @@ class _Page(HTMLParser):
             self.elements.append(around := element)
         else:
             in_code = around.tag == "pre" or self._depths["code"]
-            hidden = hidden or element.is_furniture or (element.seems_furniture and not in_code)
+            hidden = hidden or element.is_furniture
+            if element.seems_furniture and not in_code:
+                self._suspect_depth = self._suspect_depth or len(self._open)
         if tag == "a" and "href" in attributes:
             self._link_depth = len(self._open)
         self._depths[tag].append(len(self._open))
@@ -231,12 +251,14 @@ class _Page(HTMLParser):
         if self._depths[tag]:
             depth = self._depths[tag][-1]
             _, around, hidden = self._open[depth]
-            if tag in _BLOCK_TAGS or hidden or around is self._open[-1][1]:
+            is_marked = hidden or depth == self._suspect_depth
+            if tag in _BLOCK_TAGS or is_marked or around is self._open[-1][1]:
                 self._close_down_to(depth)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
             self._words.append(data)
+            self._has_plain_text |= not (self._suspect_depth or data.isspace())
             if self._link_depth:
                 self._link_chars += len(data.strip())
 
@@ -254,11 +276,14 @@ class _Page(HTMLParser):
             self._depths[self._open.pop()[0]].pop()
         if self._link_depth >= depth:
             self._link_depth = 0
+        if self._suspect_depth >= depth:
+            self._suspect_depth = 0
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._words).split()):
+        """Suspect inline elements go only if a block has nothing else, never from a sentence."""
+        if self._has_plain_text and (text := " ".join("".join(self._words).split())):
             self.blocks.append(_Block(self._open[-1][1], text, min(self._link_chars, len(text))))
-        self._words, self._link_chars = [], 0
+        self._words, self._link_chars, self._has_plain_text = [], 0, False
 
 
 def _describe(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
@@ -285,6 +310,7 @@ def _describe(tag: str, attributes: dict[str, str], parent: _Element) -> _Elemen
         named_content=any(words and words <= _CONTENT_WORDS for words in labels),
         in_article=in_article,
         has_title=tag in ("h1", "main"),
+        has_heading=tag in _HEADING_TAGS,
     )
 
 
@@ -298,16 +324,22 @@ def _labels(tag: str, attributes: dict[str, str]) -> list[set[str]]:
 def _content_blocks(page: _Page) -> list[_Block]:
     """The blocks outside page furniture. Afterwards the elements' sizes count only those.
 
-    A form or an element with a suspect name is spared if it wraps the article: if it has most of
-    the page's text, and either the title or classes such as "content sidebar-right".
+    A form or an element with a suspect name is cleared if it wraps the article: if it has most of
+    the page's text, and either the title or classes such as "content sidebar-right". So is a section
+    of prose in an article, whose name is its topic. Other suspects must hold the best prose to stay.
     """
     _measure(page.elements, page.blocks)
     for element in page.elements[1:]:
-        holds_most = 2 * element.chars > page.elements[0].chars
-        is_claimed = element.has_title or (element.named_content and "sidebar" in element.names)
-        wraps_article = is_claimed and holds_most and element.tag != "header"
-        if element.parent.is_furniture or (element.seems_furniture and not wraps_article):
-            element.is_furniture = True
+        element.is_furniture |= element.parent.is_furniture
+        if element.seems_furniture:
+            holds_most = 2 * element.chars > page.elements[0].chars and element.tag != "header"
+            is_claimed = element.has_title or (element.named_content and "sidebar" in element.names)
+            is_section = element.tag == "section" and element.parent.in_article
+            is_topic = is_section and element.link_density < 0.25 and not element.is_foreign
+            element.seems_furniture = not ((is_claimed and holds_most) or is_topic)
+    _clear_suspects_around(_best_despite_penalties(page))
+    for element in page.elements[1:]:
+        element.is_furniture |= element.parent.is_furniture or element.seems_furniture
     blocks = [block for block in page.blocks if not block.element.is_furniture]
     _measure(page.elements, blocks)
     if comments := _reader_comments(page.elements, blocks):
@@ -316,6 +348,37 @@ def _content_blocks(page: _Page) -> list[_Block]:
     return blocks
 
 
+def _best_despite_penalties(page: _Page) -> _Element | None:
+    """The container of the best prose, when points earned inside a suspect element count less."""
+    trust = {page.elements[0]: 1.0}
+    for element in page.elements[1:]:
+        trust[element] = 0.0 if element.is_furniture else trust[element.parent]
+        if element.seems_furniture:
+            trust[element] = min(trust[element], SUSPECT_FACTOR ** (1 + 2 * element.is_foreign))
+    points = defaultdict(float)
+    for block in page.blocks:
+        if trust[block.element] and block.element.tag not in _HEADING_TAGS:
+            for receiver, share in _shares_of_points(block):
+                points[receiver] += share * trust[block.element]
+
+    def score(element: _Element) -> float:
+        bonus = CONTENT_BONUS * trust[element] * (element.tag == "article")
+        return (points[element] + bonus) * (1 - element.link_density)
+
+    best = max(points, key=score, default=None)
+    return best if best and score(best) >= MIN_SUSPECT_POINTS * trust[best] else None
+
+
+def _clear_suspects_around(best: _Element | None) -> None:
+    """One of them that has its own headline stands alone: what surrounds it belongs to the site."""
+    is_outside = False
+    for element in _lineage(best):
+        element.seems_content &= not is_outside
+        element.stands_alone = element.seems_furniture and element.has_heading
+        element.seems_furniture = False
+        is_outside |= element.stands_alone
+
+
 def _reader_comments(elements: list[_Element], blocks: list[_Block]) -> set[_Element]:
     """The elements under a heading that announces comments, and those in a thread of posts.
 
@@ -372,9 +435,10 @@ def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
         element.parent.has_title |= element.has_title
+        element.parent.has_heading |= element.has_heading
 
 
-def _pass_points(block: _Block) -> None:
+def _shares_of_points(block: _Block) -> Iterator[tuple[_Element, float]]:
     chars = len(block.text)
     commas = sum(map(block.text.count, ",،、，"))
     points = min(chars / FULL_PARAGRAPH_CHARS, 1) * (1 + commas + min(chars // 100, 3))
@@ -382,7 +446,7 @@ def _pass_points(block: _Block) -> None:
     while ancestor.is_paragraph:
         ancestor = ancestor.parent
     for share, receiver in zip(ANCESTOR_SHARES, _lineage(ancestor)):
-        receiver.points += share * points
+        yield receiver, share * points
 
 
 def _whole_article(best: _Element) -> _Element:
@@ -400,7 +464,7 @@ def _continues(sibling: _Element, best: _Element, after_best: bool) -> bool:
     if sibling.link_density >= 0.25:
         return False
     alike = (sibling.tag, sibling.names) == (best.tag, best.names)
-    if best.tag in ("article", "main"):
+    if best.tag in ("article", "main") or best.stands_alone:
         return alike and sibling.points >= MIN_SIBLING_SHARE * best.points
     if sibling.tag in _HEADING_TAGS:
         return not after_best or sibling.parent.tag != "body"

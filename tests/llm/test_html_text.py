@@ -1,11 +1,12 @@
 import html
 import re
+from itertools import count
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from synweave.llm.html_text import main_text, with_main_text
+from synweave.llm.html_text import ANCESTOR_SHARES, main_text, with_main_text
 from synweave.llm.queries import page_texts
 from tests.support import rows_of, table_rows
 
@@ -131,6 +132,64 @@ def test_a_wrapper_of_the_whole_page_is_no_furniture(tag):
     assert main_text(f"<{tag}><div><h1>Flood</h1>{BODY}") == f"Flood\n{ARTICLE}"
 
 
+@pytest.mark.parametrize("level", [2, 3])
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<h1>Site</h1><article class="post comments-open">{}</article>',
+        '<h1>Site</h1><div class="widget Blog">{}</div><div class="widget"><p>About us.</div>',
+        '<div id="content"><h1>Site</h1><div class="layout-sidebar">{}</div></div>',
+        f'<h1>Site</h1><div class="layout-sidebar">{{}}<div class="comments"><p>{CHATTER * 9}',
+        "<form>{}</form>",
+    ],
+    ids=["state", "widget", "layout", "layout and comments", "form"],
+)
+def test_a_suspect_name_does_not_outweigh_the_best_prose(page, level):
+    assert main_text(page.format(f"<h{level}>Flood</h{level}>{BODY}")) == f"Flood\n{ARTICLE}"
+
+
+def test_suspect_names_take_nothing_out_of_an_article_s_prose():
+    page = (
+        f'<article>{BODY}<p>See the <a class="related-link" href="/r">river report</a> for more'
+        f'<p><span class="share">Share this</span><section id="related-work"><p>{FIRST}</section>'
+    )
+    assert main_text(page) == f"{ARTICLE}\nSee the river report for more\n{FIRST}"
+
+
+def test_over_long_references_are_decoded():
+    page = f"<article><p>a&#{'9' * 5000};b&#{'0' * 5000}65;c&#{'0' * 5000};d&#x{'f' * 5000};"
+    assert main_text(page) == "a\ufffdbAc\ufffdd\ufffd"
+
+
+paragraphs = st.tuples(st.integers(0, 30), st.booleans())
+trees = st.recursive(paragraphs, lambda parts: st.lists(parts, min_size=2, max_size=4))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(trees, min_size=2, max_size=4))
+def test_the_container_that_a_recursive_scorer_prefers_is_kept(tree):
+    containers, numbers = [], count(100)
+
+    def visit(part):
+        """The markup of a part, and the text, points, depth and linking of its paragraphs."""
+        if isinstance(part, tuple):
+            commas, is_link = part
+            text = f"Paragraph {next(numbers)} says a few things{', and then more' * commas}."
+            markup = f'<p><a href="/">{text}</a></p>' if is_link else f"<p>{text}</p>"
+            return markup, [(text, 1 + commas + min(len(text) // 100, 3), -1, is_link)]
+        markups, inner = zip(*map(visit, part))
+        below = [(text, n, depth + 1, link) for some in inner for text, n, depth, link in some]
+        points = sum(n * ANCESTOR_SHARES[depth] for _, n, depth, _ in below if depth < 5)
+        plain = sum(len(text) for text, *_, link in below if not link)
+        own = {text for text, _, depth, _ in below if depth == 0}
+        containers.append((points * plain / sum(len(text) for text, *_ in below), own))
+        return f"<center>{''.join(markups)}</center>", below
+
+    kept = set(main_text(visit(tree)[0]).split("\n"))
+    best = max(score for score, _ in containers)
+    assert not best or any(own <= kept for score, own in containers if score > best - 1e-9)
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<article><p><b>Fish\n &amp;\tch<i>ips</i> &#8364;5 &lt;b&gt;<br><p> next </b>one"
     assert main_text(page) == "Fish & chips €5 <b>\nnext one"
