@@ -15,10 +15,11 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import cycle, groupby
 from operator import itemgetter
 from pathlib import Path
 
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,10 @@ _TURN = re.compile(
     r"(\[(?:SYS|INST|REPLY)\]|\[ROLE\](.*?)\[TEXT\])(.*?)(?:\[/(?:SYS|INST|ROLE)\]|</s>)", re.DOTALL
 )
 
+# A long run of white space, less the last character if a word follows, as the split pattern has it.
+_LONG_GAP_CHARS = 10_000
+_LONG_GAP = regex.compile(rf"(?<!\s)(\s{{{_LONG_GAP_CHARS},}})(?!\S)")
+
 
 @dataclass(frozen=True)
 class Expansion:
@@ -85,40 +90,55 @@ def format_conversations(
 
     No conversation has to fit in a task. Each ``block_turns`` turn numbers are formatted apart,
     and a new segment begins with the first turn after ``segment_chars`` characters; no turn is
-    cut. Segments follow each other by ``block``, null last, and ``segment``.
+    cut. Joined by ``block``, null last, and ``segment``, the segments give the same text however
+    the conversation was split.
 
     Null texts and roles count as empty, null parts as none, and null turn numbers come last. Turns
     with the same number are ordered by role and content, and repeated rows are repeated turns. The
     rows with a null ``conv_id`` are one conversation. A part of unknown type becomes ``<file>``.
+    Other columns are ignored, and no rows give no rows.
     """
     ranks = turns.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def format_blocks(rows: Iterator[dict]) -> Iterator[dict]:
-        encoding = tiktoken.Encoding(
-            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={}
-        )
+        tokenise = _tokeniser(ranks.value)
         for (conv_id, block), in_block in groupby(rows, itemgetter("conv_id", "block")):
             for segment, turn in enumerate(in_block):
-                writer = SegmentWriter(encoding.encode_ordinary, expansion)
+                writer = SegmentWriter(tokenise, expansion, opens=turn["role"] is None)
+                turn = next(in_block) if turn["role"] is None else turn
                 while turn:
                     writer.write_turn(turn["role"], turn["parts"] or [])
                     turn = next(in_block, None) if writer.chars < segment_chars else None
                 yield {"conv_id": conv_id, "block": block, "segment": segment} | writer.record()
 
+    block = F.floor(F.col("turn") / block_turns).alias("block")
+    placed = turns.select("conv_id", block, "turn", or_empty("role").alias("role"), "parts")
+    # A row without a role sorts before the first turn of a conversation, and marks its opening.
+    openings = placed.groupBy("conv_id").agg(F.min("block").alias("block"))
     ordered = (
-        turns.select(
-            "conv_id",
-            F.floor(F.col("turn") / block_turns).alias("block"),
-            "turn",
-            or_empty("role").alias("role"),
-            "parts",
-        )
+        placed.unionByName(openings, allowMissingColumns=True)
         .repartition("conv_id", "block")
         .sortWithinPartitions("conv_id", "block", "turn", "role", "parts")
     )
     return map_records(ordered, format_blocks, SEGMENT)
 
 
+def _tokeniser(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """Tiktoken's split pattern overflows on a long run of white space, so that is split off here."""
+    by_words, whole = (
+        tiktoken.Encoding("chat", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        for pattern in (SPLIT_PATTERN, r"\s+")
+    )
+
+    def tokenise(text: str) -> list[int]:
+        if len(text) < _LONG_GAP_CHARS:
+            return by_words.encode_ordinary(text)
+        parts = zip(cycle([by_words, whole]), _LONG_GAP.split(text))
+        return [token for encoding, part in parts for token in encoding.encode_ordinary(part)]
+
+    return tokenise
+
+
 def read_turns(text: str) -> list[tuple[str, str]]:
     """The ``(role, text)`` of each turn of a formatted segment, with placeholders left in."""
     roles = {opening: role for role, (opening, _) in _MARKERS.items()}
@@ -135,12 +155,15 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans. A digest is
     sequential, so a task streams through each conversation, one segment at a time.
     """
+    counts = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_attachments")
 
     def digests(rows: Iterator[dict]) -> Iterator[dict]:
         for conv_id, in_order in groupby(rows, itemgetter("conv_id")):
             turns, loss = hashlib.sha256(), hashlib.sha256()
-            totals = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+            totals = {"conv_id": conv_id} | dict.fromkeys(counts, 0)
             for segment in in_order:
+                totals["n_tokens"] += segment["n_tokens"]
+                totals["n_attachments"] += len(segment["attachments"])
                 totals["formatted_chars"] += len(segment["text"])
                 for role, text in read_turns(segment["text"]):
                     totals["n_turns"] += 1
@@ -151,14 +174,11 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
                     loss.update(text.encode())
             yield totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
-    ordered = (
-        segments.select("conv_id", "block", "segment", "text", "loss_spans")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "segment")
-    )
+    order = "conv_id", F.asc_nulls_last("block"), "segment"
+    ordered = segments.repartition("conv_id").sortWithinPartitions(*order)
     schema = (
         "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, "
-        "loss_sha256 STRING, formatted_chars BIGINT"
+        "loss_sha256 STRING, formatted_chars BIGINT, n_tokens BIGINT, n_attachments BIGINT"
     )
     return map_records(ordered, digests, schema)
 
@@ -174,7 +194,7 @@ def unescape(text: str) -> str:
 class SegmentWriter:
     """Visits the parts of consecutive turns and gathers the segment that they make."""
 
-    def __init__(self, tokenise: Callable[[str], list[int]], expansion: Expansion):
+    def __init__(self, tokenise: Callable[[str], list], expansion: Expansion, opens: bool = True):
         self._tokenise = tokenise
         self._expansion = expansion
         self.chars = self._tokens = self._turns = 0
@@ -184,7 +204,8 @@ class SegmentWriter:
         # Text parts in a row are escaped together, or they could spell a control string.
         self._waiting_text: list[str] = []
         self._under_loss = False
-        self._write(_START)
+        if opens:
+            self._write(_START)
 
     def write_turn(self, role: str, parts: Iterable[dict | None]) -> None:
         opening, closing = _MARKERS.get(role, (_TEXT, _END_ROLE))

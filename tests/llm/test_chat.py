@@ -1,5 +1,6 @@
 import hashlib
 
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,6 +14,7 @@ from synweave.llm.chat import (
     text_parts,
     unescape,
 )
+from synweave.llm.inputs import SPLIT_PATTERN, read_ranks
 from tests.support import rows_of
 
 # All turns here are made up for the tests, including those that imitate control strings.
@@ -93,11 +95,22 @@ def test_odd_and_long_conversations_are_read_back_whole(frame):
         replies = "".join(text for _, role, text in turns if role == "assistant")
         return conv_id, len(turns), sha256(written), len(replies), sha256(replies)
 
-    found = rows_of(conversation_digests(segments).drop("formatted_chars"))
-    assert found == [expected(*conversation) for conversation in conversations.items()]
+    found = rows_of(conversation_digests(segments))
+    assert found == rows_of(conversation_digests(format_conversations(turns, block_turns=10**9)))
+    assert [row[:5] for row in found] == [expected(*item) for item in conversations.items()]
     assert max(len(row.text) for row in segments.where("conv_id = 3").collect()) < 550
 
 
+def test_long_runs_of_white_space_are_counted_like_any_text(frame):
+    texts = ["a" + " " * 30_000 + "b\n" + "\t " * 6000, " " * 1_100_000 + "x"]
+    turns = frame([(n, 0, "user", text) for n, text in enumerate(texts)], TURNS)
+    segments = format_conversations(turns.withColumn("parts", text_parts("text")))
+    shorter, longer = sorted(conversation_digests(segments).collect())
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={})
+    assert shorter.n_tokens == 3 + len(plain.encode_ordinary(texts[0]))
+    assert longer.turns_sha256 == sha256(f"user\n{texts[1]}\n")
+
+
 def test_no_conversations(frame):
     turns = frame([], TURNS).withColumn("parts", text_parts("text"))
     assert conversation_digests(format_conversations(turns)).collect() == []
