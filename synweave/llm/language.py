@@ -11,7 +11,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synweave.llm.batches import with_computed
@@ -31,13 +31,12 @@ _IS_LETTER_BYTE = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in rang
 class TrainingSettings:
     """The size of the network and of the sample that it learns from.
 
-    The sample has at most ``max_documents`` passages of at most ``passage_chars`` characters, in
-    about equal numbers for each language. More than ``max_languages`` labels are an error.
+    The sample has at most ``max_documents`` documents, an equal quota for each language. Training
+    windows are drawn from anywhere in their texts. More than ``max_languages`` labels are an error.
     The default network suits a handful of languages; more need more units and steps.
     """
 
     max_documents: int = 8000
-    passage_chars: int = 1000
     max_languages: int = 500
     hidden_units: int = 8
     steps: int = 200
@@ -103,7 +102,8 @@ def with_language(
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
     no language. Of equally likely languages the first by name wins. Texts of any length are read
-    to their end, and repeated rows get equal results.
+    to their end, and repeated rows get equal results. Other columns stay, except those with an
+    added name, and no rows give no rows.
     """
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[tuple]:
@@ -129,7 +129,7 @@ def keep_identified(
 
 
 def _training_sample(docs: DataFrame, settings: TrainingSettings) -> pa.Table:
-    """``(lang, passage)`` rows, each passage from a random place in its document."""
+    """``(lang, passage)``: about as many windows as training takes, from all over the documents."""
     labelled = docs.where(F.col("lang").isNotNull())
     sizes = dict(labelled.groupBy("lang").count().limit(settings.max_languages + 1).collect())
     if len(sizes) > settings.max_languages:
@@ -139,12 +139,20 @@ def _training_sample(docs: DataFrame, settings: TrainingSettings) -> pa.Table:
     draw = F.xxhash64("doc_id", F.lit(settings.seed))
     # About the document's place in a random order of the documents of its language.
     place = (draw / 2.0**64 + 0.5) * size_of[F.col("lang")]
-    start = F.pmod(draw, F.greatest(F.length("text") - settings.passage_chars, F.lit(0)) + 1)
-    passage = F.substring("text", start.cast("int") + 1, settings.passage_chars)
-
-    drawn = labelled.where((place <= settings.max_documents) & F.col("text").rlike(_LETTER))
-    sample = drawn.select(place.alias("place"), "lang", passage.alias("passage"))
-    return sample.orderBy(*sample.columns).limit(settings.max_documents).toArrow()
+    quota = max(settings.max_documents // max(len(sizes), 1), 1)
+    expected = max(sum(min(size, quota) for size in sizes.values()), 1)
+    windows = -(-settings.steps * settings.batch_windows // expected)
+
+    def window(number: Column) -> Column:
+        starts = F.greatest(F.length("text") - WINDOW_BYTES, F.lit(0)) + 1
+        start = F.pmod(F.xxhash64(draw, number), starts).cast("int")
+        return F.substring("text", start + 1, WINDOW_BYTES)
+
+    drawn = labelled.where((place <= quota) & F.col("text").rlike(_LETTER))
+    passages = F.transform(F.sequence(F.lit(1), F.lit(windows)), window).alias("passages")
+    sample = drawn.select(place.alias("place"), "lang", passages)
+    sample = sample.orderBy(*sample.columns).limit(settings.max_documents)
+    return sample.select("lang", F.explode("passages").alias("passage")).toArrow()
 
 
 def _training_batches(
