@@ -16,13 +16,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synweave.llm.batches import TOKEN_ID, WordCache, offsets_of, per_worker, slices, with_computed
 from synweave.llm.columns import or_empty
 from synweave.llm.inputs import SPLIT_PATTERN, read_ranks
+from synweave.llm.word_splitting import WordSplitter, newer_characters
 
 # One pair per step is quadratic in a word's length. Longer words take several such steps at once.
 LONG_WORD_BYTES = 128
@@ -122,9 +122,11 @@ def with_token_ids(
     no special tokens. A null text is encoded like an empty one, as no ids. Of pairs with equal rank
     the leftmost merges first. Texts and words may have any length; repeated rows stay repeated.
     With ``decode``, the same pass turns the ids back into the bytes ``decoded``, to audit them.
+    Other columns stay, except those with an added name, and no rows give no rows.
     """
     tables = vocabulary_tables(read_ranks(ranks_path))
-    codec = per_worker(docs.sparkSession, tables, lambda given: BytePairCodec(*given, pattern))
+    definition = (*tables, pattern, newer_characters())
+    codec = per_worker(docs.sparkSession, definition, lambda given: BytePairCodec(*given))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[tuple]:
         for texts in batches:
@@ -181,7 +183,9 @@ def vocabulary_tables(ranks: dict[bytes, int]) -> tuple[pa.Table, pa.Table]:
 class BytePairCodec:
     """An in-memory DuckDB database with the tables of a vocabulary."""
 
-    def __init__(self, tokens: pa.Table, merges: pa.Table, pattern: str = SPLIT_PATTERN):
+    def __init__(
+        self, tokens: pa.Table, merges: pa.Table, pattern: str = SPLIT_PATTERN, newer: str = ""
+    ):
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.execute("SET enable_progress_bar = false")
         self._database.from_arrow(tokens).project("token, hex(bytes) AS hex").create("tokens")
@@ -193,14 +197,14 @@ class BytePairCodec:
             self._can_join[pair] = True
         longest = pc.max(pc.binary_length(tokens["bytes"])).as_py()
         self._reach = 1 << 31 if pc.any(merges["opens_lower"]).as_py() else longest
-        self._pattern = regex.compile(pattern)
+        self._splitter = WordSplitter(pattern, newer)
         self._cache = WordCache(self._encode_words)
 
     def close(self) -> None:
         self._database.close()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        words = [self._split(part.to_pylist()) for part in slices(texts, 256 << 10)]
+        words = [self._splitter.split(part) for part in slices(texts, 256 << 10)]
         encoded = self._cache.encode(pa.concat_arrays(words)) if words else []
         return pa.array([ids.tobytes() for ids in encoded], pa.binary())
 
@@ -253,10 +257,6 @@ class BytePairCodec:
                 texts[document] = decoded
         return texts
 
-    def _split(self, texts: list[str]) -> pa.ListArray:
-        words = [self._pattern.findall(text, concurrent=False) for text in texts]
-        return pa.array(words, pa.list_(pa.string()))
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word that is a token is that token, even if no series of merges leads to it."""
         words = words.cast(pa.binary())

@@ -11,6 +11,7 @@ from synweave.llm.batches import WordCache
 from synweave.llm.bpe import BytePairCodec, vocabulary_tables, with_decoded, with_token_ids
 from synweave.llm.inputs import SPLIT_PATTERN, read_ranks
 from synweave.llm.queries import token_round_trip
+from synweave.llm.word_splitting import WordSplitter, newer_characters
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose
 from tests.support import rows_of, table_rows
 
@@ -33,7 +34,22 @@ def expected_ids():
 
 @pytest.fixture(scope="module")
 def codec():
-    return BytePairCodec(*vocabulary_tables(read_ranks()))
+    return BytePairCodec(*vocabulary_tables(read_ranks()), newer=newer_characters())
+
+
+def test_every_code_point_is_split_as_tiktoken_splits_it(codec, expected_ids):
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code <= 0xDFFF]
+    # In this made-up vocabulary, the first two bytes of a word that starts with "a" or "1" merge.
+    tokens = [bytes([*first, byte]) for first in (b"", b"a", b"1") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    text = "".join(f"a{character}!1{character}!" for character in characters[128:])
+    ids = np.frombuffer(library_encoder(ranks)(text), "<u4")
+    words = WordSplitter(SPLIT_PATTERN, newer_characters()).split(pa.array([text]))[0].as_py()
+    openings = [ranks[word.encode()[:2]] for word in words if word[0] in "a1" and word[1:]]
+    assert np.array_equal(ids[ids > 255], openings)
+
+    texts = [f"a{character}'s" for character in characters[:128] + [*newer_characters()[::10]]]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
 TRICKY = "ab 's'LL\n\r\t\x1c\x85\xa0 ​0٣½é́ßж中😀.=<|"
