@@ -33,6 +33,7 @@ MIN_JACCARD = 0.8
 
 _HEX_DIGITS = 8
 _SHINGLES_AT_ONCE = 512
+_FILTER_WORDS = 1 << 19
 # In a tile, a long document counts as one node for each so many shingles.
 _SHINGLES_PER_NODE = 256
 # An odd multiplier that spreads a series of word hashes over 64 bits.
@@ -87,7 +88,7 @@ def with_fingerprints(
 
     ``texts`` may instead map several new columns to the text columns that they describe. Equal
     texts, and so repeated rows, have equal fingerprints. A null text counts as empty, and all texts
-    without words share one fingerprint.
+    without words share one fingerprint. Columns of other names stay, and no rows give no rows.
     """
     texts = texts or {"fingerprint": "text"}
     columns = len(texts)
@@ -127,7 +128,8 @@ def minhash_groups(
     Jaccard similarity of their shingles is at least ``min_jaccard``. ``component_id`` is the
     smallest id that links reach, and ``kept`` marks the rows that have it. Null texts and those
     without words are copies of each other, as are repeated rows. Rows that share an id share a
-    component. A null id names no component; a component of only such rows is null.
+    component. A null id names no component; a component of only such rows is null. Other columns
+    are ignored, and no rows give no rows.
     """
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     texts = texts.withColumn("digest", digest("text"))
@@ -146,7 +148,8 @@ def minhash_groups(
         )
     )
     members = shared_buckets(nodes.select("node", "weight", F.explode("buckets").alias("bucket")))
-    candidates = nodes.drop("buckets").join(members.select("node", "leader").distinct(), "node")
+    leaders = members.select("node", "leader").distinct()
+    candidates = materialize(nodes.drop("buckets").join(leaders, "node"))
     links = _verified_links(members, _shingle_sets(texts, candidates, hasher), min_jaccard)
 
     placed = hub_join(rows.select("doc_id", "digest"), nodes.select("digest", "node"), ["digest"])
@@ -162,11 +165,28 @@ def _shingle_sets(texts: DataFrame, candidates: DataFrame, hasher: MinHasher) ->
             yield ([np.unique(hasher.shingles(text.as_py()).view(np.int64)) for text in batch],)
 
     copy = F.struct("doc_id", "digest").alias("copy")
-    found = texts.select(copy, "text").join(candidates.select(copy, "node", "leader"), "copy")
+    wanted = _perhaps_among(texts, candidates).select(copy, "text")
+    found = wanted.join(candidates.select(copy, "node", "leader"), "copy")
     sets = with_computed(found.dropDuplicates(["copy"]), "text", shingle, "shingles ARRAY<BIGINT>")
     return materialize(sets.select("node", "leader", "shingles"))
 
 
+def _perhaps_among(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The texts that a Bloom filter of fixed size can't rule out, so that few are shuffled."""
+    slot = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(64 * _FILTER_WORDS))
+    by_word = candidates.select(slot.alias("slot")).groupBy(F.expr("slot >> 6 AS word"))
+    filled = by_word.agg(F.expr("bit_or(shiftleft(1L, int(slot & 63))) AS bits")).toArrow()
+    words = np.zeros(_FILTER_WORDS, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    bitmap = texts.sparkSession.sparkContext.broadcast(words)
+
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[tuple]:
+        for slots in map(np.asarray, batches):
+            yield (bitmap.value[slots >> 6] >> (slots & 63) & 1 == 1,)
+
+    return with_computed(texts, slot, look_up, "is_marked BOOLEAN").where("is_marked")
+
+
 def _verified_links(members: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
     """Links that connect all candidates of enough similarity.
 

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from synweave.llm import candidates
@@ -27,6 +28,20 @@ def test_signatures_estimate_the_jaccard_similarity_without_bias():
     assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.05
 
 
+@pytest.mark.parametrize("words", [0, 3, 5, 1500])
+def test_a_signature_is_that_of_a_plain_minhash(words):
+    hasher, text = MinHasher(bands=4, band_size=2, seed=9), prose(1, words).title()
+    drawn = [xxhash.xxh3_64_intdigest(place.to_bytes(4), 9) for place in range(16)]
+
+    def key(shingle):
+        terms = enumerate(map(xxhash.xxh3_64_intdigest, reversed(shingle)))
+        return sum(word * 0x9E3779B97F4A7C15**power for power, word in terms) % 2**64 >> 32
+
+    keys, functions = list(map(key, shingles(text))), zip(drawn[:8], drawn[8:])
+    least = [min((factor * x + offset) % 2**64 >> 32 for x in keys) for factor, offset in functions]
+    assert hasher.signature(text).tolist() == least
+
+
 def test_fingerprints_of_odd_rows(frame):
     start = prose(1, 30_000)
     pairs = [(None, " "), ("One two", "one\nTWO"), ("one", "two"), ("one", "two")]
