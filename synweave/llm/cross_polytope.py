@@ -11,10 +11,16 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 MIN_AXES = 64
+MAX_HASHES = 20
+
+# So many unrelated vectors may meet a vector in one table. Those beyond twice the angle count.
+STRANGERS_PER_TABLE = 0.5
 
 _ROTATION_ROUNDS = 3
 _VECTORS_AT_ONCE = 256
 _TRIAL_PAIRS = 2000
+_TRIAL_TABLES = 8
+_COUNTABLE_MEETINGS = 100
 # An odd multiplier that spreads a series of hashes over 64 bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -28,14 +34,32 @@ class CrossPolytopeHash:
 
     @classmethod
     def for_corpus(
-        cls, vectors: int, dimension: int, min_cosine: float, miss_rate: float, probes: int
+        cls,
+        vectors: int,
+        dimension: int,
+        min_cosine: float,
+        miss_rate: float,
+        probes: int,
+        sample: np.ndarray | None = None,
     ) -> "CrossPolytopeHash":
         """Tables that miss a pair at ``min_cosine`` at about ``miss_rate``, for any corpus size.
 
-        Buckets get finer as the corpus grows, so that unrelated vectors seldom meet. How often one
-        table then finds a pair is measured on random pairs at that angle.
+        Buckets get finer as the corpus grows, so that unrelated vectors seldom meet. Real embeddings
+        share a direction and need finer ones still, as far as a ``sample`` of unit vectors shows.
+        How often one table then finds a pair is measured on random pairs at the limiting angle.
         """
         hashes = math.ceil(math.log(2000 * max(vectors, 1), 2 * _axes(dimension)))
+        if sample is not None:
+            unrelated = sample @ sample.T < 2 * min_cosine**2 - 1
+            meetings, decay = unrelated.sum(), 0.0
+            for needed in range(1, MAX_HASHES + 1):
+                # Once too few pairs of the sample meet to be counted, their decay goes on as it was.
+                if meetings >= _COUNTABLE_MEETINGS:
+                    decay = cls(needed, 1, probes)._meetings(sample, unrelated) / meetings
+                meetings *= decay
+                if meetings / unrelated.size * vectors <= STRANGERS_PER_TABLE:
+                    break
+            hashes = max(hashes, needed)
         one_table = cls(hashes, 1, probes)
         first, aside = np.random.default_rng(0).normal(size=(2, _TRIAL_PAIRS, _axes(dimension)))
         first = unit_vectors(first)
@@ -56,6 +80,19 @@ class CrossPolytopeHash:
                 keys[part, table] = self._probe(_rotate(units[part], signs[table]), table)
         return keys.reshape(len(units), -1).view(np.int64)
 
+    def _meetings(self, units: np.ndarray, counted: np.ndarray) -> float:
+        """How many of the ``counted`` pairs share a bucket in one table, on average."""
+        total = 0
+        for seed in range(_TRIAL_TABLES):
+            keys = replace(self, seed=seed).buckets(units).ravel()
+            order, met = np.argsort(keys), np.zeros_like(counted)
+            bounds = np.flatnonzero(np.diff(keys[order], prepend=0, append=0))
+            for place in np.flatnonzero(np.diff(bounds) > 1):
+                rows = order[bounds[place] : bounds[place + 1]] // self.probes
+                met[np.ix_(rows, rows)] = True
+            total += np.count_nonzero(met & counted)
+        return total / _TRIAL_TABLES
+
     def _probe(self, rotations: np.ndarray, table: int) -> np.ndarray:
         """Extend the likeliest buckets by one hash at a time, keeping the ``probes`` best."""
         vectors = rotations.shape[1]

@@ -33,6 +33,9 @@ MIN_COSINE = 0.98
 # Which direction serves as the centre changes the work, but never makes a false link.
 CROWD_NODES = 64
 
+# The fineness of the buckets is fitted to so many vectors. All vectors are then filed.
+SAMPLE_VECTORS = 1000
+
 _CROWD = ("leader", "label", "dimension")
 _ROUNDING_MARGIN = 1e-9
 
@@ -51,7 +54,8 @@ def embedding_groups(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Repeated rows are linked copies. Usable rows that share an id share a
-    component. A null id names no component; a component of only such rows is null.
+    component. A null id names no component; a component of only such rows is null. Other columns
+    are ignored, and no rows give no rows.
     """
     if not (0 < min_cosine <= 1 and 0 < miss_rate < 1 and 1 <= probes <= 64):
         raise ValueError("need 0 < min_cosine <= 1, 0 < miss_rate < 1 and 1 to 64 probes")
@@ -70,7 +74,10 @@ def embedding_groups(
         .withColumn("dimension", F.size("embedding"))
     )
     size, dimension = nodes.agg(F.count("*"), F.max("dimension")).first()
-    hasher = CrossPolytopeHash.for_corpus(size, dimension or 1, min_cosine, miss_rate, probes)
+    drawn = nodes.where(F.col("dimension") == dimension).orderBy("digest").limit(SAMPLE_VECTORS)
+    sample = _units(drawn.toArrow()["embedding"].combine_chunks()) if size else None
+    wanted = min_cosine, miss_rate, probes
+    hasher = CrossPolytopeHash.for_corpus(size, dimension or 1, *wanted, sample)
     members = shared_buckets(_filed(nodes, hasher))
     cores = _cores(members.select("node", "leader").distinct(), nodes, min_cosine)
     in_cores = cores.selectExpr("node", "true AS settled").distinct()

@@ -37,6 +37,18 @@ def test_recall_at_the_limit_holds_for_any_corpus_size(corpus_size, dimension):
     assert met(np.roll(buckets, 1, axis=0)) < 0.002
 
 
+def test_vectors_with_a_common_direction_get_finer_buckets():
+    rng, strangers = np.random.default_rng(2), []
+    for size in (4000, 8000):
+        units = turned(np.full((size, 64), 1 / 8), 0.75**0.5, rng)
+        hasher = CrossPolytopeHash.for_corpus(size, 64, 0.98, 1e-4, 6, sample=units[:1000])
+        buckets = hasher.buckets(units)
+        near = hasher.buckets(turned(units[:300], 0.98, rng))
+        assert np.mean([np.isin(own, other).any() for own, other in zip(buckets, near)]) >= 0.99
+        strangers.append(np.mean([np.isin(buckets, own).any(axis=1).sum() for own in buckets[:20]]))
+    assert max(strangers) < 50
+
+
 def test_links_and_groups_equal_those_of_all_pairs(frame, monkeypatch):
     monkeypatch.setattr(candidates, "BLOCK_NODES", 40)
     rng = np.random.default_rng(1)
