@@ -4,6 +4,7 @@ The folder is the one named by ``spark.checkpoint.dir``. Only tables that this m
 running application are ever removed from it.
 """
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -86,6 +87,12 @@ def release(table: DataFrame) -> None:
         file_system.delete(location, True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished jobs now. It waits for a garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Release every table that this thread materializes inside the block when the block ends."""
