@@ -44,8 +44,8 @@ class CrossPolytopeHash:
     ) -> "CrossPolytopeHash":
         """Tables that miss a pair at ``min_cosine`` at about ``miss_rate``, for any corpus size.
 
-        Buckets get finer as the corpus grows, so that unrelated vectors seldom meet. Real embeddings
-        share a direction and need finer ones still, as far as a ``sample`` of unit vectors shows.
+        Buckets get finer as the corpus grows, so that unrelated vectors seldom meet. Embeddings
+        that share a direction need finer ones still, as a ``sample`` of unit vectors shows.
         How often one table then finds a pair is measured on random pairs at the limiting angle.
         """
         hashes = math.ceil(math.log(2000 * max(vectors, 1), 2 * _axes(dimension)))
@@ -53,7 +53,7 @@ class CrossPolytopeHash:
             unrelated = sample @ sample.T < 2 * min_cosine**2 - 1
             meetings, decay = unrelated.sum(), 0.0
             for needed in range(1, MAX_HASHES + 1):
-                # Once too few pairs of the sample meet to be counted, their decay goes on as it was.
+                # Once too few pairs meet to be counted, their decay goes on as it was.
                 if meetings >= _COUNTABLE_MEETINGS:
                     decay = cls(needed, 1, probes)._meetings(sample, unrelated) / meetings
                 meetings *= decay
@@ -86,7 +86,7 @@ class CrossPolytopeHash:
         for seed in range(_TRIAL_TABLES):
             keys = replace(self, seed=seed).buckets(units).ravel()
             order, met = np.argsort(keys), np.zeros_like(counted)
-            bounds = np.flatnonzero(np.diff(keys[order], prepend=0, append=0))
+            bounds = np.append(np.unique(keys[order], return_index=True)[1], len(keys))
             for place in np.flatnonzero(np.diff(bounds) > 1):
                 rows = order[bounds[place] : bounds[place + 1]] // self.probes
                 met[np.ix_(rows, rows)] = True
