@@ -124,7 +124,7 @@ def format_conversations(
 
 
 def _tokeniser(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
-    """Tiktoken's split pattern overflows on a long run of white space, so that is split off here."""
+    """Tiktoken's split pattern overflows on a long run of white space, so that is cut off."""
     by_words, whole = (
         tiktoken.Encoding("chat", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         for pattern in (SPLIT_PATTERN, r"\s+")

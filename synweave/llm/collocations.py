@@ -74,7 +74,7 @@ def _cuts(phrases: DataFrame) -> DataFrame:
 
 
 def _best(scored: DataFrame, wanted: int) -> DataFrame:
-    """The first ``wanted`` of each language with their ``rank``, though no task sorts a language."""
+    """The first ``wanted`` of each language with their ``rank``. No task sorts a language."""
     heats = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         heat = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(heats)))

@@ -3,7 +3,7 @@
 Texts are cut into blocks of a fixed size. The blocks are sorted, and each gets an integer *name*
 that it shares with the equal blocks and no other. Then adjacent names are paired and the pairs are
 named in the same way, level by level, until one name stands for the whole text. A hash only decides
-in which bucket a block is sorted. It is built from Spark's own functions, and text is shuffled once.
+in which bucket a block is sorted. It uses only Spark's own functions, and shuffles text once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -112,7 +112,8 @@ def _named(symbols: DataFrame, lanes: int) -> tuple[DataFrame, int]:
     """
     lane = f"IF(crowded, pmod(xxhash64(row, place), {lanes}), 0)"
     in_order = "OVER (PARTITION BY bucket ORDER BY value)"
-    ranked = symbols.selectExpr("*", f"pmod(xxhash64(value, {lane}), 1 << 20) AS bucket").selectExpr(
+    dealt = symbols.selectExpr("*", f"pmod(xxhash64(value, {lane}), 1 << 20) AS bucket")
+    ranked = dealt.selectExpr(
         *symbols.drop("value").columns,
         f"shiftleft(bucket, 32) + dense_rank() {in_order} AS name",
         f"IF(crowded AND rank() {in_order} = row_number() {in_order}, value, NULL) AS value",

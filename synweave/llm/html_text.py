@@ -4,7 +4,7 @@ Every paragraph earns points for its length and its commas and passes them to it
 to each level. An element's score is discounted by the share of its text that lies in links. The
 best container is kept, with those of its siblings that read like a continuation of it.
 
-What a tag or a role marks as page furniture earns no points. A suspect class or id is only a penalty:
+What a tag or a role marks as page furniture earns no points. A suspect name is only a penalty:
 if the best prose lies inside such an element all the same, it stays. Reader comments are prose too
 and often outweigh the article, so they are also known by their heading or their repeated bylines.
 """
@@ -59,7 +59,9 @@ _FURNITURE_COMPOUND = re.compile(
     "(?:area|bar|block|box|form|links|list|section|slot|unit|wrap|wrapper)?"
 )
 # These of them name what others wrote, and never a page's layout or an article's topic.
-_FOREIGN_WORD = re.compile("ads?|advert.*|.*comment.*|consent|cookie.*|disqus|promo|repl.*|sponsor.*")
+_FOREIGN_WORD = re.compile(
+    "ads?|advert.*|.*comment.*|consent|cookie.*|disqus|promo|repl.*|sponsor.*"
+)
 # Inside an article these words name its own parts.
 _OUTER_FURNITURE_WORDS = frozenset("discussion header respond responses".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -325,8 +327,8 @@ def _content_blocks(page: _Page) -> list[_Block]:
     """The blocks outside page furniture. Afterwards the elements' sizes count only those.
 
     A form or an element with a suspect name is cleared if it wraps the article: if it has most of
-    the page's text, and either the title or classes such as "content sidebar-right". So is a section
-    of prose in an article, whose name is its topic. Other suspects must hold the best prose to stay.
+    the page's text, and either the title or classes such as "content sidebar-right". So is a
+    section of an article, whose name is its topic. Other suspects must hold the best prose to stay.
     """
     _measure(page.elements, page.blocks)
     for element in page.elements[1:]:

@@ -110,8 +110,9 @@ class BankAccount(Format):
 
     def valid_part(self, found: Column) -> Column:
         """A short word after the account, such as a currency, looks like one more of its groups."""
-        groups = F.sequence(F.size(F.split(found, " ")), F.lit(1))
-        starts = F.transform(groups, lambda n: F.array_join(F.slice(F.split(found, " "), 1, n), " "))
+        groups = F.split(found, " ")
+        counts = F.sequence(F.size(groups), F.lit(1))
+        starts = F.transform(counts, lambda n: F.array_join(F.slice(groups, 1, n), " "))
         return F.get(F.filter(starts, lambda start: self.is_valid(start)), 0)
 
     def write(self, found: Column, values: Column) -> Column:

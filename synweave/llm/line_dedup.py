@@ -27,7 +27,8 @@ def drop_repeated_lines(
 
     Every row is returned, even if its text ends up empty. A null text counts as one empty line and
     stays null. Texts may have any length. Rows that share an id, like repeated rows, count as one
-    document; so do all rows with a null id, which is never the smallest.
+    document; so do all rows with a null id, which is never the smallest. Other columns stay, except
+    those with an added name, and no rows give no rows.
     """
     key, dropped = spare_name(docs, "row"), spare_name(docs, "dropped")
     positions = _dropped_positions(docs, min_chars, min_documents, keep_first).toDF(key, dropped)

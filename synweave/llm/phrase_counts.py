@@ -59,8 +59,8 @@ def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4) -> P
 
     A-Z are lower-cased. Words lie between spaces and tabs, and a phrase holds no line break and
     none of ``.,;:!?``. Overlapping occurrences count, and so does every copy of a repeated row.
-    A null ``text`` is empty and a null ``lang`` is ``und``. Texts may have any length, other columns
-    are ignored, and no rows give no phrases.
+    A null ``text`` is empty and a null ``lang`` is ``und``. Texts may have any length, other
+    columns are ignored, and no rows give no phrases.
     """
     if min_count < 1 or not 1 <= max_words <= 64:
         raise ValueError("phrases must occur at least once, and have between 1 and 64 words")

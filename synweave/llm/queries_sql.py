@@ -51,7 +51,9 @@ WITH pieces AS MATERIALIZED (
     FROM documents
 ),
 totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
-starts AS (SELECT lang, unnest([words[i:i + 3] FOR i IN range(1, len(words) + 1)]) AS w FROM pieces),
+starts AS (
+    SELECT lang, unnest([words[i:i + 3] FOR i IN range(1, len(words) + 1)]) AS w FROM pieces
+),
 occurrences AS (SELECT lang, unnest([w[:i] FOR i IN range(1, len(w) + 1)]) AS words FROM starts),
 counts AS MATERIALIZED (
     SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL HAVING count(*) >= 30

@@ -82,7 +82,8 @@ def with_whitened(rows: DataFrame, whitening: Whitening, column: str = "embeddin
     def whiten(batches: Iterator[pa.Array]) -> Iterator[list]:
         for vectors in batches:
             filled = vectors.is_valid().to_numpy(zero_copy_only=False)
-            whitened = (_matrix(vectors.drop_null(), len(origin)) - origin - offset) @ projection.value
+            centred = _matrix(vectors.drop_null(), len(origin)) - origin - offset
+            whitened = centred @ projection.value
             bounds = pa.array(offsets_of(filled * whitened.shape[1]), pa.int32())
             yield [pa.ListArray.from_arrays(bounds, whitened.ravel(), mask=vectors.is_null())]
 
@@ -147,4 +148,4 @@ def _matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
 
 
 def _as_rows(numbers: np.ndarray | list[int], matrix: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(numbers, pa.int32()), pa.array(list(matrix))], ["row", "values"])
+    return pa.record_batch({"row": pa.array(numbers, pa.int32()), "values": list(matrix)})

@@ -13,7 +13,7 @@ import regex
 import tiktoken
 
 _LETTERS_AND_NUMBERS = r"[\p{L}\p{N}]"
-_UNASSIGNED = "￿"
+_UNASSIGNED = "\uffff"
 
 
 @cache

@@ -106,7 +106,8 @@ def test_long_runs_of_white_space_are_counted_like_any_text(frame):
     turns = frame([(n, 0, "user", text) for n, text in enumerate(texts)], TURNS)
     segments = format_conversations(turns.withColumn("parts", text_parts("text")))
     shorter, longer = sorted(conversation_digests(segments).collect())
-    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={})
+    ranks = read_ranks()
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     assert shorter.n_tokens == 3 + len(plain.encode_ordinary(texts[0]))
     assert longer.turns_sha256 == sha256(f"user\n{texts[1]}\n")
 

@@ -40,7 +40,8 @@ def mined_plainly(rows, min_count, wanted):
         n = sum(a for (other, phrase), a in counts.items() if other == lang and " " not in phrase)
         scored = []
         for phrase, a in own.items():
-            if any(f" {phrase} " in f" {p} " and 5 * f >= 4 * a for p, f in own.items() if p != phrase):
+            around = [f for p, f in own.items() if p != phrase and f" {phrase} " in f" {p} "]
+            if 100 * max(around, default=0) >= 80 * a:
                 continue
             words, cuts = phrase.split(" "), []
             for k in range(1, len(words)):
@@ -55,7 +56,8 @@ def mined_plainly(rows, min_count, wanted):
 
 def babble(seed, documents):
     draw = random.Random(seed)
-    words = ["new york", "New York Times", "a", "a a", "b", "É", "é", "😀", "￿", "x\xa0y", "\x00"]
+    words = ["new york", "New York Times", "a", "a a", "b", "É", "é", "😀"]
+    words += ["\uffff", "x\xa0y", "\x00"]
     gaps = [" "] * 12 + ["  ", "\t", ". ", ",", " ! ", "\n", "\x0b", "?;:"]
     return [
         (

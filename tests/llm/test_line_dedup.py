@@ -1,3 +1,5 @@
+import random
+
 import duckdb
 import pytest
 
@@ -58,3 +60,16 @@ def test_a_higher_threshold_and_no_keeper(frame):
 
 def test_no_documents(frame):
     assert drop_repeated_lines(frame([], DOCS)).collect() == []
+
+
+def test_kept_texts_equal_those_of_a_plain_model(frame):
+    draw = random.Random(1)
+    lines = [NOTICE, f" {NOTICE.upper()}\r", "short", "", *(f"É line no. {n}" for n in range(40))]
+    texts = ["\n".join(draw.choices(lines, k=draw.randrange(6))) for _ in range(60)]
+    expected, seen = [], set()
+    for text in texts:
+        keys = {line: line.encode().strip().lower().decode() for line in text.split("\n")}
+        expected.append("\n".join(line for line in text.split("\n") if keys[line] not in seen))
+        seen |= {key for key in keys.values() if len(key) >= 10}
+    kept = drop_repeated_lines(frame(enumerate(texts), DOCS)).select("doc_id", "text")
+    assert rows_of(kept) == list(enumerate(expected))

@@ -70,7 +70,8 @@ def test_components_far_from_zero_match_a_plain_model(frame):
     whitened = result.whitened.to_numpy().reshape(200, 32)
     assert np.allclose(whitened * np.sign((whitened * expected).sum(axis=0)), expected, atol=1e-9)
     assert np.allclose(result.explained[:32], values[:-33:-1] / values.sum(), rtol=1e-12)
-    assert list(result.deviation[::32]) == list(((200 * small - small.sum(axis=0)) ** 2).sum(axis=1))
+    gaps = 200 * small - small.sum(axis=0)
+    assert list(result.deviation[::32]) == list((gaps**2).sum(axis=1))
     assert list(result.component[:32]) == list(range(1, 33))
     assert set(result.n) == {200} and 0 < result.identity_error.max() < 1e-12
 
