@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from synweave.operators.edges import link_degrees
 from synweave.operators.in_cell import close_triangles_in_cell
 from synweave.operators.joins import hub_join
+from synweave.operators.voting import MIN_PARTITION_EDGES
 from synweave.scratch import materialize
 
 # A node with no more edge ends than this has a short list in any order.
@@ -108,7 +109,9 @@ def cell_visits(pairs: DataFrame, carried: Sequence[str]) -> DataFrame:
     cells, its *lanes*, among which they spread. In each cell, those at home come first.
     """
     most = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = max(most, math.ceil(pairs.count() / CELL_EDGES))
+    size = pairs.count()
+    partitions = min(most, 1 + size // MIN_PARTITION_EDGES)
+    cells = max(partitions, math.ceil(size / CELL_EDGES))
 
     def lanes(node: str) -> str:
         degree = f"shiftleft(1L, int({node} >> {_DEGREE_SHIFT}))"
@@ -126,7 +129,7 @@ def cell_visits(pairs: DataFrame, carried: Sequence[str]) -> DataFrame:
     homes = f"transform(sequence(0L, {lanes('low')} - 1), lane -> ~{cell('low', 'lane')})"
     places = lists.selectExpr("*", f"explode(concat({homes}, array_distinct(links.host))) AS n")
     visits = places.selectExpr("greatest(n, ~n) AS cell", "n >= 0 AS is_visit", "low", "links")
-    return visits.repartitionById(most, "cell").sortWithinPartitions("cell", "is_visit")
+    return visits.repartitionById(partitions, "cell").sortWithinPartitions("cell", "is_visit")
 
 
 def _seen_from(ego: str, member: str, target: str) -> str:

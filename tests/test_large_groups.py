@@ -91,8 +91,9 @@ def test_the_size_limit_spares_a_clique_its_triangles(spark):
     assert rows_of(sizes) == [(4, 5 * words)]
 
 
-def test_the_lists_of_a_clique_travel_once_per_cell(spark):
-    words, cells = 100, int(spark.conf.get("spark.sql.shuffle.partitions"))
+def test_the_lists_of_a_clique_travel_once_per_cell(spark, monkeypatch):
+    words, cells = 100, 4
+    monkeypatch.setattr(triangles, "CELL_EDGES", words**2 // cells)
     edges = spark.range(words**2).selectExpr(f"id DIV {words} AS src", f"id % {words} AS dst")
     pairs = triangles.with_word_ids(edges)
     visits = triangles.cell_visits(pairs, ["src"])
