@@ -86,7 +86,7 @@ def cut_into_blocks(
 def _layout(edge_count: int, spark: SparkSession) -> tuple[int, int]:
     """The number of partitions, and about how many edges a block has of its own."""
     if edge_count <= min(MAX_BLOCK_EDGES, (1 + 2 * RINGS) * MIN_BLOCK_EDGES):
-        # With its rings, the smallest block could hold all of this graph. Cutting would only copy it.
+        # With its rings, the smallest block could hold this graph. Cutting would only copy it.
         return 1, edge_count
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(most, math.ceil(edge_count / MIN_BLOCK_EDGES))

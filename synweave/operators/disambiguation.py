@@ -38,16 +38,15 @@ def candidate_cosines(contexts: DataFrame) -> DataFrame:
     return named.select(*ENTRY, "neighbour_sense", "weight", "shared", "cosine")
 
 
-def choose_senses(contexts: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+def choose_senses(contexts: DataFrame) -> DataFrame:
     """Resolve each entry to the neighbour's sense of highest positive cosine with the probe.
 
     Returns ``(word, sense_no, neighbour, neighbour_sense, weight, cosine)``, the edges of the
-    sense graph. Ties go to the smallest sense; an entry without a match gives no row. By default
-    the ``entries`` are all rows of ``contexts``.
+    sense graph. Ties go to the smallest sense; an entry without a match gives no row.
     """
     measured = _measured(contexts)
     index = SenseIndex(_unit_contexts(measured))
-    hits = _hits(contexts if entries is None else entries, _unit_probes(measured), index.rows)
+    hits = _hits(contexts, _unit_probes(measured), index.rows)
     return _chosen(index, hits, above=0.0)
 
 

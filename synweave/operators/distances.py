@@ -1,8 +1,8 @@
 """Shortest distances in long, thin graphs, in a number of joins that grows with their logarithm.
 
 Nodes that are not linked to one another are *bypassed* together: every path into one of them is
-joined with every path out of it. That keeps all other distances, and takes a third off a chain. Once
-each graph fits a task it is searched there, and the bypassed nodes are put back in reverse order.
+joined with every path out of it. That keeps all other distances, and takes a third off a chain.
+Once each graph fits a task it is searched there, and the bypassed nodes are put back, last first.
 """
 
 from pyspark.sql import DataFrame

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from synweave.functions.scores import best_of, comparable
 from synweave.operators.contexts import CONTEXT_LENGTH, PROBE_LENGTH
 from synweave.operators.edges import collapse_repeats
-from synweave.operators.joins import hub_join, shared_items, with_group_totals
+from synweave.operators.joins import hub_join, with_group_totals
 from synweave.operators.numbering import number_rows, number_within
 from synweave.operators.triangles import edges_among_targets, with_word_ids
 from synweave.operators.turn_voting import TurnOrder, ascending, vote_in_turn
@@ -37,10 +37,8 @@ class EgoGraphs:
     edges: DataFrame
 
 
-def build_ego_graphs(
-    edges: DataFrame, repeats: str = "keep", words: DataFrame | None = None
-) -> EgoGraphs:
-    """The ego graphs of all source words, or only of the given ``words``."""
+def build_ego_graphs(edges: DataFrame, repeats: str = "keep") -> EgoGraphs:
+    """The ego graphs of all source words."""
     check_choice("rule for repeats", repeats, REPEAT_RULES)
     pairs = collapse_repeats(edges).select(
         "src",
@@ -50,12 +48,8 @@ def build_ego_graphs(
         (F.col("copies") if repeats == "keep" else F.lit(1)).alias("copies"),
     )
     pairs = number_rows(pairs, ["src", "dst"], "node")
-    if words is None:
-        entries, inner = pairs, _edges_of_all_egos(pairs)
-    else:
-        entries = materialize(hub_join(pairs, words.toDF("src"), ["src"], "left_semi"))
-        inner = _edges_of_some_egos(entries, pairs)
-    return EgoGraphs(entries.selectExpr("node", "src AS word", "dst AS neighbour", "weight"), inner)
+    entries = pairs.selectExpr("node", "src AS word", "dst AS neighbour", "weight")
+    return EgoGraphs(entries, _edges_of_all_egos(pairs))
 
 
 @stores_result
@@ -70,18 +64,6 @@ def _edges_of_all_egos(pairs: DataFrame) -> DataFrame:
     )
 
 
-@stores_result
-def _edges_of_some_egos(entries: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Only the triangles that start with one of the ``entries`` are looked for."""
-    return shared_items(
-        entries.selectExpr("src AS ego", "dst AS member", "node AS u"),
-        entries.selectExpr("src AS ego", "dst AS item", "node AS v"),
-        pairs.selectExpr("src AS member", "dst AS item", "node AS via", "vote AS weight", "copies"),
-        ["ego"],
-        ["member"],
-    ).selectExpr("xxhash64(ego) AS graph", "u", "v", "via", "weight", "copies")
-
-
 @stores_result
 def induce_senses(
     egos: EgoGraphs, settings: InductionSettings = DEFAULT_SETTINGS, order: TurnOrder = ascending

@@ -45,15 +45,17 @@ def compare_methods(
         "*", "explode(array(nvl2(synset_id, 'gold', 'found'), 'either')) AS kind"
     )
     families = "(method, edition, kind) AS family", "(synset_id, cls) AS synset_id", "word"
+    pairs = count_pairs(materialize(members.selectExpr(*families)))
     counts = stacked(
         [
-            count_pairs(materialize(members.selectExpr(*families))).selectExpr("family.*", "pairs AS n"),
+            pairs.selectExpr("family.*", "pairs AS n"),
             common.selectExpr(_EACH_METHOD, "edition", "'words' AS kind", "1L AS n"),
             thesaurus.selectExpr(_EACH_METHOD, "edition"),
         ]
     )
-    totals = counts.groupBy("method", "edition").pivot("kind", ["words", "found", "gold", "either"])
-    return totals.sum("n").fillna(0).selectExpr(
+    kinds = ["words", "found", "gold", "either"]
+    totals = counts.groupBy("method", "edition").pivot("kind", kinds).sum("n")
+    return totals.fillna(0, kinds).selectExpr(
         "method",
         "edition",
         "words AS common_words",

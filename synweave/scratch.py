@@ -73,7 +73,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
-    """``materialize``, and the values of some SQL ``aggregates``, which cost no job of their own."""
+    """``materialize``, and the values of some SQL ``aggregates`` from the same job."""
     observation = Observation()
     table = materialize(rows.observe(observation, *map(F.expr, aggregates)))
     return table, list(observation.get.values())
@@ -88,7 +88,7 @@ def release(table: DataFrame) -> None:
 
 
 def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark remove the shuffle files of finished jobs now. It waits for a garbage collection."""
+    """Collect garbage now, since Spark keeps the shuffle files of finished jobs until then."""
     gc.collect()
     spark._jvm.System.gc()
 

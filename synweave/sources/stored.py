@@ -115,10 +115,6 @@ class KeyedTable:
         versions = self._versions(self._changes).items()
         return self._live(self._scan([path for n, path in versions if version in (None, n)]))
 
-    def rough_size(self) -> int:
-        """At least the number of rows, from the files' footers alone: replaced rows count too."""
-        return self._scan([path for paths in self._layers().values() for path in paths]).count()
-
     def commit(self, version: int, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Upsert ``rows``, one per key, at once. Rows that meet ``delete_if`` are deletes."""
         stamped = rows.select(

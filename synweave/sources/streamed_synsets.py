@@ -28,7 +28,7 @@ def write_synset_members(
     """Write rows ``(synset_id, size, word)`` as the lines of ``synset_files.write_synset_file``.
 
     The words of a line follow the columns ``order``. ``path`` must be new, and on a file system
-    that PyArrow reaches too. Returns ``(synset_id, size, n_bytes)``: each line's length in the file.
+    that PyArrow reaches too. Returns ``(synset_id, size, n_bytes)`` for each line.
     """
     spark = members.sparkSession
     require_absent(spark, path)

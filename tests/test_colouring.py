@@ -22,7 +22,10 @@ def test_each_node_takes_the_least_colour_that_its_neighbours_leave(frame, monke
 
 @pytest.mark.parametrize(
     ("edges", "weighting"),
-    [(random_graph(seed=2, nodes=40, edges=70), "DIST_LOG"), (symmetric(*pairwise(range(5000))), "TOP")],
+    [
+        (random_graph(seed=2, nodes=40, edges=70), "DIST_LOG"),
+        (symmetric(*pairwise(range(5000))), "TOP"),
+    ],
     ids=["random", "chain"],
 )
 def test_voting_by_colours_is_voting_in_turn_in_few_steps(frame, monkeypatch, edges, weighting):

@@ -26,7 +26,8 @@ def test_a_class_of_ten_million_members(spark, tmp_path, configure):
     configure({"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"})
     size = 10_000_000
     members = spark.range(size).selectExpr(f"id DIV {size} AS synset_id", f"{size} AS size")
-    lengths = write_synset_members(members.selectExpr("*", "'w' AS word"), str(tmp_path / "out"), [])
+    members = members.selectExpr("*", "'w' AS word")
+    lengths = write_synset_members(members, str(tmp_path / "out"), order=[])
     (line,) = part_file_lines(tmp_path / "out")
     assert rows_of(lengths) == [(0, size, len(line) + 1)]
     assert (line[:14], line.count("w, "), line[-4:]) == (f"0\t{size}\tw, ", size - 1, "w, w")

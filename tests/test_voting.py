@@ -90,8 +90,9 @@ def test_late_steps_join_few_edges_and_change_no_label(frame, medium_lexicon, mo
 
 
 def test_a_workset_follows_hubs_lost_labels_and_several_graphs(frame, monkeypatch):
-    for name, value in {"MIN_WORKSET_EDGES": 0, "WORKSET_SHARE": 9, "MIN_PARTITION_EDGES": 9}.items():
-        monkeypatch.setattr(voting, name, value)
+    monkeypatch.setattr(voting, "MIN_WORKSET_EDGES", 0)
+    monkeypatch.setattr(voting, "WORKSET_SHARE", 9)
+    monkeypatch.setattr(voting, "MIN_PARTITION_EDGES", 9)
     dying_chain = [(n, n + 1, 1.0) for n in range(500, 507)]
     graphs = [random_graph(seed, 200, 400, hub_share=0.45) + dying_chain for seed in (1, 2)]
     rows = [(run, *edge) for run, edges in enumerate(graphs) for edge in edges]
