@@ -13,8 +13,7 @@ from functools import wraps
 from typing import ParamSpec
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from synweave.folders import locate
 
@@ -73,10 +72,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
-    """``materialize``, and the values of some SQL ``aggregates`` from the same job."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, *map(F.expr, aggregates)))
-    return table, list(observation.get.values())
+    """``materialize``, and the values of some SQL ``aggregates`` over the table."""
+    # An Observation would save a job, but leaves the session unfit for MLlib models in Spark 4.1.
+    table = materialize(rows)
+    return table, list(table.selectExpr(*aggregates).collect()[0])
 
 
 def release(table: DataFrame) -> None:
