@@ -7,16 +7,27 @@ is never disturbed by a writer. One job at a time may write to a folder.
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from synweave.folders import create_marker, list_names
+from synweave.folders import create_marker, folder_bytes, list_names
 from synweave.operators.joins import hub_join
+from synweave.sources.buckets import BucketTree, page_filter, slot
 
 BUCKETS_SETTING = "spark.synweave.stored.buckets"
 
+# A bucket of more bytes is split when it is next written out. One task writes this much as one
+# file; in a bucket of several files, a key would cost a page in each.
+BUCKET_BYTES = 32 << 20
+
+# A lookup of up to ``PAGED_KEYS`` keys reads only their Parquet pages, of ``PAGE_ROWS`` rows each.
+# For more keys the filter costs more than it saves, and their buckets are read through.
+PAGE_ROWS = 1000
+PAGED_KEYS = 256
+
 _MARKERS = "_finished"
 _BUCKET = "bucket"
 
@@ -41,11 +52,11 @@ class SavedResults:
         attempts = list_names(self.spark, f"{self.folder}/{_MARKERS}")
         return {attempt.rpartition(".")[0]: f"{self.folder}/{attempt}" for attempt in attempts}
 
-    def save(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
+    def save(self, name: str, rows: DataFrame, split_by: str | None = None, **options: int) -> None:
         """Save ``rows`` under ``name``, unless a result of that name is already finished."""
         if name not in self.paths():
             attempt = f"{self.folder}/{name}.{uuid.uuid4().hex}"
-            rows.write.parquet(attempt, partitionBy=split_by)
+            rows.write.options(**options).parquet(attempt, partitionBy=split_by)
             create_marker(self.spark, _marker_of(attempt))
 
     def load_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -68,10 +79,11 @@ class KeyedTable:
     A version stores only the rows it changes. Committing a version a second time does nothing,
     which is what makes a repeated micro-batch harmless.
 
-    Rows lie in buckets by a hash of the ``lookup`` columns, by default all ``keys``. A lookup reads
-    only its buckets, and a bucket that has gathered more than ``snapshot_every`` versions is
-    written out whole, on its own. A new table takes the number of its buckets from
-    ``BUCKETS_SETTING``, or else has one for each core of the cluster.
+    Rows lie in buckets by a hash of the ``lookup`` columns, by default all ``keys``, and each file
+    is sorted by that hash, so a lookup reads only the buckets and pages of its keys. A bucket that
+    has gathered more than ``snapshot_every`` versions or ``BUCKET_BYTES`` of changes is written out
+    whole, on its own, and is split if it has outgrown that size. A new table starts with the number
+    of buckets in ``BUCKETS_SETTING``, or else with one for each core of the cluster.
     """
 
     def __init__(
@@ -88,12 +100,13 @@ class KeyedTable:
         self.keys = list(keys)
         self._lookup = list(lookup or keys)
         self._types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-        self._stored_schema = f"{schema}, _version BIGINT, _deleted BOOLEAN"
+        self._stored_schema = f"{schema}, _version BIGINT, _deleted BOOLEAN, _slot BIGINT"
         self._changes = SavedResults(spark, f"{folder}/changes")
         self._snapshots = SavedResults(spark, f"{folder}/snapshots")
         self._snapshot_every = snapshot_every
-        self._buckets = _pinned_buckets(spark, f"{folder}/buckets", buckets)
-        self._buckets_in: dict[str, list[int]] = {}
+        self._tree = BucketTree(_pinned_buckets(spark, f"{folder}/buckets", buckets))
+        self._buckets_in = cache(partial(_listed_buckets, spark))
+        self._bytes_in = cache(partial(folder_bytes, spark))
 
     def next_version(self) -> int:
         return max(self._versions(self._changes), default=-1) + 1
@@ -101,14 +114,18 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that stood before version ``before`` was committed.
 
-        ``matching`` has the lookup columns and perhaps other keys, and is read twice. Only rows
+        ``matching`` has the lookup columns and perhaps other keys, and should be stored. Only rows
         that agree with one of its rows are returned, and only their buckets are opened.
         """
-        if matching is None:
-            return self._live(self._merged(self._layers(before).values()))
-        wanted = matching.agg(F.collect_set(self._bucket())).first()[0]
         layers = self._layers(before)
-        return self._live(self._merged([layers[bucket] for bucket in wanted], matching))
+        if matching is None or not layers:
+            return self._live(self._merged(layers.values()))
+        buckets, pages = self._located(matching, layers)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return hub_join(rows.where(pages), matching, matching.columns, "left_semi")
+
+        return self._live(self._merged([layers[n] for n in layers if n in buckets], wanted))
 
     def upserts(self, version: int | None = None) -> DataFrame:
         """The rows written by one version, or by all versions: the table's change feed."""
@@ -122,13 +139,10 @@ class KeyedTable:
             F.lit(version).cast("bigint").alias("_version"),
             (F.lit(False) if delete_if is None else delete_if).alias("_deleted"),
         )
-        self._save(self._changes, version, stamped)
-
-        layers = self._layers(before=version + 1).values()
-        if due := [paths for paths in layers if len(paths) > self._snapshot_every]:
-            # This version's deletes stay, or a bucket that they emptied would get no snapshot.
-            merged = self._merged(due).where(f"NOT _deleted OR _version = {version}")
-            self._save(self._snapshots, version, merged)
+        self._save(self._changes, version, stamped, self._bucket(self._layers(before=version)))
+        # Later versions rely on the buckets as they found them, so only the last may split any.
+        if version + 1 == self.next_version():
+            self._compact(version)
 
     def commit_nothing(self, version: int) -> None:
         """Record a version that changes no row."""
@@ -155,12 +169,50 @@ class KeyedTable:
     def _typed(self, name: str) -> Column:
         return F.col(name).cast(self._types[name])
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*map(self._typed, self._lookup)), F.lit(self._buckets))
-
-    def _save(self, results: SavedResults, version: int, rows: DataFrame) -> None:
-        in_buckets = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
-        results.save(str(version), in_buckets, split_by=_BUCKET)
+    def _hash(self) -> Column:
+        return F.xxhash64(*map(self._typed, self._lookup))
+
+    def _bucket(self, in_use: Collection[int]) -> Column:
+        return self._tree.route(self._hash(), in_use)
+
+    def _placed(self, rows: DataFrame, bucket: Column) -> DataFrame:
+        return rows.withColumns({_BUCKET: bucket, "_slot": slot(self._hash(), bucket)})
+
+    def _located(self, matching: DataFrame, in_use: Collection[int]) -> tuple[set[int], str]:
+        """The buckets in which the matching rows lie, and a filter for their pages."""
+        places = self._placed(matching, self._bucket(in_use)).select(_BUCKET, "_slot")
+        found = places.distinct().limit(PAGED_KEYS + 1).collect()
+        buckets = {bucket for bucket, _ in found}
+        if len(found) <= PAGED_KEYS:
+            # Files from before the sorted layout have no slots.
+            slots = sorted(row["_slot"] for row in found)
+            return buckets, f"_slot IS NULL OR {page_filter('_slot', slots)}"
+        if not buckets.issuperset(in_use):
+            buckets = set(places.agg(F.collect_set(_BUCKET)).first()[0])
+        return buckets, "TRUE"
+
+    def _compact(self, version: int) -> None:
+        """Write out a version's buckets that are due, each in as many parts as it needs."""
+        layers = self._layers(before=version + 1)
+        touched = self._buckets_in(self._versions(self._changes)[version])
+        due = {n: layers[n] for n in touched if n in layers and self._is_due(layers[n])}
+        if not due:
+            return
+        parts = {n: sum(map(self._bytes_in, paths)) // BUCKET_BYTES + 1 for n, paths in due.items()}
+        bucket = self._tree.split(self._hash(), self._bucket(layers), parts)
+        # This version's deletes stay, or a bucket that they emptied would get no snapshot.
+        merged = self._merged(due.values()).where(f"NOT _deleted OR _version = {version}")
+        self._save(self._snapshots, version, merged, bucket)
+
+    def _is_due(self, paths: Sequence[str]) -> bool:
+        """Only changes count towards the size, or a hub would be written out by every version."""
+        changes = (path for path in paths if path.startswith(self._changes.folder))
+        return len(paths) > self._snapshot_every or sum(map(self._bytes_in, changes)) > BUCKET_BYTES
+
+    def _save(self, results: SavedResults, version: int, rows: DataFrame, bucket: Column) -> None:
+        in_buckets = self._placed(rows, bucket).hint("rebalance", _BUCKET)
+        ordered = in_buckets.sortWithinPartitions(_BUCKET, "_slot")
+        results.save(str(version), ordered, _BUCKET, **{"parquet.page.row.count.limit": PAGE_ROWS})
 
     def _layers(self, before: int | None = None) -> dict[int, list[str]]:
         """Each bucket's folders to merge, oldest first: its last snapshot and later versions."""
@@ -171,25 +223,21 @@ class KeyedTable:
         ]
         layers = defaultdict(list)
         for _, is_snapshot, path in sorted(saved):
-            if path not in self._buckets_in:
-                names = (name.partition(f"{_BUCKET}=") for name in list_names(self.spark, path))
-                self._buckets_in[path] = [int(bucket) for _, _, bucket in names if bucket]
-            for bucket in self._buckets_in[path]:
+            for bucket in self._buckets_in(path):
                 if is_snapshot:
-                    layers[bucket].clear()
+                    for replaced in (*self._tree.ancestors(bucket), bucket):
+                        layers.pop(replaced, None)
                 layers[bucket].append(f"{path}/{_BUCKET}={bucket}")
-        return layers
+        return dict(layers)
 
     def _merged(
-        self, layers: Collection[list[str]], matching: DataFrame | None = None
+        self, layers: Collection[list[str]], wanted: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         """The newest row of each key, deletes included. The oldest layers are not aggregated."""
 
         def scan(part: slice) -> DataFrame:
             rows = self._scan([path for paths in layers for path in paths[part]])
-            if matching is None:
-                return rows
-            return hub_join(rows, matching, matching.columns, "left_semi")
+            return wanted(rows) if wanted else rows
 
         rows, depth = scan(slice(1)), max(map(len, layers), default=0)
         if depth > 1:
@@ -215,8 +263,13 @@ class KeyedTable:
         return rows.where("NOT _deleted").select(*self._types)
 
 
+def _listed_buckets(spark: SparkSession, path: str) -> list[int]:
+    names = (name.partition(f"{_BUCKET}=") for name in list_names(spark, path))
+    return [int(bucket) for _, _, bucket in names if bucket]
+
+
 def _pinned_buckets(spark: SparkSession, folder: str, wanted: int | None) -> int:
-    """The number of buckets that the table was made with. It can never change."""
+    """The number of buckets that the table was made with, from which all later ones descend."""
     if not (pinned := list_names(spark, folder)):
         wanted = wanted or spark.conf.get(BUCKETS_SETTING, None)
         pinned = [wanted or spark.sparkContext.defaultParallelism]
