@@ -108,6 +108,14 @@ def test_edits_split_senses_and_remove_words(spark, frame, tmp_path):
     assert result == [("a", 2, 2, 1), ("b", 1, 1, 1), ("c", 1, 1, 1)]
 
 
+def test_senses_grow_from_an_empty_graph_by_incoming_edges(spark, tmp_path):
+    job = CoarseSenseUpkeep(spark, str(tmp_path / "job"))
+    batches = [edit(1, "b", "a", 1.0), edit(2, "c", "a", 1.0)], [edit(3, "b", "c", 1.0)]
+    star, triangle = run_batches(job, tmp_path / "inbox", *batches)
+    assert star == [("a", 2, 2, 1), ("b", 1, 1, 1), ("c", 1, 1, 1)]
+    assert triangle == [(word, 2, 1, 2) for word in "abc"]
+
+
 def test_malformed_streamed_lines_are_quarantined(spark, tmp_path):
     # The second line is corrupted on purpose.
     deliver(tmp_path / "inbox", 0, "edge_lines", [(0, "", "a\tb\t2"), (1, "", "a\tb")])
