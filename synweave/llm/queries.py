@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from synweave.llm.bpe import with_token_ids
 from synweave.llm.collocations import mine_collocations
 from synweave.llm.columns import or_empty
+from synweave.llm.deviations import exact_sums, with_deviation
 from synweave.llm.embedding_dedup import embedding_groups
 from synweave.llm.exact_dedup import mark_exact_duplicates, normalised
 from synweave.llm.html_text import with_main_text
@@ -20,7 +21,7 @@ from synweave.llm.minhash import minhash_groups
 from synweave.llm.packing import cut_into_pieces, place_pieces
 from synweave.llm.pseudonyms import pseudonymise, session_key
 from synweave.llm.simhash import simhash_groups
-from synweave.llm.whitening import fit_whitening, identity_error, is_usable, with_whitened
+from synweave.llm.whitening import fit_whitening, identity_error, with_whitened
 from synweave.scratch import materialize
 
 
@@ -105,14 +106,8 @@ def whitened_components(vectors: DataFrame, components: int = 32) -> DataFrame:
     """
     whitening = fit_whitening(vectors, components)
     n, dimension = whitening.moments.count, len(whitening.moments.origin)
-    fitted = vectors.where(is_usable("embedding") & (F.size("embedding") == dimension))
-    by_place = fitted.selectExpr("posexplode(embedding) AS (place, x)").groupBy("place")
-    sums = sorted(by_place.agg(F.expr("sum(CAST(x AS DECIMAL(28)))")).collect())
-    totals = ", ".join(f"try_cast({total} AS BIGINT)" for _, total in sums) or "0L"
-    gaps = f"zip_with(embedding, array({totals}), (x, s) -> try_subtract(try_multiply({n}L, x), s))"
-    deviation = f"reduce({gaps}, 0L, (total, d) -> try_add(total, try_multiply(d, d))) AS deviation"
-
-    whitened = with_whitened(fitted, whitening).selectExpr("vec_id", deviation, "whitened")
+    measured = with_deviation(vectors, n, exact_sums(vectors, dimension))
+    whitened = with_whitened(measured, whitening).select("vec_id", "deviation", "whitened")
     whitened = materialize(whitened)
     explained = F.lit(whitening.explained.tolist()).cast("array<double>")
     return whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, y)").select(

@@ -16,6 +16,7 @@ from synweave.llm.batches import limit_batches, offsets_of, with_computed
 from synweave.llm.eigen import refined_eigh
 
 _ROWS = "row INT, values ARRAY<DOUBLE>"
+_SUMMARIES = "vectors BIGINT, total ARRAY<DOUBLE>, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,16 @@ def is_usable(vector: Column | str) -> Column:
     return (finite & (F.size(vector) > 0)).eqNullSafe(True)
 
 
+def usable_rows(vectors: pa.ListArray, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors of a batch are usable and of that length, and those vectors as a matrix."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    fits = (lengths == dimension) & (lengths > 0)
+    # A null entry comes out as NaN.
+    entries = vectors.filter(fits).flatten().to_numpy(zero_copy_only=False)
+    fits[fits] = np.isfinite(entries).reshape(fits.sum(), dimension).all(axis=1)
+    return fits, _matrix(vectors.filter(fits), dimension)
+
+
 def fit_whitening(rows: DataFrame, components: int = 32, column: str = "embedding") -> Whitening:
     """Fit at most so many components to all usable vectors of the most common length.
 
@@ -81,14 +92,12 @@ def with_whitened(rows: DataFrame, whitening: Whitening, column: str = "embeddin
 
     def whiten(batches: Iterator[pa.Array]) -> Iterator[list]:
         for vectors in batches:
-            filled = vectors.is_valid().to_numpy(zero_copy_only=False)
-            centred = _matrix(vectors.drop_null(), len(origin)) - origin - offset
-            whitened = centred @ projection.value
-            bounds = pa.array(offsets_of(filled * whitened.shape[1]), pa.int32())
-            yield [pa.ListArray.from_arrays(bounds, whitened.ravel(), mask=vectors.is_null())]
-
-    fits = is_usable(column) & (F.size(column) == len(origin))
-    source = F.when(fits, F.col(column).cast("array<double>"))
+            fits, matrix = usable_rows(vectors, len(origin))
+            whitened = (matrix - origin - offset) @ projection.value
+            bounds = pa.array(offsets_of(fits * whitened.shape[1]), pa.int32())
+            yield [pa.ListArray.from_arrays(bounds, whitened.ravel(), mask=pa.array(~fits))]
+
+    source = F.col(column).cast("array<double>")
     return with_computed(rows, source, whiten, "whitened ARRAY<DOUBLE>")
 
 
@@ -100,7 +109,8 @@ def identity_error(rows: DataFrame, column: str = "whitened") -> float:
 
 def vector_moments(rows: DataFrame, column: str) -> Moments:
     """Two passes over the vectors that ``fit_whitening`` takes: a rough mean, then products."""
-    vectors = rows.where(is_usable(column)).select(F.col(column).cast("array<double>").alias("v"))
+    limit_batches(rows.sparkSession)
+    vectors = rows.select(F.col(column).cast("array<double>").alias("v"))
     origin = _rough_mean(vectors)
     size = len(origin) + 1
     if size == 1:
@@ -109,9 +119,10 @@ def vector_moments(rows: DataFrame, column: str) -> Moments:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((size, size))
         for batch in batches:
+            _, matrix = usable_rows(batch["v"], size - 1)
             # A further entry of 1 makes the products hold the sums and the count as well.
-            centred = np.ones((len(batch), size))
-            centred[:, :-1] = _matrix(batch["v"], size - 1) - origin
+            centred = np.ones((len(matrix), size))
+            centred[:, :-1] = matrix - origin
             products += centred.T @ centred
         yield _as_rows(np.arange(size), products)
 
@@ -121,8 +132,7 @@ def vector_moments(rows: DataFrame, column: str) -> Moments:
             row, total = batch["row"][0].as_py(), total + _matrix(batch["values"], size).sum(axis=0)
         yield _as_rows([row], total)
 
-    limit_batches(rows.sparkSession)
-    partial = vectors.where(F.size("v") == size - 1).mapInArrow(multiply, _ROWS)
+    partial = vectors.mapInArrow(multiply, _ROWS)
     summed = partial.groupBy("row").applyInArrow(add_up, _ROWS).toArrow().sort_by("row")
     products = _matrix(summed["values"].combine_chunks(), size)
     count = products[-1, -1]
@@ -133,9 +143,12 @@ def vector_moments(rows: DataFrame, column: str) -> Moments:
 
 def _rough_mean(vectors: DataFrame) -> np.ndarray:
     """The mean of the vectors of the most common length, exact where they all agree."""
-    entries = vectors.selectExpr("size(v) AS length", "posexplode(v) AS (place, x)")
+    entries = vectors.mapInArrow(_summaries, _SUMMARIES).selectExpr(
+        "vectors", "size(total) AS length", "posexplode(arrays_zip(total, low, high)) AS (place, x)"
+    )
     means = entries.groupBy("length", "place").agg(
-        F.expr("count(*) AS vectors"), F.expr("IF(min(x) = max(x), min(x), avg(x)) AS mean")
+        F.expr("IF(min(x.low) = max(x.high), min(x.low), sum(x.total) / sum(vectors)) AS mean"),
+        F.expr("sum(vectors) AS vectors"),
     )
     listed = F.expr("sort_array(collect_list((place, mean))).mean AS mean")
     by_length = means.groupBy("vectors", "length").agg(listed)
@@ -143,6 +156,17 @@ def _rough_mean(vectors: DataFrame) -> np.ndarray:
     return np.array(commonest["mean"] if commonest else [])
 
 
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number, sum and bounds of the usable vectors of each batch and length."""
+    for batch in batches:
+        for length in batch["v"].value_lengths().drop_null().unique().to_pylist():
+            _, matrix = usable_rows(batch["v"], length)
+            if len(matrix):
+                summary = len(matrix), matrix.sum(axis=0), matrix.min(axis=0), matrix.max(axis=0)
+                names = ["vectors", "total", "low", "high"]
+                yield pa.record_batch([[value] for value in summary], names)
+
+
 def _matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), dimension)
 
