@@ -118,12 +118,16 @@ def _fingerprints(slabs: DataFrame, max_words: int, buckets: int) -> DataFrame:
     slot_bits = SLOT_BITS
     per_slot = np.uint64(-(-(2**64) // (buckets << slot_bits)))
 
+    def records(slab: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found, pointers, counts = _opened(slab, max_words).tally(slab["n_words"], slab["seed"])
+        address = (found // per_slot).view(np.int64)
+        keys = (address & ((1 << slot_bits) - 1)) << POINTER_BITS | pointers
+        return address >> slot_bits, keys, counts
+
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in (row for batch in batches for row in batch.to_pylist()):
-            found, pointers, counts = _opened(slab, max_words).tally(slab["n_words"], slab["seed"])
-            address = (found // per_slot).view(np.int64)
-            keys = (address & ((1 << slot_bits) - 1)) << POINTER_BITS | pointers
-            routes, parcels = pack(address >> slot_bits, keys, counts)
+            # The records take many times a slab's size, so none may outlive its slab.
+            routes, parcels = pack(*records(slab))
             columns = [routes, np.full(len(routes), slab["slab"]), parcels]
             yield pa.record_batch(columns, ["bucket", "slab", "parcel"])
 

@@ -12,6 +12,9 @@ from synweave.llm.batches import offsets_of
 
 POINTER_BITS = 23
 
+# Steps that need many temporary arrays take a text's n-grams in so many parts.
+_PARTS = 16
+
 # Two odd 64-bit multipliers: the base of the polynomials, and one that spreads their bits.
 _BASE = 0x9E3779B97F4A7C15
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
@@ -56,22 +59,15 @@ class NGrams:
         hashes = _word_fingerprints(coded.dictionary) ^ np.uint64(seed)
         polynomials = PrefixPolynomials(hashes[word_ids])
 
-        piece = np.searchsorted(np.flatnonzero(self._data == ord("\n")), self._starts)
-        bits, keys = np.uint64(POINTER_BITS), []
-        for more in range(min(self._max_words, len(piece))):
-            first = np.flatnonzero((piece[: len(piece) - more] == piece[more:])[:first_words])
-            found = polynomials.fingerprints(first, first + more + 1)
-            keys.append(found >> bits << bits | (first * self._max_words + more).view(np.uint64))
-        keys = np.sort(np.concatenate(keys))
-        pointers = keys.astype(np.int32) & ((1 << POINTER_BITS) - 1)
-
-        keys >>= bits
-        again = np.flatnonzero(keys[1:] == keys[:-1]) + 1
-        is_new = np.ones(len(keys), bool)
-        is_new[again] = self._differ(pointers[again - 1], pointers[again], word_ids)
-        pointers, counts = pointers[is_new], np.diff(np.flatnonzero(is_new), append=len(keys))
-        first, more = np.divmod(pointers, self._max_words)
-        return polynomials.fingerprints(first, first + more + 1), pointers, counts
+        pointers, again = self._in_fingerprint_order(polynomials, first_words)
+        is_new = np.ones(len(pointers), bool)
+        for some in np.array_split(again, _PARTS):
+            is_new[some] = self._differ(pointers[some - 1], pointers[some], word_ids)
+        counts = np.diff(np.flatnonzero(is_new), append=len(pointers)).astype(np.int32)
+        pointers = pointers[is_new]
+        spans = (np.divmod(some, self._max_words) for some in np.array_split(pointers, _PARTS))
+        found = [polynomials.fingerprints(first, first + more + 1) for first, more in spans]
+        return np.concatenate(found), pointers, counts
 
     def spell(self, pointers: np.ndarray) -> pa.StringArray:
         """The phrases at the pointers, their words joined by single spaces."""
@@ -81,6 +77,22 @@ class NGrams:
         words = self._words.take(places).cast(pa.string())
         return pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ")
 
+    def _in_fingerprint_order(
+        self, polynomials: PrefixPolynomials, first_words: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """All pointers, and the places of those that may repeat the phrase before them."""
+        piece = np.searchsorted(np.flatnonzero(self._data == ord("\n")), self._starts)
+        bits, keys = np.uint64(POINTER_BITS), []
+        for more in range(min(self._max_words, len(piece))):
+            first = np.flatnonzero((piece[: len(piece) - more] == piece[more:])[:first_words])
+            found = polynomials.fingerprints(first, first + more + 1)
+            keys.append(found >> bits << bits | (first * self._max_words + more).view(np.uint64))
+        keys = np.concatenate(keys)
+        keys.sort()
+        pointers = keys.astype(np.int32) & ((1 << POINTER_BITS) - 1)
+        keys >>= bits
+        return pointers, np.flatnonzero(keys[1:] == keys[:-1]) + 1
+
     def _differ(self, these: np.ndarray, those: np.ndarray, word_ids: np.ndarray) -> np.ndarray:
         (a, a_more), (b, b_more) = (np.divmod(side, self._max_words) for side in (these, those))
         differ = a_more != b_more
