@@ -100,3 +100,14 @@ def test_a_graph_without_nodes_to_bypass_is_not_thin(frame, monkeypatch):
     monkeypatch.setattr(distances, "MAX_BYPASSED_ENDS", 4)
     clique = [(1, u, v, 1) for u in range(6) for v in (None, *range(6))]
     assert thin_graph_distances(frame(clique, PATHS)) is None
+
+
+def test_news_that_moves_on_to_later_passes_is_not_jumped(frame, exchanges, monkeypatch):
+    limit_blocks(monkeypatch, 1)
+    monkeypatch.setattr("synweave.operators.blocks.RINGS", 0)
+    monkeypatch.setattr(turn_voting._Election, "jump_chains", lambda *_: pytest.fail("jumped"))
+    edges = [(n, n + 1, 1.0) for n in range(16)]
+    labels = turn_voting.vote_in_turn(frame(edges, "sense_links"), 5)
+    expected, _ = brute_force.vote_in_turn(edges, range(17), 5)
+    assert_same_rows(labels.select("node", "cls"), expected.items())
+    assert len(exchanges) > turn_voting.PATIENCE + 1
