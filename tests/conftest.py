@@ -55,6 +55,12 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def no_broadcasts(configure):
+    """Makes joins of small tables shuffle, as those of large tables do."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def small_lexicon():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -58,6 +58,23 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Run the rows and return the uncompressed size of all that their plan shuffled."""
+    rows.collect()
+    pending, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        pending += [children.apply(n) for n in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        elif name == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+    return total
+
+
 def part_file_lines(folder: Path | str) -> list[str]:
     """The lines of a folder's part files, read in name order."""
     parts = sorted(Path(folder).glob("part-*"))
