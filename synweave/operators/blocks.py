@@ -29,6 +29,10 @@ MAX_BLOCK_EDGES = 200_000
 # Each ring of copies may have twice as many edges as a block has of its own.
 RINGS = 2
 
+# A copy puts its targets on the block's rim, where news of any of them makes the block run again.
+# So it may have only so many edges beyond twice the number of those that the block has towards it.
+STRAY_EDGES = 100
+
 # Nodes with more edges than a block holds are filed under this number and never sent to one task.
 HUB_BLOCK = -1
 
@@ -126,5 +130,6 @@ def _with_next_ring(members: DataFrame, own: DataFrame, budget: int) -> DataFram
     cost = F.when(F.col("home").isNull(), F.col("degree"))
     spent = F.sum(cost).over(by_worth.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     sized = hub_join(_mentioned(members), own.select("node", "degree"), ["node"])
+    sized = sized.where(f"home IS NOT NULL OR degree <= 2 * mentions + {STRAY_EDGES}")
     taken = sized.withColumn("spent", spent).where(f"home IS NOT NULL OR spent <= {budget}")
     return hub_join(taken.select("block", "node"), own.drop("degree"), ["node"])

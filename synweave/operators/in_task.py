@@ -45,10 +45,11 @@ def vote_on_pack(edges: pa.Table, passes: int, weighting: str) -> pa.Table:
 def vote_in_block(members: pa.Table, heard: pa.Table, passes: int) -> pa.Table:
     """The new ``history`` of a block's own nodes, and the pass ``dirty_from`` which it differs.
 
-    ``members`` is one block of ``blocks.Blocks``. ``heard`` has the latest ``history`` of the nodes
-    on its rim, and of its own nodes, which alone have ``readers``. Both have the nodes' ``turn``.
+    ``members`` is one block of ``blocks.Blocks``. ``heard`` has the latest ``history`` and
+    ``dirty_from`` of the nodes on its rim, and of its own nodes, which alone have ``readers``. Both
+    have the nodes' ``turn``. Connected pieces of the block that hear no news keep their histories.
     """
-    run = _BlockRun(members, heard, passes)
+    run = _BlockRun(members, heard, passes, news_only=True)
     own = heard.filter(heard["readers"].is_valid())
     columns = np.searchsorted(run.nodes, own["node"].to_numpy())
     history = run.history[:, columns]
@@ -67,6 +68,24 @@ def vote_in_block(members: pa.Table, heard: pa.Table, passes: int) -> pa.Table:
     )
 
 
+def pieces_of_block(members: pa.Table) -> pa.Table:
+    """``(block, node, home, piece)``: the connected pieces of a block, which can vote apart.
+
+    A node on the rim joins no pieces. It has a row without a ``home`` for each piece that reads it.
+    """
+    targets = pc.list_flatten(members["targets"])
+    degrees = pc.list_value_length(members["targets"]).to_numpy()
+    sources = np.repeat(np.arange(len(members)), degrees)
+    places = _positions(targets, members["node"].to_numpy())
+    inner = places >= 0
+    piece = _lowest_connected(sources[inner], places[inner], len(members))
+    listed = members.select(["block", "node", "home"]).append_column("piece", pa.array(piece))
+    readers = listed.select(["block", "piece"]).take(sources[~inner])
+    rim = readers.append_column("node", targets.filter(pa.array(~inner)))
+    rim = rim.group_by(rim.column_names, use_threads=False).aggregate([])
+    return pa.concat_tables([listed, rim], promote_options="default")
+
+
 def trace_in_block(members: pa.Table, heard: pa.Table, passes: int) -> pa.Table:
     """Each vote that other blocks read, and the vote on the rim that its class came from, if any.
 
@@ -151,11 +170,7 @@ def stars_of_batch(links: pa.RecordBatch) -> pa.RecordBatch:
     by_rank = np.argsort(_joined(links, "a_rank", "b_rank")[rows])
     rows, (a, b) = rows[by_rank], np.split(np.argsort(by_rank)[nodes], 2)
 
-    root = np.arange(len(rows))
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        root = _roots(root)
+    root = _lowest_connected(a, b, len(rows))
     leaves = np.flatnonzero(root != np.arange(len(rows)))
     stars = {"a": ends.take(rows[leaves]), "b": ends.take(rows[root[leaves]])}
     return pa.record_batch({"graph": graphs.take(rows[leaves])} | stars if in_graphs else stars)
@@ -164,7 +179,7 @@ def stars_of_batch(links: pa.RecordBatch) -> pa.RecordBatch:
 class _BlockRun:
     """All passes over one block: its edges, the ``given`` histories, and the new ``history``."""
 
-    def __init__(self, members: pa.Table, heard: pa.Table, passes: int):
+    def __init__(self, members: pa.Table, heard: pa.Table, passes: int, news_only: bool = False):
         both = [rows.select(["node", "turn"]) for rows in (members, heard)]
         listed = pa.concat_tables(both, promote_options="default")
         self.nodes, rows, columns = np.unique(
@@ -184,8 +199,23 @@ class _BlockRun:
         self.given = np.tile(np.searchsorted(self._ids, self.nodes), (len(within), 1))
         self.given[:, told] = _positions(labels, self._ids)[np.cumsum(lengths) - lengths + within]
 
-        edges = self.sources, self.targets, self.weights
-        self.history = _vote(*edges, self.place, self.given, self.votes_here, passes)
+        voting = self._woken(told, heard["dirty_from"]) if news_only else self.votes_here
+        counted = voting[self.sources]
+        edges = (column[counted] for column in (self.sources, self.targets, self.weights))
+        self.history = self.given
+        if counted.any():
+            self.history = _vote(*edges, self.place, self.given, voting, passes)
+
+    def _woken(self, told: np.ndarray, dirty_from: pa.ChunkedArray) -> np.ndarray:
+        """The voters connected to one that has not voted yet, or that has news from the rim."""
+        dirty = np.full(len(self.nodes), -1)
+        dirty[told] = dirty_from.fill_null(-1).to_numpy()
+        inner = self.votes_here[self.targets]
+        piece = _lowest_connected(self.sources[inner], self.targets[inner], len(self.nodes))
+        has_news = np.zeros(len(self.nodes), bool)
+        has_news[piece[dirty == 0]] = True
+        has_news[piece[self.sources[~inner & (dirty[self.targets] >= 0)]]] = True
+        return self.votes_here & has_news[piece]
 
     def labels(self, classes: np.ndarray) -> pa.Array:
         return pa.array(self._ids[classes], mask=classes == _NULL_CLASS)
@@ -205,6 +235,16 @@ def _roots(parent: np.ndarray) -> np.ndarray:
     return parent
 
 
+def _lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` nodes, the lowest node that the links ``(a, b)`` connect it to."""
+    root = np.arange(size)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        root = _roots(root)
+    return root
+
+
 def _joined(table: pa.Table, *columns: str) -> np.ndarray:
     return np.concatenate([table[name].to_numpy() for name in columns], dtype=np.int64)
 

@@ -7,9 +7,9 @@ stops after a pass that changes nothing.
 The graph is cut into overlapping blocks, and one table holds each node's latest *history*: its
 class at the start and after each pass, up to its last change. In an *exchange*, blocks run all
 passes on their own, going by the histories of the nodes on their rims. A history that comes out
-differently is marked with its first *dirty* pass, and the blocks that read it run again. A vote
-depends only on earlier votes, so when no mark is left, every history is exactly that of the
-sequential rule, however the graph was cut.
+differently is marked with its first *dirty* pass, and the connected pieces of blocks that read it
+run again. A vote depends only on earlier votes, so when no mark is left, every history is exactly
+that of the sequential rule, however the graph was cut.
 
 A class that travels down a chain would advance by one block per exchange. So when the marks stay
 in one pass, the blocks tell which vote on their rim each of their votes copied, and pointer
@@ -18,6 +18,7 @@ jumping carries the classes to the ends of all chains at once. The next exchange
 
 import logging
 from collections.abc import Callable
+from functools import cached_property
 from itertools import count
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synweave.operators.blocks import HUB_BLOCK, Blocks, cut_into_blocks
-from synweave.operators.in_task import trace_in_block, vote_in_block, vote_on_pack
+from synweave.operators.in_task import pieces_of_block, trace_in_block, vote_in_block, vote_on_pack
 from synweave.operators.joins import hub_join
 from synweave.operators.pointers import inherit_from_roots
 from synweave.operators.small_graphs import solve_small_graphs
@@ -40,6 +41,11 @@ log = logging.getLogger(__name__)
 # jump doubles the wait.
 PATIENCE = 3
 
+# Only the pieces of blocks that hear news are sent to their tasks, once they are no more than this
+# share of all. Finding them takes a few jobs, which pays if the first exchange left so much news.
+SPARSE_SHARE = 0.2
+MIN_SPARSE_NEWS = 100_000
+
 # The blocks that are due are noted in one integer, by their numbers modulo 64.
 _ALL_DUE = -1
 _NEWS = (
@@ -50,6 +56,7 @@ _NEWS = (
 
 _LABELS = "node BIGINT, cls BIGINT, last_change INT"
 _LATEST = "node BIGINT, home INT, readers ARRAY<INT>, history ARRAY<BIGINT>, dirty_from INT"
+_PIECES = "block INT, node BIGINT, home INT, piece BIGINT"
 _TRACES = "node BIGINT, pass_no INT, cls BIGINT, from_node BIGINT, from_pass INT"
 
 TurnOrder = Callable[[str], Column]
@@ -115,22 +122,23 @@ def _final_histories(
         election = _Election(blocks, passes, order)
         start = "IF(home IS NULL, array(node, NULL), array(node)) AS history"
         latest, due = blocks.nodes.selectExpr("*", start, "0 AS dirty_from"), _ALL_DUE
-        news, patience = [], PATIENCE
+        news, patience, is_sparse = [], PATIENCE, False
         for exchange in count(1):
             before = latest
             latest, (told, due, open_pass) = materialize_and_measure(
-                election.exchange(before, due), *_NEWS
+                election.exchange(before, due, is_sparse), *_NEWS
             )
             release(before)
             log.info("exchange %d left %d histories to be heard", exchange, told or 0)
             if not told:
                 return latest
             news.append((told, open_pass))
+            is_sparse = news[0][0] >= max(MIN_SPARSE_NEWS, told / SPARSE_SHARE)
             if _is_stalled(news, patience):
                 log.info("jumping the chains that hold up pass %d", open_pass)
                 before, latest = latest, election.jump_chains(latest)
                 release(before)
-                due, news, patience = _ALL_DUE, [], 2 * patience
+                due, news, patience, is_sparse = _ALL_DUE, [], 2 * patience, False
 
 
 def _is_stalled(news: list[tuple[int, int]], patience: int) -> bool:
@@ -151,15 +159,36 @@ class _Election:
     def __init__(self, blocks: Blocks, passes: int, order: TurnOrder):
         self._blocks, self._passes, self._order, self._turn = blocks, passes, order, order("node")
 
-    def exchange(self, latest: DataFrame, due: int) -> DataFrame:
+    def exchange(self, latest: DataFrame, due: int, is_sparse: bool) -> DataFrame:
         """Run the ``due`` blocks. The result again has one row for each node."""
-        idle = latest.where(f"home IS NULL OR NOT {_is_due('home', due)}")
+        awake = self._awake(latest) if is_sparse else None
+        if awake is None:
+            idle = latest.where(f"home IS NULL OR NOT {_is_due('home', due)}")
+        else:
+            idle = latest.where(f"NOT (home <=> {HUB_BLOCK} AND {_is_due('home', due)})")
+            idle = idle.join(awake.where("home = block"), "node", "left_anti")
         idle = idle.selectExpr("node", "home", "readers", "history", "NULL")
-        voted = self._in_blocks(vote_in_block, _LATEST, latest, due).union(idle)
+        voted = self._in_blocks(vote_in_block, _LATEST, latest, due, awake).union(idle)
         if self._blocks.hub_edges is not None and due >> HUB_BLOCK % 64 & 1:
             return voted.union(self._vote_of_hubs(latest))
         return voted
 
+    @cached_property
+    def _pieces(self) -> tuple[DataFrame, int]:
+        """The stored ``pieces_of_block`` of all blocks, and their number of rows."""
+        by_block = self._blocks.members.drop("weights").groupBy("block")
+        pieces = materialize(by_block.applyInArrow(pieces_of_block, _PIECES))
+        return pieces, pieces.count()
+
+    def _awake(self, latest: DataFrame) -> DataFrame | None:
+        """The rows of the pieces that have news on their rim, or None if they are too many."""
+        pieces, size = self._pieces
+        news = materialize(latest.where("dirty_from IS NOT NULL").select("node"))
+        woken = hub_join(pieces.where("home IS NULL"), news, ["node"], "left_semi")
+        woken = materialize(woken.select("block", "piece"))
+        awake = materialize(hub_join(pieces, woken, ["block", "piece"], "left_semi"))
+        return awake if awake.count() <= SPARSE_SHARE * size else None
+
     @stores_result
     def jump_chains(self, latest: DataFrame) -> DataFrame:
         """Guess that each vote has the class of the vote from which it was ultimately copied."""
@@ -210,8 +239,12 @@ class _Election:
         schema: str,
         latest: DataFrame,
         due: int,
+        awake: DataFrame | None = None,
     ) -> DataFrame:
-        """``task`` of each due block's members and the histories of its own and its rim nodes."""
+        """``task`` of each due block's members and the histories of its own and its rim nodes.
+
+        If ``awake`` is given, a block gets only the nodes that are listed there for it.
+        """
         passes = self._passes
 
         def run(members: pa.Table, heard: pa.Table) -> pa.Table:
@@ -220,10 +253,17 @@ class _Election:
         heard = (
             latest.selectExpr("*", "explode(array_append(readers, home)) AS block")
             .where(f"block != {HUB_BLOCK} AND {_is_due('block', due)}")
-            .selectExpr("block", "node", "history", "IF(block = home, readers, NULL) AS readers")
-            .repartitionById(self._blocks.partitions, "block")
+            .withColumn("readers", F.expr("IF(block = home, readers, NULL)"))
+            .select("block", "node", "history", "dirty_from", "readers")
         )
         members = self._blocks.members.where(_is_due("block", due))
+        if awake is None:
+            heard = heard.repartitionById(self._blocks.partitions, "block")
+        else:
+            members, heard = (
+                hub_join(rows, awake.selectExpr("block", "node"), ["block", "node"], "left_semi")
+                for rows in (members, heard)
+            )
         sides = [rows.withColumn("turn", self._turn).groupBy("block") for rows in (members, heard)]
         return sides[0].cogroup(sides[1]).applyInArrow(run, schema)
 
