@@ -1,6 +1,7 @@
 """Disambiguation of a sense inventory: which sense of each neighbour does a context mean?
 
-All functions take stored contexts as ``contexts.clean_contexts`` returns them.
+All functions take stored contexts as ``contexts.clean_contexts`` returns them. Matching moves many
+rows for each entry, so it works on word ids, and only its outcome is spelled out again.
 """
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,13 @@ from synweave.operators.joins import (
     with_group_totals,
 )
 from synweave.operators.matching import SenseIndex
+from synweave.operators.numbering import number_rows
 from synweave.scratch import materialize
 
 ENTRY = [*SENSE, "neighbour"]
 
 # An entry as a vector to match: ``word`` is the neighbour, whose senses are the candidates.
-_ASKING = ["own_word", "own_sense", "word", "own_weight"]
+_ASKING = ["own_word", "own_sense", "word"]
 
 
 def candidate_cosines(contexts: DataFrame) -> DataFrame:
@@ -31,11 +33,10 @@ def candidate_cosines(contexts: DataFrame) -> DataFrame:
     Adds ``neighbour_sense``, the number of ``shared`` words and the ``cosine``. All-zero contexts
     have no cosine and give no row.
     """
-    measured = _measured(contexts)
-    hits = _hits(contexts, _unit_probes(measured), _unit_contexts(measured))
+    named, measured = _measured(contexts)
+    hits = _hits(measured, _unit_probes(measured), _unit_contexts(measured))
     scored = hits.groupBy(*_ASKING, "sense_no").agg(F.count("*"), F.expr("sum(weight * value)"))
-    named = scored.toDF(*ENTRY, "weight", "neighbour_sense", "shared", "cosine")
-    return named.select(*ENTRY, "neighbour_sense", "weight", "shared", "cosine")
+    return _spelled(scored.toDF(*ENTRY, "neighbour_sense", "shared", "cosine"), named)
 
 
 def choose_senses(contexts: DataFrame) -> DataFrame:
@@ -44,10 +45,10 @@ def choose_senses(contexts: DataFrame) -> DataFrame:
     Returns ``(word, sense_no, neighbour, neighbour_sense, weight, cosine)``, the edges of the
     sense graph. Ties go to the smallest sense; an entry without a match gives no row.
     """
-    measured = _measured(contexts)
+    named, measured = _measured(contexts)
     index = SenseIndex(_unit_contexts(measured))
-    hits = _hits(contexts, _unit_probes(measured), index.rows)
-    return _chosen(index, hits, above=0.0)
+    hits = _hits(measured, _unit_probes(measured), index.rows)
+    return _spelled(_chosen(index, hits, above=0.0), named)
 
 
 def choose_senses_plainly(contexts: DataFrame) -> DataFrame:
@@ -56,14 +57,15 @@ def choose_senses_plainly(contexts: DataFrame) -> DataFrame:
     Senses that share no word have cosine 0 and can win. So that they are found, all contexts are
     given one more word, null, that adds nothing.
     """
-    measured = _measured(contexts).where("context_length > 0")
+    named, measured = _measured(contexts)
+    measured = measured.where("context_length > 0")
     units = _unit_contexts(measured)
     blanks = measured.where("neighbour = first_neighbour").selectExpr(*SENSE, "0D AS value")
     index = SenseIndex(stacked([units, blanks]))
-    asking = measured.select(*ENTRY, "weight").toDF(*_ASKING)
-    blank_hits = index.hits(asking.selectExpr("*", "string(NULL) AS token", "0D AS weight"))
+    asking = measured.select(*ENTRY).toDF(*_ASKING)
+    blank_hits = index.hits(asking.selectExpr("*", "bigint(NULL) AS token", "0D AS weight"))
     chosen = _chosen(index, stacked([_hits(measured, units, index.rows), blank_hits]), above=-1.0)
-    return chosen.withColumn("cosine", F.round("cosine", 9))
+    return _spelled(chosen.withColumn("cosine", F.round("cosine", 9)), named)
 
 
 def unresolved_entries(contexts: DataFrame) -> DataFrame:
@@ -108,10 +110,25 @@ def linking_summary(contexts: DataFrame) -> DataFrame:
     )
 
 
-def _measured(contexts: DataFrame) -> DataFrame:
+def _measured(contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries by word ids: once with their words, and once with the lengths of their sense."""
+    words = contexts.selectExpr("explode(array(word, neighbour)) AS text").distinct()
+    ids, named = number_rows(words, ["text"], "id"), contexts.select(*ENTRY, "weight")
+    for end in ("word", "neighbour"):
+        text = f"{end}_text"
+        named = hub_join(named.withColumnRenamed(end, text), ids.toDF(text, end), [text])
+    named = materialize(named)
+    entries = named.select(*ENTRY, "weight")
     totals = {"context_length": F.expr(CONTEXT_LENGTH), "probe_length": F.expr(PROBE_LENGTH)}
-    measured = with_group_totals(contexts, SENSE, first_neighbour=F.min("neighbour"), **totals)
-    return materialize(measured)
+    measured = with_group_totals(entries, SENSE, first_neighbour=F.min("neighbour"), **totals)
+    return named, materialize(measured)
+
+
+def _spelled(scored: DataFrame, named: DataFrame) -> DataFrame:
+    """Rows about an entry and a ``neighbour_sense``, with the entry's words and weight."""
+    entry = "word_text AS word", "sense_no", "neighbour_text AS neighbour"
+    scores = scored.drop(*ENTRY, "neighbour_sense").columns
+    return hub_join(scored, named, ENTRY).selectExpr(*entry, "neighbour_sense", "weight", *scores)
 
 
 def _unit_contexts(measured: DataFrame) -> DataFrame:
@@ -131,7 +148,7 @@ def _hits(entries: DataFrame, vectors: DataFrame, postings: DataFrame) -> DataFr
     """A row for each entry and each posting of its neighbour for a token of its sense's vector."""
     own = _ASKING[:2]
     return shared_items(
-        entries.select(*ENTRY, "weight").toDF(*_ASKING),
+        entries.select(*ENTRY).toDF(*_ASKING),
         vectors.select(*SENSE, "token", "value").toDF(*own, "item", "weight"),
         postings.withColumnRenamed("token", "item"),
         own,
@@ -141,5 +158,4 @@ def _hits(entries: DataFrame, vectors: DataFrame, postings: DataFrame) -> DataFr
 
 def _chosen(index: SenseIndex, hits: DataFrame, above: float) -> DataFrame:
     best = index.best_senses(hits, _ASKING).where(comparable(F.col("score")) > above)
-    named = best.toDF(*ENTRY, "weight", "neighbour_sense", "cosine")
-    return named.select(*ENTRY, "neighbour_sense", "weight", "cosine")
+    return best.toDF(*ENTRY, "neighbour_sense", "cosine")

@@ -25,3 +25,10 @@ def test_the_pairs_of_a_large_synset_are_counted_in_many_tasks(frame, monkeypatc
     assert_same_rows(pairs, expected)
     tasks = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(size for _, size in tasks.collect()) < 1500
+
+
+def test_senses_are_matched_without_moving_their_words(frame):
+    entries = [(word, 0, neighbour, 1.0) for word, neighbour in permutations(WORDS, 2)]
+    chosen = disambiguation.choose_senses_plainly(frame(entries, "sense_contexts"))
+    assert shuffled_bytes(chosen) < 10 * WORD_BYTES * len(entries)
+    assert_same_rows(chosen.collect(), [(*entry[:3], 0, 1.0, 18 / 19) for entry in entries])
