@@ -32,3 +32,11 @@ def test_senses_are_matched_without_moving_their_words(frame):
     chosen = disambiguation.choose_senses_plainly(frame(entries, "sense_contexts"))
     assert shuffled_bytes(chosen) < 10 * WORD_BYTES * len(entries)
     assert_same_rows(chosen.collect(), [(*entry[:3], 0, 1.0, 18 / 19) for entry in entries])
+
+
+def test_links_are_suggested_without_moving_the_shared_words(frame):
+    left, right = WORDS[:10], WORDS[10:]
+    suggested = neighbourhoods.suggest_links(frame(product(left, right), LINKS), 2, 0.3)
+    expected = [(*pair, 10, 1.0) for side in (left, right) for pair in combinations(side, 2)]
+    assert shuffled_bytes(suggested) < 5 * WORD_BYTES * len(expected)
+    assert_same_rows(suggested.collect(), expected)
