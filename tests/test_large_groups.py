@@ -163,3 +163,13 @@ def test_a_hub_is_no_telling_item(frame):
     rows = frame(items, "owner INT, item STRING, frequency BIGINT, share DOUBLE")
     telling = similarity.telling_items(rows, ["owner"], threshold=0.5)
     assert rows_of(telling.select("item")) == [("rare0",), ("rare1",), ("rare2",)]
+
+
+def test_busy_words_and_words_that_share_a_hash_get_ids_of_their_own(frame, monkeypatch):
+    monkeypatch.setattr(triangles, "_HASH_BITS", 8)
+    edges = [("hub", str(n), 1.0) for n in range(300)]
+    pairs = triangles.with_hashed_ids(frame(edges, "word_edges")).collect()
+    ids = {(row[f"{end}_word"], row[end]) for row in pairs for end in ("src", "dst")}
+    assert len(ids) == len(dict(ids)) == len(set(dict(ids).values())) == 301
+    assert all(row.src > row.dst for row in pairs)
+    assert 50 < sum(row.dst < 256 for row in pairs) < 150

@@ -40,3 +40,12 @@ def test_links_are_suggested_without_moving_the_shared_words(frame):
     expected = [(*pair, 10, 1.0) for side in (left, right) for pair in combinations(side, 2)]
     assert shuffled_bytes(suggested) < 5 * WORD_BYTES * len(expected)
     assert_same_rows(suggested.collect(), expected)
+
+
+def test_ego_edges_are_not_shuffled_once_they_are_spelled_out(frame):
+    edges = clique(*WORDS) + [(WORDS[0], WORDS[1], 2.0)]
+    inner = ego.ego_edges(frame(edges, "word_edges"))
+    short = inner.selectExpr(*(f"left({word}, 2)" for word in inner.columns[:3]), "weight")
+    expected = [(w[:2], a[:2], b[:2], x) for w in WORDS for a, b, x in edges if w not in (a, b)]
+    assert shuffled_bytes(short) < WORD_BYTES * len(expected) / 2
+    assert_same_rows(short.collect(), expected)
