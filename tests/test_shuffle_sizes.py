@@ -49,3 +49,20 @@ def test_ego_edges_are_not_shuffled_once_they_are_spelled_out(frame):
     expected = [(w[:2], a[:2], b[:2], x) for w in WORDS for a, b, x in edges if w not in (a, b)]
     assert shuffled_bytes(short) < WORD_BYTES * len(expected) / 2
     assert_same_rows(short.collect(), expected)
+
+
+def test_only_ego_graphs_too_large_for_a_task_are_contracted(frame, monkeypatch):
+    monkeypatch.setattr(small_graphs, "SMALL_GRAPH_ROWS", 8)
+    label_components, contracted = ego.label_components, set()
+
+    def record(nodes, links):
+        contracted.update(row.graph for row in nodes.collect())
+        return label_components(nodes, links)
+
+    monkeypatch.setattr(ego, "label_components", record)
+    links = [*product("abcdeé", ["😀"]), *pairwise("abcde")]
+    expected = [("😀", word, "a", 5) for word in "abcde"] + [("😀", "é", "é", 1), ("é", "😀", "😀", 1)]
+    for word, near in zip("abcde", ["b😀", "ac😀", "bd😀", "ce😀", "d😀"]):
+        expected += [(word, neighbour, near[0], len(near)) for neighbour in near]
+    assert_same_rows(ego.component_senses(frame(links, LINKS)), expected)
+    assert contracted == {"😀"}
