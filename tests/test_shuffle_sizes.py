@@ -66,3 +66,20 @@ def test_only_ego_graphs_too_large_for_a_task_are_contracted(frame, monkeypatch)
         expected += [(word, neighbour, near[0], len(near)) for neighbour in near]
     assert_same_rows(ego.component_senses(frame(links, LINKS)), expected)
     assert contracted == {"😀"}
+
+
+def test_unlinked_members_are_not_paired(frame):
+    egos = ego.strongest_ego_graphs(frame([("ego", w, 1.0) for w in WORDS], "word_edges"), 20)
+    assert shuffled_bytes(egos) < 10 * WORD_BYTES * len(WORDS)
+    assert_same_rows(egos.collect(), [("ego", w, n, 1.0, ()) for n, w in enumerate(WORDS, 1)])
+
+
+@pytest.mark.parametrize("more_targets", [0, 60])
+def test_a_target_with_the_hash_of_a_member_is_no_member(spark, frame, more_targets):
+    words = spark.range(300_000).selectExpr("md5(string(id)) AS word", "hash(word) AS hash")
+    twins = words.join(words.toDF("twin", "hash"), "hash").where("word < twin")
+    _, word, twin = twins.first()
+    edges = [("ego", "x", 3.0), ("ego", "y", 2.0), ("ego", word, 1.0), ("x", twin, 1.0)]
+    edges += [("x", "y", 1.0), *(("x", str(n), 1.0) for n in range(more_targets))]
+    egos = ego.strongest_ego_graphs(frame(edges, "word_edges"), 3).where("ego = 'ego'")
+    assert rows_of(egos.select("member", "targets")) == [(word, ()), ("x", ("y",)), ("y", ())]
