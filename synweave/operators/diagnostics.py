@@ -45,16 +45,23 @@ def convergence_trace(history: Sequence[DataFrame]) -> DataFrame:
     """
     last = len(history) - 1
     sides = stacked(labels.withColumn("at", F.lit(step)) for step, labels in enumerate(history))
+    # A node's labels are gathered into one row, so that each of them is shuffled only once.
+    steps = range(last + 1)
+    nodes = sides.repartition("node").groupBy("node").agg(
+        F.array(*(F.expr(f"bool_or(at = {n})") for n in steps)).alias("labelled"),
+        F.array(*(F.expr(f"max(IF(at = {n}, cls, NULL))") for n in steps)).alias("classes"),
+    )
     moves = (
-        sides.withColumn("step", F.explode(F.array("at", F.col("at") + 1)))
-        .where(F.col("step").between(1, last))
-        .groupBy("step", "node")
-        .agg(
-            F.expr("bool_or(at = step) AS is_labelled"),
-            F.expr("bool_or(at < step) AS was_labelled"),
-            F.expr("max(IF(at = step, cls, NULL)) AS cls"),
-            F.expr("max(IF(at < step, cls, NULL)) AS old_cls"),
+        nodes.selectExpr("*", "posexplode(classes) AS (step, cls)")
+        .where("step > 0")
+        .selectExpr(
+            "step",
+            "cls",
+            "labelled[step] AS is_labelled",
+            "get(labelled, step - 1) AS was_labelled",
+            "get(classes, step - 1) AS old_cls",
         )
+        .where("is_labelled OR was_labelled")
     )
     classes = moves.groupBy("step", "cls").agg(
         F.expr("count_if(is_labelled) AS size"),

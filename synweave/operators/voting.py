@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synweave.functions.scores import WINNING_TOTAL, comparable
-from synweave.operators.joins import hub_join
+from synweave.operators.joins import hub_join, stacked
 from synweave.operators.weighting import reweight
 from synweave.scratch import materialize, release, stores_result
 from synweave.settings import check_steps
@@ -31,6 +31,9 @@ MIN_PARTITION_EDGES = 10_000
 MIN_WORKSET_EDGES = 5_000_000
 WORKSET_SHARE = 0.1
 
+# That share is estimated from the nodes of about so many edges.
+POLLED_EDGES = 200_000
+
 # Steps on a smaller graph are run as one plan, so many at a time.
 STEPS_PER_JOB = 5
 
@@ -148,8 +151,8 @@ class _PlacedGraph:
 
     def __init__(self, edges: DataFrame, by: Sequence[str]):
         self._by, self._key = list(by), ["node", *by]
-        size, self._partitions, self._hubs = _plan_partitions(edges)
-        self.is_large = size >= MIN_WORKSET_EDGES
+        self._size, self._partitions, self._hubs = _plan_partitions(edges)
+        self.is_large = self._size >= MIN_WORKSET_EDGES
         if not self._hubs:
             edges = edges.repartition(self._partitions, *by, "v")
         pairs = edges.groupBy(*by, F.col("u").alias("node"), "v")
@@ -172,13 +175,14 @@ class _PlacedGraph:
         A node whose targets are labelled as they were two steps ago elects what it elected then.
         Going two steps back also rests the nodes that swap labels for ever.
         """
-        history = [labels]
+        history, moved = [labels], None
         for step in range(1, steps + 1):
-            elected = self.step(history[-1])
-            if self.is_large and step > 3:
-                moved = materialize(self._differing(history[-1], history[-3]))
-                if moved.count() <= WORKSET_SHARE * history[-1].count():
-                    elected = self._workset_step(history[-1], history[-2], moved)
+            if self.is_large and step > 3 and self._few_move(history[-1], history[-3]):
+                if moved is None:
+                    moved = self._differing(history[-1], history[-3])
+                elected, moved = self._workset_step(history[-1], history[-2], moved)
+            else:
+                elected, moved = self.step(history[-1]), None
             history.append(keep(elected))
         return history
 
@@ -189,7 +193,17 @@ class _PlacedGraph:
             votes = votes.repartition(self._partitions, *self._by, "node")
         return elect(votes, self._by)
 
-    def _workset_step(self, labels: DataFrame, earlier: DataFrame, moved: DataFrame) -> DataFrame:
+    def _few_move(self, labels: DataFrame, earlier: DataFrame) -> bool:
+        """Whether a workset pays. Either answer gives the same labels, so an estimate will do."""
+        polled = F.pmod(F.xxhash64("node"), F.lit(1 + self._size // POLLED_EDGES)) == 0
+        both = self._compared(labels.where(polled), earlier.where(polled))
+        moved, labelled = both.selectExpr("count_if(NOT new <=> old)", "count(new)").first()
+        return moved <= WORKSET_SHARE * labelled
+
+    def _workset_step(
+        self, labels: DataFrame, earlier: DataFrame, moved: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The next labels, and the nodes for which they differ from the ``earlier`` ones."""
         if self._by_source is None:
             self._by_source = self._place(self._by_target, "node", "v")
         watching = self._meet(self._by_target, moved.withColumnRenamed("node", "v"), "v", "semi")
@@ -197,16 +211,29 @@ class _PlacedGraph:
         ballots = materialize(self._meet(self._by_source, voters, "node", "semi"))
         log.info("%d edges vote again", ballots.count())
         votes = hub_join(ballots, labels.withColumnRenamed("node", "v"), [*self._by, "v"])
-        resting = earlier.join(voters, self._key, "left_anti")
-        return resting.unionByName(elect(votes, self._by))
+        if not self._hubs:
+            votes = votes.repartition(self._partitions, *self._key)
+        both = self._compared(elect(votes, self._by), earlier, voters)
+        outcome = materialize(
+            both.selectExpr(*self._key, "IF(voted, new, old) AS now", "NOT now <=> old AS moved")
+        )
+        elected = outcome.where("now IS NOT NULL").select(*self._key, "now.cls")
+        return elected, outcome.where("moved").select(*self._key)
 
     def _differing(self, labels: DataFrame, others: DataFrame) -> DataFrame:
         """The nodes that have another class, or a label in only one of the two."""
-        new, old = (
-            rows.select(*self._key, F.struct("cls").alias(name))
-            for rows, name in ((labels, "new"), (others, "old"))
+        return self._compared(labels, others).where("NOT new <=> old").select(*self._key)
+
+    def _compared(self, new: DataFrame, old: DataFrame, *voters: DataFrame) -> DataFrame:
+        """Each node's ``new`` and ``old`` label, null if it has none, and whether it ``voted``."""
+        sides = enumerate([new, old, *voters])
+        rows = stacked(side.withColumn("side", F.lit(number)) for number, side in sides)
+        label = "IF(bool_or(side = {0}), struct(max(IF(side = {0}, cls, NULL)) AS cls), NULL)"
+        return rows.repartition(self._partitions, *self._key).groupBy(*self._key).agg(
+            F.expr(label.format(0)).alias("new"),
+            F.expr(label.format(1)).alias("old"),
+            F.expr("bool_or(side = 2) AS voted"),
         )
-        return new.join(old, self._key, "full").where("NOT new <=> old").select(*self._key)
 
     def _place(self, edges: DataFrame, end: str, other_end: str) -> DataFrame:
         if self._hubs:

@@ -234,3 +234,17 @@ def test_clustering_checks_its_arguments(frame):
         cluster_graph(edges, classes, weighting="FLAT")
     with pytest.raises(ValueError, match="step limit"):
         cluster_graph(edges, classes, steps=-1)
+
+
+def test_a_workset_step_tells_the_next_one_what_moved(frame, monkeypatch):
+    monkeypatch.setattr(voting, "MIN_WORKSET_EDGES", 0)
+    monkeypatch.setattr(voting, "WORKSET_SHARE", 9)
+    differing, searches = voting._PlacedGraph._differing, []
+    monkeypatch.setattr(
+        voting._PlacedGraph, "_differing", lambda *sides: searches.append(1) or differing(*sides)
+    )
+    edges = random_graph(seed=4, nodes=60, edges=120) + [(n, n + 1, 1.0) for n in range(100, 108)]
+    graph = frame(edges, "sense_links")
+    expected = brute_force.vote_simultaneously(edges, {u: u for u, _, _ in edges}, 6)
+    assert_same_rows(vote_simultaneously(graph, own_labels(graph, "u"), 6), expected.items())
+    assert len(searches) == 1
