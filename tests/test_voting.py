@@ -236,6 +236,12 @@ def test_clustering_checks_its_arguments(frame):
         cluster_graph(edges, classes, steps=-1)
 
 
+def test_the_partitions_of_a_vote_do_not_grow_with_the_graph(spark):
+    edges = spark.range(4_000_000).selectExpr("id % 1000 AS u", "id % 999 AS v")
+    size, partitions, _ = voting._plan_partitions(edges)
+    assert size / partitions <= 500_000
+
+
 def test_a_workset_step_tells_the_next_one_what_moved(frame, monkeypatch):
     monkeypatch.setattr(voting, "MIN_WORKSET_EDGES", 0)
     monkeypatch.setattr(voting, "WORKSET_SHARE", 9)
