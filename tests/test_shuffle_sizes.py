@@ -15,6 +15,13 @@ WORD_BYTES = 1000
 WORDS = [f"{n:02d}".ljust(WORD_BYTES, "x") for n in range(20)]
 
 
+def test_senses_of_chosen_words_are_counted_without_contraction(frame, monkeypatch):
+    monkeypatch.setattr("synweave.operators.components._stars", None)
+    links = frame([*combinations("abc", 2), *combinations("ade", 2), ("a", "f")], LINKS)
+    counts = ego.count_component_senses(links, frame([("a",), ("f",), ("z",)], "word STRING"))
+    assert rows_of(counts) == [("a", 5, 3, 2), ("f", 1, 1, 1)]
+
+
 def test_the_pairs_of_a_large_synset_are_counted_in_many_tasks(frame, monkeypatch):
     monkeypatch.setattr(thesaurus, "PARTITION_PAIRS", 1000, raising=False)
     monkeypatch.setattr(thesaurus, "SLICE_PAIRS", 700, raising=False)
