@@ -47,3 +47,16 @@ def test_a_linked_pair_settles_and_no_edges_give_no_clusters(spark, frame, empty
     assert (result.passes, result.settled) == (2, True)
     assert rows_of(result.clusters) == [(1, 1, 2), (2, 1, 2)]
     assert rows_of(graph_clustering_coloured(spark, empty_lexicon)) == []
+
+
+def test_a_colour_is_sent_only_the_labels_that_it_reads(frame, monkeypatch):
+    edges = [(n, n + 100, 1.0) for n in range(50)]
+    cast_votes, sent = colouring.cast_votes, []
+
+    def record(ballots, labels):
+        sent.append(labels.count())
+        return cast_votes(ballots, labels)
+
+    monkeypatch.setattr(colouring, "cast_votes", record)
+    vote_by_colours(frame(edges, "sense_links"), 1)
+    assert sum(sent) == len(edges)
