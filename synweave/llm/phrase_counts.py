@@ -4,7 +4,8 @@
 2. Every n-gram of a slab is fingerprinted. The fingerprints are shuffled to buckets, each with its
    count in the slab and a pointer to an occurrence.
 3. A bucket adds the counts up by fingerprint, and sends the pointers of the frequent ones back.
-4. Each slab spells out the phrases at those pointers, and they are counted once more by their text.
+4. Each slab answers each bucket with one list of the phrases at its pointers, spelled out.
+5. Equal phrases share a bucket, which counts them once more by their text.
 
 A collision can only make a fingerprint look too frequent, and the last step undoes that. So short
 fingerprints are enough, and the shuffle carries about five bytes for each n-gram.
@@ -19,10 +20,11 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synweave.llm.batches import limit_batches
+from synweave.llm.batches import limit_batches, offsets_of
 from synweave.llm.columns import or_empty
 from synweave.llm.parcels import pack, unpack
 from synweave.llm.rabin_karp import POINTER_BITS, NGrams, is_word_byte
@@ -44,6 +46,7 @@ _WORD_END = re.compile(rb"[ \n]")
 
 _SLABS = "lang STRING, n_words BIGINT, n_bytes BIGINT, text BINARY"
 _PARCELS = "bucket BIGINT, slab BIGINT, parcel BINARY"
+_SPELLED = "bucket BIGINT, lang STRING, phrases BINARY, counts ARRAY<INT>"
 
 
 @dataclass(frozen=True)
@@ -69,9 +72,8 @@ def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4) -> P
     counters = (words or 1) * max_words / min(2, min_count / 15)
     fingerprints = _fingerprints(slabs, max_words, math.ceil(counters / 2**SLOT_BITS))
     spelled = _spelled(slabs, _frequent_pointers(fingerprints, min_count), max_words)
-    counted = spelled.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     counts = PhraseCounts(
-        materialize(counted.where(F.col("count") >= min_count)),
+        materialize(_counted_by_text(spelled, min_count)),
         materialize(slabs.groupBy("lang").agg(F.sum("n_words").alias("n_words"))),
     )
     release(slabs)
@@ -145,21 +147,41 @@ def _frequent_pointers(fingerprints: DataFrame, min_count: int) -> DataFrame:
         pointers = keys[kept] & ((1 << POINTER_BITS) - 1)
         order = np.argsort(senders << POINTER_BITS | pointers)
         senders, parcels = pack(senders[order], pointers[order], counts[kept][order])
-        return pa.table({"slab": bucket["slab"].to_numpy()[senders], "parcel": parcels})
+        return bucket.select(["bucket", "slab"]).take(senders).append_column("parcel", parcels)
 
-    return fingerprints.groupBy("bucket").applyInArrow(sift, "slab BIGINT, parcel BINARY")
+    return fingerprints.groupBy("bucket").applyInArrow(sift, _PARCELS)
 
 
 def _spelled(slabs: DataFrame, pointers: DataFrame, max_words: int) -> DataFrame:
+    """For each parcel of pointers, its ``phrases`` as lines of one text, and their ``counts``."""
+
     def spell(one_slab: pa.Table, returned: pa.Table) -> pa.Table:
         (slab,) = one_slab.to_pylist()
-        wanted, counts, _ = unpack(returned["parcel"])
-        phrases = _opened(slab, max_words).spell(wanted)
-        langs = pa.repeat(slab["lang"], len(phrases))
-        return pa.table({"lang": langs, "phrase": phrases, "count": counts})
-
-    both = slabs.groupBy("slab").cogroup(pointers.groupBy("slab"))
-    return both.applyInArrow(spell, "lang STRING, phrase STRING, count INT")
+        wanted, counts, sizes = unpack(returned["parcel"])
+        bounds = offsets_of(sizes)
+        phrases = pa.ListArray.from_arrays(bounds, _opened(slab, max_words).spell(wanted))
+        return pa.table(
+            {
+                "bucket": returned["bucket"],
+                "lang": pa.repeat(slab["lang"], len(returned)),
+                "phrases": pc.binary_join(phrases, "\n").cast(pa.binary()),
+                "counts": pa.ListArray.from_arrays(bounds, counts),
+            }
+        )
+
+    return slabs.groupBy("slab").cogroup(pointers.groupBy("slab")).applyInArrow(spell, _SPELLED)
+
+
+def _counted_by_text(spelled: DataFrame, min_count: int) -> DataFrame:
+    def add_up(bucket: pa.Table) -> pa.Table:
+        langs = bucket["lang"].take(pc.list_parent_indices(bucket["counts"].combine_chunks()))
+        phrases = pc.list_flatten(pc.split_pattern(bucket["phrases"], "\n"))
+        found = pa.table([langs, phrases, pc.list_flatten(bucket["counts"])], ["lang", "text", "n"])
+        totals = found.group_by(["lang", "text"], use_threads=False).aggregate([("n", "sum")])
+        return totals.filter(pc.greater_equal(totals["n_sum"], min_count))
+
+    totals = spelled.groupBy("bucket").applyInArrow(add_up, "lang STRING, text BINARY, n_sum LONG")
+    return totals.selectExpr("lang", "string(text) AS phrase", "n_sum AS count")
 
 
 def _opened(slab: dict, max_words: int) -> NGrams:

@@ -128,3 +128,18 @@ def test_parcels_give_their_records_back(records):
     routes, parcels = pack(*np.array(records, np.int64).reshape(-1, 3).T)
     keys, counts, sizes = unpack(pa.chunked_array([parcels]))
     assert list(zip(np.repeat(routes, sizes), keys, counts)) == records
+
+
+def test_a_slab_sends_a_bucket_one_row_however_many_phrases_are_frequent(frame, monkeypatch):
+    spell, sizes = phrase_counts._spelled, []
+
+    def record(*arguments):
+        spelled = spell(*arguments)
+        sizes.append(spelled.count())
+        return spelled
+
+    monkeypatch.setattr(phrase_counts, "_spelled", record)
+    rows = [(lang, " ".join(f"w{n}" for n in range(200))) for lang in ("en", "de")] * 3
+    counts = count_phrases(frame(rows, TEXTS), min_count=3)
+    assert_same_rows(counts.phrases, [(*key, n) for key, n in counted_plainly(rows).items()])
+    assert sizes == [2]
