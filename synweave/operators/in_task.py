@@ -6,7 +6,9 @@ sorted ids, so a smaller position is a smaller id.
 
 import sys
 from collections import defaultdict
+from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ _NULL_CLASS = -1
 # Depths with few edges vote together up to this many, so that a chain costs no step per node.
 _WAVE_EDGES = 1024
 
+# Bundles vote together up to this many edges, plus at most those of one bundle.
+_BUNDLED_EDGES = 100_000
+
 # Shipping the code of these functions spares users from installing this package on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -28,20 +33,36 @@ def vote_on_pack(edges: pa.Table, passes: int, weighting: str) -> pa.Table:
     """``turn_voting.vote_in_turn`` for edges ``(u, v, weight, copies, u_turn, v_turn)``."""
     nodes, rows, ends = np.unique(_joined(edges, "u", "v"), return_index=True, return_inverse=True)
     place = np.argsort(np.argsort(_joined(edges, "u_turn", "v_turn")[rows], kind="stable"))
-    sources, targets = np.split(ends, 2)
-    weights = edges["weight"].to_numpy()
-    if weighting != "TOP":
-        degrees = np.bincount(sources, edges["copies"].to_numpy(), len(nodes))[targets]
-        divisors = np.log(degrees + 1) if weighting == "DIST_LOG" else degrees
-        kept = degrees > 0
-        sources, targets, weights = sources[kept], targets[kept], weights[kept] / divisors[kept]
-
-    start = np.arange(len(nodes))[None]
-    history = _vote(sources, targets, weights, place, start, np.ones(len(nodes), bool), passes)
+    history = _vote_from_scratch(*np.split(ends, 2), edges, place, passes, weighting)
     labels = pa.array(nodes[history[-1]], mask=history[-1] == _NULL_CLASS)
     return pa.table({"node": nodes, "cls": labels, "last_change": _last_changes(history)})
 
 
+def senses_of_bundles(
+    bundles: pa.RecordBatch, passes: int, weighting: str, split_unattached: bool
+) -> Iterator[pa.RecordBatch]:
+    """``bundles.cluster_bundles`` for bundles that have the ``turns`` of their entries."""
+    portions = np.cumsum(bundles["edges"].value_lengths().to_numpy()) // _BUNDLED_EDGES
+    starts = np.flatnonzero(np.diff(portions, prepend=-1))
+    for start, end in pairwise([*starts, len(bundles)]):
+        yield _Bundles(bundles[start:end]).senses(passes, weighting, split_unattached)
+
+
+def links_of_pack(asking: pa.Table, contexts: pa.Table) -> pa.Table:
+    """``bundles.link_quiet_words`` for entries and all ``(node, sense, term)`` that they name."""
+    contexts = contexts.sort_by("node")
+    nodes, senses, terms = (contexts[name].to_numpy() for name in ("node", "sense", "term"))
+    rows = best = np.zeros(0, np.int64)
+    if len(asking):
+        askers = np.repeat(np.arange(len(asking)), pc.list_value_length(asking["vias"]).to_numpy())
+        vias = np.searchsorted(nodes, pc.list_flatten(asking["vias"]).to_numpy())
+        parts = terms[vias] * pc.list_flatten(asking["shares"]).to_numpy()
+        rows, best = _elect(askers, np.searchsorted(nodes, senses)[vias], parts, above=0)
+    linked, chosen = asking.take(rows[best != _NULL_CLASS]), nodes[best[best != _NULL_CLASS]]
+    columns = linked["sense"], pa.array(chosen), linked["weight"], linked["node"]
+    return pa.table(columns, ["u", "v", "weight", "entry"])
+
+
 def vote_in_block(members: pa.Table, heard: pa.Table, passes: int) -> pa.Table:
     """The new ``history`` of a block's own nodes, and the pass ``dirty_from`` which it differs.
 
@@ -193,6 +214,69 @@ def components_of_pack(rows: pa.Table) -> pa.Table:
     return labelled.append_column("size", pa.array(np.bincount(roots)[roots]))
 
 
+class _Bundles:
+    """Bundles laid end to end. A word's entries have consecutive numbers, and so positions."""
+
+    def __init__(self, bundles: pa.RecordBatch):
+        self._entries, self._edges = (
+            pa.RecordBatch.from_struct_array(bundles[name].flatten())
+            for name in ("entries", "edges")
+        )
+        sizes, counts = (bundles[name].value_lengths().to_numpy() for name in ("entries", "edges"))
+        self._words = bundles.select(["graph", "word"]).take(np.arange(len(sizes)).repeat(sizes))
+        self._nodes, self._turns = self._entries["node"].to_numpy(), bundles["turns"].flatten()
+        self._is_loop = self._words["graph"].to_numpy() == self._entries["member"].to_numpy()
+        firsts = np.cumsum(sizes) - sizes
+        shifts = np.repeat(self._nodes[firsts] - firsts, counts)
+        self._u, self._v = (self._edges[end].to_numpy() - shifts for end in "uv")
+
+    def senses(self, passes: int, weighting: str, split_unattached: bool) -> pa.RecordBatch:
+        classes = self._classes(passes, weighting)
+        own, unattached = np.arange(len(classes)), classes == _NULL_CLASS
+        leftover = own if split_unattached else self._words["graph"].to_numpy()
+        groups = np.where(unattached, ~leftover, classes)
+        _, firsts, senses = np.unique(groups, return_index=True, return_inverse=True)
+
+        weights = self._entries["weight"].to_numpy()
+        probe_lengths = np.hypot(_lengths(senses, np.where(self._is_loop, 0, weights)), 1)
+        found = {
+            "sense": self._nodes[firsts[senses]],
+            "context_length": _lengths(senses, weights),
+            "probe_length": probe_lengths,
+            "unattached": unattached,
+        }
+        given = {n: rows[n] for rows in (self._words, self._entries) for n in rows.schema.names}
+        return pa.record_batch(given | found | self._probes(senses, weights, probe_lengths))
+
+    def _classes(self, passes: int, weighting: str) -> np.ndarray:
+        if not passes:
+            return np.arange(len(self._nodes))
+        place = np.argsort(np.argsort(self._turns.to_numpy(), kind="stable"))
+        return _vote_from_scratch(self._u, self._v, self._edges, place, passes, weighting)[-1]
+
+    def _probes(self, senses: np.ndarray, weights: np.ndarray, lengths: np.ndarray) -> dict:
+        """A probe holds its own word at 1, which matches the neighbour's edge back to the word."""
+        inside = (senses[self._u] == senses[self._v]) & ~self._is_loop[self._v]
+        backs = self._entries["back"]
+        mutual = np.flatnonzero(backs.is_valid().to_numpy(zero_copy_only=False))
+        owners = np.append(self._u[inside], mutual)
+        lists = {
+            "vias": np.append(self._edges["via"].to_numpy()[inside], backs.drop_null().to_numpy()),
+            "shares": np.append((weights / lengths)[self._v[inside]], 1 / lengths[mutual]),
+        }
+        order = np.argsort(owners, kind="stable")
+        offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(senses))))
+        return {name: pa.ListArray.from_arrays(offsets, lists[name][order]) for name in lists}
+
+
+def _lengths(groups: np.ndarray, components: np.ndarray) -> np.ndarray:
+    """``scores.vector_length`` of each component's group."""
+    largest = np.zeros(groups.max() + 1)
+    np.maximum.at(largest, groups, np.abs(components))
+    scales = np.select([largest > 1e140, largest < 1e-140], [1e-200, 1e200], 1.0)
+    return (np.sqrt(np.bincount(groups, (components * scales[groups]) ** 2)) / scales)[groups]
+
+
 class _BlockRun:
     """All passes over one block: its edges, the ``given`` histories, and the new ``history``."""
 
@@ -266,6 +350,26 @@ def _joined(table: pa.Table, *columns: str) -> np.ndarray:
     return np.concatenate([table[name].to_numpy() for name in columns], dtype=np.int64)
 
 
+def _vote_from_scratch(
+    sources: np.ndarray,
+    targets: np.ndarray,
+    edges: pa.Table | pa.RecordBatch,
+    place: np.ndarray,
+    passes: int,
+    weighting: str,
+) -> np.ndarray:
+    """``_vote`` among self-labelled nodes, by the ``weight`` and ``copies`` of the ``edges``."""
+    weights = edges["weight"].to_numpy()
+    if weighting != "TOP":
+        degrees = np.bincount(sources, edges["copies"].to_numpy(), len(place))[targets]
+        divisors = np.log(degrees + 1) if weighting == "DIST_LOG" else degrees
+        kept = degrees > 0
+        sources, targets, weights = sources[kept], targets[kept], weights[kept] / divisors[kept]
+
+    start = np.arange(len(place))[None]
+    return _vote(sources, targets, weights, place, start, np.ones(len(place), bool), passes)
+
+
 def _vote(
     sources: np.ndarray,
     targets: np.ndarray,
@@ -345,7 +449,7 @@ def _waves(sources: np.ndarray, targets: np.ndarray, place: np.ndarray) -> list[
 
 
 def _elect(
-    voters: np.ndarray, classes: np.ndarray, weights: np.ndarray
+    voters: np.ndarray, classes: np.ndarray, weights: np.ndarray, above: float = WINNING_TOTAL
 ) -> tuple[np.ndarray, np.ndarray]:
     """``voting.elect``: the distinct voters, and the class that each of them elects."""
     ballots, ballot_of = np.unique(voters << 32 | (classes + 1), return_inverse=True)
@@ -356,4 +460,4 @@ def _elect(
     best = np.maximum.reduceat(totals, np.flatnonzero(starts_voter))
     tied = np.flatnonzero(totals == best[np.cumsum(starts_voter) - 1])
     first = tied[np.diff(voters[tied], prepend=-1) > 0]
-    return voters[first], np.where(totals[first] > WINNING_TOTAL, classes[first], _NULL_CLASS)
+    return voters[first], np.where(totals[first] > above, classes[first], _NULL_CLASS)

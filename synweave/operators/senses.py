@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synweave.functions.scores import best_of, comparable
+from synweave.operators.bundles import bundle_ego_graphs, cluster_bundles, link_quiet_words
 from synweave.operators.contexts import CONTEXT_LENGTH, PROBE_LENGTH
 from synweave.operators.edges import collapse_repeats
-from synweave.operators.joins import hub_join, with_group_totals
+from synweave.operators.joins import hub_join, stacked, with_group_totals
 from synweave.operators.numbering import number_rows, number_within
-from synweave.operators.triangles import edges_among_targets, with_hashed_ids
+from synweave.operators.triangles import edges_among_targets, is_hashed, with_hashed_ids
 from synweave.operators.turn_voting import TurnOrder, ascending, vote_in_turn
 from synweave.scratch import materialize, stores_result
 from synweave.settings import DEFAULT_SETTINGS, REPEAT_RULES, InductionSettings, check_choice
@@ -31,10 +32,15 @@ class EgoGraphs:
         edges: ``(graph, u, v, via, weight, copies)``. ``u`` and ``v`` are entries of one word,
             and ``via`` is the entry of the edge from ``u``'s neighbour to ``v``'s. ``graph`` is a
             number for the word, which only serves to keep an ego graph together.
+        bundles: The same graphs as ``bundles.bundle_ego_graphs`` stores them, if it did.
+        busy: The graphs that are not whole in a bundle. Their entries also have the ``graph``,
+            ``member`` and ``back`` of bundled ones.
     """
 
     entries: DataFrame
     edges: DataFrame
+    bundles: DataFrame | None = None
+    busy: "EgoGraphs | None" = None
 
 
 def build_ego_graphs(edges: DataFrame, repeats: str = "keep") -> EgoGraphs:
@@ -49,12 +55,23 @@ def build_ego_graphs(edges: DataFrame, repeats: str = "keep") -> EgoGraphs:
     )
     pairs = number_rows(pairs, ["src", "dst"], "node")
     entries = pairs.selectExpr("node", "src AS word", "dst AS neighbour", "weight")
-    return EgoGraphs(entries, _edges_of_all_egos(pairs))
+    pairs = with_hashed_ids(pairs)
+    bundles = bundle_ego_graphs(pairs, _edges_of_all_egos(pairs), entries.count())
+    edges = bundles.selectExpr("graph", "inline(edges)")
+    busy = _busy_entries(pairs), edges.where(f"NOT {is_hashed('graph')}")
+    return EgoGraphs(entries, edges, bundles, EgoGraphs(*map(materialize, busy)))
+
+
+def _busy_entries(pairs: DataFrame) -> DataFrame:
+    leaving, arriving = (pairs.where(f"NOT {is_hashed(end)}") for end in ("src", "dst"))
+    words = "src_word AS word", "dst_word AS neighbour"
+    entries = leaving.selectExpr("node", *words, "weight", "src AS graph", "dst AS member")
+    backs = arriving.selectExpr("dst AS graph", "src AS member", "node AS back")
+    return hub_join(entries, backs, ["graph", "member"], "left")
 
 
-@stores_result
 def _edges_of_all_egos(pairs: DataFrame) -> DataFrame:
-    return edges_among_targets(with_hashed_ids(pairs), ["node", "vote", "copies"]).selectExpr(
+    return edges_among_targets(pairs, ["node", "vote", "copies"]).selectExpr(
         "ego AS graph",
         "to_member.node AS u",
         "to_target.node AS v",
@@ -73,6 +90,13 @@ def induce_senses(
     Returns the entries with their ``sense`` id, whether they are ``unattached`` (in the null
     class), and the ``context_length`` and ``probe_length`` of their sense.
     """
+    if egos.bundles is None:
+        return _induce_by_joins(egos, settings, order)
+    quiet = cluster_bundles(egos.bundles, settings, order)
+    return stacked([quiet, _induce_by_joins(egos.busy, settings, order)])
+
+
+def _induce_by_joins(egos: EgoGraphs, settings: InductionSettings, order: TurnOrder) -> DataFrame:
     labels = vote_in_turn(egos.edges, settings.local_steps, order, settings.local_weighting)
 
     # An entry without any edge has no label: it is in the null class once a pass has been run.
@@ -122,16 +146,38 @@ def link_senses(egos: EgoGraphs, senses: DataFrame) -> DataFrame:
     """
     term = "try_divide(weight, context_length) AS term"
     contexts = senses.selectExpr("node AS via", "sense AS candidate", term)
+    if egos.bundles is None or "vias" not in senses.columns:
+        shared = _with_shares(hub_join(egos.edges, contexts, ["via"]), senses)
+        return _best_links(stacked([shared, _own_word_terms(senses, term)]), senses)
+
+    # The contexts of a busy word fit no task, so an entry from or to one is resolved by joins.
+    joined = senses.where(f"NOT ({is_hashed('graph')} AND {is_hashed('member')})")
+    busy = senses.where(f"NOT {is_hashed('graph')}")
+    listed = "inline(arrays_zip(vias, shares)) AS (via, share)"
+    probes = stacked(
+        [
+            joined.selectExpr("node AS u", "sense", listed),
+            busy.selectExpr("node AS u", "sense", "back AS via", "1 / probe_length AS share"),
+            _with_shares(egos.busy.edges, busy).select("u", "sense", "via", "share"),
+        ]
+    )
+    return link_quiet_words(senses).union(_best_links(hub_join(probes, contexts, ["via"]), joined))
+
+
+def _with_shares(edges: DataFrame, senses: DataFrame) -> DataFrame:
+    """Add the ``sense`` of each ego edge's target, and the target's ``share`` in its probe."""
     probes = senses.where("word != neighbour")
     probes = probes.selectExpr("node AS v", "sense", "weight / probe_length AS share")
-    shared = hub_join(hub_join(egos.edges, contexts, ["via"]), probes, ["v"])
-    columns = "u", "sense", "candidate", "term * share AS part"
-    parts = shared.selectExpr(*columns).union(_own_word_terms(senses, term).selectExpr(*columns))
+    return hub_join(edges, probes, ["v"])
+
 
+def _best_links(shared: DataFrame, senses: DataFrame) -> DataFrame:
+    """The links that follow from a ``(u, sense, share, candidate, term)`` for each shared word."""
     # An entry has no more parts than the lesser of its two words has edges, plus one. They are
     # shuffled once, and only the winners are matched with the entry's own sense and weight.
     best = (
-        parts.repartition("u", "sense")
+        shared.selectExpr("u", "sense", "candidate", "term * share AS part")
+        .repartition("u", "sense")
         .groupBy("u", "sense", "candidate")
         .agg(comparable(F.sum("part")).alias("cosine"))
         .where(F.col("cosine") > 0)

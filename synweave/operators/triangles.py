@@ -77,6 +77,11 @@ def with_hashed_ids(pairs: DataFrame) -> DataFrame:
     return pairs
 
 
+def is_hashed(word_id: str) -> str:
+    """SQL for whether an id is a hash. Its word then has at most ``HASHED_DEGREE`` edge ends."""
+    return f"{word_id} < {1 << _DEGREE_SHIFT}L"
+
+
 def triangles(links: DataFrame) -> DataFrame:
     """``(a, b, c)`` once for each triangle of stored, distinct, loop-free links."""
     lists = materialize(_file_by_degree(links).agg(F.collect_list("high").alias("above")))

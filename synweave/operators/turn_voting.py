@@ -59,22 +59,22 @@ _LATEST = "node BIGINT, home INT, readers ARRAY<INT>, history ARRAY<BIGINT>, dir
 _PIECES = "block INT, node BIGINT, home INT, piece BIGINT"
 _TRACES = "node BIGINT, pass_no INT, cls BIGINT, from_node BIGINT, from_pass INT"
 
-TurnOrder = Callable[[str], Column]
+TurnOrder = Callable[[Column | str], Column]
 
 
-def ascending(node: str) -> Column:
+def ascending(node: Column | str) -> Column:
     """Smaller nodes vote first."""
-    return F.col(node)
+    return F.col(node) if isinstance(node, str) else node
 
 
-def scattered(node: str) -> Column:
+def scattered(node: Column | str) -> Column:
     """Nodes vote in a fixed pseudo-random order, in which few nodes wait for one another."""
-    return F.xxhash64(F.col(node).cast("bigint"))
+    return F.xxhash64(ascending(node).cast("bigint"))
 
 
 def shuffled(seed: int) -> TurnOrder:
     """A pseudo-random order that is independent of those with other seeds."""
-    return lambda node: F.xxhash64(F.lit(seed), F.col(node).cast("bigint"))
+    return lambda node: F.xxhash64(F.lit(seed), ascending(node).cast("bigint"))
 
 
 def vote_in_turn(
