@@ -127,3 +127,15 @@ def test_files_without_slots_are_still_found(spark, frame, tmp_path):
     changes.save("0", unsorted.withColumnRenamed("n", "bucket"), split_by="bucket")
     table = KeyedTable(spark, str(tmp_path), ROWS, ["key"], buckets=1)
     assert rows_of(table.read(matching=frame([(1,)], "key BIGINT"))) == [(1, "old")]
+
+
+def test_a_large_first_version_is_written_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "BUCKET_BYTES", 40_000)
+    monkeypatch.setattr(stored, "BUCKET_ROWS", 1000)
+    table = stored.KeyedTable(spark, str(tmp_path), "id BIGINT, n BIGINT", ["id"])
+    table.fill(spark.range(15_000).selectExpr("id", "id AS n"), 15_000)
+    table.commit(1, spark.range(14_990, 15_010).selectExpr("id", "-id AS n"))
+    assert not (tmp_path / "snapshots").exists()
+    assert rows_of(table.read()) == [(n, n if n < 14_990 else -n) for n in range(15_010)]
+    found = table.read(matching=spark.range(14_989, 14_991))
+    assert rows_of(found) == [(14_989, 14_989), (14_990, -14_990)]
