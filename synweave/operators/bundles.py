@@ -12,51 +12,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from synweave.operators.in_cell import bundles_of_part, parcels_of_cells
 from synweave.operators.in_task import links_of_pack, senses_of_bundles
 from synweave.operators.joins import stacked
-from synweave.operators.triangles import is_hashed
+from synweave.operators.triangles import FIRST_LISTED_ID, cell_visits, is_hashed
 from synweave.operators.turn_voting import TurnOrder
 from synweave.operators.voting import MIN_PARTITION_EDGES
-from synweave.scratch import materialize
 from synweave.settings import InductionSettings
 
 # A task takes the bundles or the contexts of about so many entries at once.
 PARTITION_ENTRIES = 60_000
 
+# It takes fewer bundles if their ego graphs could otherwise have more edges than this.
+PARTITION_EGO_EDGES = 2_000_000
+
+_EDGE = "u BIGINT, v BIGINT, via BIGINT, weight DOUBLE, copies BIGINT"
+_PARCELS = (
+    "part INT, graph ARRAY<BIGINT>, u ARRAY<BIGINT>, v ARRAY<BIGINT>, via ARRAY<BIGINT>, "
+    "weight ARRAY<DOUBLE>, copies ARRAY<BIGINT>"
+)
+
 # What induced senses hold only to be linked faster, together with the bundles they came from.
 BUNDLED_COLUMNS = ["graph", "member", "back", "vias", "probe_weights"]
 
-# A row of a word that isn't quiet has at most so many edges.
-_CHUNK_EDGES = 256
-
 
-def bundle_ego_graphs(pairs: DataFrame, edges: DataFrame, size: int) -> DataFrame:
-    """Stored ``(graph, word, entries, edges)`` for ``size`` numbered pairs with hashed ids.
+def bundle_ego_graphs(pairs: DataFrame) -> DataFrame:
+    """``(graph, word, entries, edges)`` for stored, numbered pairs with hashed ids.
 
     Both lists are sorted. An entry has its neighbour's id as ``member``, and as ``back`` the
-    number of its reverse entry, if there is one.
+    number of its reverse entry, if there is one. The edges come from the cells of their triangles
+    in lists, so the shuffle carries no row for each of them.
     """
-    entry = "(node, dst_word AS neighbour, weight, dst AS member) AS entry"
-    chunk = f"IF({is_hashed('graph')}, NULL, (u, v DIV {_CHUNK_EDGES})) AS chunk"
-    leaving, arriving = (pairs.where(is_hashed(end)) for end in ("src", "dst"))
-    rows = stacked(
-        [
-            leaving.selectExpr("src AS graph", "src_word AS word", entry),
-            arriving.selectExpr("dst AS graph", "(src, node) AS arrival"),
-            edges.selectExpr("graph", chunk, "(u, v, via, weight, copies) AS edge"),
-        ]
-    )
-    placed = rows.repartition(_partitions(rows, size), "graph", "chunk")
-    gathered = placed.groupBy("graph", "chunk").agg(
-        F.expr("any_value(word, TRUE) AS word"),
-        F.expr("sort_array(collect_list(entry)) AS entries"),
-        F.expr("sort_array(collect_list(edge)) AS edges"),
-        F.expr("map_from_entries(collect_list(arrival)) AS arrivals"),
-    )
-    entry = "(e.node, e.neighbour, e.weight, e.member, arrivals[e.member] AS back)"
-    entries = f"transform(entries, e -> {entry}) AS entries"
-    sources = gathered.where("word IS NOT NULL OR chunk IS NOT NULL")
-    return materialize(sources.selectExpr("graph", "word", entries, "edges"), compact=True)
+    degrees = pairs.groupBy("src").count()
+    most_edges = f"sum(IF({is_hashed('src')}, count * count, 0))"
+    size, edges = degrees.selectExpr("sum(count)", most_edges).first()
+    parts = max(_partitions(pairs, size or 0), math.ceil((edges or 0) / PARTITION_EGO_EDGES))
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return parcels_of_cells(batches, parts, FIRST_LISTED_ID)
+
+    parcels = cell_visits(pairs, ["node", "vote", "copies"]).mapInArrow(close, _PARCELS)
+    words = "src_word AS word", "dst_word AS neighbour"
+    leaving = pairs.selectExpr("src AS graph", "dst AS member", "node", *words, "weight")
+    arriving = pairs.selectExpr("dst AS graph", "src AS member", "node")
+    quiet = stacked([leaving, arriving]).where(is_hashed("graph"))
+    quiet = quiet.selectExpr("*", f"int(graph % {parts}) AS part")
+
+    word, neighbour = (quiet.schema[name].dataType.simpleString() for name in ("word", "neighbour"))
+    entry = f"node BIGINT, neighbour {neighbour}, weight DOUBLE, member BIGINT, back BIGINT"
+    lists = f"entries ARRAY<STRUCT<{entry}>>, edges ARRAY<STRUCT<{_EDGE}>>"
+    sides = [rows.repartitionById(parts, "part").groupBy("part") for rows in (quiet, parcels)]
+    both = sides[0].cogroup(sides[1])
+    return both.applyInArrow(bundles_of_part, f"graph BIGINT, word {word}, {lists}")
 
 
 def cluster_bundles(bundles: DataFrame, settings: InductionSettings, order: TurnOrder) -> DataFrame:

@@ -1,20 +1,31 @@
 """Closing triangles inside the cells of ``triangles.cell_visits``.
 
 A task keeps only the lists that are at home in its current cell. The visiting lists stream past.
+Ego edges leave a cell in *parcels*: rows with one list for each of their columns.
 """
 
 import sys
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, permutations
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # So many pairs of links are looked up at once, plus at most the length of one list.
 WEDGES_AT_ONCE = 1_000_000
 
+# Ego edges are sorted into parcels once so many have gathered. A parcel and a stored row of a busy
+# word hold at most so many.
+EDGES_AT_ONCE = 1_000_000
+PARCEL_EDGES = 50_000
+CHUNK_EDGES = 256
+
+_EGO_EDGE = ["graph", "u", "v", "via", "weight", "copies"]
+_BY_ENDS = [("u", "ascending"), ("v", "ascending")]
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -30,6 +41,90 @@ def close_triangles_in_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 yield from home.triangles(visitors)
 
 
+def parcels_of_cells(
+    batches: Iterator[pa.RecordBatch], parts: int, first_busy_id: int
+) -> Iterator[pa.RecordBatch]:
+    """The ego edges of the triangles that close here, for links with ``(node, vote, copies)``.
+
+    A quiet word's ``part`` is its id modulo ``parts``. Parcels of busy words scatter above those.
+    """
+    pending = []
+    for triangles in close_triangles_in_cell(batches):
+        for roles in permutations("abc"):
+            if len(edges := _ego_edges(triangles, *roles)):
+                pending.append(edges)
+            if sum(map(len, pending)) >= EDGES_AT_ONCE:
+                yield _parcels(pending, parts, first_busy_id)
+                pending = []
+    if pending:
+        yield _parcels(pending, parts, first_busy_id)
+
+
+def bundles_of_part(pairs: pa.Table, parcels: pa.Table) -> pa.Table:
+    """``bundles.bundle_ego_graphs`` for one part. A pair without a ``word`` is a reverse entry."""
+    edges = pa.table({name: pc.list_flatten(parcels[name]) for name in _EGO_EDGE})
+    edges = edges.set_column(2, "v", pc.add(edges["u"], edges["v"])).sort_by(_BY_ENDS)
+    entries, key = pairs.filter(pairs["word"].is_valid()), ["graph", "member"]
+    backs = pairs.filter(pairs["word"].is_null()).select([*key, "node"])
+    entries = entries.join(backs.rename_columns([*key, "back"]), key, use_threads=False)
+    entries = entries.sort_by("node")
+    if len(entries):
+        starts = _run_starts(entries["graph"].to_numpy())
+        edge_starts = np.searchsorted(edges["u"].to_numpy(), entries["node"].to_numpy()[starts])
+        words = entries.select(["graph", "word"]).take(starts).columns
+    else:
+        edge_starts = _run_starts(edges["graph"].to_numpy(), CHUNK_EDGES)
+        starts = np.zeros_like(edge_starts)
+        words = [edges["graph"].take(edge_starts), pa.nulls(len(starts), pairs["word"].type)]
+    entries = entries.select(["node", "neighbour", "weight", "member", "back"])
+    lists = [
+        _cut(pa.StructArray.from_arrays(_arrays(rows), rows.column_names), firsts)
+        for rows, firsts in ((entries, starts), (edges.drop_columns("graph"), edge_starts))
+    ]
+    return pa.table([*words, *lists], ["graph", "word", "entries", "edges"])
+
+
+def _ego_edges(triangles: pa.RecordBatch, ego: str, member: str, target: str) -> pa.RecordBatch:
+    """``triangles.edges_among_targets`` with the corners in these roles."""
+    sides = [triangles[side] for side in (ego + member, ego + target, member + target)]
+    roles, conditions = ego + member + target, [side.is_valid() for side in sides]
+    for x, y in ("ab", "bc"):
+        if roles.index(x) > roles.index(y):
+            conditions.append(pc.not_equal(triangles[x], triangles[y]))
+    kept = np.logical_and.reduce([holds.to_numpy(zero_copy_only=False) for holds in conditions])
+    columns = [triangles[ego], sides[0].field("node"), sides[1].field("node"), *sides[2].flatten()]
+    return pa.record_batch(columns, _EGO_EDGE).filter(pa.array(kept))
+
+
+def _parcels(batches: list[pa.RecordBatch], parts: int, first_busy_id: int) -> pa.RecordBatch:
+    """In a parcel, ``v`` counts from ``u``. Such small numbers compress well."""
+    edges = pa.Table.from_batches(batches)
+    graphs, u, v = (edges[name].to_numpy() for name in ("graph", "u", "v"))
+    routes = np.where(graphs < first_busy_id, graphs % parts, parts)
+    order = np.lexsort((v, u, routes))
+    starts = _run_starts(routes[order], PARCEL_EDGES)
+    firsts = order[starts]
+    scatter = np.where(routes[firsts] < parts, 0, (u[firsts] * 1_000_003 + v[firsts]) % (1 << 30))
+    edges = edges.set_column(2, "v", pa.array(v - u)).take(order)
+    lists = {name: _cut(values, starts) for name, values in zip(_EGO_EDGE, _arrays(edges))}
+    return pa.record_batch({"part": pa.array(routes[firsts] + scatter, pa.int32())} | lists)
+
+
+def _run_starts(ids: np.ndarray, longest: int | None = None) -> np.ndarray:
+    is_start = np.diff(ids, prepend=-1) != 0
+    if longest:
+        is_start[::longest] = True
+    return np.flatnonzero(is_start)
+
+
+def _arrays(rows: pa.Table) -> list[pa.Array]:
+    return [column.combine_chunks() for column in rows.columns]
+
+
+def _cut(values: pa.Array, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)), values)
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in batches:
         cells, visits = (batch[name].to_numpy(False) for name in ("cell", "is_visit"))

@@ -17,7 +17,7 @@ from synweave.operators.contexts import CONTEXT_LENGTH, PROBE_LENGTH
 from synweave.operators.edges import collapse_repeats
 from synweave.operators.joins import hub_join, stacked, with_group_totals
 from synweave.operators.numbering import number_rows, number_within
-from synweave.operators.triangles import edges_among_targets, is_hashed, with_hashed_ids
+from synweave.operators.triangles import is_hashed, with_hashed_ids
 from synweave.operators.turn_voting import TurnOrder, ascending, vote_in_turn
 from synweave.scratch import materialize, stores_result
 from synweave.settings import DEFAULT_SETTINGS, REPEAT_RULES, InductionSettings, check_choice
@@ -46,17 +46,17 @@ class EgoGraphs:
 def build_ego_graphs(edges: DataFrame, repeats: str = "keep") -> EgoGraphs:
     """The ego graphs of all source words."""
     check_choice("rule for repeats", repeats, REPEAT_RULES)
-    pairs = collapse_repeats(edges).select(
+    pairs = collapse_repeats(edges.withColumn("weight", F.col("weight").cast("double"))).select(
         "src",
         "dst",
         F.col("weight_max").alias("weight"),
         F.col("weight_max" if repeats == "max" else "weight_sum").alias("vote"),
-        (F.col("copies") if repeats == "keep" else F.lit(1)).alias("copies"),
+        (F.col("copies") if repeats == "keep" else F.lit(1)).cast("bigint").alias("copies"),
     )
     pairs = number_rows(pairs, ["src", "dst"], "node")
     entries = pairs.selectExpr("node", "src AS word", "dst AS neighbour", "weight")
     pairs = with_hashed_ids(pairs)
-    bundles = bundle_ego_graphs(pairs, _edges_of_all_egos(pairs), entries.count())
+    bundles = materialize(bundle_ego_graphs(pairs), compact=True)
     edges = bundles.selectExpr("graph", "inline(edges)")
     busy = _busy_entries(pairs), edges.where(f"NOT {is_hashed('graph')}")
     return EgoGraphs(entries, edges, bundles, EgoGraphs(*map(materialize, busy)))
@@ -70,17 +70,6 @@ def _busy_entries(pairs: DataFrame) -> DataFrame:
     return hub_join(entries, backs, ["graph", "member"], "left")
 
 
-def _edges_of_all_egos(pairs: DataFrame) -> DataFrame:
-    return edges_among_targets(pairs, ["node", "vote", "copies"]).selectExpr(
-        "ego AS graph",
-        "to_member.node AS u",
-        "to_target.node AS v",
-        "inner_edge.node AS via",
-        "inner_edge.vote AS weight",
-        "inner_edge.copies AS copies",
-    )
-
-
 def spell_ego_edges(egos: EgoGraphs) -> DataFrame:
     """``(ego, member, target, weight)``: the edges of the ego graphs in words."""
     if egos.bundles is None:

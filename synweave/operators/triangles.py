@@ -35,6 +35,7 @@ VISITORS_PER_LANE = 4096
 
 # A word's id has the logarithm of its degree above this bit. A hashed id has nothing there.
 _DEGREE_SHIFT = _HASH_BITS = 56
+FIRST_LISTED_ID = 1 << _DEGREE_SHIFT
 
 _ROLES = ["ego", "member", "target"]
 _SIDES = ["to_member", "to_target", "inner_edge"]
@@ -79,7 +80,7 @@ def with_hashed_ids(pairs: DataFrame) -> DataFrame:
 
 def is_hashed(word_id: str) -> str:
     """SQL for whether an id is a hash. Its word then has at most ``HASHED_DEGREE`` edge ends."""
-    return f"{word_id} < {1 << _DEGREE_SHIFT}L"
+    return f"{word_id} < {FIRST_LISTED_ID}L"
 
 
 def triangles(links: DataFrame) -> DataFrame:
