@@ -64,6 +64,46 @@ def links_of_pack(asking: pa.Table, contexts: pa.Table) -> pa.Table:
     return pa.table(columns, ["u", "v", "weight", "entry"])
 
 
+def lay_out_pack(edges: pa.Table) -> pa.Table:
+    """A pack's edges as one row, and for each pack that is ``home`` to some targets a row of those.
+
+    The second kind of row goes to that home, and names this pack as its ``reader``.
+    """
+    edges = edges.sort_by("u")
+    own = {name: _as_lists(edges[name], [0]) for name in ("u", "v", "weight")}
+    targets = edges.group_by(["home", "v"], use_threads=False).aggregate([])
+    targets = targets.sort_by([("home", "ascending"), ("v", "ascending")])
+    starts = np.flatnonzero(np.diff(targets["home"].to_numpy(), prepend=-1))
+    read = {
+        "pack": targets["home"].take(starts),
+        "reader": edges["pack"][: len(starts)],
+        "v": _as_lists(targets["v"], starts),
+    }
+    rows = [pa.table({"pack": edges["pack"][:1]} | own), pa.table(read)]
+    return pa.concat_tables(rows, promote_options="default")
+
+
+def step_of_pack(layout: pa.Table, parcels: pa.Table, votes: bool, tells: bool) -> pa.Table:
+    """The parcels that a pack ``tells`` its readers, or else one with the labels of all its nodes.
+
+    If it ``votes``, the given parcels label its targets. Otherwise they label its own nodes.
+    """
+    nodes, classes = (pc.list_flatten(parcels[name]) for name in ("node", "cls"))
+    if votes:
+        own = layout.filter(layout["reader"].is_null())
+        u, v, weights = (pc.list_flatten(own[name]) for name in ("u", "v", "weight"))
+        nodes, classes = _elect_by_labels(u.to_numpy(), v, weights.to_numpy(), nodes, classes)
+    packs, starts = layout["pack"][:1], [0] if len(layout) else []
+    if tells:
+        read = layout.filter(layout["reader"].is_valid())
+        places = _positions(pc.list_flatten(read["v"]), nodes.to_numpy())
+        known, sizes = np.flatnonzero(places >= 0), pc.list_value_length(read["v"]).to_numpy()
+        packs, starts = read["reader"], np.searchsorted(known, np.cumsum(sizes) - sizes)
+        nodes, classes = nodes.take(places[known]), classes.take(places[known])
+    lists = [_as_lists(values, starts) for values in (nodes, classes)]
+    return pa.table([packs, *lists], ["pack", "node", "cls"])
+
+
 def vote_in_block(members: pa.Table, heard: pa.Table, passes: int) -> pa.Table:
     """The new ``history`` of a block's own nodes, and the pass ``dirty_from`` which it differs.
 
@@ -327,6 +367,30 @@ def _positions(values: pa.ChunkedArray, ids: np.ndarray) -> np.ndarray:
     return pc.index_in(values, pa.array(ids)).fill_null(_NULL_CLASS).to_numpy().astype(np.int64)
 
 
+def _as_lists(values: pa.ChunkedArray, starts: np.ndarray | list[int]) -> pa.ListArray:
+    offsets = np.append(starts, len(values)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values.combine_chunks())
+
+
+def _elect_by_labels(
+    sources: np.ndarray,
+    targets: pa.ChunkedArray,
+    weights: np.ndarray,
+    nodes: pa.ChunkedArray,
+    classes: pa.ChunkedArray,
+) -> list[pa.ChunkedArray]:
+    """Those of the sorted ``sources`` with a target among the ``nodes``, and their new classes."""
+    places = _positions(targets, nodes.to_numpy())
+    if not (counted := places >= 0).any():
+        return [nodes[:0], classes[:0]]
+    sources, ids = sources[counted], np.sort(classes.unique().drop_null().to_numpy())
+    is_first = np.append(True, sources[1:] != sources[:-1])
+    seen = _positions(classes, ids)[places[counted]]
+    _, winners = _elect(np.cumsum(is_first) - 1, seen, weights[counted])
+    elected = pa.array(ids).take(pa.array(winners, mask=winners == _NULL_CLASS))
+    return [pa.chunked_array([values]) for values in (sources[is_first], elected)]
+
+
 def _padded(history: np.ndarray, rows: int) -> np.ndarray:
     return history[np.minimum(np.arange(rows), len(history) - 1)]
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from synweave.functions.scores import WINNING_TOTAL, comparable
 from synweave.operators.joins import hub_join, stacked
+from synweave.operators.pack_voting import plan_packs, vote_in_packs
 from synweave.operators.weighting import reweight
 from synweave.scratch import materialize, release, stores_result
 from synweave.settings import check_steps
@@ -100,10 +101,12 @@ def voting_history(
 def vote_simultaneously(
     edges: DataFrame, labels: DataFrame, steps: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The labels after ``steps`` steps."""
+    """The labels after ``steps`` steps. A large graph of integers sends them in lists."""
     check_steps(steps)
     if not steps:
         return labels
+    if not by and (packs := plan_packs(edges, labels)):
+        return vote_in_packs(edges, labels, steps, packs)
     with _PlacedGraph(edges, by) as graph:
         if graph.is_large:
             return graph.history(labels, steps, materialize)[-1]
