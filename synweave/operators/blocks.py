@@ -2,7 +2,8 @@
 
 A node's *anchor* is the earliest turn among itself and its targets, and blocks are ranges of
 anchors. So the nodes of a tight group share a block, and a chain of nodes that wait for one
-another runs through each block only once. A block has all edges that leave its nodes.
+another runs through each block only once. A block has all edges that leave its nodes. Where the
+edges name a ``centre`` for their source, its turn is the anchor, which keeps wider groups together.
 
 A block also gets copies of the nodes that it leans on most, ring by ring. Two nodes that copy each
 other across a border would otherwise swap labels from exchange to exchange. The copies have a fixed
@@ -82,7 +83,11 @@ def cut_into_blocks(
     roles.append(mentioned.selectExpr("node", "home", "IF(home IS NULL, block, NULL) AS reader"))
     described = F.max("home").alias("home"), F.collect_set("reader").alias("readers")
     try:
-        yield Blocks(members, stacked(roles).groupBy("node").agg(*described), hub_edges, partitions)
+        # The planner relies on a cache's partitioning only once the cache is filled.
+        members.write.format("noop").mode("append").save()
+        # An exchange reads the nodes twice, and five times if there are hubs.
+        nodes = materialize(stacked(roles).groupBy("node").agg(*described))
+        yield Blocks(members, nodes, hub_edges, partitions)
     finally:
         members.unpersist()
 
@@ -100,6 +105,8 @@ def _layout(edge_count: int, spark: SparkSession) -> tuple[int, int]:
 def _along_order(edges: DataFrame, order: Callable[[str], Column], partitions: int) -> DataFrame:
     """``(node, home, degree, targets, weights)`` for each source."""
     anchor = F.least(order("u"), F.min(order("v")).over(Window.partitionBy("u")))
+    if "centre" in edges.columns:
+        anchor = F.when(F.col("centre").isNull(), anchor).otherwise(order("centre"))
     ranges = edges.withColumn("anchor", anchor).repartitionByRange(partitions, "anchor", "u")
     stretch = F.floor(place_in_partition() / MAX_BLOCK_EDGES)
     return (

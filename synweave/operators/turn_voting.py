@@ -14,12 +14,14 @@ that of the sequential rule, however the graph was cut.
 A class that travels down a chain would advance by one block per exchange. So when the marks stay
 in one pass, the blocks tell which vote on their rim each of their votes copied, and pointer
 jumping carries the classes to the ends of all chains at once. The next exchange verifies them.
+
+The small connected parts of a large graph are spared all this. They are taken out before the cut,
+and each runs all its passes in one task (``synweave.operators.islands``).
 """
 
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
-from dataclasses import replace
 from functools import cached_property
 from itertools import count
 
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from synweave.operators.blocks import HUB_BLOCK, Blocks, cut_into_blocks
 from synweave.operators.in_task import pieces_of_block, trace_in_block, vote_in_block, vote_on_pack
+from synweave.operators.islands import vote_on_islands
 from synweave.operators.joins import hub_join
 from synweave.operators.pointers import inherit_from_roots
 from synweave.operators.small_graphs import solve_small_graphs, split_by_size
@@ -121,7 +124,7 @@ def shared_blocks(edges: DataFrame, weighting: str) -> Iterator[Blocks | None]:
         yield None
         return
     with _cut(large, scattered, weighting) as blocks:
-        yield replace(blocks, nodes=materialize(blocks.nodes))
+        yield blocks
 
 
 def _vote_in_blocks(
@@ -129,10 +132,15 @@ def _vote_in_blocks(
 ) -> DataFrame:
     if not passes:
         return _ends(edges).distinct().selectExpr("node", "node AS cls", "0 AS last_change")
-    cut = nullcontext(blocks) if blocks else _cut(edges, order, weighting)
-    return _final_histories(cut, passes, order).selectExpr(
+    if blocks:
+        on_islands, cut = None, nullcontext(blocks)
+    else:
+        on_islands, others = vote_on_islands(edges.drop("centre"), passes, order, weighting)
+        cut = _cut(others, order, weighting)
+    labels = _final_histories(cut, passes, order).selectExpr(
         "node", "element_at(history, -1) AS cls", "size(history) - 1 AS last_change"
     )
+    return labels if on_islands is None else labels.unionByName(on_islands)
 
 
 def _ends(edges: DataFrame) -> DataFrame:
@@ -142,7 +150,8 @@ def _ends(edges: DataFrame) -> DataFrame:
 @contextmanager
 def _cut(edges: DataFrame, order: TurnOrder, weighting: str) -> Iterator[Blocks]:
     edges = edges.withColumns({end: F.col(end).cast("bigint") for end in "uv"})
-    voting = reweight(edges, weighting).select("u", "v", "weight")
+    centre = ["centre"] if "centre" in edges.columns else []
+    voting = reweight(edges, weighting).select("u", "v", "weight", *centre)
     voting = voting if weighting == "TOP" else materialize(voting)
     with cut_into_blocks(_ends(edges), voting, order) as blocks:
         yield blocks
